@@ -1,0 +1,113 @@
+"""The live freshness sensor: keyed state with a timer per asset.
+
+A batch touches only the assets that were updated or whose timer is due, however large the catalog.
+"""
+
+from collections.abc import Iterator
+from datetime import timedelta
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from dataproof.functions.time import MINUTE, delayed_beyond, micros, slot
+from dataproof.operators.timeliness.events import is_update
+from dataproof.operators.timeliness.freshness import age_limit_micros
+from dataproof.sources.sinks import read_stored
+from dataproof.streaming.job import StreamJob
+
+# Times are microseconds since the epoch. A spell is a run of updates that keeps an asset fresh.
+_MINUTES = "asset_key string, first long, last long, received long"
+_STATE = "limit long, reported_until long, spell_firsts array<long>, spell_lasts array<long>"
+_TURNS = "asset_key string, changed_at long, status string, last_update long"
+_NOTHING_REPORTED = -(2**62)
+
+
+def watch_freshness(
+    events: DataFrame, assets: DataFrame, lateness: timedelta, folder: str
+) -> StreamJob:
+    """Append a row whenever one of `assets` turns 'stale' or 'fresh', with its `last_update`.
+
+    `events` must come in `received_at` order, and updates received more than `lateness` late are
+    ignored. The watermark is therefore on `received_at`: no counted update can have happened
+    before it, and a turn is reported once it has passed, whether or not the asset stirs.
+    """
+    counted = is_update() & ~delayed_beyond("event_time", "received_at", lateness)
+    limits = assets.select("asset_key", age_limit_micros().alias("limit"))
+    # Other rows lose their key but stay, since they too move the watermark.
+    turns = (
+        events.select(
+            F.when(counted, F.col("asset_key")).alias("asset_key"),
+            F.when(counted, slot("event_time", MINUTE)).alias("minute"),
+            F.when(counted, F.unix_micros("event_time")).alias("time"),
+            F.unix_micros("received_at").alias("received"),
+        )
+        .mapInArrow(_condense_to_minutes, _MINUTES)
+        .join(limits, "asset_key", "left")
+        .withColumn("received_at", F.timestamp_micros("received"))
+        .withWatermark("received_at", f"{micros(lateness)} microseconds")
+        .groupBy("asset_key")
+        .applyInPandasWithState(
+            partial(_track_asset, micros(lateness)),
+            _TURNS,
+            _STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        .withColumns({name: F.timestamp_micros(name) for name in ("changed_at", "last_update")})
+    )
+    path = f"{folder}/results"
+    writer = turns.writeStream.format("parquet").option("path", path)
+    return StreamJob(writer, folder, lambda: read_stored(events.sparkSession, path, turns.schema))
+
+
+def _condense_to_minutes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the first and last update per asset and minute of an input partition.
+
+    No limit is shorter than a minute, so this loses nothing, and it bounds what a busy asset
+    sends to its task. A stream allows no aggregate before keyed state, hence Arrow.
+    """
+    if rows := list(batches):
+        figures = [("time", "min"), ("time", "max"), ("received", "max")]
+        groups = pa.Table.from_batches(rows).group_by(["asset_key", "minute"], use_threads=False)
+        minutes = groups.aggregate(figures).drop_columns("minute")
+        yield from minutes.rename_columns(["asset_key", "first", "last", "received"]).to_batches()
+
+
+def _track_asset(
+    lateness: int, key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    limit, since, firsts, lasts = state.getOption or (None, _NOTHING_REPORTED, [], [])
+    until = max(since, state.getCurrentWatermarkMs() * 1000)
+    for minutes in batches:
+        if minutes.empty or pd.isna(minutes["limit"].iat[0]):
+            continue
+        limit = int(minutes["limit"].iat[0])
+        # The watermark lags a batch behind. The asset's own receipts keep a backlog out of state.
+        until = max(until, int(minutes["received"].max()) - lateness)
+        firsts, lasts = _spells([*firsts, *minutes["first"]], [*lasts, *minutes["last"]], limit)
+    if limit is None:
+        return
+
+    turns = []
+    for first, last in zip(firsts, lasts, strict=True):
+        turns += [(*key, first, "fresh", first), (*key, last + limit, "stale", last)]
+    ended = sum(last + limit < until for last in lasts)
+    state.update((limit, until, firsts[ended:], lasts[ended:]))
+    if upcoming := [turn[1] for turn in turns if turn[1] >= until]:
+        state.setTimeoutTimestamp(max(upcoming[0] // 1000, 1))
+    if due := [turn for turn in turns if since <= turn[1] < until]:
+        yield pd.DataFrame(due, columns=["asset_key", "changed_at", "status", "last_update"])
+
+
+def _spells(firsts: list[int], lasts: list[int], limit: int) -> tuple[list[int], list[int]]:
+    """Merge runs of updates, given by their first and last times, that are within `limit`."""
+    order = np.argsort(firsts)
+    starts = np.array(firsts, np.int64)[order]
+    reach = np.maximum.accumulate(np.array(lasts, np.int64)[order])
+    breaks = starts[1:] > reach[:-1] + limit
+    return starts[np.append(True, breaks)].tolist(), reach[np.append(breaks, True)].tolist()
