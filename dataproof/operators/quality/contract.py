@@ -46,6 +46,8 @@ def _status(expected: T.DataType | None, actual: T.DataType | None) -> str:
 def _convert(value: Column, actual: T.DataType, expected: T.DataType) -> Column:
     if not (isinstance(actual, T.AtomicType) and isinstance(expected, T.AtomicType)):
         return F.lit(None)
+    if isinstance(actual, T.FractionalType) and isinstance(expected, T.IntegralType):
+        return F.when(value % 1 == 0, value.try_cast(expected))
     for family in (T.NumericType, T.DateType | T.TimestampType | T.TimestampNTZType):
         if isinstance(actual, family) and isinstance(expected, family):
             return value.try_cast(expected)

@@ -3,9 +3,9 @@
 Each processes the files that are new since its last run on the same `out_dir`, at most
 `files_per_batch` at a time, and returns the table that it maintains.
 
-A sensor reports a moment only when no late row can change it. `delivered_until` tells it that the
-log holds everything received up to that time; the defaults treat the log as finished. Pass None
-for a log that is still growing, and the sensor goes by the log's own latest row.
+A sensor reports a moment only when no late row can change it. With `log_complete` it is told that
+no further row will come, so it also reports the log's last hour. Turn that off for a log that is
+still growing, or later rows would be taken for redeliveries.
 """
 
 from collections.abc import Callable
@@ -33,7 +33,8 @@ from dataproof.streaming import checks, ingest, sensors
 from dataproof.streaming.freshness import watch_freshness
 from dataproof.streaming.job import Heartbeats, StreamJob
 
-END_OF_LOG = datetime(9999, 1, 1, tzinfo=UTC)
+# Later than any row, and still within the range of a pandas timestamp.
+END_OF_LOG = datetime(2200, 1, 1, tzinfo=UTC)
 
 
 def stream_ingest(
@@ -114,12 +115,12 @@ def stream_check_alerts(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    delivered_until: datetime | None = END_OF_LOG,
+    log_complete: bool = True,
 ) -> DataFrame:
     """Raise a live alert when a check starts failing and another when it recovers."""
     watch = partial(sensors.watch_check_results, lateness=LATENCY_WINDOW)
     results = stream_table(spark, data_dir, "check_history", files_per_batch)
-    return _run_sensor(watch, results, out_dir, files_per_batch, delivered_until)
+    return _run_sensor(watch, results, out_dir, files_per_batch, log_complete)
 
 
 def stream_stuck_runs(
@@ -127,12 +128,12 @@ def stream_stuck_runs(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    delivered_until: datetime | None = END_OF_LOG,
+    log_complete: bool = True,
 ) -> DataFrame:
     """Report the runs that sit in the queue for more than 15 minutes."""
     watch = partial(sensors.watch_run_queue, patience=QUEUE_PATIENCE, lateness=LATENCY_WINDOW)
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
-    return _run_sensor(watch, events, out_dir, files_per_batch, delivered_until)
+    return _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
 
 
 def freshness_sensor(
@@ -140,14 +141,14 @@ def freshness_sensor(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    delivered_until: datetime | None = AS_OF + LATENCY_WINDOW,
+    log_complete: bool = True,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Report each time that an asset falls silent beyond its allowed age or is fresh again."""
     assets = read_table(spark, data_dir, "assets")
     watch = partial(watch_freshness, assets=assets, lateness=LATENCY_WINDOW)
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
-    turns = _run_sensor(watch, events, out_dir, files_per_batch, delivered_until)
+    turns = _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
     return turns.where(F.col("changed_at") < instant(as_of))
 
 
@@ -156,7 +157,7 @@ def deadline_sensor(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
-    delivered_until: datetime | None = AS_OF + LATENCY_WINDOW,
+    log_complete: bool = True,
     schedule: str = DAILY_DEADLINE,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
@@ -171,7 +172,7 @@ def deadline_sensor(
         end=as_of,
     )
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
-    return _run_sensor(watch, events, out_dir, files_per_batch, delivered_until)
+    return _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
 
 
 def _run_sensor(
@@ -179,14 +180,14 @@ def _run_sensor(
     log: DataFrame,
     out_dir: str | None,
     files_per_batch: int | None,
-    delivered_until: datetime | None,
+    log_complete: bool,
 ) -> DataFrame:
     folder = output_folder(log.sparkSession, out_dir)
     heartbeats = Heartbeats(log.sparkSession, f"{folder}/heartbeats")
     job = watch(heartbeats.attach(log), folder=folder)
-    if delivered_until:
+    if log_complete:
         if files_per_batch:
             # In small batches the heartbeat would overtake the files that it vouches for.
             job.catch_up()
-        heartbeats.send(delivered_until)
+        heartbeats.send(END_OF_LOG)
     return job.catch_up()

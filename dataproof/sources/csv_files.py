@@ -14,7 +14,14 @@ from dataproof.sources.sinks import require_table_or_nothing
 # The spellings of a missing value in delivered files.
 NULL_TOKENS = ("", "NA", "NaN", "null")
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "timeZone": "UTC"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "timeZone": "UTC",
+    "escape": '"',
+    # The default is the NUL character, which would then vanish from beside a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 _LOSSLESS = {
     **_DIALECT,
     "lineSep": "\n",
@@ -29,6 +36,8 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> Non
 
     Files whose values may hold line breaks cannot be split when read, so their size is limited.
     """
+    if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
+        raise ValueError("A null in the only column would be an empty line, which readers skip.")
     require_table_or_nothing(rows.sparkSession, path)
     writer = rows.write.options(**_LOSSLESS, maxRecordsPerFile=rows_per_file)
     writer.csv(path, mode="overwrite")

@@ -9,12 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it does not exist."""
+def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The names directly inside `folder`, each with whether it is a folder; none if it is absent."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+        return {}
+    return {entry.getPath().getName(): entry.isDirectory() for entry in system.listStatus(location)}
 
 
 def touch(spark: SparkSession, path: str) -> None:

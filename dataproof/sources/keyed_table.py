@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dataproof.sources.filesystem import entry_names, exists, touch
-from dataproof.sources.sinks import read_stored, replace_partitions, replace_table
+from dataproof.sources.filesystem import entries, exists, touch
+from dataproof.sources.sinks import MARKERS, read_stored, replace_partitions, replace_table
 from dataproof.sources.workspace import cached
 
 _BUCKET = "key_bucket"
@@ -68,26 +68,30 @@ class KeyedTable:
         self._publish_staged()
         if exists(self.spark, self._applied(load_id)):
             return
-        if exists(self.spark, f"{self.path}/_loads"):
+        if exists(self.spark, f"{self._markers}/loads"):
             with cached(changes):
                 self._stage(changes, merge, load_id)
             self._publish_staged()
         else:
             self._create(merge(self._read_buckets([]), changes), load_id)
 
+    @property
+    def _markers(self) -> str:
+        return f"{self.path}/{MARKERS}"
+
     @property
     def _staging(self) -> str:
-        return f"{self.path}/_staging/buckets"
+        return f"{self._markers}/staging"
 
     def _applied(self, load_id: int | str) -> str:
-        return f"{self.path}/_loads/{load_id}"
+        return f"{self._markers}/loads/{load_id}"
 
     def _create(self, rows: DataFrame, load_id: int | str) -> None:
-        if not all(name.startswith(("_", _BUCKET)) for name in entry_names(self.spark, self.path)):
+        if not all(name.startswith(("_", _BUCKET)) for name in entries(self.spark, self.path)):
             raise FileExistsError(f"{self.path} holds data that is no keyed table.")
         count = self._bucket_count()
         replace_table(self._with_bucket(rows), self.path, _BUCKET)
-        touch(self.spark, f"{self.path}/_bucket_count/{count}")
+        touch(self.spark, f"{self._markers}/bucket_count/{count}")
         touch(self.spark, self._applied(load_id))
 
     def _stage(self, changes: DataFrame, merge: Merge, load_id: int | str) -> None:
@@ -96,26 +100,26 @@ class KeyedTable:
             return
         merged = merge(self._read_buckets(touched), changes)
         replace_table(self._with_bucket(merged), self._staging, _BUCKET)
-        written = set(entry_names(self.spark, self._staging))
+        written = entries(self.spark, self._staging)
         for bucket in touched:
             if f"{_BUCKET}={bucket}" not in written:
-                touch(self.spark, f"{self._staging}/_emptied/{bucket}")
-        touch(self.spark, f"{self._staging}/_ready/{load_id}")
+                touch(self.spark, f"{self._staging}/{MARKERS}/emptied/{bucket}")
+        touch(self.spark, f"{self._staging}/{MARKERS}/ready/{load_id}")
 
     def _publish_staged(self) -> None:
-        for load_id in entry_names(self.spark, f"{self._staging}/_ready"):
+        for load_id in entries(self.spark, f"{self._staging}/{MARKERS}/ready"):
             if exists(self.spark, self._applied(load_id)):
                 continue
             staged = read_stored(self.spark, self._staging, self._stored_schema())
             replace_partitions(staged, self.path, _BUCKET)
-            for bucket in entry_names(self.spark, f"{self._staging}/_emptied"):
+            for bucket in entries(self.spark, f"{self._staging}/{MARKERS}/emptied"):
                 replace_table(staged.drop(_BUCKET).limit(0), f"{self.path}/{_BUCKET}={bucket}")
             touch(self.spark, self._applied(load_id))
 
     def _bucket_count(self) -> int:
-        recorded = entry_names(self.spark, f"{self.path}/_bucket_count")
+        recorded = entries(self.spark, f"{self._markers}/bucket_count")
         if recorded:
-            return int(recorded[0])
+            return int(max(recorded))
         return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:

@@ -1,10 +1,18 @@
 """Result tables in plain Parquet."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dataproof.functions.values import quoted
-from dataproof.sources.filesystem import entry_names, exists
+from dataproof.sources.filesystem import entries, exists
+
+# The subfolder of a table in which jobs keep their markers. Readers ignore it for its underscore.
+MARKERS = "_dataproof"
+
+_TABLE_FILES = r"part-[0-9]+-.+|_SUCCESS"
+_TABLE_FOLDERS = rf".+=.*|_temporary|\.spark-staging-.+|{MARKERS}"
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,6 +43,6 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
 
 def require_table_or_nothing(spark: SparkSession, path: str) -> None:
     """Refuse a target that holds anything but Spark's output, so a wrong path destroys nothing."""
-    for name in entry_names(spark, path):
-        if not name.startswith(("part-", "_", ".spark-staging-")) and "=" not in name:
+    for name, is_folder in entries(spark, path).items():
+        if not re.fullmatch(_TABLE_FOLDERS if is_folder else _TABLE_FILES, name):
             raise FileExistsError(f"{path} holds {name!r}, which is no part of a Spark table.")

@@ -12,6 +12,7 @@ from dataproof.operators.quality.checks import RowCheck
 from dataproof.operators.quality.sequences import merge_seen, seen_numbers, sequence_status
 from dataproof.operators.quality.suite import results_from_counts, row_counters
 from dataproof.sources.keyed_table import KeyedTable, replacing
+from dataproof.sources.workspace import checkpoint
 from dataproof.streaming.job import StreamJob
 
 
@@ -45,7 +46,8 @@ def check_windows(
     )
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, replacing("window_start", "check_name"), batch_id)
+        # Only computing a batch commits the stream's state, and the table skips a replayed one.
+        table.upsert(checkpoint(changed), replacing("window_start", "check_name"), batch_id)
 
     writer = results.writeStream.outputMode("update").foreachBatch(on_batch)
     return StreamJob(writer, folder, table.read)

@@ -7,7 +7,7 @@ from dataproof.functions.time import utc_date
 from dataproof.operators.incremental import pending_inputs
 from dataproof.operators.orders import typed_orders
 from dataproof.operators.skew import latest_per_key
-from dataproof.sources.filesystem import entry_names
+from dataproof.sources.filesystem import entries
 from dataproof.sources.keyed_table import KeyedTable, id_range
 from dataproof.sources.sinks import read_stored, replace_partitions, replace_table
 from dataproof.sources.workspace import cached
@@ -73,7 +73,7 @@ def _stored_dates(batch: DataFrame, root: str) -> list[str]:
     existing = {
         f"destination={destination}/{name}"
         for destination in (LANDED, QUARANTINE)
-        for name in entry_names(batch.sparkSession, f"{root}/destination={destination}")
+        for name in entries(batch.sparkSession, f"{root}/destination={destination}")
     }
     if not existing:
         return []

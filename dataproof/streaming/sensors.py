@@ -26,8 +26,8 @@ from dataproof.operators.skew import latest_per_key
 from dataproof.operators.timeliness.deadlines import deadline_verdicts
 from dataproof.operators.timeliness.events import is_update
 from dataproof.operators.timeliness.queue import unanswered_queue_events
-from dataproof.sources.filesystem import entry_names, touch
-from dataproof.sources.sinks import read_stored, replace_table
+from dataproof.sources.filesystem import entries, touch
+from dataproof.sources.sinks import MARKERS, read_stored, replace_table
 from dataproof.streaming.job import StreamJob
 
 _DISTANT_PAST = datetime(1000, 1, 1, tzinfo=UTC)
@@ -109,8 +109,8 @@ def _sensor(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         held_before, held_after = (f"{folder}/held/{turn % 2}" for turn in (batch_id - 1, batch_id))
-        marks = entry_names(spark, f"{held_before}/_final_until")
-        since = from_epoch_micros(int(marks[0])) if marks else _DISTANT_PAST
+        marks = entries(spark, f"{held_before}/{MARKERS}/final_until")
+        since = from_epoch_micros(int(max(marks))) if marks else _DISTANT_PAST
         until = max(since, _latest(batch, "received_at") - lateness)
         # A timely row from a stretch that is already final can only be a redelivered copy.
         fresh = batch.where(
@@ -120,7 +120,7 @@ def _sensor(
         results, held = step(rows, since, until)
         replace_table(results, f"{folder}/results/batch={batch_id}")
         replace_table(held, held_after)
-        touch(spark, f"{held_after}/_final_until/{epoch_micros(until)}")
+        touch(spark, f"{held_after}/{MARKERS}/final_until/{epoch_micros(until)}")
 
     def read() -> DataFrame:
         return read_stored(log.sparkSession, f"{folder}/results", StructType.fromDDL(result_schema))
