@@ -6,6 +6,7 @@ Each job's parameters of a simple type become its options.
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -14,6 +15,8 @@ from typing import get_args
 
 import pandas as pd
 
+from dataproof.operators.models.clients import command_model
+from dataproof.operators.models.generation import Model
 from dataproof.plans.registry import Job, all_jobs
 from dataproof.session import build_session
 
@@ -67,6 +70,7 @@ _OPTION_TYPES = {
     datetime: {"type": _moment, "metavar": "ISO_TIME"},
     timedelta: {"type": _duration, "metavar": "15min|3h|..."},
     Sequence[str]: {"nargs": "+"},
+    Model: {"type": lambda command: command_model(shlex.split(command)), "metavar": "COMMAND"},
 }
 
 
@@ -76,6 +80,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(kind, UnionType):
             kind = next(option for option in get_args(kind) if option is not NoneType)
         if kind in _OPTION_TYPES:
-            shown = None if parameter.default is None else f"default: {parameter.default}"
+            default = "an offline stand-in" if kind is Model else parameter.default
+            shown = None if default is None else f"default: {default}"
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, help=shown, **_OPTION_TYPES[kind])

@@ -18,6 +18,11 @@ def folder_prefix(folder: str) -> str:
     return folder.rstrip("/") + "/"
 
 
+def relative_to(path: Column, folder: str) -> Column:
+    """The path of a file under `folder`, from there."""
+    return F.substr(path, F.lit(len(folder_prefix(folder)) + 1))
+
+
 def is_directly_in(path: Column, folder: str) -> Column:
     """Whether `path` names a file of `folder` itself and not of a subfolder."""
     prefix = folder_prefix(folder)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.paths import file_name
+from dataproof.functions.replies import ACTION_OPENERS
 from dataproof.functions.text import (
     cut_to_bytes,
     fill_template,
@@ -28,9 +29,30 @@ Content:
 {content}
 Description:"""
 
+HOUSE_STYLE_TEMPLATE = (
+    f"Answer with the bare text, unquoted, and open with one of: {', '.join(ACTION_OPENERS)}.\n"
+    + PROMPT_TEMPLATE
+)
+
 EMPTY = "empty"
 
 
+def opening_pages(pdfs: DataFrame, pages: int = EXCERPT_PAGES) -> DataFrame:
+    """Per PDF: `page_count`, the `text` of its first pages, and a `status`.
+
+    The status is 'extracted', or, with a null text, 'unreadable' or 'blank'.
+    """
+    text = leading_pages(F.col("page_texts"), pages)
+    has_text = text.rlike(r"\S")
+    unusable = F.when(F.col("page_texts").isNull(), "unreadable").otherwise("blank")
+    return pdfs.select(
+        "path",
+        F.when(has_text, "extracted").otherwise(unusable).alias("status"),
+        F.array_size("page_texts").alias("page_count"),
+        F.when(has_text, text).alias("text"),
+    )
+
+
 def excerpts(
     files: DataFrame,
     pages: int = EXCERPT_PAGES,
@@ -60,7 +82,9 @@ def with_prompts(documents: DataFrame, template: str = PROMPT_TEMPLATE) -> DataF
     return documents.withColumn("prompt", F.when(F.col("excerpt") != "", prompt))
 
 
-def describe(files: DataFrame, model: Model, path: str, template: str = PROMPT_TEMPLATE) -> DataFrame:
+def describe(
+    files: DataFrame, model: Model, path: str, template: str = HOUSE_STYLE_TEMPLATE
+) -> DataFrame:
     """Store a row for each of `files` that the table at `path` lacks, and return the rows of all.
 
     A row is a file's excerpt with `status` ('generated', 'failed', 'empty' or 'unsupported'),

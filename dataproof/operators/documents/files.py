@@ -1,4 +1,4 @@
-"""Documents as real files: storing texts, loading a folder, and converting PDFs.
+"""Documents as real files: storing and reading texts, and converting PDFs.
 
 PDFs are decoded by programs on the executors that read one from standard input. The defaults are
 Poppler's.
@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataproof.functions.paths import file_name, folder_prefix
+from dataproof.functions.paths import file_name, relative_to
 from dataproof.operators.documents.listing import MARKDOWN, PDF, UNSUPPORTED, document_kind
 from dataproof.operators.documents.thumbnails import Renderer
 from dataproof.sources.folders import is_storable, list_folder, read_files, write_files
+from dataproof.sources.workspace import stage
 
 PDF_TO_TEXT = ("pdftotext", "-", "-")
 PDF_TO_JPEG = ("pdftoppm", "-jpeg", "-singlefile")
@@ -23,11 +24,12 @@ _CONVERSION_TIMEOUT_SECONDS = 300
 
 
 def scan_texts(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Every file under `folder` with this suffix: its `path` from there, `name` and whole `text`."""
-    listing = list_folder(spark, folder, recursive=True).where(F.col("path").endswith(suffix))
-    return read_files(listing.select("path"), folder).select(
-        F.substr("path", F.lit(len(folder_prefix(folder)) + 1)).alias("path"),
-        file_name(F.col("path")).alias("name"),
+    """Each file under `folder` with this suffix: its `path` from there, `name` and whole `text`."""
+    path = F.col("path")
+    listing = list_folder(spark, folder, recursive=True).where(path.endswith(suffix))
+    return read_files(listing.select(path), folder).select(
+        relative_to(path, folder).alias("path"),
+        file_name(path).alias("name"),
         _decoded(F.col("data")).alias("text"),
     )
 
@@ -42,10 +44,9 @@ def store_texts(documents: DataFrame, folder: str, suffix: str) -> DataFrame:
     keeps_name = is_storable(path) & ~path.contains(f"{suffix}/")
     substitute = F.concat(F.lit("renamed/"), F.sha2(path, 256), F.lit(suffix))
     relative = F.when(keeps_name, path).otherwise(substitute)
-    write_files(
-        documents.select(relative.alias("relative"), F.col("text").cast("binary").alias("data")),
-        folder,
-    )
+    data = F.col("text").cast("binary")
+    write_files(documents.select(relative.alias("relative"), data.alias("data")), folder)
+
     renamed = documents.where(~keeps_name).select(substitute.alias("path"), path.alias("original"))
     original = F.coalesce("original", path)
     return (
@@ -55,26 +56,26 @@ def store_texts(documents: DataFrame, folder: str, suffix: str) -> DataFrame:
     )
 
 
-def load_documents(
-    spark: SparkSession,
-    folder: str,
-    recursive: bool = False,
-    pdf_to_text: Sequence[str] = PDF_TO_TEXT,
+def with_contents(
+    listing: DataFrame, folder: str, pdf_to_text: Sequence[str] = PDF_TO_TEXT
 ) -> DataFrame:
-    """A real folder as a listing, with Markdown `content` and the `page_texts` of readable PDFs.
+    """Add Markdown `content` and the `page_texts` of readable PDFs to files of a real `folder`.
 
-    `pdf_to_text` must end each page with a form feed.
+    `pdf_to_text` must end each page with a form feed. The rows are staged, so that no later step
+    converts a file again.
     """
-    listing = list_folder(spark, folder, recursive)
     kind, data = document_kind(F.col("path")), F.col("data")
-    text = _decoded(_converted(data, pdf_to_text))
-    pages = F.split(F.regexp_replace(text, r"\f\z", ""), "\f")
-    pdfs = read_files(listing.where(kind == PDF), folder).withColumn("page_texts", pages)
-    texts = read_files(listing.where(kind == MARKDOWN), folder).withColumn("content", _decoded(data))
-    return (
+    pdf_text = _decoded(_converted(data, pdf_to_text))
+    pages = F.split(F.regexp_replace(pdf_text, r"\f\z", ""), "\f")
+
+    def loaded(wanted: str, name: str, value: Column) -> DataFrame:
+        files = read_files(listing.where(kind == wanted), folder)
+        return files.withColumn(name, value).drop("data")
+
+    return stage(
         listing.where(kind == UNSUPPORTED)
-        .unionByName(texts.drop("data"), allowMissingColumns=True)
-        .unionByName(pdfs.drop("data"), allowMissingColumns=True)
+        .unionByName(loaded(MARKDOWN, "content", _decoded(data)), allowMissingColumns=True)
+        .unionByName(loaded(PDF, "page_texts", pages), allowMissingColumns=True)
     )
 
 
@@ -84,6 +85,15 @@ def picture_renderer(folder: str, pdf_to_picture: Sequence[str] = PDF_TO_JPEG) -
     return lambda pdfs: read_files(pdfs, folder).withColumn("preview", preview)
 
 
+def export_pictures(previews: DataFrame, listing: DataFrame, folder: str) -> None:
+    """Write each stored picture to its `output_path` in `folder` unless `listing` has that file."""
+    missing = previews.select("output_path", F.col("preview").alias("data")).join(
+        listing, F.col("output_path") == F.col("path"), "left_anti"
+    )
+    relative = relative_to(F.col("output_path"), folder).alias("relative")
+    write_files(missing.select(relative, "data").dropna(), folder)
+
+
 def _converted(data: Column, command: Sequence[str]) -> Column:
     """What `command` prints for `data`; null if it fails. A missing program is an error."""
 

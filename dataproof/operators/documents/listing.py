@@ -41,8 +41,8 @@ def matching_files(listing: DataFrame, folder: str, patterns: Sequence[str]) ->
     )
 
 
-def folder_pdfs(listing: DataFrame, folder: str) -> DataFrame:
-    """The PDFs directly in `folder`, except hidden ones. Having none is no error.
+def folder_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
+    """The files with this suffix directly in `folder`, except hidden ones. None is no error.
 
     A listing shows a folder only through its files, so the folder counts as missing, which is an
     error, if the listing has files but none under it.
@@ -51,7 +51,7 @@ def folder_pdfs(listing: DataFrame, folder: str) -> DataFrame:
     if listing.where(path.startswith(folder_prefix(folder))).isEmpty() and not listing.isEmpty():
         raise FileNotFoundError(f"The listing has no folder {folder}.")
     hidden = file_name(path).startswith(".")
-    return listing.where(is_directly_in(path, folder) & path.endswith(".pdf") & ~hidden)
+    return listing.where(is_directly_in(path, folder) & path.endswith(suffix) & ~hidden)
 
 
 def named_files(listing: DataFrame, paths: str | Sequence[str]) -> DataFrame:

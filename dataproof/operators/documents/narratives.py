@@ -15,7 +15,7 @@ _AS_LIST = f"one per line and nothing else, or {_NOTHING_FOUND}"
 
 AGENT_PROMPTS = {
     "topics": f"Name the main topics of this passage, {_AS_LIST}.\n\n{{passage}}",
-    "entities": f"List the people, places and bodies this passage names, {_AS_LIST}.\n\n{{passage}}",
+    "entities": f"List the people, places and bodies in this passage, {_AS_LIST}.\n\n{{passage}}",
     "summary": "Sum up this passage in one sentence.\n\n{passage}",
 }
 

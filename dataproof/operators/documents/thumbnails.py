@@ -2,53 +2,89 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.paths import output_path
-from dataproof.operators.documents.listing import folder_pdfs
+from dataproof.operators.documents.listing import folder_files
 from dataproof.operators.incremental import complete_pending, pending_inputs
 
 Renderer = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class ThumbnailRun:
+    """The `actions` of one run, and the `previews` that it and earlier runs stored.
+
+    An action is a PDF's `path`, `output_path`, `action` ('generate' or 'skip') and new `preview`.
+    """
+
+    actions: DataFrame
+    previews: DataFrame
+
+    def counts(self) -> DataFrame:
+        """One row with the numbers `generated` and `skipped`."""
+        skipped = F.col("action") == "skip"
+        return self.actions.agg(
+            F.count_if(~skipped).alias("generated"), F.count_if(skipped).alias("skipped")
+        )
+
+
 def first_page_text(pdfs: DataFrame) -> DataFrame:
     """The renderer for listings without PDF bytes: the `preview` is the first page's text."""
     return pdfs.withColumn("preview", F.get("page_texts", 0))
 
 
 def make_thumbnails(
-    listing: DataFrame, folder: str, store_path: str, render: Renderer = first_page_text
-) -> DataFrame:
+    listing: DataFrame, folder: str, store_path: str, render: Renderer
+) -> ThumbnailRun:
     """Render and store a preview for each PDF of `folder` whose `output_path` is not taken.
 
     `render` adds a `preview` column to rows of the listing, and is given only those that need
     one. An output is taken if the listing has that file, whatever its size or age, or an earlier
     run stored it. Nothing is ever replaced.
-
-    Returns per PDF `path`, `output_path`, `action` ('generate' or 'skip') and a new `preview`.
     """
-    run_id = uuid.uuid4().hex
-    pdfs = folder_pdfs(listing, folder).withColumn(
-        "output_path", output_path(F.col("path"), ".pdf", ".jpg")
-    )
-    existing = listing.select(F.col("path").alias("output_path"))
+    this_run = F.lit(uuid.uuid4().hex)
 
     def previews(pending: DataFrame) -> DataFrame:
-        return render(pending).select("output_path", "path", "preview", F.lit(run_id).alias("run_id"))
+        return render(pending).select("output_path", "path", "preview", this_run.alias("run_id"))
 
+    pdfs = _pdfs_with_outputs(listing, folder)
+    existing = listing.select(F.col("path").alias("output_path"))
     lacking = pending_inputs(pdfs, existing, ["output_path"])
     stored = complete_pending(lacking, ["output_path"], previews, store_path)
-    action = F.when(F.col("run_id").isNull(), "skip").otherwise("generate")
-    return pdfs.join(stored.where(F.col("run_id") == run_id), ["path", "output_path"], "left").select(
-        "path", "output_path", action.alias("action"), "preview"
-    )
+    made = stored.where(F.col("run_id") == this_run)
+    action = F.when(F.col("run_id").isNull(), "skip").otherwise("generate").alias("action")
+    actions = pdfs.join(made, ["path", "output_path"], "left")
+    return ThumbnailRun(actions.select("path", "output_path", action, "preview"), stored)
 
 
-def thumbnail_counts(actions: DataFrame) -> DataFrame:
-    """One row with the numbers `generated` and `skipped`."""
-    skipped = F.col("action") == "skip"
-    return actions.agg(
-        F.count_if(~skipped).alias("generated"), F.count_if(skipped).alias("skipped")
+def doubtful_thumbnails(listing: DataFrame, folder: str) -> DataFrame:
+    """The thumbnails of `folder` with a `problem`, which `make_thumbnails` will never mend.
+
+    One is 'orphaned' without a PDF, else 'empty' without bytes, else 'outdated' if older than its
+    `pdf_path`.
+    """
+    pdfs = _pdfs_with_outputs(listing, folder).select(
+        F.col("output_path").alias("path"),
+        F.col("path").alias("pdf_path"),
+        F.col("modified_at").alias("pdf_modified_at"),
     )
+    problem = (
+        F.when(F.col("pdf_path").isNull(), "orphaned")
+        .when(F.col("size_bytes") == 0, "empty")
+        .when(F.col("modified_at") < F.col("pdf_modified_at"), "outdated")
+    )
+    return (
+        folder_files(listing, folder, ".jpg")
+        .join(pdfs, "path", "left")
+        .select("path", "pdf_path", problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+
+
+def _pdfs_with_outputs(listing: DataFrame, folder: str) -> DataFrame:
+    pdfs = folder_files(listing, folder, ".pdf")
+    return pdfs.withColumn("output_path", output_path(F.col("path"), ".pdf", ".jpg"))

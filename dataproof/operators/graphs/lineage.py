@@ -21,6 +21,31 @@ def lineage_edges(assets: DataFrame) -> DataFrame:
     return stage(listed.where("parent != child").join(known, "parent", "left_semi"))
 
 
+def faulty_parent_entries(assets: DataFrame) -> DataFrame:
+    """The entries of `parents` lists that `lineage_edges` drops or merges, with their `problem`.
+
+    It is the first that applies of 'null', 'self', 'unknown' and 'repeated'.
+    """
+    parent = F.col("parent")
+    listed = (
+        assets.select("asset_key", F.explode("parents").alias("parent"))
+        .groupBy("asset_key", "parent")
+        .agg(F.count("*").alias("entries"))
+    )
+    known = assets.select(F.col("asset_key").alias("parent"), F.lit(True).alias("known"))
+    problem = (
+        F.when(parent.isNull(), "null")
+        .when(parent == F.col("asset_key"), "self")
+        .when(F.col("known").isNull(), "unknown")
+        .when(F.col("entries") > 1, "repeated")
+    )
+    return (
+        listed.join(known, "parent", "left")
+        .select("asset_key", parent, "entries", problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+
+
 def impact(assets: DataFrame) -> DataFrame:
     """Per asset: its `children`, all its `descendants`, and `max_hops` to the farthest."""
     reach = (
@@ -74,7 +99,8 @@ def build_stages(assets: DataFrame) -> DataFrame:
     edges = lineage_edges(assets)
     peeled = layers(edges)
     cyclic = nodes_on_cycles(edges, peeled.endless)
-    on_cycle, endless = F.col("on_cycle"), F.col("endless")
+    endless = F.col("endless")
+    status = F.when(F.col("on_cycle"), "on_cycle").when(endless, "after_cycle").otherwise("ok")
     return (
         assets.select(F.col("asset_key").alias("node"))
         .join(peeled.depths, "node", "left")
@@ -82,7 +108,7 @@ def build_stages(assets: DataFrame) -> DataFrame:
         .join(cyclic.withColumn("on_cycle", F.lit(True)), "node", "left")
         .select(
             F.col("node").alias("asset_key"),
-            F.when(on_cycle, "on_cycle").when(endless, "after_cycle").otherwise("ok").alias("status"),
+            status.alias("status"),
             F.when(endless.isNull(), F.coalesce("depth", F.lit(0))).alias("stage"),
         )
     )

@@ -39,7 +39,7 @@ def paths_from(sources: DataFrame, edges: DataFrame, nearest: int | None = None)
     sources, the closest and then the lowest. That is exact: a source that is beaten at a node is
     beaten by the same rivals on every path through it.
     """
-    paths = checkpoint(sources.select(F.col("node").alias("source"), "node", F.lit(0).alias("hops")))
+    paths = checkpoint(sources.select("node", "node", F.lit(0)).toDF("source", "node", "hops"))
     hops = 0
     while not (frontier := paths.where(F.col("hops") == hops)).isEmpty():
         hops += 1

@@ -46,7 +46,7 @@ def complete_pending(
     rest. A retried task does repeat its calls, but only one attempt's rows are stored.
     """
     spark, schema = inputs.sparkSession, work(inputs).schema
-    pending = stage(pending_inputs(inputs, read_stored(spark, path, schema), keys))
+    pending = pending_inputs(inputs, read_stored(spark, path, schema), keys)
     for wave in _waves(pending, keys, math.ceil(pending.count() / rows_per_commit)):
         work(wave).write.parquet(path, mode="append")
     return read_stored(spark, path, schema)

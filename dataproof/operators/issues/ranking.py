@@ -1,7 +1,7 @@
 """Proposing the originals of new issues, with a model learned from maintainers' marks."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,18 +39,25 @@ def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> Data
         )
     )
     pairs = checkpoint(_candidate_pairs(known, count * _CANDIDATES_PER_PROPOSAL))
-    label = (F.col("original_id") == F.col("mark")).cast("double")
-    examples = pairs.dropna(subset="mark").select("features", label.alias("label"))
-    scored = pairs.where("is_new")
-    if examples.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3).fit(examples)
-        scored = model.transform(scored).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = scored.withColumn("score", F.col("similarity"))
-    proposals = scored.select("issue_id", "original_id", "score")
+    score = _learned_score(pairs.dropna(subset="mark")).alias("score")
+    proposals = pairs.where("is_new").select("issue_id", "original_id", score)
     return top_per_group(proposals, ["issue_id"], [F.desc("score"), "original_id"], count)
 
 
+def _learned_score(marked: DataFrame) -> Column:
+    """The fitted chance that a candidate is the original, as an expression on `features`."""
+    examples = marked.select(
+        array_to_vector("features").alias("features"),
+        (F.col("original_id") == F.col("mark")).cast("double").alias("label"),
+    )
+    if examples.select("label").distinct().count() < 2:
+        return F.col("similarity")
+    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3).fit(examples)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(weight * F.col("features")[at] for at, weight in weights)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _candidate_pairs(issues: DataFrame, count: int) -> DataFrame:
     """The `count` nearest older issues of each new or marked issue, with their `features`."""
     embedded = tf_idf(issues, ["issue_id", "repo"], issue_text())
@@ -63,9 +70,9 @@ def _candidate_pairs(issues: DataFrame, count: int) -> DataFrame:
         F.log1p(F.length(issue_text())).alias("size"),
     )
     asking = issues.where(F.col("is_new") | F.col("mark").isNotNull())
-    pairs = neighbours.join(
-        asking.select("issue_id", "is_new", "mark", outline.alias("own")), "issue_id"
-    ).join(issues.select(F.col("issue_id").alias("original_id"), outline.alias("theirs")), "original_id")
+    own = asking.select("issue_id", "is_new", "mark", outline.alias("own"))
+    theirs = issues.select(F.col("issue_id").alias("original_id"), outline.alias("theirs"))
+    pairs = neighbours.join(own, "issue_id").join(theirs, "original_id")
 
     rivals = Window.partitionBy("issue_id")
     older_rivals = rivals.orderBy("original_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,4 +86,4 @@ def _candidate_pairs(issues: DataFrame, count: int) -> DataFrame:
         F.size(F.array_intersect(*titles)) / F.greatest(F.size(F.array_union(*titles)), F.lit(1)),
         F.abs(F.col("own.size") - F.col("theirs.size")),
     )
-    return pairs.withColumn("features", array_to_vector(features)).drop("own", "theirs")
+    return pairs.withColumn("features", features).drop("own", "theirs")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.operators.monitoring.history import check_status
+from dataproof.operators.monitoring.history import check_status, incidents
 from dataproof.operators.quality.checks import ERROR
 
 _ANY = "*"
@@ -26,16 +26,12 @@ def asset_status(assets: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def team_standards(assets: DataFrame, history: DataFrame) -> DataFrame:
-    """Per owning `team`: how many assets fall short of each standard, and the current pass rate.
-
-    Owners that differ only in case or padding are one team; assets without one are 'unowned'.
-    """
-    team = F.coalesce(F.nullif(F.lower(F.trim("owner")), F.lit("")), F.lit("unowned"))
+    """Per owning `team`: how many assets fall short of each standard, and the current pass rate."""
     has_no_rule = F.col("max_lag_minutes").isNull() & F.col("deadline_cron").isNull()
     checks, failing = F.col("checks"), F.col("failing_errors") + F.col("failing_warnings")
     return (
         _with_current_checks(assets, history)
-        .groupBy(team.alias("team"))
+        .groupBy(_team())
         .agg(
             F.count("*").alias("assets"),
             F.count_if(F.coalesce("description", F.lit("")) == "").alias("undocumented"),
@@ -47,6 +43,24 @@ def team_standards(assets: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def team_recovery(assets: DataFrame, history: DataFrame) -> DataFrame:
+    """Per owning `team` with incidents: how many, how many are open, and how long recovery took."""
+    is_open = F.col("closed_at").isNull()
+    return (
+        incidents(history)
+        .join(assets, "asset_key")
+        .groupBy(_team())
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_if("had_error").alias("blocking_incidents"),
+            F.count_if(is_open).alias("open_incidents"),
+            F.min(F.when(is_open, F.col("opened_at"))).alias("oldest_open_since"),
+            F.avg("recovery_seconds").alias("mean_recovery_seconds"),
+            F.max("recovery_seconds").alias("longest_recovery_seconds"),
+        )
+    )
+
+
 def scorecard(history: DataFrame) -> DataFrame:
     """Pass rates over all results at four grains, with '*' for a column that a grain spans.
 
@@ -79,9 +93,15 @@ def scorecard(history: DataFrame) -> DataFrame:
     )
 
 
+def _team() -> Column:
+    """Owners that differ only in case or padding are one team; assets without one are 'unowned'."""
+    return F.coalesce(F.nullif(F.lower(F.trim("owner")), F.lit("")), F.lit("unowned")).alias("team")
+
+
 def _grain(name: str, *kept: str) -> Column:
     keys = (
-        (F.col(key) if key in kept else F.lit(_ANY)).alias(key) for key in ("asset_key", "dimension")
+        (F.col(key) if key in kept else F.lit(_ANY)).alias(key)
+        for key in ("asset_key", "dimension")
     )
     return F.struct(F.lit(name).alias("grain"), *keys)
 

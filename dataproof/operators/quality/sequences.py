@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataproof.operators.quality.checks import TableCheck
 
-# Numbers are grouped into ever wider blocks by dropping this many low bits. Each level thus has
-# at most 2**22 rows in a window, whatever the data.
-_BLOCK_BITS = (21, 42, 64)
+# A word is a block of 64 numbers. Wider blocks drop more low bits, at most 20 more at a time, so
+# no block has over a million parts, whatever the data.
 _WORD_BITS = 6
+_BLOCK_BITS = (25, 44, 64)
 
 
 def no_sequence_gaps(keys: Sequence[str], number: str) -> TableCheck:
@@ -20,24 +20,24 @@ def no_sequence_gaps(keys: Sequence[str], number: str) -> TableCheck:
     A violation is a run of missing numbers, with `gap_start`, `gap_end` and `missing_count`.
     Repeats are no gaps, and rows with a null key or number are ignored.
 
-    No task sorts a whole sequence. Gaps are found inside blocks of numbers; each block then
-    shrinks to its lowest and highest number, and the gaps between blocks are found the same way.
+    No task sorts a whole sequence. The numbers are folded into bit masks before any shuffle, which
+    show the gaps inside each word. A word then shrinks to its lowest and highest number, the gaps
+    between the words of a block are found by a window, and so on for ever wider blocks.
     """
 
     def find(table: DataFrame) -> DataFrame:
-        numbers = table.select(*keys, F.col(number).cast("long").alias("low")).dropna().distinct()
-        spans = numbers.withColumn("high", F.col("low"))
-        gaps = []
+        spans = seen_numbers(table, keys, number)
+        neighbours = [_neighbours_within_words(spans, keys)]
         for bits in _BLOCK_BITS:
             blocks = spans.withColumn("block", F.shiftright("low", bits) if bits < 64 else F.lit(0))
-            in_block = Window.partitionBy(*keys, "block").orderBy("low")
-            gaps.append(blocks.select(*keys, "low", F.lag("high").over(in_block).alias("before")))
+            previous = F.lag("high").over(Window.partitionBy(*keys, "block").orderBy("low"))
+            neighbours.append(blocks.select(*keys, previous.alias("before"), "low"))
             spans = blocks.groupBy(*keys, "block").agg(
                 F.min("low").alias("low"), F.max("high").alias("high")
             )
         low, before = F.col("low"), F.col("before")
         return (
-            reduce(DataFrame.unionByName, gaps)
+            reduce(DataFrame.unionByName, neighbours)
             .where(before + 1 < low)
             .select(
                 *keys,
@@ -62,7 +62,7 @@ def seen_numbers(table: DataFrame, keys: Sequence[str], number: str) -> DataFram
     takes no space.
     """
     value = F.col(number).cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value, F.lit(64)).cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_position(value))
     single = table.dropna(subset=[*keys, number]).select(
         *keys,
         F.shiftright(value, _WORD_BITS).alias("word"),
@@ -95,3 +95,19 @@ def sequence_status(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.sum("records") - distinct).alias("repeated_count"),
         (last == last_if_complete).alias("complete"),
     )
+
+
+def _neighbours_within_words(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each number, as `low`, with the one seen `before` it, for the words that have a hole."""
+    low, high, numbers = F.col("low"), F.col("high"), F.col("numbers")
+    present = F.filter(F.sequence(low, high), lambda n: F.getbit("mask", _bit_position(n)) == 1)
+    return (
+        seen.where(F.bit_count("mask") <= high - low)
+        .select(*keys, present.alias("numbers"))
+        .select(*keys, numbers, F.posexplode(numbers).alias("position", "low"))
+        .select(*keys, F.get(numbers, F.col("position") - 1).alias("before"), low)
+    )
+
+
+def _bit_position(number: Column) -> Column:
+    return F.pmod(number, F.lit(2**_WORD_BITS)).cast("int")

@@ -19,7 +19,7 @@ _TUNING_VECTORS = 300
 _TUNING_HASHES = 64
 _LONGEST_KEY = 32
 # Shuffling a vector into one more bucket costs about as much as this many comparisons.
-_COMPARISONS_PER_POSTING = 200
+_COMPARISONS_PER_POSTING = 600
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ def build_index(
     digest = F.array(*(F.xxhash64(F.lit(seed), "scope", "vector") for seed in (1, 2)))
     usable = prepared.dropna(subset="vector").withColumn("digest", digest)
     originals = stage(usable.groupBy("digest", "scope", "vector").agg(F.min("id").alias("id")))
-    copies = usable.join(originals.select("digest", F.col("id").alias("original")), "digest")
+    original_ids = originals.select("digest", F.col("id").alias("original"))
+    copies = usable.join(original_ids, "digest").select("id", "original")
     vectors = originals.select("id", "scope", "vector")
 
     keys = _bucket_keys(*_tune(vectors, cosine, miss_rate))
@@ -74,7 +75,7 @@ def build_index(
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpoint(lookup(postings, sizes, "bucket", "inner"))
     member_count, largest = members.agg(F.count("*"), F.max("size")).first()
-    return VectorIndex(copies.select("id", "original"), vectors, members, member_count, largest or 0)
+    return VectorIndex(copies, vectors, members, member_count, largest or 0)
 
 
 def _unit_vector(records: DataFrame) -> Column:

@@ -4,13 +4,30 @@ A vector is a struct with `weights` and, if it is sparse, the 64-bit `terms` tha
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+_RARE_HOLDERS = 12
 _TERMS_PER_PRODUCT = 4_096
 
 
+class _Entries(NamedTuple):
+    """The non-zero cells of a sparse matrix, ordered by term."""
+
+    row: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+    def dense(self, height: int, terms: np.ndarray) -> np.ndarray:
+        """The columns of the ascending `terms`."""
+        inside = np.isin(self.term, terms)
+        matrix = np.zeros((height, len(terms)))
+        matrix[self.row[inside], np.searchsorted(terms, self.term[inside])] = self.weight[inside]
+        return matrix
+
+
 class DenseVectors:
     """Hashed by the side of a random hyperplane that they lie on (Charikar, 2002)."""
 
@@ -63,22 +80,36 @@ class SparseVectors:
         return np.column_stack(winners)
 
     def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The cosines between different vectors at two lists of positions.
+        """The cosines between the vectors at two lists of distinct positions.
 
-        Only terms held by several vectors matter, and they are multiplied a slice at a time, so
-        memory does not grow with the length of the texts.
+        Terms that many of the vectors hold go through a dense product, a slice at a time so that
+        memory does not grow with the texts. Rare ones would fill it with zeros and are joined.
         """
-        shared = np.bincount(self._term) > 1
-        column = np.where(shared, np.cumsum(shared) - 1, -1)[self._term]
-        width = int(shared.sum())
+        a, b = self._entries(left), self._entries(right)
+        holders = np.bincount(b.term, minlength=len(self._vocabulary))
         products = np.zeros((len(left), len(right)))
-        for first in range(0, width, _TERMS_PER_PRODUCT):
-            inside = (column >= first) & (column < first + _TERMS_PER_PRODUCT)
-            rows = np.zeros((len(self._starts), min(_TERMS_PER_PRODUCT, width - first)))
-            rows[self._row[inside], column[inside] - first] = self._weight[inside]
-            products += rows[left] @ rows[right].T
+
+        common = np.flatnonzero(holders > _RARE_HOLDERS)
+        for first in range(0, len(common), _TERMS_PER_PRODUCT):
+            terms = common[first : first + _TERMS_PER_PRODUCT]
+            products += a.dense(len(left), terms) @ b.dense(len(right), terms).T
+
+        first_holder = np.cumsum(holders) - holders
+        rare = np.flatnonzero(holders[a.term] <= _RARE_HOLDERS)
+        for nth in range(_RARE_HOLDERS):
+            rare = rare[holders[a.term[rare]] > nth]
+            partner = first_holder[a.term[rare]] + nth
+            cells = a.row[rare] * len(right) + b.row[partner]
+            np.add.at(products.ravel(), cells, a.weight[rare] * b.weight[partner])
         return products
 
+    def _entries(self, positions: np.ndarray) -> _Entries:
+        row = np.full(len(self._starts), -1)
+        row[positions] = np.arange(len(positions))
+        chosen = np.flatnonzero(row[self._row] >= 0)
+        chosen = chosen[np.argsort(self._term[chosen])]
+        return _Entries(row[self._row[chosen]], self._term[chosen], self._weight[chosen])
+
 
 def load_vectors(column: pa.Array | pa.ChunkedArray) -> DenseVectors | SparseVectors:
     """The vectors of an Arrow column, in the form that suits them."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dataproof.operators.graphs.components import connected_components
 from dataproof.operators.similarity.index import VectorIndex, build_index
-from dataproof.operators.similarity.tiles import Tile, compare_all, compare_some
+from dataproof.operators.similarity.tiles import LINK_SCHEMA, Tile, compare_all, compare_some
 from dataproof.operators.skew import lookup, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
@@ -131,10 +131,10 @@ def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
         drawn = (F.col("size") > CROWDED) & _one_in(F.lit(reach))
         limits.append(F.min(F.when(drawn, F.col("id")).otherwise(_HIGHEST_ID)))
         reach *= _GROWTH
-    ranges = index.members.groupBy("bucket").agg(F.array(*limits, F.lit(_HIGHEST_ID)).alias("limits"))
-    members = stage(lookup(index.members, ranges, "bucket"))
+    ranges = F.array(*limits, F.lit(_HIGHEST_ID)).alias("limits")
+    members = stage(lookup(index.members, index.members.groupBy("bucket").agg(ranges), "bucket"))
 
-    best = members.sparkSession.createDataFrame([], "id long, other long, similarity double").limit(0)
+    best = members.sparkSession.createDataFrame([], LINK_SCHEMA).limit(0)
     for step in range(len(limits)):
         low, high = F.col("limits")[step], F.col("limits")[step + 1]
         links = compare_some(
@@ -195,7 +195,8 @@ def _with_bursts_merged(index: VectorIndex) -> DataFrame:
         lookup(crowds, labels, "bucket").select(F.col("label").alias("bucket"), "id").distinct()
     )
     sizes = merged.groupBy("bucket").agg(F.count("*").alias("size"))
-    return index.members.where(F.col("size") <= CROWDED).unionByName(lookup(merged, sizes, "bucket"))
+    ordinary = index.members.where(F.col("size") <= CROWDED)
+    return ordinary.unionByName(lookup(merged, sizes, "bucket"))
 
 
 def _one_in(count: Column) -> Column:

@@ -18,6 +18,8 @@ from dataproof.operators.similarity.kernels import load_vectors
 from dataproof.operators.skew import lookup
 from dataproof.sources.workspace import checkpoint
 
+LINK_SCHEMA = "id long, other long, similarity double"
+
 TILE_SIDE = 1_024
 _SMALL_BUCKET = 64
 _MEMBERS_PER_PACK = 256
@@ -25,7 +27,7 @@ _MEMBERS_PER_PACK = 256
 
 @dataclass(frozen=True)
 class Tile:
-    """The `cosines` of ascending probe ids against ascending target ids, and which of them match."""
+    """The `cosines` of ascending probe ids against ascending target ids, and which ones match."""
 
     probes: np.ndarray
     targets: np.ndarray
@@ -44,7 +46,7 @@ Pick = Callable[[Tile], pa.Table]
 
 
 def compare_all(index: VectorIndex, members: DataFrame, threshold: float, pick: Pick) -> DataFrame:
-    """Compare all `members (bucket, id, size)` of each bucket; return what `pick` keeps per tile."""
+    """Compare all `members (bucket, id, size)` of each bucket, keeping the links `pick` chooses."""
     both = {"probe": F.lit(True), "target": F.lit(True)}
     roles = members.withColumns({**both, "probes": F.col("size"), "targets": F.col("size")})
     return _compare(index, roles, threshold, pick)
@@ -89,7 +91,7 @@ def _compare(index: VectorIndex, roles: DataFrame, threshold: float, pick: Pick)
         roles.join(index.vectors, "id")
         .select("id", "scope", "vector", F.inline(_seats(packs)))
         .groupBy("tile")
-        .applyInArrow(multiply, "id long, other long, similarity double")
+        .applyInArrow(multiply, LINK_SCHEMA)
     )
 
 

@@ -88,6 +88,38 @@ def forecast_updates(
     )
 
 
+def lag_advice(
+    assets: DataFrame, events: DataFrame, as_of: datetime, slack: float = 0.1, min_gaps: int = 5
+) -> DataFrame:
+    """Per asset with enough history: how its `max_lag_minutes` fits its rhythm, and a better one.
+
+    `fit` is 'unset'; 'too_tight' if the limit is under the median gap, so that the asset is stale
+    in normal operation; 'too_loose' if a missed update would pass unnoticed; or 'good'.
+    `suggested_lag_minutes` is the allowance of `anomalous_freshness`, and at least the median gap
+    plus a share of `slack`.
+    """
+    limit, usual = F.col("max_lag_minutes"), F.col("median_gap_seconds") / 60
+    fit = (
+        F.when(limit.isNull() | (limit <= 0), "unset")
+        .when(limit < usual, "too_tight")
+        .when(limit >= 2 * usual, "too_loose")
+        .otherwise("good")
+    )
+    suggested = F.ceil(F.greatest(F.col("allowed_seconds") / 60, usual + usual * slack))
+    return (
+        anomalous_freshness(assets, events, as_of, min_gaps=min_gaps)
+        .dropna(subset="median_gap_seconds")
+        .join(assets, "asset_key")
+        .select(
+            "asset_key",
+            limit,
+            usual.alias("median_gap_minutes"),
+            suggested.alias("suggested_lag_minutes"),
+            fit.alias("fit"),
+        )
+    )
+
+
 def anomalous_loads(events: DataFrame, history: int = 7, factor: int = 2) -> DataFrame:
     """The loads whose `row_count` is more than `factor` times off their `baseline`.
 

@@ -89,8 +89,10 @@ def deadline_verdicts(
         .select("asset_key", "deadline", F.lit(True).alias("is_due"))
     )
     next_minute = slot_start(first_slot_from("event_time", MINUTE), MINUTE)
-    seen = updates.groupBy("asset_key", next_minute.alias("deadline")).agg(
-        F.max("event_time").alias("event_time")
+    seen = (
+        updates.join(assets, "asset_key", "left_semi")
+        .groupBy("asset_key", next_minute.alias("deadline"))
+        .agg(F.max("event_time").alias("event_time"))
     )
     so_far = Window.partitionBy("asset_key").orderBy("deadline")
     return (

@@ -22,6 +22,11 @@ def has_type(*types: str) -> Column:
     return F.col("event_type").isin(*types)
 
 
+def earliest(*types: str) -> Column:
+    """An aggregate: the time of the first event of one of `types`."""
+    return F.min(F.when(has_type(*types), F.col("event_time")))
+
+
 def is_update() -> Column:
     """Whether an event is the update of a named asset."""
     return has_type(MATERIALIZED) & F.col("asset_key").isNotNull()

@@ -108,23 +108,43 @@ def staleness_causes(assets: DataFrame, events: DataFrame, as_of: datetime) -> D
     )
 
 
-def attainment(
-    assets: DataFrame, events: DataFrame, since: datetime, as_of: datetime
-) -> DataFrame:
-    """Per asset: `fresh_share` of its time from `since` or its creation, and its `breaches`.
+def freshness_turns(assets: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each moment `changed_at` that an asset's `status` turns 'fresh' or 'stale'.
 
-    A breach is an unbroken stale stretch. Limits are whole minutes, so none fits between the
-    updates of one minute; keeping only the first and last of each bounds an asset's window by the
-    calendar, however busy it is.
+    It turns stale its limit after `last_update` unless another update has come by then, so each
+    asset's final turn may lie in the future.
     """
-    minutes = (
-        updates_until(events, as_of)
-        .groupBy("asset_key", slot("event_time", MINUTE))
-        .agg(
-            F.unix_micros(F.min("event_time")).alias("first"),
-            F.unix_micros(F.max("event_time")).alias("last"),
+    first, last, limit = F.col("first"), F.col("last"), F.col("limit")
+    in_order = Window.partitionBy("asset_key").orderBy("first")
+
+    def turn(status: str, time: Column, update: Column) -> Column:
+        return F.struct(
+            F.timestamp_micros(time).alias("changed_at"),
+            F.lit(status).alias("status"),
+            F.timestamp_micros(update).alias("last_update"),
         )
+
+    was_fresh = is_true(first <= F.lag(last).over(in_order) + limit)
+    stays_fresh = is_true(F.lead(first).over(in_order) <= last + limit)
+    turns = F.array(
+        F.when(~was_fresh, turn("fresh", first, first)),
+        F.when(~stays_fresh, turn("stale", last + limit, last)),
     )
+    return (
+        _update_minutes(updates)
+        .join(assets.select("asset_key", age_limit_micros().alias("limit")), "asset_key")
+        .withColumn("turns", turns)
+        .select("asset_key", F.inline("turns"))
+        .dropna(subset="status")
+    )
+
+
+def attainment(assets: DataFrame, events: DataFrame, since: datetime, as_of: datetime) -> DataFrame:
+    """Per asset: `fresh_share` of its time from `since` or its creation, and its `breaches`.
+
+    A breach is an unbroken stale stretch, the one before the first update included.
+    """
+    minutes = _update_minutes(updates_until(events, as_of))
     end = F.lit(epoch_micros(as_of))
     audited = assets.select(
         "asset_key",
@@ -148,3 +168,15 @@ def attainment(
         ((stale_at_first > 0).cast("long") + F.count_if(F.col("stale") > 0)).alias("breaches"),
         seconds(F.greatest(stale_at_first, F.max("stale"))).alias("longest_breach_seconds"),
     ).drop("start")
+
+
+def _update_minutes(updates: DataFrame) -> DataFrame:
+    """The `first` and `last` update per asset and minute, in microseconds.
+
+    Limits are whole minutes, so an asset cannot turn stale between the two. Dropping the updates
+    in between bounds an asset's window by the calendar, however busy the asset is.
+    """
+    return updates.groupBy("asset_key", slot("event_time", MINUTE).alias("minute")).agg(
+        F.unix_micros(F.min("event_time")).alias("first"),
+        F.unix_micros(F.max("event_time")).alias("last"),
+    )

@@ -17,7 +17,7 @@ from dataproof.functions.time import (
 )
 from dataproof.functions.values import is_true
 from dataproof.operators.skew import lookup
-from dataproof.operators.timeliness.events import QUEUE_EXITS, QUEUED, has_type
+from dataproof.operators.timeliness.events import QUEUE_EXITS, QUEUED, earliest, has_type
 
 
 def hourly_backlog(
@@ -34,7 +34,7 @@ def hourly_backlog(
     runs = (
         events.dropna(subset="run_id")
         .groupBy("run_id")
-        .agg(_earliest(QUEUED).alias("entered"), _earliest(*QUEUE_EXITS).alias("left"))
+        .agg(earliest(QUEUED).alias("entered"), earliest(*QUEUE_EXITS).alias("left"))
         .dropna(subset="entered")
     )
     overdue_from = floor_div(F.unix_micros("entered") + micros(patience), micros(HOUR)) + 1
@@ -110,7 +110,3 @@ def unanswered_queue_events(events: DataFrame, patience: timedelta) -> DataFrame
         .select("event_id", "run_id", "asset_key", time.alias("queued_at"))
         .distinct()
     )
-
-
-def _earliest(*types: str) -> Column:
-    return F.min(F.when(has_type(*types), F.col("event_time")))

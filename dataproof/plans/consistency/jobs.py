@@ -96,7 +96,9 @@ def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledgers.balance_drift(read_table(spark, data_dir, "ledger_entries"))
 
 
-def check_sequence_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def check_sequence_gaps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the runs of numbers that are missing from the transfers between two parties."""
     check = no_sequence_gaps(SEQUENCE_KEYS, "seq")
     return check_table(spark, data_dir, "ledger_entries", check, out_dir)

@@ -18,6 +18,9 @@ SELECT
     arg_max(closing, day) AS final_difference,
     min(day) FILTER (last_level IS NULL OR day > last_level) AS diverged_on,
     max(abs(closing)) AS peak_difference
-FROM (SELECT *, max(if(closing = 0, day, NULL)) OVER (PARTITION BY account) AS last_level FROM closings)
+FROM (
+    SELECT *, max(if(closing = 0, day, NULL)) OVER (PARTITION BY account) AS last_level
+    FROM closings
+)
 GROUP BY account
 HAVING final_difference <> 0

@@ -5,7 +5,7 @@ WITH openings AS (
         CASE WHEN path LIKE '%.pdf' THEN 'pdf' WHEN path LIKE '%.md' THEN 'markdown' END AS known,
         CASE known
             WHEN 'pdf' THEN
-                coalesce(array_to_string([coalesce(page, '') FOR page IN page_texts[:5]], chr(10)), '')
+                ifnull(array_to_string([ifnull(p, '') FOR p IN page_texts[:5]], chr(10)), '')
             WHEN 'markdown' THEN
                 coalesce(array_to_string(string_split(content, chr(10))[15:], chr(10)), '')
         END AS text

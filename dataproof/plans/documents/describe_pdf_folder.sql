@@ -2,7 +2,7 @@
 WITH openings AS (
     SELECT
         path,
-        coalesce(array_to_string([coalesce(page, '') FOR page IN page_texts[:5]], chr(10)), '') AS text
+        ifnull(array_to_string([ifnull(p, '') FOR p IN page_texts[:5]], chr(10)), '') AS text
     FROM deck_files
     WHERE regexp_full_match(path, 'slides/[^/.][^/]*') AND path LIKE '%.pdf'
 ),
@@ -19,7 +19,6 @@ SELECT
     path,
     strlen(excerpt)::INT AS excerpt_bytes,
     if(excerpt = '', 0, least(excerpt_bytes % 4 + 1, 3)) AS attempts,
-    CASE WHEN excerpt = '' THEN 'empty' WHEN excerpt_bytes % 4 = 3 THEN 'failed' ELSE 'generated' END
-        AS status,
+    if(excerpt = '', 'empty', if(excerpt_bytes % 4 = 3, 'failed', 'generated')) AS status,
     if(status = 'generated', printf(E'[%s]\nExplore %s.', path[8:], path[8:]), NULL) AS entry
 FROM excerpts

@@ -5,5 +5,8 @@ WITH pdfs AS (
     WHERE regexp_full_match(path, 'slides/[^/.][^/]*') AND path LIKE '%.pdf'
 )
 SELECT
-    path, output_path, if(taken, 'skip', 'generate') AS action, if(taken, NULL, page_texts[1]) AS preview
+    path,
+    output_path,
+    if(taken, 'skip', 'generate') AS action,
+    if(taken, NULL, page_texts[1]) AS preview
 FROM (SELECT *, output_path IN (SELECT path FROM deck_files) AS taken FROM pdfs)

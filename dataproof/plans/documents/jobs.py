@@ -1,6 +1,9 @@
-"""Jobs on the folder of presentations and on free-text narratives.
+"""Jobs on a folder of presentations and on free-text narratives.
 
-Those that need a language model take one as `model`. The default is an offline stand-in, which
+`folder` names a folder of the `deck_files` listing or, with `on_disk`, a real folder that all
+executors can reach.
+
+Jobs that need a language model take one as `model`. The default is an offline stand-in, which
 exercises the whole job but writes no real descriptions.
 """
 
@@ -9,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataproof.functions.text import leading_pages
-from dataproof.operators.documents import descriptions, listing, narratives, thumbnails
-from dataproof.operators.documents.files import store_texts
+from dataproof.operators.documents import descriptions, files, listing, narratives, thumbnails
 from dataproof.operators.models.clients import busy_describer, stand_in
 from dataproof.operators.models.generation import Model
 from dataproof.plans.common import output_folder, report
@@ -29,20 +30,19 @@ _OFFLINE_AGENTS = stand_in(narratives.extractive_agent)
 def list_files(
     spark: SparkSession,
     data_dir: str,
+    folder: str = SLIDES,
+    on_disk: bool = False,
     patterns: Sequence[str] = DECK_PATTERNS,
-    real_folder: str | None = None,
 ) -> DataFrame:
-    """List and count the top-level files that match each pattern, in the listing or a folder."""
-    if real_folder:
-        return listing.matching_files(list_folder(spark, real_folder), real_folder, patterns)
-    return listing.matching_files(_deck_files(spark, data_dir), SLIDES, patterns)
+    """List and count the files at the top level of a folder that match each pattern."""
+    return listing.matching_files(_listing(spark, data_dir, folder, on_disk), folder, patterns)
 
 
 def text_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each Markdown document as a file, and read the folder back with one row per file."""
     documents = _markdown(spark, data_dir).where(F.col("content") != "")
     folder = f"{output_folder(spark, out_dir)}/documents"
-    return store_texts(documents.withColumnRenamed("content", "text"), folder, ".md")
+    return files.store_texts(documents.withColumnRenamed("content", "text"), folder, ".md")
 
 
 def build_prompts(
@@ -58,21 +58,11 @@ def pdf_text_extraction(
     data_dir: str,
     out_dir: str | None = None,
     folder: str = SLIDES,
+    on_disk: bool = False,
     pages: int = descriptions.EXCERPT_PAGES,
 ) -> DataFrame:
-    """Store the text of each PDF's first pages, with 'unreadable' and 'blank' files set aside."""
-    text = leading_pages(F.col("page_texts"), pages)
-    status = (
-        F.when(F.col("page_texts").isNull(), "unreadable")
-        .when(text.rlike(r"\S"), "extracted")
-        .otherwise("blank")
-    )
-    texts = listing.folder_pdfs(_deck_files(spark, data_dir), folder).select(
-        "path",
-        status.alias("status"),
-        F.array_size("page_texts").alias("page_count"),
-        F.when(status == "extracted", text).alias("text"),
-    )
+    """Store the text of each PDF's first pages, with unreadable and blank files set aside."""
+    texts = descriptions.opening_pages(_pdfs(spark, data_dir, folder, on_disk), pages)
     return replace_table(texts, f"{output_folder(spark, out_dir)}/pdf_texts", partition_by="status")
 
 
@@ -81,12 +71,14 @@ def describe_pdf_folder(
     data_dir: str,
     out_dir: str | None = None,
     folder: str = SLIDES,
+    on_disk: bool = False,
     model: Model = _OFFLINE_DESCRIBER,
+    template: str = descriptions.HOUSE_STYLE_TEMPLATE,
 ) -> DataFrame:
     """Describe every PDF of a folder, write the entries for its index and report the counts."""
-    pdfs = listing.folder_pdfs(_deck_files(spark, data_dir), folder)
+    pdfs = _pdfs(spark, data_dir, folder, on_disk)
     output = output_folder(spark, out_dir)
-    described = descriptions.describe(pdfs, model, f"{output}/descriptions")
+    described = descriptions.describe(pdfs, model, f"{output}/descriptions", template)
     descriptions.write_index(described, f"{output}/entries")
     report(descriptions.description_counts(described), output)
     return described.select(
@@ -103,13 +95,19 @@ def describe_documents(
     data_dir: str,
     out_dir: str | None = None,
     paths: Sequence[str] | str | None = None,
+    folder: str = SLIDES,
+    on_disk: bool = False,
     model: Model = _OFFLINE_DESCRIBER,
+    template: str = descriptions.HOUSE_STYLE_TEMPLATE,
 ) -> DataFrame:
     """Describe the given files, by default all, each by its type; a restart skips those done."""
-    files = _deck_files(spark, data_dir)
+    chosen = _listing(spark, data_dir, folder, on_disk, recursive=True)
     if paths is not None:
-        files = listing.named_files(files, paths)
-    described = descriptions.describe(files, model, f"{output_folder(spark, out_dir)}/descriptions")
+        chosen = listing.named_files(chosen, paths)
+    if on_disk:
+        chosen = files.with_contents(chosen, folder)
+    path = f"{output_folder(spark, out_dir)}/descriptions"
+    described = descriptions.describe(chosen, model, path, template)
     return described.select("path", "kind", "excerpt", "status", "attempts", "description")
 
 
@@ -118,14 +116,29 @@ def generate_thumbnails(
     data_dir: str,
     out_dir: str | None = None,
     folder: str = SLIDES,
-    render: thumbnails.Renderer = thumbnails.first_page_text,
+    on_disk: bool = False,
+    render: thumbnails.Renderer | None = None,
 ) -> DataFrame:
-    """Make a first-page preview for each PDF of a folder that has none, and report the counts."""
+    """Make a first-page preview for each PDF of a folder that has none, and report the counts.
+
+    On disk a preview is a JPEG, which is also written beside its PDF. The listing holds no PDF
+    bytes, so there it is the first page's text.
+    """
     output = output_folder(spark, out_dir)
-    files = _deck_files(spark, data_dir)
-    actions = thumbnails.make_thumbnails(files, folder, f"{output}/previews", render)
-    report(thumbnails.thumbnail_counts(actions), output)
-    return actions
+    listed = _listing(spark, data_dir, folder, on_disk)
+    render = render or (files.picture_renderer(folder) if on_disk else thumbnails.first_page_text)
+    run = thumbnails.make_thumbnails(listed, folder, f"{output}/previews", render)
+    if on_disk:
+        files.export_pictures(run.previews, listed, folder)
+    report(run.counts(), output)
+    return run.actions
+
+
+def thumbnail_audit(
+    spark: SparkSession, data_dir: str, folder: str = SLIDES, on_disk: bool = False
+) -> DataFrame:
+    """Find the thumbnails that are empty, older than their PDF, or left without one."""
+    return thumbnails.doubtful_thumbnails(_listing(spark, data_dir, folder, on_disk), folder)
 
 
 def enrich_narratives(
@@ -144,9 +157,18 @@ def enrich_narratives(
     )
 
 
-def _deck_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _listing(
+    spark: SparkSession, data_dir: str, folder: str, on_disk: bool, recursive: bool = False
+) -> DataFrame:
+    if on_disk:
+        return list_folder(spark, folder, recursive)
     return read_table(spark, data_dir, "deck_files")
 
 
+def _pdfs(spark: SparkSession, data_dir: str, folder: str, on_disk: bool) -> DataFrame:
+    pdfs = listing.folder_files(_listing(spark, data_dir, folder, on_disk), folder, ".pdf")
+    return files.with_contents(pdfs, folder) if on_disk else pdfs
+
+
 def _markdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _deck_files(spark, data_dir).where(F.col("path").endswith(".md"))
+    return read_table(spark, data_dir, "deck_files").where(F.col("path").endswith(".md"))

@@ -1,6 +1,8 @@
 -- The first five pages of each top-level PDF that is readable and has text.
 WITH openings AS (
-    SELECT *, coalesce(array_to_string([coalesce(page, '') FOR page IN page_texts[:5]], chr(10)), '') AS opening
+    SELECT
+        *,
+        ifnull(array_to_string([ifnull(p, '') FOR p IN page_texts[:5]], chr(10)), '') AS opening
     FROM deck_files
     WHERE regexp_full_match(path, 'slides/[^/.][^/]*') AND path LIKE '%.pdf'
 )

@@ -6,7 +6,8 @@ WITH latest AS (
     GROUP BY asset_key
 ),
 rules AS (
-    SELECT DISTINCT deadline_cron AS cron, regexp_split_to_array(trim(deadline_cron, ' '), ' +') AS f
+    SELECT DISTINCT
+        deadline_cron AS cron, regexp_split_to_array(trim(deadline_cron, ' '), ' +') AS f
     FROM assets
     WHERE len(f) = 5
 ),
@@ -43,7 +44,8 @@ allowed AS (
 firing_days AS (
     SELECT cron, at_hours, at_minutes, date
     FROM allowed JOIN rules USING (cron),
-        generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2024-01-30', INTERVAL 1 DAY) AS dates (date)
+        generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2024-01-30', INTERVAL 1 DAY)
+            AS dates (date)
     WHERE month(date) IN in_months AND if(
         f[3] LIKE '*%' OR f[5] LIKE '*%',
         day(date) IN on_days AND dayofweek(date) IN on_weekdays,

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dataproof.operators.timeliness import cadence, deadlines, freshness, latency, queue
+from dataproof.operators.timeliness import cadence, deadlines, freshness, latency, queue, runs
 from dataproof.operators.timeliness.backfills import partitions_to_recompute
 from dataproof.plans.common import (
     AS_OF,
@@ -65,6 +65,11 @@ def freshness_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     return cadence.forecast_updates(_events(spark, data_dir), cutoff)
 
 
+def freshness_rule_advice(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Find the allowed ages that raise false alarms or miss real ones, and suggest better ones."""
+    return cadence.lag_advice(*_platform(spark, data_dir), as_of)
+
+
 def freshness_attainment(
     spark: SparkSession, data_dir: str, since: datetime = LOG_START, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -75,7 +80,8 @@ def freshness_attainment(
 def upstream_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Tell each downstream asset whether all of its direct parents are fresh."""
     assets, events = _platform(spark, data_dir)
-    return freshness.parent_freshness(assets, freshness.last_update_freshness(assets, events, as_of))
+    verdicts = freshness.last_update_freshness(assets, events, as_of)
+    return freshness.parent_freshness(assets, verdicts)
 
 
 def staleness_cause(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -115,6 +121,11 @@ def run_queue_backlog(
     return queue.hourly_backlog(_events(spark, data_dir), since, as_of, QUEUE_PATIENCE)
 
 
+def run_reliability(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Show per asset how often runs fail or never finish, how long they take and why they fail."""
+    return runs.run_outcomes(_events(spark, data_dir), as_of)
+
+
 def row_count_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the loads that wrote under half or over twice the rows of the asset's recent ones."""
     return cadence.anomalous_loads(_events(spark, data_dir))

@@ -7,7 +7,8 @@ FROM (
     FROM (SELECT DISTINCT * FROM asset_events)
     WHERE event_type = 'materialized' AND asset_key IS NOT NULL AND row_count >= 0
     WINDOW earlier AS (
-        PARTITION BY asset_key ORDER BY event_time, event_id ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        PARTITION BY asset_key ORDER BY event_time, event_id
+        ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
     )
     QUALIFY count(*) OVER earlier = 7
 )

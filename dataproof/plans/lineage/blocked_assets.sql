@@ -11,7 +11,9 @@ current_results AS (
     ) = 1
 ),
 walks (source, node, hops) USING KEY (source, node) AS (
-    SELECT DISTINCT asset_key, asset_key, 0 FROM current_results WHERE NOT passed AND severity = 'ERROR'
+    SELECT DISTINCT asset_key, asset_key, 0
+    FROM current_results
+    WHERE NOT passed AND severity = 'ERROR'
     UNION ALL
     SELECT frontier.source, child, min(frontier.hops) + 1
     FROM walks AS frontier

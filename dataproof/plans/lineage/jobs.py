@@ -36,3 +36,8 @@ def stale_root_causes(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def lineage_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the assets into stages with parents first, and report the cycles that prevent it."""
     return lineage.build_stages(read_table(spark, data_dir, "assets"))
+
+
+def lineage_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the declared parents that the other lineage jobs pass over, so that they get fixed."""
+    return lineage.faulty_parent_entries(read_table(spark, data_dir, "assets"))

@@ -13,7 +13,8 @@ cyclic AS (SELECT node FROM reaches WHERE source = node),
 classed AS (
     SELECT asset_key, CASE
         WHEN asset_key IN (FROM cyclic) THEN 'on_cycle'
-        WHEN asset_key IN (SELECT node FROM reaches WHERE source IN (FROM cyclic)) THEN 'after_cycle'
+        WHEN asset_key IN (SELECT node FROM reaches WHERE source IN (FROM cyclic))
+            THEN 'after_cycle'
         ELSE 'ok'
     END AS status
     FROM assets

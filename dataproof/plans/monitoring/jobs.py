@@ -69,6 +69,11 @@ def check_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.incidents(_history(spark, data_dir))
 
 
+def recovery_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per team how many quality incidents it had and how quickly it closed them."""
+    return health.team_recovery(read_table(spark, data_dir, "assets"), _history(spark, data_dir))
+
+
 def catalog_profile(
     spark: SparkSession,
     data_dir: str,
@@ -96,13 +101,14 @@ def catalog_search(
 def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per day, and estimate from those the distinct events, assets and runs."""
+    """Store a small sketch per day, and from those estimate distinct events, assets and runs."""
     counted = {
         "distinct_events": "event_id",
         "distinct_assets": "asset_key",
         "distinct_runs": "run_id",
     }
-    daily = sketches.daily_sketches(read_table(spark, data_dir, "asset_events"), "event_time", counted)
+    events = read_table(spark, data_dir, "asset_events")
+    daily = sketches.daily_sketches(events, "event_time", counted)
     return sketches.roll_up(replace_table(daily, f"{output_folder(spark, out_dir)}/daily_sketches"))
 
 

@@ -7,7 +7,8 @@ SELECT
     count(*) FILTER (passed) AS passed_results,
     avg(passed::INT) AS pass_rate
 FROM (
-    SELECT DISTINCT result_id, asset_key AS asset, coalesce(dimension, 'unassigned') AS aspect, passed
+    SELECT DISTINCT
+        result_id, asset_key AS asset, coalesce(dimension, 'unassigned') AS aspect, passed
     FROM check_history
 )
 GROUP BY CUBE (asset, aspect)

@@ -10,7 +10,7 @@ from dataproof.functions.time import instant, utc_date
 from dataproof.operators.incremental import recompute_partitions
 from dataproof.operators.orders import ORDER_SCHEMA, textual_orders, typed_orders
 from dataproof.operators.quality import gates, keys, rows
-from dataproof.operators.quality.suite import run_suite
+from dataproof.operators.quality.suite import run_suite, run_suite_by
 from dataproof.plans.common import output_folder
 from dataproof.sources.csv_files import NULL_TOKENS, read_csv, write_csv
 from dataproof.sources.filesystem import exists
@@ -41,6 +41,18 @@ def csv_typed_scan(
     return orders.drop("file_name", "line_no", "landed_at", "line")
 
 
+def order_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each delivered order file that has data lines, to tell which ones to send back."""
+    checks = [
+        rows.rule("line_is_record", "validity", F.col("status") == "malformed"),
+        rows.rule("values_fit_types", "validity", F.col("status") == "bad_value"),
+        rows.not_null("order_id"),
+    ]
+    lines = typed_orders(read_table(spark, data_dir, "order_csv"))
+    results = run_suite_by(lines, "orders", checks, by=["file_name"])
+    return results.select("file_name", "check_name", "total_count", "failed_count", "passed")
+
+
 def orders_asset_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Materialize the orders asset as CSV, then check the stored files for missing order ids."""
     lines = textual_orders(read_table(spark, data_dir, "order_csv"))
@@ -101,7 +113,9 @@ def review_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows.rule("bad_label", "validity", label.isNull() | ~label.isin(*_LABELS)),
     ]
     reviews = read_table(spark, data_dir, "course_reviews")
-    stored = gates.quarantine_failing_rows(reviews, checks, f"{folder}/clean", f"{folder}/quarantine")
+    stored = gates.quarantine_failing_rows(
+        reviews, checks, clean_path=f"{folder}/clean", quarantine_path=f"{folder}/quarantine"
+    )
     reasons = F.array_join("reasons", ",")
     return stored.clean.unionByName(stored.quarantined, allowMissingColumns=True).select(
         "course_review_id",

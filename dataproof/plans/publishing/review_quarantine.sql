@@ -1,7 +1,8 @@
 -- Where each review goes, and why.
 SELECT * EXCLUDE (reasons), if(reasons IS NULL, 'clean', 'quarantine') AS destination, reasons
 FROM (
-    SELECT course_review_id, course_id, user_id, loaded_at::TIMESTAMP AS loaded_at, nullif(concat_ws(
+    SELECT course_review_id, course_id, user_id, loaded_at::TIMESTAMP AS loaded_at,
+    nullif(concat_ws(
         ',',
         if(course_review_id IS NULL, 'null_id', NULL),
         if(count(course_review_id) OVER (PARTITION BY course_review_id) > 1, 'duplicate_id', NULL),

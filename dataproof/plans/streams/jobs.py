@@ -30,11 +30,9 @@ from dataproof.plans.common import (
 from dataproof.plans.consistency.jobs import SEQUENCE_KEYS
 from dataproof.sources.tables import read_table, stream_table
 from dataproof.streaming import checks, ingest, sensors
-from dataproof.streaming.freshness import watch_freshness
 from dataproof.streaming.job import Heartbeats, StreamJob
 
-# Later than any row, and still within the range of a pandas timestamp.
-END_OF_LOG = datetime(2200, 1, 1, tzinfo=UTC)
+END_OF_LOG = datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def stream_ingest(
@@ -84,7 +82,7 @@ def stream_checks(
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
     folder = output_folder(spark, out_dir)
     job = checks.check_windows(events, "asset_events", suite, HOUR, LATENCY_WINDOW, folder)
-    return job.catch_up().select("window_start", "check_name", "total_count", "failed_count", "passed")
+    return job.catch_up().drop("asset_key", "dimension", "severity", "metadata")
 
 
 def stream_check_status(
@@ -146,7 +144,7 @@ def freshness_sensor(
 ) -> DataFrame:
     """Report each time that an asset falls silent beyond its allowed age or is fresh again."""
     assets = read_table(spark, data_dir, "assets")
-    watch = partial(watch_freshness, assets=assets, lateness=LATENCY_WINDOW)
+    watch = partial(sensors.watch_freshness, assets=assets, lateness=LATENCY_WINDOW)
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
     turns = _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
     return turns.where(F.col("changed_at") < instant(as_of))

@@ -12,5 +12,6 @@ WHERE event_type = 'queued'
         FROM counted AS answer
         WHERE answer.run_id = queued.run_id
             AND answer.event_type IN ('started', 'materialized', 'failed', 'canceled')
-            AND answer.event_time BETWEEN queued.event_time AND queued.event_time + INTERVAL 15 MINUTE
+            AND answer.event_time >= queued.event_time
+            AND answer.event_time <= queued.event_time + INTERVAL 15 MINUTE
     )

@@ -6,7 +6,9 @@ WITH agreed (column_name, expected_type) AS (
         ('birth_date', 'date'), ('balance', 'decimal(5,2)'), ('signed_up_at', 'timestamp')
 ),
 stored AS (
-    SELECT column_name, replace(split_part(lower(column_type), ' ', 1), 'varchar', 'string') AS actual_type
+    SELECT
+        column_name,
+        replace(split_part(lower(column_type), ' ', 1), 'varchar', 'string') AS actual_type
     FROM (DESCRIBE app_users)
 ),
 misfits AS (

@@ -5,7 +5,8 @@ WITH required (place, field, types) AS (
         (4, 'comments', ['BIGINT', 'UBIGINT']), (5, 'user.login', ['VARCHAR'])
 ),
 objects AS (
-    SELECT * FROM (SELECT response_id, if(json_valid(payload), payload, NULL) AS doc FROM issue_responses)
+    SELECT *
+    FROM (SELECT response_id, if(json_valid(payload), payload, NULL) AS doc FROM issue_responses)
     WHERE json_type(doc) = 'OBJECT'
         AND (SELECT count(*) = count(DISTINCT fullkey) FROM json_tree(doc))
 ),
@@ -16,9 +17,11 @@ SELECT
     response_id,
     'invalid' AS problem,
     coalesce(string_agg(field, ',' ORDER BY place) FILTER (found IS NULL), '') AS missing_fields,
-    coalesce(string_agg(field, ',' ORDER BY place) FILTER (found IS NOT NULL), '') AS mistyped_fields
+    coalesce(string_agg(field, ',' ORDER BY place) FILTER (found IS NOT NULL), '')
+        AS mistyped_fields
 FROM members
 WHERE found IS NULL OR NOT list_contains(types, found)
 GROUP BY response_id
 UNION ALL
-SELECT response_id, 'malformed', NULL, NULL FROM issue_responses ANTI JOIN objects USING (response_id)
+SELECT response_id, 'malformed', NULL, NULL
+FROM issue_responses ANTI JOIN objects USING (response_id)

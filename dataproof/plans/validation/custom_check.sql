@@ -7,7 +7,7 @@ WITH results (asset_key, check_name, severity, total_count, failed_count) AS (
             FOR place IN range(1, 10)
         ]) % 10 <> 0
     )
-    FROM (SELECT sku, [try_cast(sku[place] AS INT) FOR place IN range(5, 14)] AS digits FROM courses)
+    FROM (SELECT sku, [try_cast(sku[i] AS INT) FOR i IN range(5, 14)] AS digits FROM courses)
     UNION ALL
     SELECT
         'course_reviews', 'review_after_publication', 'WARN',

@@ -57,7 +57,8 @@ def check_accepted_values(
 ) -> DataFrame:
     """Find the accounts of a type that transaction processing does not know."""
     check = rows.accepted_values("account_type", ACCOUNT_TYPES)
-    return check_table(spark, data_dir, "app_users", check, out_dir).select("user_id", "account_type")
+    unknown = check_table(spark, data_dir, "app_users", check, out_dir)
+    return unknown.select("user_id", "account_type")
 
 
 def check_email_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +82,8 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     first_loaded = F.min("loaded_at").alias("first_loaded_at")
 
     def missing_keys(column: str, parent: str) -> DataFrame:
-        check = keys.relationship(column, read_table(spark, data_dir, parent), column, [first_loaded])
+        parents = read_table(spark, data_dir, parent)
+        check = keys.relationship(column, parents, column, evidence=[first_loaded])
         return check.violations(reviews).select(
             F.lit(column).alias("column_name"),
             F.col(column).alias("missing_key"),

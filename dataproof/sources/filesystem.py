@@ -10,7 +10,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
-    """The names directly inside `folder`, each with whether it is a folder; none if it is absent."""
+    """The names directly in `folder`, each with whether it is a folder; none if it is absent."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return {}
@@ -23,6 +23,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it is already there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, so that a task resolves it to the same place as Spark does."""
     system, location = _resolve(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataproof.functions.paths import folder_prefix
-from dataproof.sources.filesystem import exists, qualified_uri, touch
+from dataproof.sources.filesystem import exists, make_folder, qualified_uri
 from dataproof.sources.workspace import checkpoint
 
 _ENTRY = pa.schema(
@@ -94,8 +94,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     A file gets its name only when it is complete, so a repeated task does no harm.
     """
-    spark = files.sparkSession
-    uri = qualified_uri(spark, folder)
+    make_folder(files.sparkSession, folder)
+    uri = qualified_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _connect(uri)
@@ -115,7 +115,6 @@ def write_files(files: DataFrame, folder: str) -> None:
         F.when(is_storable(relative), relative).otherwise(refusal).alias("relative"), "data"
     )
     checked.mapInArrow(write, "relative string").write.format("noop").mode("append").save()
-    touch(spark, f"{folder}/_SUCCESS")
 
 
 def is_storable(relative: Column) -> Column:

@@ -55,7 +55,8 @@ def check_windows(
 
 def track_check_status(results: DataFrame, folder: str) -> StreamJob:
     """Keep each check's current result and its last pass and failure. Nothing is too late."""
-    table = KeyedTable(results.sparkSession, f"{folder}/status", check_status(results).schema, CHECK)
+    schema = check_status(results).schema
+    table = KeyedTable(results.sparkSession, f"{folder}/status", schema, CHECK)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dataproof.functions.time import instant
-from dataproof.sources.filesystem import touch
+from dataproof.sources.filesystem import make_folder
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Heartbeats:
 
     def attach(self, log: DataFrame) -> DataFrame:
         """The stream `log` together with the heartbeats, as rows with only a `received_at`."""
-        touch(self.spark, f"{self.path}/_SUCCESS")
+        make_folder(self.spark, self.path)
         beats = self.spark.readStream.schema("received_at timestamp").parquet(self.path)
         return log.unionByName(beats, allowMissingColumns=True)
 

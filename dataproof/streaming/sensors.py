@@ -4,8 +4,8 @@ The log must come in `received_at` order. A row received more than `lateness` af
 ignored, so all that happened before the latest receipt minus `lateness` is final. Event times
 cannot serve as that clock: one sender whose clock runs ahead would close stretches too early.
 
-These sensors need all recent rows of a key, and keyed state would put a hot key's rows in one
-task. So the rows still needed are held over in a table, and each batch is an ordinary Spark job.
+Keyed state would send all rows of a hot key to one task and call Python once per key. So the few
+rows still needed are held over in a table, and each batch is an ordinary, adaptive Spark job.
 """
 
 from collections.abc import Callable
@@ -15,28 +15,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dataproof.functions.time import (
-    delayed_beyond,
-    epoch_micros,
-    from_epoch_micros,
-    instant,
-)
+from dataproof.functions.time import delayed_beyond, epoch_micros, from_epoch_micros, instant
 from dataproof.operators.monitoring.history import CHECK, RESULT_ORDER, VERDICT_COLUMNS, alerts
 from dataproof.operators.skew import latest_per_key
 from dataproof.operators.timeliness.deadlines import deadline_verdicts
 from dataproof.operators.timeliness.events import is_update
+from dataproof.operators.timeliness.freshness import freshness_turns
 from dataproof.operators.timeliness.queue import unanswered_queue_events
 from dataproof.sources.filesystem import entries, touch
 from dataproof.sources.sinks import MARKERS, read_stored, replace_table
 from dataproof.streaming.job import StreamJob
 
 _DISTANT_PAST = datetime(1000, 1, 1, tzinfo=UTC)
+_EVENT_COLUMNS = ("asset_key", "event_type", "event_time", "received_at")
 
 # Takes the rows at hand and the stretch [since, until) that has just become final. Returns the
 # results for that stretch and the rows that later stretches need.
 Step = Callable[[DataFrame, datetime, datetime], tuple[DataFrame, DataFrame]]
 
 
+def watch_freshness(
+    events: DataFrame, assets: DataFrame, lateness: timedelta, folder: str
+) -> StreamJob:
+    """Append a row whenever one of `assets` turns stale or is fresh again.
+
+    Each asset's last update is held over, so its silence is reported as soon as any row of the
+    log has moved the clock past its limit.
+    """
+
+    def step(rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
+        updates, changed_at = rows.where(is_update()), F.col("changed_at")
+        turns = freshness_turns(assets, updates)
+        still_open = F.when(F.col("event_time") >= instant(until), F.col("event_time"))
+        held = updates.groupBy("asset_key", "event_type", still_open.alias("open")).agg(
+            F.max("event_time").alias("event_time")
+        )
+        is_new = (changed_at >= instant(since)) & (changed_at < instant(until))
+        return turns.where(is_new), held.drop("open")
+
+    schema = "asset_key string, changed_at timestamp, status string, last_update timestamp"
+    log = events.select(*_EVENT_COLUMNS)
+    return _sensor(log, "event_time", lateness, step, schema, folder)
+
+
 def watch_check_results(results: DataFrame, lateness: timedelta, folder: str) -> StreamJob:
     """Append an alert whenever a check starts failing or recovers, in order of evaluation."""
 
@@ -74,7 +95,7 @@ def watch_deadlines(
         return verdicts, updates.where(F.col("event_time") >= instant(until - window))
 
     schema = "asset_key string, deadline timestamp, last_update timestamp, passed boolean"
-    log = events.select("asset_key", "event_type", "event_time", "received_at")
+    log = events.select(*_EVENT_COLUMNS)
     return _sensor(log, "event_time", lateness, step, schema, folder)
 
 
@@ -93,7 +114,7 @@ def watch_run_queue(
         return stuck, runs.where(F.col("event_time") >= decided)
 
     schema = "event_id bigint, run_id bigint, asset_key string, queued_at timestamp"
-    log = events.select("event_id", "run_id", "asset_key", "event_type", "event_time", "received_at")
+    log = events.select("event_id", "run_id", *_EVENT_COLUMNS)
     return _sensor(log, "event_time", lateness, step, schema, folder)
 
 

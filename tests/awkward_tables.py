@@ -14,11 +14,12 @@ from dataproof.sources.tables import SCHEMAS
 from tests.support import at, write_tables
 
 TICK = timedelta(microseconds=1)
-ASSET_KEYS = [f"team/daily_{n}" for n in range(30)] + ["", "*", "Team/daily_1", "é/revenue", "😀", "ｚ"]
+ASSET_KEYS = [f"team/daily_{number}" for number in range(30)]
+ASSET_KEYS += ["", "*", "Team/daily_1", "é/revenue", "😀", "ｚ"]
 TEXTS = [None, "", " ", "NA", "null", "a,b", 'say "hi"', '""', "back\\slash\\", "x\ny", "x\r\ny\r"]
-TEXTS += ["\n", " padded ", "#hash", "é", "é", "😀", "\t", '\\"', " ", "z" * 20_000]
-AMOUNTS = [None, *map(Decimal, ["0", "0.01", "0.02", "-5", "999.99", "1000", "9999999999999999.99"])]
-CRONS = [None, None, "0 9 * * *", "0 9 * * *", "0 9 * * *", "0 12 * * *", "1 12 30 1 *", "0 0 29 2 *"]
+TEXTS += ["\n", " padded ", "#hash", "e\u0301", "é", "😀", "\t", '\\"', "\u2028", "z" * 20_000]
+AMOUNTS = [None, *map(Decimal, ["0", "0.01", "0.02", "-5", "999.99", "1000", "9" * 16 + ".99"])]
+CRONS = [None, None, *["0 9 * * *"] * 3, "0 12 * * *", "1 12 30 1 *", "0 0 29 2 *"]
 CRONS += ["*/7 3-21/6 * * 7", "0 9 1,15 * 5", "0 9 */2 * 1", "5/2 * * * *", "0 9 * * 5-1", "", "a"]
 CRONS += ["*/0 * * * *", "0 0 31 2 *", "0 9 * * * *", "60 * * * *", "0,,1 9 * * *", "0 9 0 * *"]
 CRONS += ["*/99999999999 09 * * 0-7/7", "0 9 * *", "0 9 * * 1\n", "0 9 13 * */5", "٠ 9 * * *"]
@@ -53,7 +54,7 @@ def write_empty_tables(folder):
 def _moment(random):
     """A time on or right beside a quarter of an hour near one of the moments that rules name."""
     anchors = ["2023-12-04", "2023-12-31 23:00", "2024-01-16", "2024-01-29", "2024-01-29 07:00"]
-    anchor = at(random.choice([*anchors, "2024-01-30 07:00", "2024-01-30 11:00", "2024-01-30 11:00"]))
+    anchor = at(random.choice([*anchors, "2024-01-30 07:00", *["2024-01-30 11:00"] * 2]))
     nudge = random.choice([0, 0, 0, 1, -1, 20_500_000]) * TICK
     return anchor + timedelta(minutes=15 * random.randint(-8, 8)) + nudge
 
@@ -155,7 +156,8 @@ def _review(random, number):
 
 
 def _user(random, number):
-    emails = ["a.b+c@mail.example", "A@B-1.Test", "a@b.c", "a@b..test", "é@b.test", "a@b.test\n", "a@b"]
+    emails = ["a.b+c@mail.example", "A@B-1.Test"]
+    emails += ["a@b.c", "a@b..test", "é@b.test", "a@b.test\n", "a@b"]
     dates = [None, "", "2000-02-29", "1900-02-29", "2000-1-01", " 2000-01-01", "0000-01-01", "2000"]
     return {
         "user_id": number * 9_000,
@@ -163,7 +165,7 @@ def _user(random, number):
         "last_name": random.choice([None, "", "Ada", "é"]),
         "email": random.choice([None, "", *emails]),
         "account_type": random.choice([None, "", "checking", "savings", "Savings", "loan"]),
-        "country": random.choice([None, "", "é", "é"]),
+        "country": random.choice([None, "", "é", "e\u0301"]),
         "birth_date": random.choice(dates),
         "balance": random.choice(AMOUNTS),
         "lat": random.choice([None, math.nan, math.inf, 91.0, 90.0, 0.0, 0.0, 0.0008, 0.001]),
@@ -211,8 +213,10 @@ def _ledger(random):
 
 def _order_line(random, number):
     def field(*good, bad):
-        return random.choice(good if random.random() < 0.8 else [*bad, "", '""', "NA", '"null"', "NaN"])
+        missing = ["", '""', "NA", '"null"', "NaN"]
+        return random.choice(good if random.random() < 0.8 else bad + missing)
 
+    long_note = '"' + 'x""' * 5_000 + '"'
     ids = ["-1", "1.0", " 1", "9" * 19, "x", "١", "na"]
     fields = [
         field(str(number), bad=['"a,b"']),
@@ -220,7 +224,7 @@ def _order_line(random, number):
         field("432", bad=ids),
         field("5", "-0.5", "12.34", "9" * 16, bad=["1.234", "1.", ".5", "+1", "1e2", "9" * 17]),
         field("2024-02-29", "0001-01-01", bad=["2023-02-29", "2024-1-1", "0000-01-01", "2024"]),
-        field("ok", '"a, ""b"""', " é😀 ", "a\\", '"' + 'x""' * 5_000 + '"', bad=['"open', 'a"b', '"a"b']),
+        field("ok", '"a, ""b"""', " é😀 ", "a\\", long_note, bad=['"open', 'a"b', '"a"b']),
     ]
     width = random.choice([0, 5, 7, *[6] * 20])
     return {
@@ -242,12 +246,12 @@ def _response(random, number):
         "body": random.choice([text(), text(), None, ["disk"], 12]),
         "state": random.choice(["open", "open", "", {"a": 1}]),
         "comments": random.choice([0, 0, 0, 1e300, []]),
-        "user": random.choice([{"login": "ada"}, {"login": "ada"}, {"Login": "x"}, "ada", {"login": 1}]),
+        "user": random.choice([*[{"login": "ada"}] * 2, {"Login": "x"}, "ada", {"login": 1}]),
     }
     members.pop(random.choice([*members, *[None] * 20]), None)
     good = json.dumps(members, ensure_ascii=random.random() < 0.5)
     broken = [None, "", "null", "{}", good[:-1], f"{good} x", f"{good}{good}", f"{good},{good}"]
-    broken += [f"[{good}]", f"{good}]", good.replace('"', "'"), '{"a": {"b": 1, "b": 2}, ' + good[1:]]
+    broken += [f"[{good}]", f"{good}]", good.replace('"', "'"), '{"a":{"b":1,"b":2},' + good[1:]]
     return {
         "response_id": number,
         "issue_id": random.randrange(120) * 5_000,
@@ -264,15 +268,16 @@ def _deck_files(random):
 
     def content():
         body = random.choice([*TEXTS[1:-1], "%s {title} $1", long_text()])
-        return random.choice([None, "", *("-\r\n" * lines + body for lines in (13, 14, 14, 14, 15))])
+        return random.choice([None, "", *("-\r\n" * n + body for n in (13, 14, 14, 14, 15))])
 
     def pages():
         some = random.choices([*TEXTS[:-1], long_text()], k=random.randint(0, 7))
         return random.choice([None, some, some, some])
 
-    stems = ["a", "b c", "d+e", "f%20g", ".hidden", "_draft", "ü😀", "x.pdf.old", "", "q*[1]?", "h:i"]
-    stems += ["n" * 300, "line\nbreak"]
-    folders = ["slides", "slides/sub", "slides/_sub/.deep", "slides/a.md", "slides/..", "slides/", "other"]
+    stems = ["a", "b c", "d+e", "f%20g", ".hidden", "_draft", "ü😀", "x.pdf.old", "", "q*[1]?"]
+    stems += ["h:i", "n" * 300, "line\nbreak"]
+    folders = ["slides", "slides/sub", "slides/_sub/.deep", "slides/a.md", "slides/.."]
+    folders += ["slides/", "other"]
     paths = [
         f"{folder}/{stem}.{extension}"
         for folder in folders
@@ -287,8 +292,9 @@ def _deck_files(random):
 
 def _call(random, number):
     replies = [None, "", "\n\n", " ", "Error: busy", "TypeError: x", "ERROR: no", "a\nERROR: no"]
-    replies += ["a\rERROR: x", "error: x", "Explore v1.2... Now!\n", "\x0bLearn how it's done", "Explore"]
-    replies += ["See how “x” works.", "Discover a. B? C.", "Explored it.", "Explore a. b. "]
+    replies += ["a\rERROR: x", "error: x", "Explore v1.2... Now!\n", "\x0bLearn how it's done"]
+    replies += ["Explore", "See how “x” works.", "Discover a. B? C.", "Explored it."]
+    replies += ["Explore a.\u00a0b.\u2028"]
     return {
         "call_id": number,
         "request_id": random.randrange(200),

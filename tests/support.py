@@ -96,7 +96,8 @@ def _sort_key(row):
     """Floats come last, so that an error in their last digits cannot reorder the rows."""
 
     def comparable(value):
-        return type(value).__name__, repr(value) if value is None or isinstance(value, list) else value
+        unordered = value is None or isinstance(value, list)
+        return type(value).__name__, repr(value) if unordered else value
 
     exact = [comparable(value) for value in row if not isinstance(value, float)]
     return exact, [repr(value) for value in row if isinstance(value, float)]

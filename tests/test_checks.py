@@ -55,7 +55,8 @@ def test_a_result_carries_severity_and_metadata(accounts):
 
 def test_a_suite_can_report_per_group(accounts):
     results = run_suite_by(accounts, "accounts", [rows.not_null("type")], by=["id"])
-    assert rows_of(results.select("id", "total_count", "passed")) == [(None, 2, True), (1, 3, False)]
+    verdicts = rows_of(results.select("id", "total_count", "passed"))
+    assert verdicts == [(None, 2, True), (1, 3, False)]
 
 
 def test_checks_need_distinct_names_and_a_known_dimension(accounts):
@@ -86,7 +87,7 @@ def test_a_job_that_lists_violations_also_stores_its_result(
 ):
     failed = job(spark, awkward_dir, str(tmp_path)).selectExpr(counted).first()[0]
     total = spark.read.parquet(f"{awkward_dir}/{checked}.parquet").count()
-    result = spark.read.parquet(f"{tmp_path}/result").select("total_count", "failed_count", "passed")
+    result = spark.read.parquet(f"{tmp_path}/result")["total_count", "failed_count", "passed"]
     assert rows_of(result) == [(total, failed, False)]
 
 
@@ -173,7 +174,8 @@ def test_a_table_never_differs_from_itself(accounts):
 )
 def test_checksums_notice_changes_that_keep_the_count(spark, target):
     source = table(spark, "x string, y string", [(None, "a")] * 2)
-    verdict = replicas.compare_partitions(source, table(spark, "x string, y string", target)).first()
+    loaded = table(spark, "x string, y string", target)
+    verdict = replicas.compare_partitions(source, loaded).first()
     assert verdict.counts_match and not verdict.contents_match
 
 

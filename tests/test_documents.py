@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dataproof.operators.documents import descriptions, files, narratives, thumbnails
+from dataproof.operators.documents import descriptions, files, narratives
 from dataproof.operators.models.clients import stand_in
 from dataproof.plans.documents import jobs
-from dataproof.sources.folders import write_files
+from dataproof.sources.folders import list_folder, write_files
 from tests.support import rows_of, table, write_tables
 
 # In place of a PDF tool: prints its input in upper case, and fails on an empty file.
@@ -50,7 +50,8 @@ def decks(tmp_path):
 
 @pytest.fixture
 def real_folder(tmp_path):
-    contents = {"a b+%20.pdf": "one\ftwo\f", "_empty.pdf": "", ".hidden.pdf": "x", "ü/n.md": "é\r\n"}
+    contents = {"a b+%20.pdf": "one\ftwo\f", "_empty.pdf": "", ".hidden.pdf": "x"}
+    contents["ü/n.md"] = "\n" * 14 + "é \r\n"
     folder = tmp_path / "my slides é"
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -73,9 +74,11 @@ def test_a_restart_asks_only_about_new_documents(spark, decks, tmp_path):
     model = recording_model(tmp_path / "calls")
 
     def run(paths):
-        return jobs.describe_documents(spark, decks, f"{tmp_path}/out", paths, model).count()
+        return jobs.describe_documents(spark, decks, f"{tmp_path}/out", paths, model=model).count()
 
-    assert (run("slides/notes/talk.md"), run(None), run(["slides/a.pdf", "slides/a.jpg"])) == (1, 6, 2)
+    assert run("slides/notes/talk.md") == 1
+    assert run(None) == 6
+    assert run(["slides/a.pdf", "slides/a.jpg"]) == 2
     assert len(prompts_in(tmp_path / "calls")) == 4
 
 
@@ -101,32 +104,48 @@ def test_stored_previews_are_skipped_and_never_replaced(spark, decks, tmp_path):
 
     assert run("first") == {"generated": 3, "skipped": 1}
     assert run("second") == {"generated": 0, "skipped": 4}
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/previews").select("preview")) == [("first",)] * 3
+    stored = spark.read.parquet(f"{tmp_path}/out/previews")
+    assert rows_of(stored.select("preview")) == [("first",)] * 3
 
 
 def test_a_real_folder_is_listed_with_its_hidden_and_empty_files(spark, decks, real_folder):
-    assert rows_of(jobs.list_files(spark, decks, ["*.pdf", "*.md"], real_folder)) == [
+    listed = jobs.list_files(spark, decks, real_folder, on_disk=True, patterns=["*.pdf", "*.md"])
+    assert rows_of(listed) == [
         ("*.md", None, None, 0),
         ("*.pdf", ".hidden.pdf", 1, 3),
         ("*.pdf", "_empty.pdf", 0, 3),
         ("*.pdf", "a b+%20.pdf", 8, 3),
     ]
     with pytest.raises(FileNotFoundError):
-        jobs.list_files(spark, decks, real_folder=f"{real_folder}/gone")
+        jobs.list_files(spark, decks, f"{real_folder}/gone", on_disk=True)
 
 
-def test_a_real_folder_is_loaded_through_a_converter(spark, real_folder):
-    loaded = files.load_documents(spark, real_folder, recursive=True, pdf_to_text=SHOUT)
-    excerpts = descriptions.excerpts(loaded, front_matter_lines=0).select("name", "excerpt")
-    expected = {".hidden.pdf": "X", "_empty.pdf": "", "a b+%20.pdf": "ONE\nTWO", "n.md": "é\r"}
-    assert dict(rows_of(excerpts)) == expected
+def test_a_real_markdown_file_is_described(spark, decks, real_folder):
+    path = f"{real_folder}/ü/n.md"
+    described = jobs.describe_documents(spark, decks, paths=path, folder=real_folder, on_disk=True)
+    assert rows_of(described) == [(path, "markdown", "é \r", "generated", 1, "Explore n.md.")]
 
 
-def test_a_real_folder_is_rendered_through_a_converter(spark, real_folder, tmp_path):
-    listing = files.load_documents(spark, real_folder, pdf_to_text=SHOUT).select("path")
-    render = files.picture_renderer(real_folder, SHOUT)
-    made = thumbnails.make_thumbnails(listing, real_folder, f"{tmp_path}/previews", render)
-    assert rows_of(made.select("preview")) == [(None,), (b"ONE\fTWO\f",)]
+def test_real_pdfs_are_read_through_a_converter(spark, real_folder):
+    loaded = files.with_contents(list_folder(spark, real_folder), real_folder, SHOUT)
+    assert rows_of(descriptions.opening_pages(loaded).drop("path")) == [
+        ("extracted", 1, "X"),
+        ("extracted", 2, "ONE\nTWO"),
+        ("unreadable", None, None),
+    ]
+
+
+def test_pictures_are_written_beside_real_pdfs_and_never_replaced(
+    spark, decks, real_folder, tmp_path
+):
+    def run():
+        render = files.picture_renderer(real_folder, SHOUT)
+        jobs.generate_thumbnails(spark, decks, f"{tmp_path}/out", real_folder, True, render)
+        return {path.name: path.read_bytes() for path in Path(real_folder).glob("*.jpg")}
+
+    assert run() == {"a b+%20.jpg": b"ONE\fTWO\f"}
+    Path(real_folder, "a b+%20.jpg").write_bytes(b"retouched")
+    assert run() == {"a b+%20.jpg": b"retouched"}
 
 
 def test_each_document_is_its_own_file_and_none_leaves_the_folder(spark, tmp_path):
@@ -135,7 +154,8 @@ def test_each_document_is_its_own_file_and_none_leaves_the_folder(spark, tmp_pat
     scanned = jobs.text_scan(spark, data_dir, f"{tmp_path}/out")
     assert all(row.path == row.text for row in scanned.collect())
     stored = list(tmp_path.rglob("*.md"))
-    assert len(stored) == 2 and all(path.is_relative_to(tmp_path / "out/documents") for path in stored)
+    assert len(stored) == 2
+    assert all(path.is_relative_to(tmp_path / "out/documents") for path in stored)
     assert Path(tmp_path, "out/documents/slides/_a b.md").read_text() == "slides/_a b.md"
 
 

@@ -65,7 +65,8 @@ def test_a_profile_is_exact_but_for_its_distinct_counts(spark, data_dir):
         kind = {"string": "text", "timestamp": "time"}.get(profile["data_type"], "number")
         comparable = [float(value) if kind == "number" else value for value in present]
         for suffix in ("number", "text", "time"):
-            expected = (min(comparable), max(comparable)) if suffix == kind and present else (None,) * 2
+            applies = suffix == kind and present
+            expected = (min(comparable), max(comparable)) if applies else (None, None)
             assert (profile[f"min_{suffix}"], profile[f"max_{suffix}"]) == expected
 
 

@@ -85,7 +85,9 @@ def test_json_numbers_are_integers_only_if_written_as_such(spark):
         "null": None,
     }
     documents = [f'{{"n": {value}}}' for value in expected]
-    found = of_texts(spark, documents, lambda doc: json.member_type(json.parse_object(doc), doc, "n"))
+    found = of_texts(
+        spark, documents, lambda doc: json.member_type(json.parse_object(doc), doc, "n")
+    )
     assert found == list(expected.values())
 
 
@@ -93,7 +95,7 @@ def test_json_numbers_are_integers_only_if_written_as_such(spark):
 def test_anything_but_one_json_object_is_refused(spark, parse):
     # Deliberately corrupted documents, made up for this test.
     documents = ["{} x", "{}{}", "{},{}", '{},{"_seal":""}]', "[{}]", '{"a":1,}', '{"b":NaN}']
-    documents += ["{'a':1}", '{"b":01}', '{"b":"\t"}', '{"b":"\\x"}', "﻿{}", "", None]
+    documents += ["{'a':1}", '{"b":01}', '{"b":"\t"}', '{"b":"\\x"}', "\ufeff{}", "", None]
     parsed = of_texts(spark, [*documents, " {}\r\n"], lambda doc: parse(doc).isNotNull())
     assert parsed == [False] * len(documents) + [True]
 

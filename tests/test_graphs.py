@@ -33,7 +33,8 @@ def tangled_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.downstream_impact, jobs.blocked_assets, jobs.stale_root_causes, jobs.lineage_levels]
+    "job",
+    [jobs.downstream_impact, jobs.blocked_assets, jobs.stale_root_causes, jobs.lineage_levels],
 )
 def test_depth_and_cycles(spark, tangled_dir, job):
     assert_matches_sql(job(spark, tangled_dir), job, tangled_dir)

@@ -41,7 +41,7 @@ def call_times(folder):
 
 
 def test_the_retry_loop_and_the_log_judge_replies_alike(spark):
-    replies = [None, "", "\n", " ", "ok\n\n", "TypeError: x", "ERROR: no", "a\nERROR: no", "a ERROR:"]
+    replies = [None, "", "\n", " ", "ok\n\n", "TypeError: x", "ERROR: x", "a\nERROR: x", "a ERROR:"]
     requests = table(spark, "prompt string, reply string", [("", reply) for reply in replies])
     answered = generate(requests, stand_in(lambda request: request.context["reply"]))
     outcomes = answered.select(reply_verdict(F.col("reply")), "attempts", "status").distinct()
@@ -91,7 +91,8 @@ def test_a_stopped_batch_keeps_its_finished_waves(spark, tmp_path):
         return wave.withColumn("twice", F.col("id") * 2)
 
     def run():
-        return complete_pending(spark.range(40), ["id"], work, f"{tmp_path}/out", rows_per_commit=10)
+        path = f"{tmp_path}/out"
+        return complete_pending(spark.range(40), ["id"], work, path, rows_per_commit=10)
 
     with pytest.raises(InterruptedError):
         run()

@@ -69,7 +69,8 @@ def test_small_batches_and_a_restart_change_nothing(
     for part in parts[:2]:
         feed.deliver(part)
     job(spark, feed.data_dir, out_dir, files_per_batch=1, **while_growing(job))
-    redelivered = parts[0][:50] + parts[1][-50:] if name in ("asset_events", "check_history") else []
+    redelivers = name in ("asset_events", "check_history")
+    redelivered = parts[0][:50] + parts[1][-50:] if redelivers else []
     for part in (parts[2] + redelivered, *parts[3:]):
         feed.deliver(part)
     assert_matches_sql(job(spark, feed.data_dir, out_dir, files_per_batch=1), job, awkward_dir)

@@ -48,7 +48,7 @@ def test_an_upsert_rewrites_only_its_buckets_and_applies_once(spark, totals):
     assert len(before.items() - data_files(totals.path).items()) == 1
 
 
-def test_an_upsert_that_stopped_while_publishing_is_finished_by_the_next(spark, totals, monkeypatch):
+def test_an_upsert_stopped_while_publishing_is_finished_by_the_next(spark, totals, monkeypatch):
     def lose_the_buckets(rows, path, bucket):
         publish(rows.withColumn("total", F.lit(0).cast("long")), path, bucket)
         raise InterruptedError
@@ -90,7 +90,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text() | st.text('",\\\r\n\0 #﻿'), min_size=100))
+@given(st.lists(st.none() | st.text() | st.text('",\\\r\n\0 #\ufeff'), min_size=100))
 def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):
     path = f"{tmp_path_factory.getbasetemp()}/csv-{uuid.uuid4().hex}"
     original = table(spark, "first string, last string", list(zip(texts, reversed(texts))))
@@ -173,7 +173,8 @@ def test_a_repair_keeps_the_sync_time_of_good_rows_and_then_finds_nothing(
 
 def test_repeated_issue_loads_change_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        assert_matches_sql(issue_ingest(spark, awkward_dir, str(tmp_path)), issue_ingest, awkward_dir)
+        issues = issue_ingest(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(issues, issue_ingest, awkward_dir)
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
     assert quarantined.count() == quarantined.select("response_id").distinct().count()
     reasons = {row.reason for row in quarantined.collect()}
