@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside one expression."""
+"""Keeping Spark from evaluating a costly expression more than once per row."""
 
 from collections.abc import Callable
 
@@ -13,3 +13,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     or a sorted array used there would be rebuilt at every use.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a column of its own that later filters read and do not recompute.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It does
+    not do that to the output of a generator.
+    """
+    return F.explode(F.array(value))

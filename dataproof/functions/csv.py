@@ -16,7 +16,8 @@ def split_record(line: Column, width: int) -> Column:
     """The unquoted fields of `line`, or null unless it is a record of exactly `width` fields."""
     well_formed = matches_fully(line, f"{_FIELD}(?:,{_FIELD}){{{width - 1}}}")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, F.transform(fields, _unquote))
+    unquoted = F.when(line.contains('"'), F.transform(fields, _unquote))
+    return F.when(well_formed, unquoted.otherwise(F.split(line, ",")))
 
 
 def _unquote(field: Column) -> Column:

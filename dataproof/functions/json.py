@@ -1,11 +1,11 @@
 """Strict reading of JSON objects.
 
 Spark's JSON functions stop after the first value and so accept `{} junk`. To notice that, the
-text is parsed as the first element of an array whose second element is a seal, the digest of the
-text. The seal is found in its place only if the text was exactly one value, and no text can
-forge its own digest.
+text is parsed as the first element of an array whose second element is a random seal. The seal is
+found in its place only if the text was exactly one value.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,7 +17,8 @@ from dataproof.functions.values import matches_fully
 
 JSON_TYPES = ("string", "integer", "number", "boolean", "array", "object")
 
-_SEAL = "_seal"
+_SEAL_NAME = "_seal"
+_SEAL = uuid.uuid4().hex
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,7 +26,7 @@ def parse_object(text: Column) -> Column:
     """`text` as a variant if it is one JSON object in which no name repeats, else null."""
 
     def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "string") == F.md5(text)
+        intact = F.try_variant_get(pair, f"$[1].{_SEAL_NAME}", "string") == _SEAL
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
     return bind(F.try_parse_json(_sealed(text)), unseal)
@@ -37,10 +38,10 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
     Other members are skipped without being built. Of a repeated name the last value counts.
     """
     fields = [T.StructField(name, T.VariantType()) for name in names]
-    element = T.StructType([*fields, T.StructField(_SEAL, T.StringType())])
+    element = T.StructType([*fields, T.StructField(_SEAL_NAME, T.StringType())])
 
     def unseal(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)[_SEAL] == F.md5(text), F.get(pair, 0).dropFields(_SEAL))
+        return F.when(F.get(pair, 1)[_SEAL_NAME] == _SEAL, F.get(pair, 0).dropFields(_SEAL_NAME))
 
     return bind(F.from_json(_sealed(text), T.ArrayType(element), _STANDARD_SYNTAX), unseal)
 
@@ -74,5 +75,5 @@ def member_type(document: Column, text: Column, path: str) -> Column:
 
 
 def _sealed(text: Column) -> Column:
-    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.md5(text), F.lit('"}]'))
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_NAME}":"{_SEAL}"}}]'))
     return F.when(text.rlike(r"\A[ \t\r\n]*\{"), pair)

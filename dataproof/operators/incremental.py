@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from dataproof.sources.sinks import read_stored, replace_partitions
 from dataproof.sources.workspace import stage
 
+# Waves run one after another, so beyond this many they grow instead and keep a cluster busy.
+_MAX_WAVES = 1_000
+
 
 def recompute_partitions(
     rows: DataFrame,
@@ -47,12 +50,14 @@ def complete_pending(
     """
     spark, schema = inputs.sparkSession, work(inputs).schema
     pending = pending_inputs(inputs, read_stored(spark, path, schema), keys)
-    for wave in _waves(pending, keys, math.ceil(pending.count() / rows_per_commit)):
+    count = min(math.ceil(pending.count() / rows_per_commit), _MAX_WAVES)
+    for wave in _waves(pending, keys, count):
         work(wave).write.parquet(path, mode="append")
     return read_stored(spark, path, schema)
 
 
 def _waves(rows: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
+    """All `rows` in `count` parts, each of which is read without touching the others."""
     if count <= 1:
         return [rows] * count
     numbered = rows.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(count)))

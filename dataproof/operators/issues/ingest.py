@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dataproof.functions.binding import computed_once
 from dataproof.functions.json import object_members, string_value
 from dataproof.operators.skew import latest_per_key
 from dataproof.sources.keyed_table import KeyedTable, id_range
@@ -28,9 +29,8 @@ def parse_responses(responses: DataFrame, unique_names: bool = False) -> DataFra
         .when(F.lit(unique_names) & F.try_parse_json(payload).isNull(), "repeated_name")
         .when(F.col("title").isNull(), "no_title")
     )
-    # As the output of a generator the payload is parsed once, not again in every later filter.
     return (
-        responses.withColumn("_members", F.explode(F.array(object_members(payload, _MEMBERS))))
+        responses.withColumn("_members", computed_once(object_members(payload, _MEMBERS)))
         .withColumns({name: string_value(members[name]) for name in _MEMBERS})
         .withColumn("reason", reason)
         .drop("_members")

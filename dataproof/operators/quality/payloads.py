@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dataproof.functions.binding import computed_once
 from dataproof.functions.json import JSON_TYPES, member_type, parse_object
 from dataproof.functions.values import names_where
 from dataproof.operators.quality.checks import TableCheck
@@ -29,10 +30,8 @@ def json_payload(column: str, required: Mapping[str, str]) -> TableCheck:
             accepted = [expected, "integer"] if expected == "number" else [expected]
             missing[path] = types[position].isNull()
             mistyped[path] = ~types[position].isin(accepted)
-        # Generators keep the final filter from being pushed down as copies of the parsing.
-        typed = table.withColumn("_document", F.explode(F.array(parse_object(text)))).withColumn(
-            "_types", F.explode(F.array(F.when(document.isNotNull(), found)))
-        )
+        parsed = table.withColumn("_document", computed_once(parse_object(text)))
+        typed = parsed.withColumn("_types", computed_once(F.when(document.isNotNull(), found)))
         judged = typed.withColumns(
             {
                 "problem": F.when(types.isNull(), "malformed").otherwise("invalid"),

@@ -1,6 +1,7 @@
 """The defaults and the output folder that all jobs share."""
 
 import logging
+import uuid
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from dataproof.operators.quality.checks import Check
 from dataproof.operators.quality.suite import run_and_store
 from dataproof.sources.sinks import replace_table
 from dataproof.sources.tables import read_table
-from dataproof.sources.workspace import new_folder
+from dataproof.sources.workspace import application_folder
 
 # The start of the platform's logs, the moment that reports are made for, and the moment that
 # separates the past that models learn from and the data that they are applied to.
@@ -30,7 +31,7 @@ log = logging.getLogger("dataproof")
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder for a job's tables: `out_dir`, or a new one in the cluster's shared folder."""
-    folder = out_dir or new_folder(spark, "output")
+    folder = out_dir or f"{application_folder(spark)}/output-{uuid.uuid4().hex}"
     log.info("Writing to %s", folder)
     return folder
 

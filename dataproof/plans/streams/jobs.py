@@ -3,14 +3,12 @@
 Each processes the files that are new since its last run on the same `out_dir`, at most
 `files_per_batch` at a time, and returns the table that it maintains.
 
-A sensor reports a moment only when no late row can change it. With `log_complete` it is told that
-no further row will come, so it also reports the log's last hour. Turn that off for a log that is
-still growing, or later rows would be taken for redeliveries.
+A sensor reports a moment when no late row can change it any more. With `log_complete` it also
+reports the log's last hour, on the assumption that no row will follow; a later run that does find
+new rows revises that part. Turn it off where every reported row must be final.
 """
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +28,6 @@ from dataproof.plans.common import (
 from dataproof.plans.consistency.jobs import SEQUENCE_KEYS
 from dataproof.sources.tables import read_table, stream_table
 from dataproof.streaming import checks, ingest, sensors
-from dataproof.streaming.job import Heartbeats, StreamJob
-
-END_OF_LOG = datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def stream_ingest(
@@ -116,9 +111,9 @@ def stream_check_alerts(
     log_complete: bool = True,
 ) -> DataFrame:
     """Raise a live alert when a check starts failing and another when it recovers."""
-    watch = partial(sensors.watch_check_results, lateness=LATENCY_WINDOW)
     results = stream_table(spark, data_dir, "check_history", files_per_batch)
-    return _run_sensor(watch, results, out_dir, files_per_batch, log_complete)
+    sensor = sensors.watch_check_results(results, LATENCY_WINDOW, output_folder(spark, out_dir))
+    return sensor.finish() if log_complete else sensor.catch_up()
 
 
 def stream_stuck_runs(
@@ -129,9 +124,10 @@ def stream_stuck_runs(
     log_complete: bool = True,
 ) -> DataFrame:
     """Report the runs that sit in the queue for more than 15 minutes."""
-    watch = partial(sensors.watch_run_queue, patience=QUEUE_PATIENCE, lateness=LATENCY_WINDOW)
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
-    return _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
+    folder = output_folder(spark, out_dir)
+    sensor = sensors.watch_run_queue(events, QUEUE_PATIENCE, LATENCY_WINDOW, folder)
+    return sensor.finish() if log_complete else sensor.catch_up()
 
 
 def freshness_sensor(
@@ -143,10 +139,13 @@ def freshness_sensor(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Report each time that an asset falls silent beyond its allowed age or is fresh again."""
-    assets = read_table(spark, data_dir, "assets")
-    watch = partial(sensors.watch_freshness, assets=assets, lateness=LATENCY_WINDOW)
-    events = stream_table(spark, data_dir, "asset_events", files_per_batch)
-    turns = _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
+    sensor = sensors.watch_freshness(
+        stream_table(spark, data_dir, "asset_events", files_per_batch),
+        read_table(spark, data_dir, "assets"),
+        LATENCY_WINDOW,
+        output_folder(spark, out_dir),
+    )
+    turns = sensor.finish(as_of) if log_complete else sensor.catch_up()
     return turns.where(F.col("changed_at") < instant(as_of))
 
 
@@ -157,35 +156,18 @@ def deadline_sensor(
     files_per_batch: int | None = None,
     log_complete: bool = True,
     schedule: str = DAILY_DEADLINE,
+    since: datetime = LOG_START,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Give a verdict at every deadline of a schedule for each asset that is bound to it."""
-    watch = partial(
-        sensors.watch_deadlines,
-        assets=read_table(spark, data_dir, "assets").where(F.col("deadline_cron") == schedule),
-        schedule=schedule,
-        window=DEADLINE_WINDOW,
-        lateness=LATENCY_WINDOW,
-        start=LOG_START,
-        end=as_of,
+    sensor = sensors.watch_deadlines(
+        stream_table(spark, data_dir, "asset_events", files_per_batch),
+        read_table(spark, data_dir, "assets").where(F.col("deadline_cron") == schedule),
+        schedule,
+        DEADLINE_WINDOW,
+        LATENCY_WINDOW,
+        output_folder(spark, out_dir),
+        start=since,
     )
-    events = stream_table(spark, data_dir, "asset_events", files_per_batch)
-    return _run_sensor(watch, events, out_dir, files_per_batch, log_complete)
-
-
-def _run_sensor(
-    watch: Callable[..., StreamJob],
-    log: DataFrame,
-    out_dir: str | None,
-    files_per_batch: int | None,
-    log_complete: bool,
-) -> DataFrame:
-    folder = output_folder(log.sparkSession, out_dir)
-    heartbeats = Heartbeats(log.sparkSession, f"{folder}/heartbeats")
-    job = watch(heartbeats.attach(log), folder=folder)
-    if log_complete:
-        if files_per_batch:
-            # In small batches the heartbeat would overtake the files that it vouches for.
-            job.catch_up()
-        heartbeats.send(END_OF_LOG)
-    return job.catch_up()
+    verdicts = sensor.finish(as_of) if log_complete else sensor.catch_up()
+    return verdicts.where(F.col("deadline") < instant(as_of))

@@ -2,11 +2,14 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dataproof.functions.binding import computed_once
 from dataproof.functions.csv import split_record
 from dataproof.functions.values import parse_strictly, quoted
 from dataproof.sources.sinks import require_table_or_nothing
@@ -67,14 +70,12 @@ def read_delivered_csv(
         fields = StructType.fromDDL(schema).fields
     else:
         fields = [StructField(name, StringType()) for name in texts.columns if name != "_c0"]
-    return texts.select(
-        *(
-            parse_strictly(_unless_token(quoted(field.name), null_tokens), field.dataType).alias(
-                field.name
-            )
-            for field in fields
-        )
-    )
+
+    def typed(field: StructField) -> Column:
+        text = _unless_token(quoted(field.name), null_tokens)
+        return parse_strictly(text, field.dataType).alias(field.name)
+
+    return texts.select(*map(typed, fields))
 
 
 def parse_lines(
@@ -96,18 +97,17 @@ def parse_lines(
     values, misfits = {}, []
     for position, field in enumerate(fields, start=index_fields):
         text = _unless_token(record[position], null_tokens)
-        value = parse_strictly(text, field.dataType, (patterns or {}).get(field.name))
-        values[field.name] = value
-        misfits.append(text.isNotNull() & value.isNull())
+        values[field.name] = parse_strictly(text, field.dataType, (patterns or {}).get(field.name))
+        misfits.append(text.isNotNull() & quoted(field.name).isNull())
     status = (
-        F.when(record.isNull(), "malformed")
-        .when(F.array_contains(F.array(*misfits), True), "bad_value")
-        .otherwise("ok")
+        F.when(record.isNull(), "malformed").when(reduce(or_, misfits), "bad_value").otherwise("ok")
     )
-    # As the output of a generator the record is split once, not again in every later filter.
-    split = F.explode(F.array(split_record(F.col("line"), index_fields + len(fields))))
+    split = split_record(F.col("line"), index_fields + len(fields))
     return (
-        lines.withColumn("_record", split).withColumns({**values, "status": status}).drop("_record")
+        lines.withColumn("_record", computed_once(split))
+        .withColumns(values)
+        .withColumn("status", status)
+        .drop("_record")
     )
 
 

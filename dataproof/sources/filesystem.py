@@ -1,5 +1,7 @@
 """Looking at folders and leaving markers, on any file system that Spark itself can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in `parent` that is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, so that a task resolves it to the same place as Spark does."""
     system, location = _resolve(spark, path)

@@ -4,19 +4,21 @@ They live in the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dataproof.session import is_local
+from dataproof.sources.filesystem import make_scratch_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="dataproof-")
     if not context.getCheckpointDir():
@@ -24,10 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, kept with all others of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/dataproof/{application}/{label}-{uuid.uuid4().hex}"
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this application."""
+    return f"{shared_folder(spark)}/dataproof/{spark.sparkContext.applicationId}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -37,14 +38,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` to a new Parquet table and read them back.
+    """Write `rows` to a Parquet table that lasts as long as the application, and read them back.
 
     This costs a little more than `checkpoint`, but later plans can prune columns and partitions
     and know the true size, so Spark broadcasts the rows exactly when they are small enough.
     """
-    path = new_folder(rows.sparkSession, "staged")
+    spark = rows.sparkSession
+    path = f"{make_scratch_folder(spark, application_folder(spark))}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

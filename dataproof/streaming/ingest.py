@@ -40,7 +40,9 @@ def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
         if folders := _stored_dates(batch, root):
             reader = batch.sparkSession.read.schema("event_id long, batch long")
             stored = reader.option("basePath", root).parquet(*folders)
-            new = pending_inputs(new, stored.where(F.col("batch") < batch_id), ["event_id"])
+            # In this order a small batch is broadcast, and the stored ids are never shuffled.
+            seen = stored.where(F.col("batch") < batch_id).join(new, "event_id", "left_semi")
+            new = pending_inputs(new, seen, ["event_id"])
         numbered = new.withColumn("batch", F.lit(batch_id))
         replace_partitions(numbered, root, "destination", "event_date", "batch")
 

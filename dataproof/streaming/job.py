@@ -1,55 +1,24 @@
-"""Running a stream, and telling it the time when no event does."""
+"""A stream that is ready to start."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dataproof.functions.time import instant
-from dataproof.sources.filesystem import make_folder
 
-
-@dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and a way to `read` the table that it maintains."""
+    """A stream with its checkpoint under `folder`, and a way to `read` the table it maintains."""
 
-    writer: DataStreamWriter
-    folder: str
-    read: Callable[[], DataFrame]
+    def __init__(self, writer: DataStreamWriter, folder: str, read: Callable[[], DataFrame]):
+        self._writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+        self.read = read
 
     def start(self, every: timedelta) -> StreamingQuery:
         """Keep running, with a batch at this interval."""
-        return self._start(processingTime=f"{every.total_seconds()} seconds")
+        return self._writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that is there now, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        self._writer.trigger(availableNow=True).start().awaitTermination()
         return self.read()
-
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
-
-
-@dataclass(frozen=True)
-class Heartbeats:
-    """Signals that a log has delivered everything that it received up to some time.
-
-    A sensor takes its time from `received_at`. If all sources fall silent, which is when it is
-    needed most, only a heartbeat can move that time on.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def attach(self, log: DataFrame) -> DataFrame:
-        """The stream `log` together with the heartbeats, as rows with only a `received_at`."""
-        make_folder(self.spark, self.path)
-        beats = self.spark.readStream.schema("received_at timestamp").parquet(self.path)
-        return log.unionByName(beats, allowMissingColumns=True)
-
-    def send(self, delivered_until: datetime) -> None:
-        """Signal a time. A sensor must not read the signal before the rows that it vouches for."""
-        beat = self.spark.range(1, numPartitions=1).select(instant(delivered_until))
-        beat.toDF("received_at").write.parquet(self.path, mode="append")

@@ -1,42 +1,29 @@
-"""Sensors that run a batch operator on each stretch of event time as it becomes final.
+"""Live sensors on the platform's logs, each the streaming form of a batch operator.
 
-The log must come in `received_at` order. A row received more than `lateness` after it happened is
-ignored, so all that happened before the latest receipt minus `lateness` is final. Event times
-cannot serve as that clock: one sender whose clock runs ahead would close stretches too early.
-
-Keyed state would send all rows of a hot key to one task and call Python once per key. So the few
-rows still needed are held over in a table, and each batch is an ordinary, adaptive Spark job.
+A sensor ignores rows received more than `lateness` after they happened, and reports a moment as
+soon as no other row can change it.
 """
 
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from dataproof.functions.time import delayed_beyond, epoch_micros, from_epoch_micros, instant
+from dataproof.functions.time import instant
 from dataproof.operators.monitoring.history import CHECK, RESULT_ORDER, VERDICT_COLUMNS, alerts
 from dataproof.operators.skew import latest_per_key
 from dataproof.operators.timeliness.deadlines import deadline_verdicts
 from dataproof.operators.timeliness.events import is_update
 from dataproof.operators.timeliness.freshness import freshness_turns
 from dataproof.operators.timeliness.queue import unanswered_queue_events
-from dataproof.sources.filesystem import entries, touch
-from dataproof.sources.sinks import MARKERS, read_stored, replace_table
-from dataproof.streaming.job import StreamJob
+from dataproof.streaming.event_time import Sensor, latest_time
 
-_DISTANT_PAST = datetime(1000, 1, 1, tzinfo=UTC)
 _EVENT_COLUMNS = ("asset_key", "event_type", "event_time", "received_at")
 
-# Takes the rows at hand and the stretch [since, until) that has just become final. Returns the
-# results for that stretch and the rows that later stretches need.
-Step = Callable[[DataFrame, datetime, datetime], tuple[DataFrame, DataFrame]]
-
 
 def watch_freshness(
     events: DataFrame, assets: DataFrame, lateness: timedelta, folder: str
-) -> StreamJob:
+) -> Sensor:
     """Append a row whenever one of `assets` turns stale or is fresh again.
 
     Each asset's last update is held over, so its silence is reported as soon as any row of the
@@ -55,10 +42,10 @@ def watch_freshness(
 
     schema = "asset_key string, changed_at timestamp, status string, last_update timestamp"
     log = events.select(*_EVENT_COLUMNS)
-    return _sensor(log, "event_time", lateness, step, schema, folder)
+    return Sensor(log, "event_time", lateness, step, schema, folder)
 
 
-def watch_check_results(results: DataFrame, lateness: timedelta, folder: str) -> StreamJob:
+def watch_check_results(results: DataFrame, lateness: timedelta, folder: str) -> Sensor:
     """Append an alert whenever a check starts failing or recovers, in order of evaluation."""
 
     def step(rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +60,7 @@ def watch_check_results(results: DataFrame, lateness: timedelta, folder: str) ->
         evaluated_at timestamp, alert string
     """
     log = results.select(*VERDICT_COLUMNS, "received_at")
-    return _sensor(log, "evaluated_at", lateness, step, schema, folder)
+    return Sensor(log, "evaluated_at", lateness, step, schema, folder)
 
 
 def watch_deadlines(
@@ -84,24 +71,23 @@ def watch_deadlines(
     lateness: timedelta,
     folder: str,
     start: datetime,
-    end: datetime | None = None,
-) -> StreamJob:
+) -> Sensor:
     """Append a verdict for each of `assets`, silent or not, at every deadline from `start` on."""
 
     def step(rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
         updates = rows.where(is_update())
-        last = min(until - timedelta.resolution, end or until)
-        verdicts = deadline_verdicts(assets, updates, schedule, window, max(since, start), last)
+        first, last = max(since, start), until - timedelta.resolution
+        verdicts = deadline_verdicts(assets, updates, schedule, window, first, last)
         return verdicts, updates.where(F.col("event_time") >= instant(until - window))
 
     schema = "asset_key string, deadline timestamp, last_update timestamp, passed boolean"
     log = events.select(*_EVENT_COLUMNS)
-    return _sensor(log, "event_time", lateness, step, schema, folder)
+    return Sensor(log, "event_time", lateness, step, schema, folder)
 
 
 def watch_run_queue(
     events: DataFrame, patience: timedelta, lateness: timedelta, folder: str
-) -> StreamJob:
+) -> Sensor:
     """Append a report for each queued run that has not left the queue after `patience`.
 
     The wait is measured against the events of all runs, so the stuck run itself need not move.
@@ -109,46 +95,10 @@ def watch_run_queue(
 
     def step(rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
         runs = rows.dropna(subset="run_id")
-        decided = instant(min(until, _latest(runs, "event_time")) - patience)
+        decided = instant(min(until, latest_time(runs, "event_time")) - patience)
         stuck = unanswered_queue_events(runs, patience).where(F.col("queued_at") < decided)
         return stuck, runs.where(F.col("event_time") >= decided)
 
     schema = "event_id bigint, run_id bigint, asset_key string, queued_at timestamp"
     log = events.select("event_id", "run_id", *_EVENT_COLUMNS)
-    return _sensor(log, "event_time", lateness, step, schema, folder)
-
-
-def _sensor(
-    log: DataFrame, time: str, lateness: timedelta, step: Step, result_schema: str, folder: str
-) -> StreamJob:
-    """Run `step` for each batch.
-
-    A batch writes its own partition of the results, and batches take turns between two places for
-    the held rows. A replayed batch thus finds what it found before and overwrites what it wrote.
-    """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        held_before, held_after = (f"{folder}/held/{turn % 2}" for turn in (batch_id - 1, batch_id))
-        marks = entries(spark, f"{held_before}/{MARKERS}/final_until")
-        since = from_epoch_micros(int(max(marks))) if marks else _DISTANT_PAST
-        until = max(since, _latest(batch, "received_at") - lateness)
-        # A timely row from a stretch that is already final can only be a redelivered copy.
-        fresh = batch.where(
-            ~delayed_beyond(time, "received_at", lateness) & (F.col(time) >= instant(since))
-        )
-        rows = fresh.unionByName(read_stored(spark, held_before, batch.schema))
-        results, held = step(rows, since, until)
-        replace_table(results, f"{folder}/results/batch={batch_id}")
-        replace_table(held, held_after)
-        touch(spark, f"{held_after}/{MARKERS}/final_until/{epoch_micros(until)}")
-
-    def read() -> DataFrame:
-        return read_stored(log.sparkSession, f"{folder}/results", StructType.fromDDL(result_schema))
-
-    return StreamJob(log.writeStream.foreachBatch(on_batch), folder, read)
-
-
-def _latest(rows: DataFrame, time: str) -> datetime:
-    latest = rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return _DISTANT_PAST if latest is None else from_epoch_micros(latest)
+    return Sensor(log, "event_time", lateness, step, schema, folder)

@@ -2,7 +2,6 @@
 
 import os
 from datetime import timedelta
-from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from dataproof.plans.streams import jobs
 from dataproof.sources.tables import SCHEMAS, stream_table
 from dataproof.streaming.checks import track_check_status
-from tests.support import arrow_table, assert_matches_sql, at, rows_of, write_tables
+from dataproof.streaming.event_time import Heartbeats
+from dataproof.streaming.sensors import watch_freshness
+from tests.support import arrow_table, assert_matches_sql, at, rows_of, table, write_tables
 
 # Each job with its table, and whether that must arrive in order of receipt.
 STREAMS = [
@@ -56,10 +57,6 @@ def feed_and_parts(source_dir, folder, name, in_order, count):
     return feed, [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
-def while_growing(job):
-    return {"log_complete": False} if "log_complete" in signature(job).parameters else {}
-
-
 @pytest.mark.parametrize(("job", "name", "in_order"), STREAMS)
 def test_small_batches_and_a_restart_change_nothing(
     spark, awkward_dir, tmp_path, job, name, in_order
@@ -68,7 +65,7 @@ def test_small_batches_and_a_restart_change_nothing(
     out_dir = str(tmp_path / "out")
     for part in parts[:2]:
         feed.deliver(part)
-    job(spark, feed.data_dir, out_dir, files_per_batch=1, **while_growing(job))
+    job(spark, feed.data_dir, out_dir, files_per_batch=1)
     redelivers = name in ("asset_events", "check_history")
     redelivered = parts[0][:50] + parts[1][-50:] if redelivers else []
     for part in (parts[2] + redelivered, *parts[3:]):
@@ -76,7 +73,7 @@ def test_small_batches_and_a_restart_change_nothing(
     assert_matches_sql(job(spark, feed.data_dir, out_dir, files_per_batch=1), job, awkward_dir)
 
 
-@pytest.mark.parametrize(("job", "name", "in_order"), STREAMS[:-1])
+@pytest.mark.parametrize(("job", "name", "in_order"), STREAMS)
 def test_a_batch_that_was_written_but_not_committed_is_not_repeated(
     spark, awkward_dir, tmp_path, monkeypatch, job, name, in_order
 ):
@@ -128,6 +125,18 @@ def test_silence_is_reported_without_an_event_of_the_silent_asset(spark, tmp_pat
     assert turns() == [(at("2024-01-10 08:00"), "fresh"), (at("2024-01-10 08:15"), "stale")]
 
 
+def test_a_heartbeat_reports_the_silence_of_a_whole_log(spark, tmp_path):
+    feed = Feed(tmp_path / "in", "asset_events")
+    feed.deliver([event(1, "quiet", "materialized", "2024-01-10 08:00")])
+    heartbeats = Heartbeats(spark, f"{tmp_path}/heartbeats")
+    events = heartbeats.attach(stream_table(spark, feed.data_dir, "asset_events"))
+    assets = table(spark, SCHEMAS["assets"], [{"asset_key": "quiet"}])
+    sensor = watch_freshness(events, assets, timedelta(minutes=1), f"{tmp_path}/out")
+    assert sensor.catch_up().isEmpty()
+    heartbeats.send(at("2024-01-10 08:17"))
+    assert rows_of(sensor.catch_up().select("status")) == [("fresh",), ("stale",)]
+
+
 def test_a_verdict_is_written_as_soon_as_its_deadline_is_final(spark, tmp_path):
     watched = {"asset_key": "report", "deadline_cron": "0 9 * * *", "created_at": at("2024-01-10")}
     feed = Feed(write_tables(tmp_path / "in", assets=[watched]), "asset_events")
