@@ -35,7 +35,6 @@ class VectorIndex:
     copies: DataFrame
     vectors: DataFrame
     members: DataFrame
-    member_count: int
     largest_bucket: int
 
 
@@ -74,8 +73,7 @@ def build_index(
     )
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpoint(lookup(postings, sizes, "bucket", "inner"))
-    member_count, largest = members.agg(F.count("*"), F.max("size")).first()
-    return VectorIndex(copies, vectors, members, member_count, largest or 0)
+    return VectorIndex(copies, vectors, members, members.agg(F.max("size")).first()[0] or 0)
 
 
 def _unit_vector(records: DataFrame) -> Column:

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.operators.graphs.components import connected_components
+from dataproof.operators.similarity.bursts import burst_roles
 from dataproof.operators.similarity.index import VectorIndex, build_index
 from dataproof.operators.similarity.tiles import LINK_SCHEMA, Tile, compare_all, compare_some
 from dataproof.operators.skew import lookup, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
-# A bucket above this size is taken for a burst of near copies, and is searched in several passes
-# that skip the comparisons which can no longer change the answer.
-CROWDED = 2_048
+# A bucket above this size is taken for a burst of near copies, and each search has its own way
+# to skip the comparisons in it that cannot change the answer.
+CROWDED = 8_192
 _FIRST_TARGETS = 64
 _GROWTH = 16
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
@@ -80,12 +81,7 @@ def nearest_neighbours(
     Copies share their neighbours, so one short list is made per original and handed to them all.
     It is one entry longer than `count`, because a copy may find itself on it.
     """
-    pick = partial(_pick_nearest, count=count, earlier_only=earlier_only)
-    found = (
-        compare_all(index, _with_bursts_merged(index), threshold, pick)
-        .groupBy("id", "other")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    found = _nearest_matches(index, count, threshold, earlier_only)
     itself = index.vectors.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
     first_copies = top_per_group(index.copies, ["original"], ["id"], count + 1).select(
         F.col("original").alias("other"), F.col("id").alias("copy")
@@ -123,7 +119,7 @@ def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
         )
 
     if index.largest_bucket <= CROWDED:
-        return lowest(compare_all(index, index.members, threshold, _pick_earliest))
+        return lowest(compare_all(index.vectors, index.members, threshold, _pick_earliest))
 
     limits, reach = [F.lit(_LOWEST_ID)], _FIRST_TARGETS
     while reach < index.largest_bucket:
@@ -138,7 +134,7 @@ def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
     for step in range(len(limits)):
         low, high = F.col("limits")[step], F.col("limits")[step + 1]
         links = compare_some(
-            index,
+            index.vectors,
             members.where(low < high).join(best, "id", "left"),
             probe=F.coalesce("other", "id") > low,
             target=(F.col("id") >= low) & (F.col("id") < high),
@@ -156,12 +152,12 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
     unite a burst. Those left outside the bucket's largest component then meet all members, so the
     only pairs never compared are already connected.
     """
-    members, size = index.members, F.col("size")
+    vectors, members, size = index.vectors, index.members, F.col("size")
     if index.largest_bucket <= CROWDED:
-        return connected_components(compare_all(index, members, threshold, _pick_spanning))
+        return connected_components(compare_all(vectors, members, threshold, _pick_spanning))
 
     drawn = (size <= CROWDED) | _one_in(F.ceil(size / _FIRST_TARGETS))
-    first_links = compare_some(index, members, F.lit(True), drawn, threshold, _pick_spanning)
+    first_links = compare_some(vectors, members, F.lit(True), drawn, threshold, _pick_spanning)
     united = stage(connected_components(first_links))
     crowds = (
         members.where(size > CROWDED)
@@ -176,27 +172,23 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
     )
     outside = F.col("component") != F.col("largest")
     more_links = compare_some(
-        index, lookup(crowds, largest, "bucket"), outside, F.lit(True), threshold, _pick_spanning
+        vectors, lookup(crowds, largest, "bucket"), outside, F.lit(True), threshold, _pick_spanning
     )
     return connected_components(united.toDF("id", "other").union(more_links.select("id", "other")))
 
 
-def _with_bursts_merged(index: VectorIndex) -> DataFrame:
-    """The members, with crowded buckets merged where they have the same lowest-hashed member.
-
-    A burst fills a bucket in every table with nearly the same members. Merged, it is compared
-    about once and not once per table, and merging can only add comparisons.
-    """
-    if index.largest_bucket <= CROWDED:
-        return index.members
-    crowds = index.members.where(F.col("size") > CROWDED)
-    labels = crowds.groupBy("bucket").agg(F.min(F.xxhash64("id")).alias("label"))
-    merged = checkpoint(
-        lookup(crowds, labels, "bucket").select(F.col("label").alias("bucket"), "id").distinct()
-    )
-    sizes = merged.groupBy("bucket").agg(F.count("*").alias("size"))
-    ordinary = index.members.where(F.col("size") <= CROWDED)
-    return ordinary.unionByName(lookup(merged, sizes, "bucket"))
+def _nearest_matches(
+    index: VectorIndex, count: int, threshold: float, earlier_only: bool
+) -> DataFrame:
+    """Distinct links between originals that include each one's `count` nearest."""
+    pick = partial(_pick_nearest, count=count, earlier_only=earlier_only)
+    crowded = F.col("size") > CROWDED
+    links = compare_all(index.vectors, index.members.where(~crowded), threshold, pick)
+    if index.largest_bucket > CROWDED:
+        roles = burst_roles(index.members.where(crowded), index.vectors, count + 1, earlier_only)
+        more = compare_some(index.vectors, roles, F.lit(True), F.col("target"), threshold, pick)
+        links = links.unionByName(more)
+    return links.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
 
 
 def _one_in(count: Column) -> Column:

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.operators.similarity.index import VectorIndex
 from dataproof.operators.similarity.kernels import load_vectors
 from dataproof.operators.skew import lookup
 from dataproof.sources.workspace import checkpoint
@@ -45,15 +44,15 @@ class Tile:
 Pick = Callable[[Tile], pa.Table]
 
 
-def compare_all(index: VectorIndex, members: DataFrame, threshold: float, pick: Pick) -> DataFrame:
+def compare_all(vectors: DataFrame, members: DataFrame, threshold: float, pick: Pick) -> DataFrame:
     """Compare all `members (bucket, id, size)` of each bucket, keeping the links `pick` chooses."""
     both = {"probe": F.lit(True), "target": F.lit(True)}
     roles = members.withColumns({**both, "probes": F.col("size"), "targets": F.col("size")})
-    return _compare(index, roles, threshold, pick)
+    return _compare(vectors, roles, threshold, pick)
 
 
 def compare_some(
-    index: VectorIndex,
+    vectors: DataFrame,
     members: DataFrame,
     probe: Column,
     target: Column,
@@ -70,10 +69,10 @@ def compare_some(
         F.count_if("probe").alias("probes"), F.count_if("target").alias("targets")
     )
     active = counts.where("probes > 0 and targets > 0")
-    return _compare(index, lookup(roles, active, "bucket", "inner"), threshold, pick)
+    return _compare(vectors, checkpoint(lookup(roles, active, "bucket", "inner")), threshold, pick)
 
 
-def _compare(index: VectorIndex, roles: DataFrame, threshold: float, pick: Pick) -> DataFrame:
+def _compare(vectors: DataFrame, roles: DataFrame, threshold: float, pick: Pick) -> DataFrame:
     def multiply(rows: pa.Table) -> pa.Table:
         ids, scopes = rows["id"].to_numpy(), rows["scope"].to_numpy()
 
@@ -86,9 +85,9 @@ def _compare(index: VectorIndex, roles: DataFrame, threshold: float, pick: Pick)
         eligible = (scopes[probes, None] == scopes[targets]) & (ids[probes, None] != ids[targets])
         return pick(Tile(ids[probes], ids[targets], cosines, eligible & (cosines >= threshold)))
 
-    packs = index.member_count // _MEMBERS_PER_PACK + 1
+    packs = roles.count() // _MEMBERS_PER_PACK + 1
     return (
-        roles.join(index.vectors, "id")
+        roles.join(vectors, "id")
         .select("id", "scope", "vector", F.inline(_seats(packs)))
         .groupBy("tile")
         .applyInArrow(multiply, LINK_SCHEMA)

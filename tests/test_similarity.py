@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dataproof.operators.similarity import search
+from dataproof.operators.similarity.bursts import burst_roles
 from dataproof.operators.similarity.encoders import hashed_words, model_encoder, word_counts
 from dataproof.operators.similarity.index import build_index
 from dataproof.plans.common import CUTOFF
@@ -33,6 +34,12 @@ def issues(request):
     return data_dir, [issue["issue_id"] for issue in found], cosines, repos[:, None] == repos
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Treat buckets as bursts at a size for which all pairs can still be checked."""
+    monkeypatch.setattr(search, "CROWDED", 2_048)
+
+
 @pytest.fixture(scope="module")
 def burst(spark):
     """Made-up reports: loose relatives first, then a burst of near and exact copies, then noise."""
@@ -44,7 +51,7 @@ def burst(spark):
         return " ".join(random.sample(template, 60 - changes) + random.sample(vocabulary, changes))
 
     texts = [reworded(random.randint(7, 12)) for _ in range(300)]
-    texts += [reworded(random.choice([0, 1, 1, 2, 2, 3, 5, 8])) for _ in range(2 * search.CROWDED)]
+    texts += [reworded(random.choice([0, 1, 1, 2, 2, 3, 5, 8])) for _ in range(4_096)]
     texts += [reworded(60) for _ in range(300)] + ["", "?!"]
     records = table(spark, "id long, text string", list(enumerate(texts)))
     embedded = records.select("id", word_counts(F.col("text")).alias("embedding"))
@@ -68,24 +75,45 @@ def test_similar_issues_are_the_nearest(spark, issues):
     assert_nearest(rows_of(jobs.similar_issues(spark, data_dir)), ids, cosines, 0.7, 5)
 
 
-def test_earliest_matches_in_a_burst(burst):
+def test_earliest_matches_in_a_burst(burst, small_crowds):
     embedded, ids, cosines = burst
     links = rows_of(search.earliest_duplicates(embedded, "id", 0.91).drop("embedding"))
     assert_earliest_matches(links, ids, cosines, 0.91, recall=0.999)
 
 
-def test_groups_in_a_burst(burst):
+def test_groups_in_a_burst(burst, small_crowds):
     embedded, ids, cosines = burst
     assert_groups(rows_of(search.duplicate_groups(embedded, "id", 0.91)), ids, cosines, 0.91, 0.999)
 
 
-def test_nearest_neighbours_in_a_burst(burst):
+def test_nearest_neighbours_in_a_burst(burst, small_crowds):
     embedded, ids, cosines = burst
     index = build_index(embedded, "id", 0.7, miss_rate=0.02)
     assert index.largest_bucket > search.CROWDED
     assert_nearest(rows_of(search.nearest_neighbours(index, 5, 0.7)), ids, cosines, 0.7, 5, 0.999)
 
 
+def test_a_bucket_of_many_tiles_is_compared_in_full(burst):
+    embedded, ids, cosines = burst
+    links = rows_of(search.earliest_duplicates(embedded, "id", 0.91).drop("embedding"))
+    assert_earliest_matches(links, ids, cosines, 0.91, recall=0.999)
+
+
+def test_reports_from_one_template_need_only_a_few_delegates(spark):
+    text = F.format_string("disk full on host%d while writing the nightly backup", "id")
+    reports = spark.range(3_000).withColumn("embedding", word_counts(text))
+    index = build_index(reports, "id", 0.7, miss_rate=0.02)
+    roles = burst_roles(index.members, index.vectors, 6, prefer_oldest=False)
+    assert roles.where("target").groupBy("bucket").count().agg(F.max("count")).first()[0] == 6
+
+
+def test_nearest_neighbours_in_a_dense_burst(spark, small_crowds):
+    vectors = 1 + 0.01 * np.random.default_rng(4).standard_normal((2_500, 8))
+    records = table(spark, "id long, embedding array<double>", list(enumerate(vectors.tolist())))
+    found = search.nearest_neighbours(build_index(records, "id", 0.9, miss_rate=0.02), 3, 0.9)
+    assert_nearest(rows_of(found), range(2_500), cosine_matrix(vectors), 0.9, 3, recall=1)
+
+
 def test_dense_pairs_just_above_the_threshold_are_found(spark):
     generator = np.random.default_rng(3)
     first, other = generator.standard_normal((2, 1_500, 32))
@@ -101,7 +129,7 @@ def test_dense_pairs_just_above_the_threshold_are_found(spark):
 def test_exact_copies_are_indexed_once(spark):
     copies = spark.range(20_000).withColumn("embedding", word_counts(F.lit("disk full")))
     index = build_index(copies, "id", 0.9, miss_rate=0.01)
-    assert (index.vectors.count(), index.member_count) == (1, 0)
+    assert (index.vectors.count(), index.members.count()) == (1, 0)
     assert rows_of(index.copies.groupBy("original").count()) == [(0, 20_000)]
 
 

@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dataproof.operators.quality import rows
+from dataproof.operators.quality.gates import quarantine_failing_rows
 from dataproof.plans.common import AS_OF
 from dataproof.plans.consistency.jobs import replica_repair
 from dataproof.plans.issues.jobs import issue_ingest
@@ -146,6 +148,13 @@ def test_a_blocked_load_leaves_what_was_published_and_a_rerun_adds_nothing(spark
     ]
 
 
+def test_a_warning_is_a_reason_but_quarantines_nothing_by_itself(spark, tmp_path):
+    checks = [rows.in_range("id", low=1), rows.in_range("id", low=2).named("small").as_warning()]
+    stored = quarantine_failing_rows(spark.range(3), checks, f"{tmp_path}/ok", f"{tmp_path}/bad")
+    assert rows_of(stored.clean) == [(1,), (2,)]
+    assert rows_of(stored.quarantined) == [(0, ["id_in_range", "small"])]
+
+
 def test_a_refresh_leaves_the_files_of_other_dates_and_can_be_repeated(spark, tmp_path):
     earlier = [review(1, "2024-01-08", "2024-01-08"), review(2, "2024-01-09", "2024-01-09")]
     late = [review(3, "2024-01-09", "2024-01-29"), review(4, "2024-01-29", "2024-01-29")]
