@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dataproof.functions.values import names_where
 from dataproof.operators.quality.checks import ERROR, WARN, Check, RowCheck
 from dataproof.operators.quality.suite import results_from_counts, row_counters
+from dataproof.sources.keyed_table import KeyedTable, replacing
 from dataproof.sources.sinks import replace_partitions, replace_table
 from dataproof.sources.workspace import stage
 
@@ -58,7 +59,9 @@ def publish_passing_batches(
             (rows_failing(ERROR) == 0).alias("published"),
         )
     )
-    replace_partitions(results_from_counts(counts, asset_key, checks, [batch]), results_path, batch)
+    results = results_from_counts(counts, asset_key, checks, [batch])
+    stored_results = KeyedTable(rows.sparkSession, results_path, results.schema, [batch])
+    stored_results.upsert(results, replacing(batch))
     passing = counts.where("published").select(F.col(batch).alias("_batch"))
     accepted = candidates.join(passing, F.col(batch).eqNullSafe(F.col("_batch")), "left_semi")
     replace_partitions(accepted, published_path, batch)

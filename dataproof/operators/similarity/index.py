@@ -26,7 +26,7 @@ _COMPARISONS_PER_POSTING = 600
 class VectorIndex:
     """The tables of an index.
 
-    `copies` maps each indexed `id` to its `original`, the lowest id with the same scope and
+    `copies` maps each record's `id` to its `original`, the lowest id with the same scope and
     vector. Only originals are hashed, so any number of exact copies costs no more than one:
     `vectors` has their `id`, `scope` and `vector`, and `members` their `bucket`, `id` and the
     bucket's `size`, for buckets of two or more.
@@ -49,20 +49,22 @@ def build_index(
 
     `miss_rate` is the chance for a pair exactly at `cosine`; it falls fast for closer ones. Only
     records with the same `scope` can meet. Zero vectors and those with a null or infinite
-    component resemble nothing and are left out.
+    component resemble nothing, not even each other.
     """
     prepared = checkpoint(
-        records.hint("rebalance").select(
+        records.select(
             F.col(id_column).cast("long").alias("id"),
             F.xxhash64(scope or F.lit(0)).alias("scope"),
             _unit_vector(records).alias("vector"),
         )
     )
     digest = F.array(*(F.xxhash64(F.lit(seed), "scope", "vector") for seed in (1, 2)))
-    usable = prepared.dropna(subset="vector").withColumn("digest", digest)
-    originals = stage(usable.groupBy("digest", "scope", "vector").agg(F.min("id").alias("id")))
-    original_ids = originals.select("digest", F.col("id").alias("original"))
-    copies = usable.join(original_ids, "digest").select("id", "original")
+    digested = prepared.withColumn("digest", digest)
+    alike = digested.dropna(subset="vector").groupBy("digest", "scope", "vector")
+    originals = stage(alike.agg(F.min("id").alias("id")))
+    copies = digested.join(
+        originals.select("digest", F.col("id").alias("original")), "digest", "left"
+    ).select("id", F.coalesce("original", "id").alias("original"))
     vectors = originals.select("id", "scope", "vector")
 
     keys = _bucket_keys(*_tune(vectors, cosine, miss_rate))

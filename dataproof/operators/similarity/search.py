@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dataproof.operators.graphs.components import connected_components
 from dataproof.operators.similarity.bursts import burst_roles
 from dataproof.operators.similarity.index import VectorIndex, build_index
-from dataproof.operators.similarity.tiles import LINK_SCHEMA, Tile, compare_all, compare_some
+from dataproof.operators.similarity.tiles import Tile, compare_all, compare_some
 from dataproof.operators.skew import lookup, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
@@ -66,11 +66,7 @@ def duplicate_groups(
     groups = labelled.groupBy("component").agg(
         F.min(id_column).alias("group_id"), F.count("*").alias("group_size")
     )
-    return records.join(lookup(labelled, groups, "component"), id_column, "left").select(
-        id_column,
-        F.coalesce("group_id", id_column).alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    return lookup(labelled, groups, "component").drop("component")
 
 
 def nearest_neighbours(
@@ -118,31 +114,35 @@ def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
             F.min("other").alias("other"), F.min_by("similarity", "other").alias("similarity")
         )
 
+    links = compare_all(index.vectors, index.members.where(~_crowded()), threshold, _pick_earliest)
     if index.largest_bucket <= CROWDED:
-        return lowest(compare_all(index.vectors, index.members, threshold, _pick_earliest))
-
-    limits, reach = [F.lit(_LOWEST_ID)], _FIRST_TARGETS
-    while reach < index.largest_bucket:
-        # The lowest of a one-in-n draw has about n members before it, which spares a sort.
-        drawn = (F.col("size") > CROWDED) & _one_in(F.lit(reach))
-        limits.append(F.min(F.when(drawn, F.col("id")).otherwise(_HIGHEST_ID)))
-        reach *= _GROWTH
-    ranges = F.array(*limits, F.lit(_HIGHEST_ID)).alias("limits")
-    members = stage(lookup(index.members, index.members.groupBy("bucket").agg(ranges), "bucket"))
+        return lowest(links)
 
-    best = members.sparkSession.createDataFrame([], LINK_SCHEMA).limit(0)
-    for step in range(len(limits)):
+    crowds, limits = index.members.where(_crowded()), _range_limits(index.largest_bucket)
+    ranges = crowds.groupBy("bucket").agg(F.array(*limits).alias("limits"))
+    crowds = stage(lookup(crowds, ranges, "bucket"))
+    for step in range(len(limits) - 1):
+        best = stage(lowest(links))
         low, high = F.col("limits")[step], F.col("limits")[step + 1]
-        links = compare_some(
-            index.vectors,
-            members.where(low < high).join(best, "id", "left"),
-            probe=F.coalesce("other", "id") > low,
-            target=(F.col("id") >= low) & (F.col("id") < high),
-            threshold=threshold,
-            pick=_pick_earliest,
+        searched = crowds.where(low < high).join(best, "id", "left")
+        probe = F.coalesce("other", "id") > low
+        target = (F.col("id") >= low) & (F.col("id") < high)
+        links = best.unionByName(
+            compare_some(index.vectors, searched, probe, target, threshold, _pick_earliest)
         )
-        best = stage(lowest(best.unionByName(links)))
-    return best
+    return lowest(links)
+
+
+def _range_limits(largest_bucket: int) -> list[Column]:
+    """Aggregates that give the ascending ids at which a bucket's ranges begin and end.
+
+    The lowest id of a one-in-n draw has about n members before it, so no bucket has to be sorted.
+    """
+    limits, reach = [F.lit(_LOWEST_ID)], _FIRST_TARGETS
+    while reach < largest_bucket:
+        limits.append(F.min(F.when(_one_in(F.lit(reach)), F.col("id")).otherwise(_HIGHEST_ID)))
+        reach *= _GROWTH
+    return [*limits, F.lit(_HIGHEST_ID)]
 
 
 def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
@@ -152,18 +152,16 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
     unite a burst. Those left outside the bucket's largest component then meet all members, so the
     only pairs never compared are already connected.
     """
-    vectors, members, size = index.vectors, index.members, F.col("size")
+    vectors, everyone = index.vectors, F.lit(True)
+    links = compare_all(vectors, index.members.where(~_crowded()), threshold, _pick_spanning)
     if index.largest_bucket <= CROWDED:
-        return connected_components(compare_all(vectors, members, threshold, _pick_spanning))
-
-    drawn = (size <= CROWDED) | _one_in(F.ceil(size / _FIRST_TARGETS))
-    first_links = compare_some(vectors, members, F.lit(True), drawn, threshold, _pick_spanning)
-    united = stage(connected_components(first_links))
-    crowds = (
-        members.where(size > CROWDED)
-        .join(united, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
+        return connected_components(links)
+
+    crowds, drawn = index.members.where(_crowded()), _one_in(F.ceil(F.col("size") / _FIRST_TARGETS))
+    first_links = compare_some(vectors, crowds, everyone, drawn, threshold, _pick_spanning)
+    united = stage(connected_components(links.unionByName(first_links)))
+    crowds = crowds.join(united, "id", "left")
+    crowds = crowds.withColumn("component", F.coalesce("component", "id"))
     largest = (
         crowds.groupBy("bucket", "component")
         .count()
@@ -172,7 +170,7 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
     )
     outside = F.col("component") != F.col("largest")
     more_links = compare_some(
-        vectors, lookup(crowds, largest, "bucket"), outside, F.lit(True), threshold, _pick_spanning
+        vectors, lookup(crowds, largest, "bucket"), outside, everyone, threshold, _pick_spanning
     )
     return connected_components(united.toDF("id", "other").union(more_links.select("id", "other")))
 
@@ -182,15 +180,18 @@ def _nearest_matches(
 ) -> DataFrame:
     """Distinct links between originals that include each one's `count` nearest."""
     pick = partial(_pick_nearest, count=count, earlier_only=earlier_only)
-    crowded = F.col("size") > CROWDED
-    links = compare_all(index.vectors, index.members.where(~crowded), threshold, pick)
+    links = compare_all(index.vectors, index.members.where(~_crowded()), threshold, pick)
     if index.largest_bucket > CROWDED:
-        roles = burst_roles(index.members.where(crowded), index.vectors, count + 1, earlier_only)
+        roles = burst_roles(index.members.where(_crowded()), index.vectors, count + 1, earlier_only)
         more = compare_some(index.vectors, roles, F.lit(True), F.col("target"), threshold, pick)
         links = links.unionByName(more)
     return links.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
 
 
+def _crowded() -> Column:
+    return F.col("size") > CROWDED
+
+
 def _one_in(count: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "id"), count) == 0
 

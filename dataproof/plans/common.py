@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,18 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def check_table(
-    spark: SparkSession, data_dir: str, table: str, check: Check, out_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    check: Check,
+    out_dir: str | None,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Run one check, store its `result` and `violations` tables, and return the violations."""
-    rows = read_table(spark, data_dir, table)
+    """Run one check, store its `result` and `violations` tables, and return the violations.
+
+    Where the violations are whole rows, `columns` keeps the scan to those that are needed.
+    """
+    rows = read_table(spark, data_dir, table).select(*columns)
     return run_and_store(rows, table, check, output_folder(spark, out_dir)).violations
 
 

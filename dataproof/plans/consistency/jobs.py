@@ -1,4 +1,8 @@
-"""Jobs that compare the user replica with its source, and the internal ledger with the chain."""
+"""Jobs that compare the user replica with its source, and the internal ledger with the chain.
+
+A job that returns violations and takes `out_dir` also stores the check's result there, with
+`passed`, `total_count` and `failed_count`.
+"""
 
 from datetime import datetime
 from decimal import Decimal

@@ -1,4 +1,8 @@
-"""Jobs that test the platform's tables for completeness, validity and uniqueness."""
+"""Jobs that test the platform's tables for completeness, validity and uniqueness.
+
+A job that returns violations and takes `out_dir` also stores the check's result there, with
+`passed`, `total_count` and `failed_count`.
+"""
 
 import re
 from importlib import resources
@@ -43,8 +47,8 @@ def check_required_fields(
 ) -> DataFrame:
     """Find the customers who lack a name or an e-mail address, and say which."""
     required = ["first_name", "last_name", "email"]
-    missing = rows.missing_fields(required)
-    incomplete = check_table(spark, data_dir, "app_users", rows.required_fields(required), out_dir)
+    check, missing = rows.required_fields(required), rows.missing_fields(required)
+    incomplete = check_table(spark, data_dir, "app_users", check, out_dir, ["user_id", *required])
     return incomplete.select(
         "user_id",
         F.array_join(missing, ",").alias("missing_fields"),
@@ -57,14 +61,13 @@ def check_accepted_values(
 ) -> DataFrame:
     """Find the accounts of a type that transaction processing does not know."""
     check = rows.accepted_values("account_type", ACCOUNT_TYPES)
-    unknown = check_table(spark, data_dir, "app_users", check, out_dir)
-    return unknown.select("user_id", "account_type")
+    return check_table(spark, data_dir, "app_users", check, out_dir, ["user_id", "account_type"])
 
 
 def check_email_format(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the e-mail addresses that are not well-formed and would bounce."""
     check = rows.has_format("email", rows.EMAIL_PATTERN)
-    return check_table(spark, data_dir, "app_users", check, out_dir).select("user_id", "email")
+    return check_table(spark, data_dir, "app_users", check, out_dir, ["user_id", "email"])
 
 
 def check_unique_sku(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,8 +106,8 @@ def check_data_contract(
 
 def check_json_payload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the API responses that are no JSON object or lack a required, well-typed field."""
-    check = json_payload("payload", ISSUE_FIELDS)
-    return check_table(spark, data_dir, "issue_responses", check, out_dir).select(
+    check, columns = json_payload("payload", ISSUE_FIELDS), ["response_id", "payload"]
+    return check_table(spark, data_dir, "issue_responses", check, out_dir, columns).select(
         "response_id",
         "problem",
         F.array_join("missing_fields", ",").alias("missing_fields"),

@@ -7,7 +7,15 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from dataproof.functions.binding import computed_once
 from dataproof.functions.csv import split_record
@@ -16,6 +24,7 @@ from dataproof.sources.sinks import require_table_or_nothing
 
 # The spellings of a missing value in delivered files.
 NULL_TOKENS = ("", "NA", "NaN", "null")
+INFERRED_TYPES = (LongType(), DoubleType(), BooleanType(), DateType(), StringType())
 
 _DIALECT = {
     "header": True,
@@ -62,20 +71,16 @@ def read_delivered_csv(
 ) -> DataFrame:
     """Read CSV files that share a header, taking the columns of `schema` by name.
 
-    Null tokens and values that do not fit their type become null. Without a schema, every named
-    column is read as text; an unnamed row index is left out.
+    Null tokens and values that do not fit their type become null. Without a schema, an extra pass
+    gives every column the first of `INFERRED_TYPES` that all its values fit; an unnamed row index
+    is left out.
     """
-    texts = spark.read.options(**_DIALECT).csv(path, multiLine=True)
-    if schema:
-        fields = StructType.fromDDL(schema).fields
-    else:
-        fields = [StructField(name, StringType()) for name in texts.columns if name != "_c0"]
-
-    def typed(field: StructField) -> Column:
-        text = _unless_token(quoted(field.name), null_tokens)
-        return parse_strictly(text, field.dataType).alias(field.name)
-
-    return texts.select(*map(typed, fields))
+    raw = spark.read.options(**_DIALECT).csv(path, multiLine=True).drop("_c0")
+    texts = {name: _unless_token(quoted(name), null_tokens) for name in raw.columns}
+    fields = StructType.fromDDL(schema) if schema else _inferred_schema(raw, texts)
+    return raw.select(
+        *(parse_strictly(texts[field.name], field.dataType).alias(field.name) for field in fields)
+    )
 
 
 def parse_lines(
@@ -111,5 +116,14 @@ def parse_lines(
     )
 
 
+def _inferred_schema(raw: DataFrame, texts: Mapping[str, Column]) -> StructType:
+    def misfits(text: Column) -> Column:
+        fitting = (F.count(parse_strictly(text, data_type)) for data_type in INFERRED_TYPES)
+        return F.array(*(F.count(text) - count for count in fitting))
+
+    counted = zip(texts, raw.agg(*map(misfits, texts.values())).first(), strict=True)
+    return StructType([StructField(name, INFERRED_TYPES[bad.index(0)]) for name, bad in counted])
+
+
 def _unless_token(text: Column, null_tokens: Sequence[str]) -> Column:
     return F.when(~text.isin(list(null_tokens)), text)

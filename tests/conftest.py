@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -44,3 +45,21 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side():
+    """Runs `case(**parameters)` for all selected cases of a parametrized test in a few threads.
+
+    Jobs on small tables leave most cores idle. Each test still reports only its own case.
+    """
+    pool, outcomes = ThreadPoolExecutor(4), {}
+
+    def run(request, case):
+        for item in request.session.items:
+            if item.function is request.function and item not in outcomes:
+                outcomes[item] = pool.submit(case, **item.callspec.params)
+        outcomes[request.node].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)

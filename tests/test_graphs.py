@@ -36,8 +36,8 @@ def tangled_dir(spark, tmp_path_factory):
     "job",
     [jobs.downstream_impact, jobs.blocked_assets, jobs.stale_root_causes, jobs.lineage_levels],
 )
-def test_depth_and_cycles(spark, tangled_dir, job):
-    assert_matches_sql(job(spark, tangled_dir), job, tangled_dir)
+def test_depth_and_cycles(spark, tangled_dir, side_by_side, request, job):
+    side_by_side(request, lambda job: assert_matches_sql(job(spark, tangled_dir), job, tangled_dir))
 
 
 def test_long_chains_become_one_component_each(spark):

@@ -9,14 +9,25 @@ STATED = [name for name, job in all_jobs().items() if equivalent_sql(job)]
 UNSTATED = [name for name in all_jobs() if name not in STATED]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture
+def data_dirs(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement(spark, request, name, tables):
-    job, data_dir = all_jobs()[name], request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_job_equals_its_statement(spark, data_dirs, side_by_side, request, name, tables):
+    def case(name, tables):
+        job, data_dir = all_jobs()[name], data_dirs[tables]
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+    side_by_side(request, case)
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_job_without_a_statement_accepts_empty_tables(spark, empty_dir, name):
-    rows_about_the_schema = {"label_check_suite": 2, "catalog_profile": 32}
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == rows_about_the_schema.get(name, 0)
+def test_job_without_a_statement_takes_empty_tables(spark, empty_dir, side_by_side, request, name):
+    def case(name):
+        rows_about_the_schema = {"label_check_suite": 2, "catalog_profile": 32}.get(name, 0)
+        assert len(all_jobs()[name](spark, empty_dir).collect()) == rows_about_the_schema
+
+    side_by_side(request, case)

@@ -1,6 +1,7 @@
 """Streams give the same tables however they are cut into batches, stopped and replayed."""
 
 import os
+import threading
 from datetime import timedelta
 from pathlib import Path
 
@@ -59,44 +60,61 @@ def feed_and_parts(source_dir, folder, name, in_order, count):
 
 @pytest.mark.parametrize(("job", "name", "in_order"), STREAMS)
 def test_small_batches_and_a_restart_change_nothing(
-    spark, awkward_dir, tmp_path, job, name, in_order
+    spark, awkward_dir, tmp_path, side_by_side, request, job, name, in_order
 ):
-    feed, parts = feed_and_parts(awkward_dir, tmp_path / "in", name, in_order, count=5)
-    out_dir = str(tmp_path / "out")
-    for part in parts[:2]:
-        feed.deliver(part)
-    job(spark, feed.data_dir, out_dir, files_per_batch=1)
-    redelivers = name in ("asset_events", "check_history")
-    redelivered = parts[0][:50] + parts[1][-50:] if redelivers else []
-    for part in (parts[2] + redelivered, *parts[3:]):
-        feed.deliver(part)
-    assert_matches_sql(job(spark, feed.data_dir, out_dir, files_per_batch=1), job, awkward_dir)
-
-
-@pytest.mark.parametrize(("job", "name", "in_order"), STREAMS)
-def test_a_batch_that_was_written_but_not_committed_is_not_repeated(
-    spark, awkward_dir, tmp_path, monkeypatch, job, name, in_order
-):
-    feed, parts = feed_and_parts(awkward_dir, tmp_path / "in", name, in_order, count=3)
-    out_dir = str(tmp_path / "out")
-    for part in parts:
-        feed.deliver(part)
-    for_each_batch, crashes_after = DataStreamWriter.foreachBatch, {0, 1}
+    def case(job, name, in_order):
+        folder = tmp_path / job.__name__
+        feed, parts = feed_and_parts(awkward_dir, folder / "in", name, in_order, count=5)
+        for part in parts[:2]:
+            feed.deliver(part)
+        job(spark, feed.data_dir, f"{folder}/out", files_per_batch=1)
+        redelivers = name in ("asset_events", "check_history")
+        redelivered = parts[0][:50] + parts[1][-50:] if redelivers else []
+        for part in (parts[2] + redelivered, *parts[3:]):
+            feed.deliver(part)
+        resumed = job(spark, feed.data_dir, f"{folder}/out", files_per_batch=1)
+        assert_matches_sql(resumed, job, awkward_dir)
+
+    side_by_side(request, case)
+
+
+@pytest.fixture(scope="module")
+def crashes():
+    """Streams built in a thread crash once after writing each batch in its `crashes.after`."""
+    planned, for_each_batch = threading.local(), DataStreamWriter.foreachBatch
 
     def crashing(writer, on_batch):
+        after = getattr(planned, "after", set())
+
         def write_then_crash(batch, batch_id):
             on_batch(batch, batch_id)
-            if batch_id in crashes_after:
-                crashes_after.remove(batch_id)
+            if batch_id in after:
+                after.remove(batch_id)
                 raise RuntimeError("stopped by the test")
 
         return for_each_batch(writer, write_then_crash)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, feed.data_dir, out_dir, files_per_batch=1)
-    assert_matches_sql(job(spark, feed.data_dir, out_dir), job, awkward_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+        yield planned
+
+
+@pytest.mark.parametrize(("job", "name", "in_order"), STREAMS)
+def test_a_batch_that_was_written_but_not_committed_is_not_repeated(
+    spark, awkward_dir, tmp_path, crashes, side_by_side, request, job, name, in_order
+):
+    def case(job, name, in_order):
+        folder = tmp_path / job.__name__
+        feed, parts = feed_and_parts(awkward_dir, folder / "in", name, in_order, count=3)
+        for part in parts:
+            feed.deliver(part)
+        crashes.after = {0, 1}
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                job(spark, feed.data_dir, f"{folder}/out", files_per_batch=1)
+        assert_matches_sql(job(spark, feed.data_dir, f"{folder}/out"), job, awkward_dir)
+
+    side_by_side(request, case)
 
 
 def event(number, asset_key, event_type, time, run_id=None):

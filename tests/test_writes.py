@@ -109,7 +109,12 @@ def test_a_delivered_file_is_read_by_name_without_its_row_index(spark, tmp_path)
     (tmp_path / "orders.csv").write_text(',order_id,note\n0,1,"a\nb"\n1,NA,null\n2,x,ok\n')
     typed = read_delivered_csv(spark, str(tmp_path), "note string, order_id long")
     assert rows_of(typed) == [(None, None), ("a\nb", 1), ("ok", None)]
-    assert read_delivered_csv(spark, str(tmp_path)).columns == ["order_id", "note"]
+
+
+def test_types_are_inferred_past_null_tokens(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",id,fare,day,code\n0,NA,7,2024-01-31,1\n1,2,7.25,,x\n")
+    inferred = read_delivered_csv(spark, str(tmp_path))
+    assert inferred.schema.simpleString() == "struct<id:bigint,fare:double,day:date,code:string>"
 
 
 @pytest.mark.parametrize(
