@@ -14,18 +14,48 @@ from dataproof.operators.skew import top_per_group
 from dataproof.sources.sinks import read_stored, replace_partitions, replace_table
 from dataproof.sources.tables import inline_table
 
-# For each pair of range columns in a profile: the types that it covers and the type that it has.
-_RANGES = {
-    "number": (T.NumericType, "double"),
-    "text": (T.StringType, "string"),
-    "time": (T.DateType | T.TimestampType | T.TimestampNTZType, "timestamp"),
-}
+_MERGE_GROUPS = 1_024
+
+# The range columns of a profile: name, aggregate, the types that it covers and the type it has.
+_RANGE_COLUMNS = [
+    (f"{end}_{kind}", extreme, covered, result_type)
+    for kind, covered, result_type in (
+        ("number", T.NumericType, "double"),
+        ("text", T.StringType, "string"),
+        ("time", T.DateType | T.TimestampType | T.TimestampNTZType, "timestamp"),
+    )
+    for end, extreme in (("min", F.min), ("max", F.max))
+]
 
 
 def profile(table: DataFrame) -> DataFrame:
-    """Per column: type, rows, missing values, estimated distinct values and range, in one scan."""
-    columns = F.array(*(_column_profile(table, field) for field in table.schema))
-    return table.agg(columns.alias("columns")).select(F.inline("columns"))
+    """Per column: type, rows, missing values, estimated distinct values and range, in one scan.
+
+    A plain aggregate would send the sketches of every input partition to a single task, so they
+    are merged in two levels.
+    """
+    partial = (
+        table.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .agg(F.array(*(_column_summary(table, field) for field in table.schema)).alias("columns"))
+        .select(F.inline("columns"))
+    )
+    declared = inline_table(
+        table.sparkSession,
+        {"column_name": table.columns, "data_type": [kind for _, kind in table.dtypes]},
+        "column_name string, data_type string",
+    )
+    return (
+        declared.unionByName(partial, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.max("data_type").alias("data_type"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("missing_count").alias("missing_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_count"),
+            *(extreme(name).alias(name) for name, extreme, _, _ in _RANGE_COLUMNS),
+        )
+        .fillna(0, ["row_count", "missing_count"])
+    )
 
 
 def store_profiles(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
@@ -66,20 +96,18 @@ def search(index: DataFrame, searches: Sequence[str], count: int) -> DataFrame:
     return best.select("search", "place", "asset_key", "score")
 
 
-def _column_profile(table: DataFrame, field: T.StructField) -> Column:
+def _column_summary(table: DataFrame, field: T.StructField) -> Column:
     missing = is_missing(table, field.name)
     value = F.when(~missing, quoted(field.name))
     hashable = value if isinstance(field.dataType, T.AtomicType) else value.cast("string")
     ranges = []
-    for suffix, (covered, result_type) in _RANGES.items():
-        for name, extreme in (("min", F.min), ("max", F.max)):
-            found = extreme(value) if isinstance(field.dataType, covered) else F.lit(None)
-            ranges.append(found.cast(result_type).alias(f"{name}_{suffix}"))
+    for name, extreme, covered, result_type in _RANGE_COLUMNS:
+        found = extreme(value) if isinstance(field.dataType, covered) else F.lit(None)
+        ranges.append(found.cast(result_type).alias(name))
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        F.lit(field.dataType.simpleString()).alias("data_type"),
         F.count("*").alias("row_count"),
         F.count_if(missing).alias("missing_count"),
-        F.hll_sketch_estimate(distinct_sketch(hashable)).alias("distinct_count"),
+        distinct_sketch(hashable).alias("sketch"),
         *ranges,
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dataproof.functions.time import utc_date
 
-# 2**15 registers give a standard error of about 0.6% in at most 32 KB.
-_REGISTER_BITS = 15
+# 2**14 registers give a standard error of about 0.8% in at most 16 KB.
+_REGISTER_BITS = 14
 
 
 def distinct_sketch(value: Column) -> Column:

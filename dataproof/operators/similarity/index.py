@@ -51,6 +51,8 @@ def build_index(
     records with the same `scope` can meet. Zero vectors and those with a null or infinite
     component resemble nothing, not even each other.
     """
+    if not (0 < cosine <= 1 and 0 < miss_rate < 1):
+        raise ValueError("The cosine and the miss rate must lie between 0 and 1.")
     prepared = checkpoint(
         records.select(
             F.col(id_column).cast("long").alias("id"),
@@ -105,10 +107,13 @@ def _tune(vectors: DataFrame, cosine: float, miss_rate: float) -> tuple[int, int
     logarithm of the number of vectors. How often hashes agree by chance depends on the data, and
     is measured on a fixed number of vectors. That affects only the speed, not the miss rate.
     """
-    sample = vectors.orderBy(F.xxhash64("id")).limit(_TUNING_VECTORS).toArrow()
-    if not sample.num_rows:
+    total = vectors.count()
+    if not total:
         return 1, 1
-    total, block = vectors.count(), load_vectors(sample["vector"])
+    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    drawn = vectors.where(draw <= 2 * _TUNING_VECTORS / total)
+    sample = drawn.orderBy(draw).limit(_TUNING_VECTORS).toArrow()
+    block = load_vectors(sample["vector"])
     everyone, scopes = np.arange(sample.num_rows), sample["scope"].to_numpy()
     unrelated = (block.cosines(everyone, everyone) < cosine) & (scopes[:, None] == scopes)
     np.fill_diagonal(unrelated, False)

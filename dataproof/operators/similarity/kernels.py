@@ -32,7 +32,10 @@ class DenseVectors:
     """Hashed by the side of a random hyperplane that they lie on (Charikar, 2002)."""
 
     def __init__(self, vectors: pa.StructArray) -> None:
-        self._rows = vectors.field("weights").flatten().to_numpy().reshape(len(vectors), -1)
+        weights = vectors.field("weights")
+        if len(weights.value_lengths().unique()) > 1:
+            raise ValueError("Dense embeddings must all have the same number of components.")
+        self._rows = weights.flatten().to_numpy().reshape(len(vectors), -1)
 
     @staticmethod
     def agreement(cosine: float) -> float:

@@ -9,10 +9,9 @@ SELECT
     max(evaluated_at::TIMESTAMP) FILTER (passed) AS closed_at,
     (epoch_us(closed_at) - epoch_us(opened_at)) // 1000000 AS recovery_seconds
 FROM (
-    SELECT *, count(*) FILTER (passed) OVER (
+    SELECT *, sum(passed::INT) OVER (
         PARTITION BY asset_key, check_name ORDER BY evaluated_at, result_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS passes_before
+    ) - passed::INT AS passes_before
     FROM (SELECT DISTINCT * FROM check_history)
 )
 GROUP BY asset_key, check_name, passes_before

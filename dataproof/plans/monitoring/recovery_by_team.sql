@@ -1,9 +1,8 @@
 -- Each team's runs of failed results and the time that it took to end them.
 WITH numbered AS (
-    SELECT *, count(*) FILTER (passed) OVER (
+    SELECT *, sum(passed::INT) OVER (
         PARTITION BY asset_key, check_name ORDER BY evaluated_at, result_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS passes_before
+    ) - passed::INT AS passes_before
     FROM (SELECT DISTINCT * FROM check_history)
 ),
 failing_runs AS (

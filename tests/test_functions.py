@@ -39,6 +39,7 @@ def test_splitting_undoes_a_csv_writer(spark, records):
 
 
 def test_lines_that_are_no_record_split_to_null(spark):
+    # Made-up lines, corrupted on purpose.
     lines = ["a", "a,b,c", '"a,b', 'a"b,c', '"a"x,b', ' "a",b', "a\r,b"]
     assert of_texts(spark, lines, lambda line: split_record(line, 2)) == [None] * len(lines)
 

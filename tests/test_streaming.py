@@ -194,6 +194,7 @@ def test_landed_events_keep_all_columns_in_tables_partitioned_by_date(spark, awk
 
 
 def test_invalid_order_lines_are_quarantined_with_a_reason(spark, tmp_path):
+    # A made-up delivery, corrupted on purpose.
     lines = [",order_id,item_id,amount,ordered_on,note", "0,7,x,1.5,,", "1,NA,3,2,,", '2,"open', ""]
     rows = [(n, "orders.csv", n, at("2024-01-10"), line) for n, line in enumerate(lines, 1)]
     data_dir = write_tables(tmp_path / "in", order_csv=rows)
