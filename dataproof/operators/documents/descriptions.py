@@ -61,11 +61,14 @@ def excerpts(
 ) -> DataFrame:
     """Per file: `path`, `name`, `kind`, its `excerpt` and whether the budget `truncated` it.
 
-    The excerpt of an unsupported file is null.
+    The excerpt of an unsupported file is null. If `files` has no PDFs or no Markdown, leave out
+    `page_texts` or `content`, and that column is not read.
     """
     kind = document_kind(F.col("path"))
-    opening = F.when(kind == PDF, leading_pages(F.col("page_texts"), pages)).when(
-        kind == MARKDOWN, skip_lines(F.col("content"), front_matter_lines)
+    page_texts = F.col("page_texts") if "page_texts" in files.columns else F.array(F.lit(""))
+    content = F.col("content") if "content" in files.columns else F.lit("")
+    opening = F.when(kind == PDF, leading_pages(page_texts, pages)).when(
+        kind == MARKDOWN, skip_lines(content, front_matter_lines)
     )
     return files.withColumn("opening", opening).select(
         "path",
@@ -99,7 +102,7 @@ def describe(
             .withColumnRenamed("response", "description")
         )
 
-    stored = complete_pending(excerpts(files), ["path"], ask, path)
+    stored = complete_pending(excerpts(files), ["path"], ask, path, model.requests_per_commit)
     return stored.join(files.select("path"), "path", "left_semi")
 
 

@@ -53,6 +53,7 @@ def enrich(
         [id_column, "position", "agent"],
         lambda pending: generate(pending.withColumn("prompt", prompt), model).drop("passage"),
         replies_path,
+        model.requests_per_commit,
     )
     findings = _combine_replies(replies, id_column, topic_count)
     return narratives.join(findings, id_column, "left").fillna(0, "failed_calls")

@@ -26,8 +26,13 @@ def command_model(command: Sequence[str], timeout_seconds: float = 120, **pacing
 
 
 def stand_in(client: ModelClient) -> Model:
-    """A local function in place of a model. It has no rate limit, so nothing waits."""
-    return Model(lambda: client, seconds_between_attempts=0, seconds_between_requests=0)
+    """A local function in place of a model. It has no rate limit and costs nothing to ask again."""
+    return Model(
+        lambda: client,
+        seconds_between_attempts=0,
+        seconds_between_requests=0,
+        requests_per_commit=100_000,
+    )
 
 
 def unreliable_echo(request: ModelRequest) -> str:

@@ -33,13 +33,17 @@ ModelClient = Callable[[ModelRequest], str | None]
 
 @dataclass(frozen=True)
 class Model:
-    """How to reach a model and how hard to press it. `connect` runs once per task."""
+    """How to reach a model and how hard to press it.
+
+    `connect` runs once per task. `requests_per_commit` is how much work a stopped job may lose.
+    """
 
     connect: Callable[[], ModelClient]
     max_attempts: int = 3
     seconds_between_attempts: float = 2
     seconds_between_requests: float = 1
     max_concurrent_calls: int = 8
+    requests_per_commit: int = 500
 
 
 def generate(requests: DataFrame, model: Model) -> DataFrame:

@@ -167,8 +167,9 @@ def _listing(
 
 def _pdfs(spark: SparkSession, data_dir: str, folder: str, on_disk: bool) -> DataFrame:
     pdfs = listing.folder_files(_listing(spark, data_dir, folder, on_disk), folder, ".pdf")
-    return files.with_contents(pdfs, folder) if on_disk else pdfs
+    return files.with_contents(pdfs, folder) if on_disk else pdfs.drop("content")
 
 
 def _markdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "deck_files").where(F.col("path").endswith(".md"))
+    texts = read_table(spark, data_dir, "deck_files").select("path", "content")
+    return texts.where(F.col("path").endswith(".md"))

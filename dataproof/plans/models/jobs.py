@@ -28,7 +28,9 @@ def batch_generate(
         .agg(F.min_by("prompt", "call_id").alias("prompt"))
     )
     path = f"{output_folder(spark, out_dir)}/replies"
-    replies = complete_pending(prompts, ["request_id"], lambda wave: generate(wave, model), path)
+    replies = complete_pending(
+        prompts, ["request_id"], lambda wave: generate(wave, model), path, model.requests_per_commit
+    )
     return replies.select("request_id", "attempts", "status", "response")
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.time import delayed_beyond, micros, utc_date
-from dataproof.operators.monitoring.history import CHECK, check_status, merge_status
+from dataproof.operators.monitoring.history import (
+    CHECK,
+    VERDICT_COLUMNS,
+    check_status,
+    merge_status,
+)
 from dataproof.operators.quality.checks import RowCheck
 from dataproof.operators.quality.sequences import merge_seen, seen_numbers, sequence_status
 from dataproof.operators.quality.suite import results_from_counts, row_counters
@@ -63,7 +68,8 @@ def track_check_status(results: DataFrame, folder: str) -> StreamJob:
             check_status(batch), lambda old, new: merge_status(old.unionByName(new)), batch_id
         )
 
-    return StreamJob(results.writeStream.foreachBatch(on_batch), folder, table.read)
+    writer = results.select(*VERDICT_COLUMNS).writeStream.foreachBatch(on_batch)
+    return StreamJob(writer, folder, table.read)
 
 
 def track_sequences(records: DataFrame, keys: Sequence[str], number: str, folder: str) -> StreamJob:
@@ -83,4 +89,5 @@ def track_sequences(records: DataFrame, keys: Sequence[str], number: str, folder
         current = sequence_status(seen.read_near(touched), keys)
         status.upsert(current.join(touched, list(keys), "left_semi"), replacing(*keys), batch_id)
 
-    return StreamJob(records.writeStream.foreachBatch(on_batch), folder, status.read)
+    writer = records.select(*keys, number).writeStream.foreachBatch(on_batch)
+    return StreamJob(writer, folder, status.read)

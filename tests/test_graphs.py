@@ -20,6 +20,7 @@ def tangled_dir(spark, tmp_path_factory):
     parents |= {"z1": ["z2", "0bridge"], "z2": ["z1"], "alone": ["alone"]}
     parents |= {f"ring{n}": [f"ring{(n + 1) % 9}"] for n in range(9)}
     parents |= {f"web{n}": [f"web{random.randrange(30)}" for _ in range(n % 3)] for n in range(30)}
+    parents |= {f"twin{n}": ["chain10", "m2"][: n % 2 + 1] for n in range(20)}
     blockers = ["chain00", "chain20", "m1", "m2", "m3", "ring4", "web1", "web2", "web7"]
     return write_tables(
         tmp_path_factory.mktemp("tangled"),

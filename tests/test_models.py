@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from dataproof.functions.replies import reply_verdict
 from dataproof.operators.incremental import complete_pending
-from dataproof.operators.models.clients import command_model, stand_in
+from dataproof.operators.models.clients import command_model, stand_in, unreliable_echo
 from dataproof.operators.models.generation import Model, generate
 from dataproof.operators.models.routing import Weights, route_requests
 from dataproof.plans.common import CUTOFF
 from dataproof.plans.models import jobs
-from tests.support import rows_of, table, write_tables
+from tests.support import assert_matches_sql, data_files, rows_of, table, write_tables
 
 
 def prompts(spark, *texts):
@@ -101,6 +101,22 @@ def test_a_stopped_batch_keeps_its_finished_waves(spark, tmp_path):
     assert 0 < stored < 40 and sum(asked[5:]) == 40 - stored
 
 
+def test_a_batch_that_loses_its_model_resumes_to_the_same_rows(spark, awkward_dir, tmp_path):
+    def connect_until_the_first_commit():
+        if (tmp_path / "replies/_SUCCESS").exists():
+            raise ConnectionError("the model went away")
+        return unreliable_echo
+
+    model = replace(stand_in(unreliable_echo), requests_per_commit=50)
+    failing = replace(model, connect=connect_until_the_first_commit, max_concurrent_calls=1)
+    with pytest.raises(Exception, match="the model went away"):
+        jobs.batch_generate(spark, awkward_dir, str(tmp_path), failing)
+    committed = data_files(tmp_path / "replies")
+    resumed = jobs.batch_generate(spark, awkward_dir, str(tmp_path), model)
+    assert_matches_sql(resumed, jobs.batch_generate, awkward_dir)
+    assert committed and committed.items() < data_files(tmp_path / "replies").items()
+
+
 def test_weights_decide_the_route(spark, tmp_path):
     measured = [("large", 0.9, 9_000), ("small", 0.7, 100)]
     calls = [
