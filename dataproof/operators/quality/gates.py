@@ -1,4 +1,4 @@
-"""Writes that keep bad data from readers, by whole batch or row by row."""
+"""Writes that keep bad data from readers, by table, by batch or row by row."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dataproof.functions.values import names_where
 from dataproof.operators.quality.checks import ERROR, WARN, Check, RowCheck
-from dataproof.operators.quality.suite import results_from_counts, row_counters
+from dataproof.operators.quality.suite import results_from_counts, row_counters, run_suite
 from dataproof.sources.keyed_table import KeyedTable, replacing
 from dataproof.sources.sinks import replace_partitions, replace_table
 from dataproof.sources.workspace import stage
@@ -28,6 +28,21 @@ class Sorted:
     quarantined: DataFrame
 
 
+def publish_if_passing(
+    rows: DataFrame, asset_key: str, checks: Sequence[Check], path: str
+) -> DataFrame:
+    """Replace the table at `path` with `rows` unless an ERROR check fails; return the results.
+
+    The rows are staged first, because a lazy plan may give other rows when written than it gave
+    when checked.
+    """
+    candidates = stage(rows)
+    results = stage(run_suite(candidates, asset_key, checks))
+    if results.where(~F.col("passed") & (F.col("severity") == ERROR)).isEmpty():
+        replace_table(candidates, path)
+    return results
+
+
 def publish_passing_batches(
     rows: DataFrame,
     asset_key: str,
@@ -38,10 +53,9 @@ def publish_passing_batches(
 ) -> DataFrame:
     """Publish each `batch` of `rows` whole, as a partition, unless a row fails an ERROR check.
 
-    The rows are staged first, because a lazy plan may give other rows when written than it gave
-    when checked. A passing batch replaces its own partition, so a rerun publishes nothing twice;
-    a blocked one leaves the table as it was. Every batch's results are stored before anything is
-    published.
+    Exactly the staged rows are both checked and published. A passing batch replaces its own
+    partition, so a rerun publishes nothing twice; a blocked one leaves the table as it was. Every
+    batch's results are stored before anything is published.
 
     Returns per batch `total_count`, `error_rows`, `warn_rows` and `published`.
     """

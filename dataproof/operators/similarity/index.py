@@ -47,9 +47,9 @@ def build_index(
 ) -> VectorIndex:
     """Index the `embedding` of `records` so that pairs with this `cosine` rarely miss each other.
 
-    `miss_rate` is the chance for a pair exactly at `cosine`; it falls fast for closer ones. Only
-    records with the same `scope` can meet. Zero vectors and those with a null or infinite
-    component resemble nothing, not even each other.
+    Ids must be distinct integers. `miss_rate` is the chance for a pair exactly at `cosine`; it
+    falls fast for closer ones. Only records with the same `scope` can meet. Zero vectors and those
+    with a null or infinite component resemble nothing, not even each other.
     """
     if not (0 < cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("The cosine and the miss rate must lie between 0 and 1.")
@@ -70,13 +70,14 @@ def build_index(
     vectors = originals.select("id", "scope", "vector")
 
     keys = _bucket_keys(*_tune(vectors, cosine, miss_rate))
-    postings = checkpoint(
+    # Spark's estimates ignore that an explode multiplies rows; staged, the true size is known.
+    postings = stage(
         vectors.select("id", "scope", F.posexplode(keys).alias("table", "key")).select(
             F.xxhash64("scope", "table", "key").alias("bucket"), "id"
         )
     )
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = checkpoint(lookup(postings, sizes, "bucket", "inner"))
+    members = stage(lookup(postings, sizes, "bucket", "inner"))
     return VectorIndex(copies, vectors, members, members.agg(F.max("size")).first()[0] or 0)
 
 

@@ -26,6 +26,8 @@ DEADLINE_WINDOW = timedelta(hours=3)
 QUEUE_PATIENCE = timedelta(minutes=15)
 
 ACCOUNT_TYPES = ("checking", "savings")
+# Transfers are numbered per ledger and direction between two parties.
+SEQUENCE_KEYS = ("ledger", "sender", "receiver")
 
 log = logging.getLogger("dataproof")
 

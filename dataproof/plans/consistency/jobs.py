@@ -14,12 +14,10 @@ from dataproof.functions.time import instant, utc_date
 from dataproof.operators.quality import accuracy, ledgers, replicas
 from dataproof.operators.quality.sampling import stratified_sample
 from dataproof.operators.quality.sequences import no_sequence_gaps
-from dataproof.plans.common import AS_OF, check_table, output_folder
+from dataproof.plans.common import AS_OF, SEQUENCE_KEYS, check_table, output_folder
 from dataproof.sources.keyed_table import KeyedTable, id_range
 from dataproof.sources.tables import read_table
 
-SEQUENCE_KEYS = ("ledger", "sender", "receiver")
-
 
 def check_categorical_accuracy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -23,9 +23,9 @@ from dataproof.plans.common import (
     LATENCY_WINDOW,
     LOG_START,
     QUEUE_PATIENCE,
+    SEQUENCE_KEYS,
     output_folder,
 )
-from dataproof.plans.consistency.jobs import SEQUENCE_KEYS
 from dataproof.sources.tables import read_table, stream_table
 from dataproof.streaming import checks, ingest, sensors
 

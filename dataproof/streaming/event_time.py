@@ -58,8 +58,9 @@ class Sensor(StreamJob):
         """
         self.catch_up()
         last_batch, since = max(self._progress(0), self._progress(1))
-        results, _ = self._step(self._held(last_batch), since, max(since, until))
-        self._store_results(results, last_batch + 1)
+        if epoch_micros(until) > epoch_micros(since):
+            results, _ = self._step(self._held(last_batch), since, until)
+            self._store_results(results, last_batch + 1)
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -10,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dataproof.operators.quality import rows
-from dataproof.operators.quality.gates import quarantine_failing_rows
+from dataproof.operators.monitoring.history import alerts, record_results
+from dataproof.operators.quality import keys, rows
+from dataproof.operators.quality.gates import publish_if_passing, quarantine_failing_rows
+from dataproof.operators.quality.suite import run_suite
 from dataproof.plans.common import AS_OF
 from dataproof.plans.consistency.jobs import replica_repair
 from dataproof.plans.issues.jobs import issue_ingest
@@ -153,6 +155,23 @@ def test_a_blocked_load_leaves_what_was_published_and_a_rerun_adds_nothing(spark
     ]
 
 
+def test_a_table_is_replaced_only_if_its_blocking_checks_pass(spark, tmp_path):
+    checks = [keys.unique("key"), rows.in_range("total", low=0).as_warning()]
+    for candidate in (counters(spark, (1, -1)), counters(spark, (2, 0), (2, 0))):
+        results = publish_if_passing(candidate, "totals", checks, str(tmp_path))
+        assert rows_of(results.select("passed")) == [(False,), (True,)]
+        assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, -1)]
+
+
+def test_recorded_results_feed_the_alerts(spark, tmp_path):
+    times = [AS_OF + timedelta(days=day) for day in range(3)]
+    for time, total in zip(times, [1, None, 1]):
+        results = run_suite(counters(spark, (1, total)), "totals", [rows.not_null("total")])
+        record_results(results, time, str(tmp_path))
+    raised = alerts(spark.read.parquet(str(tmp_path))).select("evaluated_at", "alert")
+    assert rows_of(raised) == [(times[1], "failing"), (times[2], "recovered")]
+
+
 def test_a_warning_is_a_reason_but_quarantines_nothing_by_itself(spark, tmp_path):
     checks = [rows.in_range("id", low=1), rows.in_range("id", low=2).named("small").as_warning()]
     stored = quarantine_failing_rows(spark.range(3), checks, f"{tmp_path}/ok", f"{tmp_path}/bad")
