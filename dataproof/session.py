@@ -26,20 +26,28 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine tasks are small and listing a folder is cheap.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` out under `spark-submit`."""
-    builder = SparkSession.builder.appName("dataproof").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("dataproof").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    spark = builder.getOrCreate()
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    context = spark.sparkContext
+    if is_local(context.master) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
     return spark
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+def is_local(master: str) -> bool:
+    """Whether a session with this master runs on one machine alone."""
+    return master.split("[")[0] == "local"
