@@ -1,6 +1,6 @@
 """Joins and windows that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,6 +47,42 @@ def with_preceding(
     return inner.unionByName(opening).drop("_stretch", "_opens", "_closes")
 
 
+def prefix_scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    stretch: Column,
+    sums: Mapping[str, str],
+    maxima: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add the sum (0 for none) or the maximum (null for none) of a column over all earlier rows.
+
+    `sums` and `maxima` map each new name to its column. Each stretch of a key is scanned apart,
+    and only the totals of the stretches meet; `stretch` must never decrease along `order`.
+    """
+    scans = {name: F.sum(column) for name, column in sums.items()}
+    scans |= {name: F.max(column) for name, column in (maxima or {}).items()}
+
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def combined(name: str) -> Column:
+        near, far = F.col(name), F.col(f"_far_{name}")
+        return F.zeroifnull(near) + F.zeroifnull(far) if name in sums else F.greatest(near, far)
+
+    within = earlier(Window.partitionBy(*keys, "_stretch").orderBy(order))
+    across = earlier(Window.partitionBy(*keys).orderBy("_stretch"))
+    placed = rows.withColumn("_stretch", stretch)
+    totals = placed.groupBy(*keys, "_stretch").agg(*(f.alias(name) for name, f in scans.items()))
+    far = {f"_far_{name}": (F.sum if name in sums else F.max)(name).over(across) for name in scans}
+    return (
+        placed.withColumns({name: scan.over(within) for name, scan in scans.items()})
+        .join(totals.withColumns(far).drop(*scans), [*keys, "_stretch"])
+        .withColumns({name: combined(name) for name in scans})
+        .drop("_stretch", *far)
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Looking at folders and leaving markers, on any file system that Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,17 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in `parent` that is removed when the block ends."""
+    path = make_scratch_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, so that a task resolves it to the same place as Spark does."""
     system, location = _resolve(spark, path)

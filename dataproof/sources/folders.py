@@ -42,7 +42,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
     uri = qualified_uri(spark, folder)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _connect(uri)
+        system, root = connect(uri)
         for batch in batches:
             entries = [
                 {
@@ -73,7 +73,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
     uri, prefix = qualified_uri(listing.sparkSession, folder), folder_prefix(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _connect(uri)
+        system, root = connect(uri)
 
         def content(path: str) -> bytes:
             with system.open_input_stream(root + path.removeprefix(prefix), None) as file:
@@ -98,7 +98,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     uri = qualified_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _connect(uri)
+        system, root = connect(uri)
         for batch in batches:
             for relative, data in zip(batch["relative"].to_pylist(), batch["data"], strict=True):
                 parent = posixpath.dirname(root + relative)
@@ -130,7 +130,7 @@ def is_storable(relative: Column) -> Column:
     )
 
 
-def _connect(uri: str) -> tuple[FileSystem, str]:
+def connect(uri: str) -> tuple[FileSystem, str]:
     """The file system of a folder and the prefix of its files. Arrow calls Hadoop's s3a s3."""
     system, root = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return system, folder_prefix(root)

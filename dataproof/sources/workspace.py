@@ -6,6 +6,7 @@ They live in the shared folder that the cluster names in `spark.checkpoint.dir`.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,16 @@ from dataproof.sources.filesystem import make_scratch_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
+    """The folder that all executors can reach.
+
+    Only a session on one machine may go without the setting. It gets a folder that ends with it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="dataproof-")
+        folder = make_scratch_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
