@@ -130,7 +130,8 @@ class _Matcher:
         words = split_words(items["text"].combine_chunks(), _SEPARATORS, lower=True)
         self._item_ids = items["item_id"].combine_chunks()
         self._symbols: dict[bytes, int] = {}
-        numbered = (self._symbols.setdefault(w, len(self._symbols)) for w in words.spelled(np.s_[:]))
+        spelled = words.spelled(np.s_[:])
+        numbered = (self._symbols.setdefault(word, len(self._symbols)) for word in spelled)
         symbols, hashes = np.fromiter(numbered, np.int32), words.hashes()
         lengths = np.minimum(words.counts, window)
         self._tables = []

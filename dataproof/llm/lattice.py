@@ -73,7 +73,8 @@ class LatticeHash:
         for table in range(self.tables):
             random = np.random.default_rng([self.seed, table, 0])
             directions = random.standard_normal((units.shape[1], 8 * self.blocks)) / _CELL_WIDTH
-            keys.append(self._keys(units @ directions + random.uniform(0, 2, 8 * self.blocks), table))
+            shift = random.uniform(0, 2, 8 * self.blocks)
+            keys.append(self._keys(units @ directions + shift, table))
         return np.stack(keys, axis=1)
 
     def _keys(self, projected: np.ndarray, table: int) -> np.ndarray:

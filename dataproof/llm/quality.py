@@ -44,7 +44,8 @@ class Labeller(NamedTuple):
     def votes(self, signals: TextSignals) -> np.ndarray:
         """Its vote on each text."""
         share = signals.measures[self.measure]
-        cases = [signals.word_counts < self.min_words, share >= self.bad_from, share <= self.good_up_to]
+        too_short = signals.word_counts < self.min_words
+        cases = [too_short, share >= self.bad_from, share <= self.good_up_to]
         return np.select(cases, [ABSTAIN, BAD, GOOD], ABSTAIN)
 
 
@@ -63,7 +64,7 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each labeller's votes on good and bad ones are right."""
+    """The share of good texts, and how often each labeller is right about good and bad ones."""
 
     good_share: float
     accuracy_on_good: np.ndarray
@@ -91,7 +92,7 @@ class LabelModel:
         return model
 
     def evidence(self) -> tuple[float, np.ndarray]:
-        """The log odds of a good text, and what a bad vote, none or a good one adds per labeller."""
+        """The log odds of a good text, and what each labeller's bad, absent or good vote adds."""
         on_good, on_bad = self.accuracy_on_good, self.accuracy_on_bad
         odds = [(1 - on_good) / on_bad, np.ones_like(on_good), on_good / (1 - on_bad)]
         return np.log(self.good_share / (1 - self.good_share)), np.log(np.column_stack(odds))
@@ -176,7 +177,7 @@ def _vectors(texts: pa.Array) -> pa.Array:
 
 
 def _train(examples: pa.Table) -> pa.Table:
-    """Minimise the cross-entropy with the soft labels by AdaGrad, in an order fixed by the texts."""
+    """Minimise the cross-entropy with the soft labels by AdaGrad, in a repeatable order."""
     order = np.argsort(examples["draw"].to_numpy())
     features, offsets = from_lists(examples["features"])
     values, labels = from_lists(examples["values"])[0], examples["label"].to_numpy()

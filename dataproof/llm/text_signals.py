@@ -109,7 +109,8 @@ class TextSignals:
 
     def _repeats(self, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the number of distinct hashes and the count of the commonest."""
-        keys, counts = count_distinct(text << _HASH_BITS | (hashes >> 64 - _HASH_BITS).view(np.int64))
+        shortened = (hashes >> 64 - _HASH_BITS).view(np.int64)
+        keys, counts = count_distinct(text << _HASH_BITS | shortened)
         commonest = np.zeros(len(self.word_counts), np.int64)
         np.maximum.at(commonest, keys >> _HASH_BITS, counts)
         return np.bincount(keys >> _HASH_BITS, minlength=len(commonest)), commonest

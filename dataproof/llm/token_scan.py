@@ -12,14 +12,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dataproof.functions.paths import folder_prefix
+from dataproof.functions.paths import relative_to
 from dataproof.llm.support.arrays import to_lists
 from dataproof.llm.support.scratch import materialize
 from dataproof.operators.skew import prefix_scan
 from dataproof.sources.filesystem import qualified_uri
 from dataproof.sources.folders import connect, list_folder
 
+_SUMMARY = "file string, block long, found long, last long, cut_off boolean, ends array<long>"
 _BLOCKS_PER_TASK = 16
 _BLOCKS_PER_STRETCH = 4_096
 
@@ -44,6 +46,7 @@ def scan_token_files(
     width, uri = np.dtype(id_type).itemsize, qualified_uri(spark, folder)
     if not 0 <= end_id <= np.iinfo(id_type).max or block_tokens < 1:
         raise ValueError(f"The end id must fit {id_type}, and a block must hold a token.")
+    names = StructType.fromDDL(_SUMMARY).names
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = connect(uri)
@@ -59,17 +62,16 @@ def scan_token_files(
             if len(ends := first + 1 + np.flatnonzero(closes)):
                 found = [block["file"], block["block"], len(ends), int(ends[-1]), cut_off]
                 columns = [*([value] for value in found), to_lists(ends, [0, len(ends)])]
-                yield pa.record_batch(columns, ["file", "block", "found", "last", "cut_off", "ends"])
+                yield pa.record_batch(columns, names)
 
-    schema = "file string, block long, found long, last long, cut_off boolean, ends array<long>"
     blocks = _blocks(spark, folder, suffix, width * block_tokens)
-    return _stitch(materialize(blocks.mapInArrow(search, schema)))
+    return _stitch(materialize(blocks.mapInArrow(search, _SUMMARY)))
 
 
 def _blocks(spark: SparkSession, folder: str, suffix: str, block_bytes: int) -> DataFrame:
     files = list_folder(spark, folder, recursive=True)
     blocks = files.where(F.col("path").endswith(suffix) & (F.col("size_bytes") > 0)).select(
-        F.substr("path", F.lit(len(folder_prefix(folder)) + 1)).alias("file"),
+        relative_to(F.col("path"), folder).alias("file"),
         F.col("size_bytes").alias("bytes"),
         F.explode(F.expr(f"sequence(0, (size_bytes - 1) div {block_bytes})")).alias("block"),
     )

@@ -91,7 +91,8 @@ def read_token_store(
     uri = qualified_uri(spark, f"{folder}/shards")
     shards = spark.read.schema(f"{_SHARD}, start long").parquet(f"{folder}/manifest")
     if id_range:
-        shards = shards.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
+        lowest, highest = id_range
+        shards = shards.where((F.col("last_id") >= lowest) & (F.col("first_id") <= highest))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = connect(uri)

@@ -73,7 +73,7 @@ class Encoder:
     def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lists = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            part = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
+            part = [raw.decode(errors="replace") for raw in texts[start : start + _TEXTS_PER_CALL]]
             encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
             lists += [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)

@@ -43,9 +43,10 @@ def test_search_equals_brute_force(spark, window, part_bytes):
     items += [(100, "école"), (101, None), (102, "?!"), (None, prose(1, 12)), (9, prose(1004, 24))]
     items += items[:2]
     rows = [(number, babble(draw.randint(0, 400))) for number in range(80)] + odd_rows()
-    rows += [(200 + n, f"{text or ''} and {(text or '').upper()}") for n, (_, text) in enumerate(items)]
+    rows += [(200 + n, f"{text} and {text.upper()}") for n, (_, text) in enumerate(items) if text]
     benchmark = table(spark, ITEMS, items)
-    found = find_contamination(documents(spark, rows), benchmark, window=window, part_bytes=part_bytes)
+    docs = documents(spark, rows)
+    found = find_contamination(docs, benchmark, window=window, part_bytes=part_bytes)
     assert_same_rows(rows_of(found.drop("spans")), by_brute_force(rows, items, window))
 
 

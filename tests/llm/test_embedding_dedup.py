@@ -36,7 +36,8 @@ def test_decoding_finds_the_nearest_lattice_point():
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(1)
     first, second = np.split(units(random.normal(size=(1_200, 48))), 2)
-    matrix = np.vstack([first, turned(random, first, 0.98001), second, turned(random, second, 0.97999)])
+    above, below = turned(random, first, 0.98001), turned(random, second, 0.97999)
+    matrix = np.vstack([first, above, second, below])
     links = search(spark, matrix)[:, 1]
     assert links.max() == 1 and links[:1_200].mean() >= 0.98 and not links[1_200:].any()
 

@@ -62,7 +62,10 @@ def test_groups_and_pairs_equal_brute_force(spark, words, threshold):
     members, pairs = similar_pairs(docs, similarity=similarity)
     assert_same_rows(
         rows_of(pairs),
-        [(*sorted((classes[a], classes[b])), len(a & b), len(a & b) / len(a | b)) for a, b in links],
+        [
+            (*sorted((classes[a], classes[b])), len(a & b), len(a & b) / len(a | b))
+            for a, b in links
+        ],
     )
     copies = {(n, classes[found]) for n, found in sets.items() if classes.get(found, n) != n}
     assert {(n, named) for n, named in rows_of(members) if n != named} == copies

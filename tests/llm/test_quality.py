@@ -27,7 +27,8 @@ def test_accuracies_are_recovered_without_the_truth():
     assert abs(model.good_share - 0.7) < 0.02
     assert np.allclose([model.accuracy_on_good, model.accuracy_on_bad], accuracies, atol=0.02)
     is_good = truth[:, 0] == GOOD
-    assert ((model.posterior(votes) > 0.5) == is_good).mean() > ((votes.sum(1) >= 0) == is_good).mean()
+    by_model, by_majority = model.posterior(votes) > 0.5, votes.sum(1) >= 0
+    assert (by_model == is_good).mean() > (by_majority == is_good).mean()
 
 
 def test_junk_is_told_from_prose_whatever_the_partitioning(spark):

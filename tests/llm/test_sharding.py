@@ -32,7 +32,8 @@ def test_all_permutations_are_equally_likely(spark):
 @pytest.mark.parametrize("count, shards", [(600, 7), (0, 24)])
 def test_every_row_gets_one_gapless_slot(spark, tmp_path, monkeypatch, count, shards):
     monkeypatch.setattr(sharding, "_BUCKETS_PER_STRETCH", 8)
-    docs = documents(spark, [(max(n, 200), "A third is one row.") for n in range(count)] + odd_rows())
+    rows = [(max(number, 200), "A third of these are one row.") for number in range(count)]
+    docs = documents(spark, rows + odd_rows())
     stored = write_shards(shuffled(docs.withColumn("Slot", F.lit("old")), shards), f"{tmp_path}/t")
     assert rows_of(stored.drop("shard", "slot")) == rows_of(docs)
     places = rows_of(stored.select("shard", "slot"))

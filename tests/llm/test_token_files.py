@@ -82,7 +82,8 @@ def test_empty_store(spark, tmp_path):
 @pytest.mark.parametrize("block_tokens, id_type", [(7, "<u2"), (1_000, ">u4")])
 def test_scan_stitches_documents_across_blocks(spark, tmp_path, monkeypatch, block_tokens, id_type):
     monkeypatch.setattr(token_scan, "_BLOCKS_PER_STRETCH", 5)
-    files = {"a.bin": [7, 1, 1, 5, 3_000, 14, 2], "in/_b 1.bin": [1, 40, 8], "c.bin": [30], "d.bin": []}
+    files = {"a.bin": [7, 1, 1, 5, 3_000, 14, 2], "in/_b 1.bin": [1, 40, 8]}
+    files |= {"c.bin": [30], "d.bin": []}
     (tmp_path / "in").mkdir()
     (tmp_path / "notes.txt").write_text("odd")
     expected = []
