@@ -46,7 +46,7 @@ class LanguageIdentifier:
     centroids: np.ndarray
     usual_scores: np.ndarray
 
-    def identify(self, text: Column, tolerance: float = 0.4) -> Column:
+    def identify(self, text: Column, tolerance: float = 0.3) -> Column:
         """A struct with the `lang` of a whole text, its `score` and whether it is `rejected`.
 
         The score is the cosine to the nearest centroid, from 0 to 1, and ties go to the first
@@ -161,12 +161,13 @@ class _Vectors:
     def cosines(self, centroids: np.ndarray) -> np.ndarray:
         """By centroid and vector."""
         offsets = offsets_of(self.sizes)
-        return np.array([list_sums(c.take(self.features) * self.weights, offsets) for c in centroids])
+        products = (centroid.take(self.features) * self.weights for centroid in centroids)
+        return np.array([list_sums(terms, offsets) for terms in products])
 
 
 @dataclass(frozen=True)
 class _Grams:
-    """The distinct hashed n-grams of some texts, lower-cased and with a space for all but letters."""
+    """The distinct hashed n-grams of some texts, lower-cased and with spaces for non-letters."""
 
     features: np.ndarray
     counts: np.ndarray

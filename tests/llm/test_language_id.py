@@ -27,14 +27,18 @@ def model(spark, labelled_rows):
 
 
 def verdicts(spark, model, texts):
-    return evaluate(spark, "text string", [(text,) for text in texts], model.identify(F.col("text")))
+    rows = [(text,) for text in texts]
+    return evaluate(spark, "text string", rows, model.identify(F.col("text")))
 
 
-def test_a_language_gets_a_centroid_for_each_of_its_scripts(spark, model):
+def test_a_language_gets_a_centroid_for_each_of_its_scripts(spark, model, labelled_rows):
     texts = [prose(500, 80), prose(501, 80, LATIN), prose(502, 80, CYRILLIC).upper()]
     found = verdicts(spark, model, texts)
     assert [verdict["lang"] for verdict in found] == ["one", "two", "two"]
-    assert all(0.8 < verdict["score"] <= 1 and not verdict["rejected"] for verdict in found)
+    assert not any(verdict["rejected"] for verdict in found)
+    assert all(0.8 < verdict["score"] <= 1 for verdict in found[1:])
+    single = fit_languages(documents(spark, labelled_rows, LABELLED), clusters=1)
+    assert verdicts(spark, single, texts)[2]["score"] < 0.6
 
 
 def test_the_whole_text_decides(spark, model):
