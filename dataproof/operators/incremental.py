@@ -1,33 +1,44 @@
 """Doing only the work that is not done yet."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dataproof.functions.ranges import near_ranges
+from dataproof.functions.time import DAY, micros, slot
 from dataproof.sources.sinks import read_stored, replace_partitions
 from dataproof.sources.workspace import stage
 
-# Waves run one after another, so beyond this many they grow instead and keep a cluster busy.
-_MAX_WAVES = 1_000
+# One staged table has at most this many folders. More waves are made by splitting each again.
+_FOLDERS_PER_SPLIT = 256
 
 
-def recompute_partitions(
+def recompute_dates(
     rows: DataFrame,
     new_rows: DataFrame,
-    partition: str,
+    time: str,
     build: Callable[[DataFrame], DataFrame],
     path: str,
+    partition: str,
 ) -> None:
-    """Rebuild from `rows` just the partitions at `path` that `new_rows` fall into.
+    """Rebuild from `rows` just those date partitions at `path` that `new_rows` fall into.
+
+    `build` must compute each `partition` from the rows with a `time` on that UTC date alone.
+    """
+    replace_partitions(build(on_dates_of(rows, new_rows, time)), path, partition)
+
+
+def on_dates_of(rows: DataFrame, new_rows: DataFrame, time: str) -> DataFrame:
+    """The `rows` whose `time` is on a UTC date that one of `new_rows` has.
 
-    `build` must compute each partition from that partition's rows alone. The touched values are
-    staged, so Spark sees that they are few, broadcasts them and prunes a partitioned source.
+    The dates, no more than the calendar has, reach the scan as ranges of `time`.
     """
-    touched = stage(new_rows.select(F.col(partition).alias("_touched")).distinct())
-    affected = rows.join(touched, F.col(partition) == F.col("_touched"), "left_semi")
-    replace_partitions(build(affected), path, partition)
+    days = [day for day, in new_rows.select(slot(time, DAY)).dropna().distinct().collect()]
+    spans = ((day * micros(DAY), (day + 1) * micros(DAY) - 1) for day in days)
+    near = near_ranges(F.col(time), spans, lambda count: F.timestamp_micros(F.lit(count)))
+    return rows.where(near & slot(time, DAY).isin(days))
 
 
 def pending_inputs(inputs: DataFrame, outputs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,26 +51,34 @@ def complete_pending(
     keys: Sequence[str],
     work: Callable[[DataFrame], DataFrame],
     path: str,
-    rows_per_commit: int = 100_000,
+    rows_per_commit: int | None = 100_000,
+    is_done: Column | None = None,
 ) -> DataFrame:
     """Append `work(inputs)` to the table at `path` for the keys it lacks; return the whole table.
 
     This is for work that is slow or costs money. It is committed in waves of about
-    `rows_per_commit` inputs, so a stopped run loses one wave at most and a restart skips the
-    rest. A retried task does repeat its calls, but only one attempt's rows are stored.
+    `rows_per_commit` inputs, however many that takes, or with None in one. So a stopped run loses
+    one wave at most and a restart skips the rest. A retried task does repeat its calls, but only
+    one attempt's rows are stored. A stored row that fails `is_done` leaves its key pending.
     """
     spark, schema = inputs.sparkSession, work(inputs).schema
-    pending = pending_inputs(inputs, read_stored(spark, path, schema), keys)
-    count = min(math.ceil(pending.count() / rows_per_commit), _MAX_WAVES)
-    for wave in _waves(pending, keys, count):
-        work(wave).write.parquet(path, mode="append")
+    stored = read_stored(spark, path, schema)
+    pending = pending_inputs(inputs, stored if is_done is None else stored.where(is_done), keys)
+    count = math.ceil(pending.count() / rows_per_commit) if rows_per_commit else 1
+    numbered = pending.withColumn("_wave", F.pmod(F.xxhash64(*keys), F.lit(count)))
+    for wave in _waves(numbered, range(count)):
+        work(wave.drop("_wave")).write.parquet(path, mode="append")
     return read_stored(spark, path, schema)
 
 
-def _waves(rows: DataFrame, keys: Sequence[str], count: int) -> list[DataFrame]:
-    """All `rows` in `count` parts, each of which is read without touching the others."""
-    if count <= 1:
-        return [rows] * count
-    numbered = rows.withColumn("wave", F.pmod(F.xxhash64(*keys), F.lit(count)))
-    staged = stage(numbered.hint("rebalance", "wave"), partition_by="wave")
-    return [staged.where(F.col("wave") == wave).drop("wave") for wave in range(count)]
+def _waves(rows: DataFrame, numbers: range) -> Iterator[DataFrame]:
+    """The `rows` of each of these wave numbers, read without touching those of the others."""
+    if len(numbers) <= 1:
+        yield from [rows] * len(numbers)
+        return
+    size = math.ceil(len(numbers) / _FOLDERS_PER_SPLIT)
+    split = rows.withColumn("share", F.expr(f"(_wave - {numbers.start}) div {size}"))
+    staged = stage(split.hint("rebalance", "share"), partition_by="share")
+    for share, first in enumerate(range(0, len(numbers), size)):
+        part = staged.where(F.col("share") == share).drop("share")
+        yield from _waves(part, numbers[first : first + size])
