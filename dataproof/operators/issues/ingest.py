@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from dataproof.functions.binding import computed_once
 from dataproof.functions.json import object_members, string_value
 from dataproof.operators.skew import latest_per_key
-from dataproof.sources.keyed_table import KeyedTable, id_range
+from dataproof.sources.merging_table import MergingTable
 from dataproof.sources.sinks import replace_table
 from dataproof.sources.workspace import cached
 
@@ -42,14 +42,14 @@ def current_issues(responses: DataFrame) -> DataFrame:
     return _latest(_usable(parse_responses(responses)))
 
 
-def issue_table(spark: SparkSession, path: str) -> KeyedTable:
+def issue_table(spark: SparkSession, path: str) -> MergingTable:
     """The stored table of current issues."""
-    return KeyedTable(spark, path, StructType.fromDDL(_ISSUE), [id_range("issue_id")])
+    return MergingTable(spark, path, StructType.fromDDL(_ISSUE), _latest)
 
 
 def load_responses(
     responses: DataFrame,
-    issues: KeyedTable,
+    issues: MergingTable,
     quarantine_path: str,
     load: str,
     unique_names: bool = False,
@@ -62,7 +62,7 @@ def load_responses(
     rejected = F.col("reason").isNotNull()
     with cached(parsed.withColumn("payload", F.when(rejected, F.col("payload")))) as judged:
         replace_table(judged.where(rejected).drop(*_MEMBERS), f"{quarantine_path}/load={load}")
-        issues.upsert(_usable(judged), lambda old, new: _latest(old.unionByName(new)))
+        issues.upsert(_usable(judged))
 
 
 def issue_text() -> Column:

@@ -21,6 +21,12 @@ def entries(spark: SparkSession, folder: str) -> dict[str, bool]:
     return {entry.getPath().getName(): entry.isDirectory() for entry in system.listStatus(location)}
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under `folder`."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders, unless it is already there."""
     system, location = _resolve(spark, path)

@@ -1,4 +1,7 @@
-"""Upserts into plain Parquet, for clusters without a table format that has MERGE."""
+"""Replacing and deleting rows of a plain Parquet table, for occasional loads.
+
+Frequent upserts into a large table belong in a `MergingTable`.
+"""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -55,10 +58,6 @@ class KeyedTable:
         """All rows."""
         return read_stored(self.spark, self.path, self.schema)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that `rows` fall into. No other bucket is read."""
-        return self._read_buckets(self._buckets_of(rows))
-
     def upsert(self, changes: DataFrame, merge: Merge, load_id: int | str | None = None) -> None:
         """Replace each touched bucket by `merge(its stored rows, changes)`.
 

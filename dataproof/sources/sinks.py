@@ -31,13 +31,17 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, rebalance: bool = True
+) -> None:
     """Replace the partitions that `rows` has rows for, and leave all other files alone.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. Turn it
+    off for rows that are arranged so already.
     """
     require_table_or_nothing(rows.sparkSession, path)
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+    arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+    writer = arranged.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
