@@ -3,6 +3,7 @@
 Unless a function takes `max_age`, the limit is the asset's own `max_lag_minutes`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +20,21 @@ from dataproof.functions.time import (
     whole_seconds,
 )
 from dataproof.functions.values import is_true
+from dataproof.operators.quality.checks import ERROR
 from dataproof.operators.skew import lookup
 from dataproof.operators.timeliness.events import (
     MATERIALIZED,
     RUN_EVENTS,
     STARTED,
     has_type,
+    is_update,
     updates_until,
     with_last_update,
 )
 
 DEFAULT_LAG_MINUTES = 15
+# The prefix keeps it apart from a check of the same name that another tool reports.
+FRESHNESS_CHECK = "dataproof:freshness"
 
 
 def age_limit_micros() -> Column:
@@ -55,6 +60,45 @@ def last_update_freshness(
     )
 
 
+def freshness_results(assets: DataFrame, events: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """The verdict on each asset at each of `times` from its creation on, as a check's result.
+
+    Each result has its `evaluated_at`. An asset is fresh within the spells between its turns, so
+    the times take their places among those turns and no time is joined with a range of updates.
+    """
+    moments = F.array_distinct(F.array(*map(instant, times))).cast("array<timestamp>")
+    due = assets.select("asset_key", "created_at", F.explode(moments).alias("changed_at"))
+    turns = freshness_turns(assets, events.where(is_update()))
+    # At one instant an asset turns fresh before it is judged, and stale after.
+    order = F.when(F.col("status") == "fresh", 0).when(F.col("status") == "stale", 2).otherwise(1)
+    so_far = Window.partitionBy("asset_key").orderBy("changed_at", order)
+    status = F.last("status", ignorenulls=True).over(so_far)
+    return (
+        due.where("changed_at >= created_at")
+        .unionByName(turns, allowMissingColumns=True)
+        .withColumn("passed", is_true(status == "fresh"))
+        .where("status is null")
+        .select(
+            "asset_key",
+            F.lit(FRESHNESS_CHECK).alias("check_name"),
+            F.lit("timeliness").alias("dimension"),
+            F.lit(ERROR).alias("severity"),
+            F.lit(1).cast("long").alias("total_count"),
+            (~F.col("passed")).cast("long").alias("failed_count"),
+            "passed",
+            F.col("changed_at").alias("evaluated_at"),
+        )
+    )
+
+
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Each asset's spans of ticks from `first` to `last`, trimmed so that none overlap."""
+    longest = spans.groupBy("asset_key", "first").agg(F.max("last").alias("last"))
+    earlier = Window.partitionBy("asset_key").orderBy("first")
+    covered = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return longest.withColumn("first", F.greatest("first", covered + 1)).where("first <= last")
+
+
 def parent_freshness(assets: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per asset with parents: how many of them did not pass in `verdicts`, and the first such.
 

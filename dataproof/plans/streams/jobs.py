@@ -6,9 +6,13 @@ Each processes the files that are new since its last run on the same `out_dir`,
 A sensor reports a moment when no late row can change it any more. With `log_complete` it also
 reports the log's last hour, on the assumption that no row will follow; a later run that does find
 new rows revises that part. Turn it off where every reported row must be final.
+
+Those sensors need their batches in `received_at` order, and stop with an error if a row comes too
+late for that. With `set_aside` they store it in the table `out_of_order` and go on. All other jobs
+here take rows in any order.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,10 @@ from dataproof.plans.common import (
 )
 from dataproof.sources.tables import read_table, stream_table
 from dataproof.streaming import checks, ingest, sensors
+from dataproof.streaming.heartbeat import Clock, HeartbeatSensor
+
+HEARTBEAT = timedelta(minutes=15)
+LAST_HEARTBEAT = datetime(2024, 1, 31, tzinfo=UTC)
 
 
 def stream_ingest(
@@ -109,10 +117,12 @@ def stream_check_alerts(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     log_complete: bool = True,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Raise a live alert when a check starts failing and another when it recovers."""
     results = stream_table(spark, data_dir, "check_history", files_per_batch)
-    sensor = sensors.watch_check_results(results, LATENCY_WINDOW, output_folder(spark, out_dir))
+    folder = output_folder(spark, out_dir)
+    sensor = sensors.watch_check_results(results, LATENCY_WINDOW, folder, set_aside)
     return sensor.finish() if log_complete else sensor.catch_up()
 
 
@@ -122,11 +132,12 @@ def stream_stuck_runs(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     log_complete: bool = True,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Report the runs that sit in the queue for more than 15 minutes."""
     events = stream_table(spark, data_dir, "asset_events", files_per_batch)
     folder = output_folder(spark, out_dir)
-    sensor = sensors.watch_run_queue(events, QUEUE_PATIENCE, LATENCY_WINDOW, folder)
+    sensor = sensors.watch_run_queue(events, QUEUE_PATIENCE, LATENCY_WINDOW, folder, set_aside)
     return sensor.finish() if log_complete else sensor.catch_up()
 
 
@@ -136,6 +147,7 @@ def freshness_sensor(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     log_complete: bool = True,
+    set_aside: bool = False,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Report each time that an asset falls silent beyond its allowed age or is fresh again."""
@@ -144,8 +156,10 @@ def freshness_sensor(
         read_table(spark, data_dir, "assets"),
         LATENCY_WINDOW,
         output_folder(spark, out_dir),
+        set_aside,
+        horizon=as_of,
     )
-    turns = sensor.finish(as_of) if log_complete else sensor.catch_up()
+    turns = sensor.finish() if log_complete else sensor.catch_up()
     return turns.where(F.col("changed_at") < instant(as_of))
 
 
@@ -155,6 +169,7 @@ def deadline_sensor(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     log_complete: bool = True,
+    set_aside: bool = False,
     schedule: str = DAILY_DEADLINE,
     since: datetime = LOG_START,
     as_of: datetime = AS_OF,
@@ -167,7 +182,33 @@ def deadline_sensor(
         DEADLINE_WINDOW,
         LATENCY_WINDOW,
         output_folder(spark, out_dir),
-        start=since,
+        since,
+        set_aside,
+        horizon=as_of,
     )
-    verdicts = sensor.finish(as_of) if log_complete else sensor.catch_up()
+    verdicts = sensor.finish() if log_complete else sensor.catch_up()
     return verdicts.where(F.col("deadline") < instant(as_of))
+
+
+def heartbeat_sensor(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: timedelta = HEARTBEAT,
+    since: datetime = LOG_START,
+    now: datetime = LAST_HEARTBEAT,
+) -> DataFrame:
+    """Say at every tick of a clock whether the log is alive and how many assets are stale.
+
+    The ticks do not wait for events, so a dead log can be told from assets that are really stale.
+    """
+    sensor = HeartbeatSensor(
+        stream_table(spark, data_dir, "asset_events", files_per_batch),
+        read_table(spark, data_dir, "assets"),
+        Clock(since, every, lambda: now),
+        patience=every,
+        folder=output_folder(spark, out_dir),
+    )
+    sensor.stream.catch_up()
+    return sensor.judge()

@@ -6,18 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.functions.time import delayed_beyond, micros, utc_date
-from dataproof.operators.monitoring.history import (
-    CHECK,
-    VERDICT_COLUMNS,
-    check_status,
-    merge_status,
-)
+from dataproof.functions.time import delayed_beyond, slot, slot_start
+from dataproof.operators.monitoring.history import VERDICT_COLUMNS, check_status, merge_status
 from dataproof.operators.quality.checks import RowCheck
 from dataproof.operators.quality.sequences import merge_seen, seen_numbers, sequence_status
 from dataproof.operators.quality.suite import results_from_counts, row_counters
-from dataproof.sources.keyed_table import KeyedTable, replacing
-from dataproof.sources.workspace import checkpoint
+from dataproof.operators.skew import latest_per_key
+from dataproof.sources.merging_table import MergingTable
+from dataproof.sources.workspace import stage
+from dataproof.streaming.deliveries import SeenIds
 from dataproof.streaming.job import StreamJob
 
 
@@ -34,39 +31,46 @@ def check_windows(
     Events received more than `lateness` late are ignored, and a redelivered one counts once. A
     window's result is upserted whenever it changes, so open windows are visible too.
 
-    The watermark is on `received_at`, which a sender's wrong clock cannot push ahead. It clears
-    the ids seen, the only large state; the counters take one small row per window.
+    The ids seen and the counts are tables, so the stream holds no state in memory, and rows may be
+    delivered in any order.
     """
-    counts = (
-        events.where(~delayed_beyond("event_time", "received_at", lateness))
-        .withWatermark("received_at", f"{micros(lateness)} microseconds")
-        .dropDuplicates(["event_id", "received_at"])
-        .groupBy(F.window("event_time", f"{micros(window)} microseconds"))
-        .agg(*row_counters(events, checks))
-        .withColumn("window_start", F.col("window.start"))
-    )
-    results = results_from_counts(counts, asset_key, checks, ["window_start"])
-    table = KeyedTable(
-        events.sparkSession, f"{folder}/results", results.schema, [utc_date("window_start")]
-    )
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        # Only computing a batch commits the stream's state, and the table skips a replayed one.
-        table.upsert(checkpoint(changed), replacing("window_start", "check_name"), batch_id)
-
-    writer = results.writeStream.outputMode("update").foreachBatch(on_batch)
-    return StreamJob(writer, folder, table.read)
+    spark, start = events.sparkSession, slot_start(slot("event_time", window), window)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(start.alias("window_start")).agg(*row_counters(rows, checks))
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+
+    def as_results(counts: DataFrame) -> DataFrame:
+        return results_from_counts(counts, asset_key, checks, ["window_start"])
+
+    seen = SeenIds(spark, f"{folder}/seen", "event_id")
+    totals = MergingTable(spark, f"{folder}/counts", counted(events).schema, added_up)
+    key = ("window_start", "check_name")
+    results = _Latest(as_results(counted(events)), f"{folder}/results", *key)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if seen.covers(batch_id):
+            return
+        new = seen.unseen(batch)
+        counts = stage(counted(new.dropDuplicates(["event_id"])))
+        totals.upsert(counts, batch_id)
+        changed = totals.read_unmerged().join(counts, "window_start", "left_semi")
+        results.replace(as_results(added_up(changed)), batch_id)
+        seen.record(new, batch_id)
+
+    timely = events.where(~delayed_beyond("event_time", "received_at", lateness))
+    return StreamJob(timely.writeStream.foreachBatch(on_batch), folder, results.read)
 
 
 def track_check_status(results: DataFrame, folder: str) -> StreamJob:
     """Keep each check's current result and its last pass and failure. Nothing is too late."""
     schema = check_status(results).schema
-    table = KeyedTable(results.sparkSession, f"{folder}/status", schema, CHECK)
+    table = MergingTable(results.sparkSession, f"{folder}/status", schema, merge_status)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(
-            check_status(batch), lambda old, new: merge_status(old.unionByName(new)), batch_id
-        )
+        table.upsert(check_status(batch), batch_id)
 
     writer = results.select(*VERDICT_COLUMNS).writeStream.foreachBatch(on_batch)
     return StreamJob(writer, folder, table.read)
@@ -79,15 +83,33 @@ def track_sequences(records: DataFrame, keys: Sequence[str], number: str, folder
     and not one large state. Each batch recomputes the status of the sequences that it touched.
     """
     spark, masks = records.sparkSession, seen_numbers(records, keys, number)
-    seen = KeyedTable(spark, f"{folder}/seen", masks.schema, keys)
-    status = KeyedTable(spark, f"{folder}/status", sequence_status(masks, keys).schema, keys)
+    seen = MergingTable(spark, f"{folder}/seen", masks.schema, lambda rows: merge_seen(rows, keys))
+    status = _Latest(sequence_status(masks, keys), f"{folder}/status", *keys)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = seen_numbers(batch, keys, number)
-        seen.upsert(arrived, lambda old, new: merge_seen(old.unionByName(new), keys), batch_id)
-        touched = batch.select(*keys).distinct()
-        current = sequence_status(seen.read_near(touched), keys)
-        status.upsert(current.join(touched, list(keys), "left_semi"), replacing(*keys), batch_id)
+        seen.upsert(seen_numbers(batch, keys, number), batch_id)
+        touched = seen.read_unmerged().join(batch.select(*keys).distinct(), [*keys], "left_semi")
+        status.replace(sequence_status(merge_seen(touched, keys), keys), batch_id)
 
     writer = records.select(*keys, number).writeStream.foreachBatch(on_batch)
     return StreamJob(writer, folder, status.read)
+
+
+class _Latest:
+    """A table with the columns of `like`, in which a batch's row replaces the one with its keys."""
+
+    def __init__(self, like: DataFrame, path: str, *keys: str) -> None:
+        schema = self._stamped(like, 0).schema
+        self._table = MergingTable(
+            like.sparkSession, path, schema, lambda rows: latest_per_key(rows, keys, ["batch"])
+        )
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        self._table.upsert(self._stamped(rows, batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("batch")
+
+    @staticmethod
+    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch", F.lit(batch_id).cast("long"))

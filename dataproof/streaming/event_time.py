@@ -4,6 +4,9 @@ The log must come in `received_at` order. A row received more than `lateness` af
 ignored, so all that happened before the latest receipt minus `lateness` is final. A watermark on
 event time would not do: one sender whose clock runs ahead would make it drop timely rows.
 
+That order is checked, not assumed. A timely row from a stretch that is already final is dropped
+only if it is a copy of one seen before. Any other stops the sensor or, on request, is set aside.
+
 Keyed state would send all rows of a hot key to one task and call Python once per key. So the few
 rows still needed are held over in a table, and each batch is an ordinary, adaptive Spark job.
 """
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dataproof.functions.time import delayed_beyond, epoch_micros, from_epoch_micros, instant
+from dataproof.functions.values import is_true
 from dataproof.sources.filesystem import entries, make_folder, touch
 from dataproof.sources.sinks import MARKERS, read_stored, replace_table
+from dataproof.streaming.deliveries import SeenIds
 from dataproof.streaming.job import StreamJob
 
 _DISTANT_PAST = datetime(1000, 1, 1, tzinfo=UTC)
@@ -29,17 +34,35 @@ _DISTANT_FUTURE = datetime(9999, 1, 1, tzinfo=UTC)
 Step = Callable[[DataFrame, datetime, datetime], tuple[DataFrame, DataFrame]]
 
 
+class OutOfOrderError(RuntimeError):
+    """A log delivered rows after the sensor had made their stretch of time final."""
+
+
 class Sensor(StreamJob):
     """Appends what `step` finds in each batch of `log` to the table `results` under `folder`.
 
     A batch writes its own partition of the results, and batches take turns between two places for
     the held rows. A replayed batch thus finds what it found before and overwrites what it wrote.
+
+    The first column of `log` is the id of a row. Nothing from `horizon` on is reported. With
+    `set_aside`, rows that come out of order go to the table `out_of_order` and raise no error.
     """
 
     def __init__(
-        self, log: DataFrame, time: str, lateness: timedelta, step: Step, schema: str, folder: str
+        self,
+        log: DataFrame,
+        time: str,
+        lateness: timedelta,
+        step: Step,
+        schema: str,
+        folder: str,
+        set_aside: bool = False,
+        horizon: datetime | None = None,
     ):
         self._log = log
+        self._seen = SeenIds(log.sparkSession, f"{folder}/seen", log.columns[0])
+        self._set_aside = set_aside
+        self._horizon = from_epoch_micros(epoch_micros(horizon or _DISTANT_FUTURE))
         self._time = time
         self._lateness = lateness
         self._step = step
@@ -50,30 +73,47 @@ class Sensor(StreamJob):
             lambda: read_stored(log.sparkSession, f"{folder}/results", StructType.fromDDL(schema)),
         )
 
-    def finish(self, until: datetime = _DISTANT_FUTURE) -> DataFrame:
-        """Catch up, then also report the open stretch before `until` as if no row will follow.
+    def finish(self) -> DataFrame:
+        """Catch up, then also report the open stretch before the horizon as if no row will follow.
 
         Those results take the partition of the next batch. If the log does go on, that batch
         replaces them, and nothing is lost or repeated.
         """
         self.catch_up()
         last_batch, since = max(self._progress(0), self._progress(1))
-        if epoch_micros(until) > epoch_micros(since):
-            results, _ = self._step(self._held(last_batch), since, until)
+        if self._horizon > since:
+            results, _ = self._step(self._held(last_batch), since, self._horizon)
             self._store_results(results, last_batch + 1)
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         _, since = self._progress(batch_id - 1)
-        until = max(since, latest_time(batch, "received_at") - self._lateness)
-        timely = ~delayed_beyond(self._time, "received_at", self._lateness)
-        # A timely row from a stretch that is already final can only be a redelivered copy.
-        fresh = batch.where(timely & (F.col(self._time) >= instant(since)))
+        on_time = batch.where(~is_true(delayed_beyond(self._time, "received_at", self._lateness)))
+        is_behind = F.col(self._time) < instant(since)
+        if since > _DISTANT_PAST:
+            self._refuse(self._seen.unseen(on_time.where(is_behind)), since, batch_id)
+        # A wrong receipt time must not move the clock: it makes its row late or lies in the future.
+        credible = on_time.where(F.col("received_at") <= instant(datetime.now(UTC)))
+        clock = latest_time(credible, "received_at")
+        until = max(since, min(clock - self._lateness, self._horizon))
+        fresh = on_time.where(~is_behind)
         results, held = self._step(fresh.unionByName(self._held(batch_id - 1)), since, until)
         self._store_results(results, batch_id)
         replace_table(held, self._held_path(batch_id))
         marker = f"{batch_id}_{epoch_micros(until)}"
         touch(batch.sparkSession, f"{self._held_path(batch_id)}/{MARKERS}/{marker}")
+        self._seen.record(fresh, batch_id)
+
+    def _refuse(self, strays: DataFrame, since: datetime, batch_id: int) -> None:
+        if strays.isEmpty():
+            return
+        if not self._set_aside:
+            raise OutOfOrderError(
+                f"{strays.count()} new rows of batch {batch_id} happened before {since}, which is "
+                "already final. Deliver the log in received_at order or in one batch, or let the "
+                "sensor set such rows aside."
+            )
+        replace_table(strays, f"{self._folder}/out_of_order/batch={batch_id}")
 
     def _store_results(self, results: DataFrame, batch_id: int) -> None:
         replace_table(results, f"{self._folder}/results/batch={batch_id}")

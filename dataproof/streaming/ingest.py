@@ -4,18 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.time import utc_date
-from dataproof.operators.incremental import pending_inputs
 from dataproof.operators.orders import typed_orders
 from dataproof.operators.skew import latest_per_key
-from dataproof.sources.filesystem import entries
-from dataproof.sources.keyed_table import KeyedTable, id_range
+from dataproof.sources.merging_table import MergingTable
 from dataproof.sources.sinks import read_stored, replace_partitions, replace_table
 from dataproof.sources.workspace import cached
+from dataproof.streaming.deliveries import SeenIds
 from dataproof.streaming.job import StreamJob
 
 LANDED = "landed"
 QUARANTINE = "quarantine"
 
+# A task lands the events of one date whose ids agree in all but this many low bits.
+_ID_BITS_PER_FILE = 24
+
 
 def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
     """Store each `event_id` once, however late or often it is delivered.
@@ -23,11 +25,12 @@ def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
     Valid events go to the table `events/destination=landed` and the others to
     `events/destination=quarantine`, both partitioned by `event_date`.
 
-    A watermark would forget old ids, and state without one grows forever. But a copy has the date
-    of its original, so the stored ids of just the dates in a batch tell what is new. Each batch
-    has a subfolder per date, which a replay ignores and then overwrites.
+    A watermark would forget old ids, and state without one grows forever, so the ids are kept in a
+    table. Each batch has a subfolder per date, which a replay overwrites. One shuffle serves both
+    to drop the copies within a batch and to arrange its files.
     """
-    root = f"{folder}/events"
+    root, partitions = f"{folder}/events", ("destination", "event_date")
+    seen = SeenIds(events.sparkSession, f"{folder}/seen", "event_id")
     routed = events.withColumns(
         {
             "destination": F.when(is_valid, LANDED).otherwise(QUARANTINE),
@@ -36,15 +39,17 @@ def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if folders := _stored_dates(batch, root):
-            reader = batch.sparkSession.read.schema("event_id long, batch long")
-            stored = reader.option("basePath", root).parquet(*folders)
-            # In this order a small batch is broadcast, and the stored ids are never shuffled.
-            seen = stored.where(F.col("batch") < batch_id).join(new, "event_id", "left_semi")
-            new = pending_inputs(new, seen, ["event_id"])
-        numbered = new.withColumn("batch", F.lit(batch_id))
-        replace_partitions(numbered, root, "destination", "event_date", "batch")
+        if seen.covers(batch_id):
+            return
+        new = seen.unseen(batch)
+        arranged = (
+            new.withColumn("ids", F.shiftright("event_id", _ID_BITS_PER_FILE))
+            .repartition(*partitions, "ids")
+            .dropDuplicates([*partitions, "ids", "event_id"])
+            .select(*batch.columns, F.lit(batch_id).alias("batch"))
+        )
+        replace_partitions(arranged, root, *partitions, "batch", rebalance=False)
+        seen.record(new, batch_id)
 
     writer = routed.writeStream.foreachBatch(on_batch)
     return StreamJob(writer, folder, lambda: read_stored(events.sparkSession, root, routed.schema))
@@ -53,11 +58,12 @@ def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
 def upsert_orders(lines: DataFrame, folder: str) -> StreamJob:
     """Keep each order's latest delivered version. Lines without a usable id are quarantined."""
     parsed = typed_orders(lines)
-    schema = parsed.drop("line").schema
-    orders = KeyedTable(lines.sparkSession, f"{folder}/orders", schema, [id_range("order_id")])
-
-    def keep_latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(delivered), ["order_id"], ["landed_at", "line_id"])
+    orders = MergingTable(
+        lines.sparkSession,
+        f"{folder}/orders",
+        parsed.drop("line").schema,
+        lambda versions: latest_per_key(versions, ["order_id"], ["landed_at", "line_id"]),
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         valid = F.col("order_id").isNotNull()
@@ -65,21 +71,6 @@ def upsert_orders(lines: DataFrame, folder: str) -> StreamJob:
         with cached(batch):
             invalid = batch.where(~valid).select(*lines.columns, reason.alias("reason"))
             replace_table(invalid, f"{folder}/{QUARANTINE}/batch={batch_id}")
-            orders.upsert(batch.where(valid).drop("line"), keep_latest, batch_id)
+            orders.upsert(batch.where(valid).drop("line"), batch_id)
 
     return StreamJob(parsed.writeStream.foreachBatch(on_batch), folder, orders.read)
-
-
-def _stored_dates(batch: DataFrame, root: str) -> list[str]:
-    """The existing date folders that `batch` has rows for: at most two per day of the calendar."""
-    existing = {
-        f"destination={destination}/{name}"
-        for destination in (LANDED, QUARANTINE)
-        for name in entries(batch.sparkSession, f"{root}/destination={destination}")
-    }
-    if not existing:
-        return []
-    date = F.col("event_date").cast("string")
-    folder = F.format_string("destination=%s/event_date=%s", "destination", date)
-    touched = batch.select(folder.alias("folder")).distinct().where(F.col("folder").isin(*existing))
-    return [f"{root}/{row.folder}" for row in touched.collect()]

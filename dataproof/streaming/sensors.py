@@ -1,7 +1,7 @@
 """Live sensors on the platform's logs, each the streaming form of a batch operator.
 
 A sensor ignores rows received more than `lateness` after they happened, and reports a moment as
-soon as no other row can change it.
+soon as no other row can change it. `set_aside` and `horizon` are those of `Sensor`.
 """
 
 from datetime import datetime, timedelta
@@ -18,11 +18,16 @@ from dataproof.operators.timeliness.freshness import freshness_turns
 from dataproof.operators.timeliness.queue import unanswered_queue_events
 from dataproof.streaming.event_time import Sensor, latest_time
 
-_EVENT_COLUMNS = ("asset_key", "event_type", "event_time", "received_at")
+_EVENT_COLUMNS = ("event_id", "asset_key", "event_type", "event_time", "received_at")
 
 
 def watch_freshness(
-    events: DataFrame, assets: DataFrame, lateness: timedelta, folder: str
+    events: DataFrame,
+    assets: DataFrame,
+    lateness: timedelta,
+    folder: str,
+    set_aside: bool = False,
+    horizon: datetime | None = None,
 ) -> Sensor:
     """Append a row whenever one of `assets` turns stale or is fresh again.
 
@@ -42,10 +47,12 @@ def watch_freshness(
 
     schema = "asset_key string, changed_at timestamp, status string, last_update timestamp"
     log = events.select(*_EVENT_COLUMNS)
-    return Sensor(log, "event_time", lateness, step, schema, folder)
+    return Sensor(log, "event_time", lateness, step, schema, folder, set_aside, horizon)
 
 
-def watch_check_results(results: DataFrame, lateness: timedelta, folder: str) -> Sensor:
+def watch_check_results(
+    results: DataFrame, lateness: timedelta, folder: str, set_aside: bool = False
+) -> Sensor:
     """Append an alert whenever a check starts failing or recovers, in order of evaluation."""
 
     def step(rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +67,7 @@ def watch_check_results(results: DataFrame, lateness: timedelta, folder: str) ->
         evaluated_at timestamp, alert string
     """
     log = results.select(*VERDICT_COLUMNS, "received_at")
-    return Sensor(log, "evaluated_at", lateness, step, schema, folder)
+    return Sensor(log, "evaluated_at", lateness, step, schema, folder, set_aside)
 
 
 def watch_deadlines(
@@ -71,6 +78,8 @@ def watch_deadlines(
     lateness: timedelta,
     folder: str,
     start: datetime,
+    set_aside: bool = False,
+    horizon: datetime | None = None,
 ) -> Sensor:
     """Append a verdict for each of `assets`, silent or not, at every deadline from `start` on."""
 
@@ -82,11 +91,15 @@ def watch_deadlines(
 
     schema = "asset_key string, deadline timestamp, last_update timestamp, passed boolean"
     log = events.select(*_EVENT_COLUMNS)
-    return Sensor(log, "event_time", lateness, step, schema, folder)
+    return Sensor(log, "event_time", lateness, step, schema, folder, set_aside, horizon)
 
 
 def watch_run_queue(
-    events: DataFrame, patience: timedelta, lateness: timedelta, folder: str
+    events: DataFrame,
+    patience: timedelta,
+    lateness: timedelta,
+    folder: str,
+    set_aside: bool = False,
 ) -> Sensor:
     """Append a report for each queued run that has not left the queue after `patience`.
 
@@ -100,5 +113,5 @@ def watch_run_queue(
         return stuck, runs.where(F.col("event_time") >= decided)
 
     schema = "event_id bigint, run_id bigint, asset_key string, queued_at timestamp"
-    log = events.select("event_id", "run_id", *_EVENT_COLUMNS)
-    return Sensor(log, "event_time", lateness, step, schema, folder)
+    log = events.select(*_EVENT_COLUMNS, "run_id")
+    return Sensor(log, "event_time", lateness, step, schema, folder, set_aside)

@@ -23,7 +23,8 @@ STREAMS = [
     (jobs.stream_orders_upsert, "order_csv", False),
     (jobs.stream_check_status, "check_history", False),
     (jobs.stream_sequence_gaps, "ledger_entries", False),
-    (jobs.stream_checks, "asset_events", True),
+    (jobs.stream_checks, "asset_events", False),
+    (jobs.heartbeat_sensor, "asset_events", False),
     (jobs.stream_check_alerts, "check_history", True),
     (jobs.stream_stuck_runs, "asset_events", True),
     (jobs.deadline_sensor, "asset_events", True),
@@ -215,3 +216,53 @@ def test_a_started_job_keeps_its_table_current(spark, tmp_path):
             assert rows_of(job.read().select("result_id")) == [(current,)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("job", "name"), [stream[:2] for stream in STREAMS if stream[2]])
+def test_a_sensor_refuses_files_that_are_out_of_order(
+    spark, awkward_dir, tmp_path, side_by_side, request, job, name
+):
+    def case(job, name):
+        folder = tmp_path / job.__name__
+        feed, parts = feed_and_parts(awkward_dir, folder / "in", name, in_order=False, count=2)
+        for part in parts:
+            feed.deliver(part)
+        with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+            job(spark, feed.data_dir, f"{folder}/out", files_per_batch=1)
+
+    side_by_side(request, case)
+
+
+def test_rows_out_of_order_can_be_set_aside_and_known_copies_are_not(spark, tmp_path):
+    feed = Feed(write_tables(tmp_path / "in", assets=[{"asset_key": "a"}]), "asset_events")
+    first = event(1, "a", "materialized", "2024-01-10 08:00")
+    feed.deliver([first, event(2, None, "queued", "2024-01-10 12:00")])
+    feed.deliver([first, event(3, "a", "materialized", "2024-01-10 09:00")])
+    jobs.freshness_sensor(spark, feed.data_dir, f"{tmp_path}/out", 1, set_aside=True)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/out_of_order").select("event_id")) == [(3,)]
+
+
+def test_receipts_in_the_far_future_silence_nothing_and_add_no_verdicts(spark, tmp_path):
+    watched = {"asset_key": "report", "deadline_cron": "0 9 * * *", "created_at": at("2024-01-29")}
+    feed = Feed(write_tables(tmp_path / "in", assets=[watched]), "asset_events")
+    misdated = event(1, None, "queued", "2024-01-28") | {"received_at": at("2025-01-01")}
+    feed.deliver([misdated, event(2, None, "queued", "2924-01-01")])
+    feed.deliver([event(3, "report", "materialized", "2024-01-30 08:00")])
+    feed.deliver([event(4, None, "queued", "2025-01-01")])
+    jobs.deadline_sensor(spark, feed.data_dir, f"{tmp_path}/out", files_per_batch=1)
+    stored = spark.read.parquet(f"{tmp_path}/out/results").select("deadline", "passed")
+    assert rows_of(stored) == [(at("2024-01-29 09:00"), False), (at("2024-01-30 09:00"), True)]
+
+
+def test_the_clock_gives_verdicts_while_no_event_comes(spark, tmp_path):
+    asset = {"asset_key": "a", "created_at": at("2024-01-10 08:00"), "max_lag_minutes": 30}
+    feed = Feed(write_tables(tmp_path / "in", assets=[asset]), "asset_events")
+    feed.deliver([event(1, "a", "materialized", "2024-01-10 08:00")])
+
+    def verdicts(now):
+        clock = {"since": at("2024-01-10 07:45"), "now": at(now)}
+        found = jobs.heartbeat_sensor(spark, feed.data_dir, f"{tmp_path}/out", **clock)
+        return [row[2:] for row in rows_of(found)]
+
+    assert verdicts("2024-01-10 08:20") == [(False, 0), (True, 0), (True, 0)]
+    assert verdicts("2024-01-10 08:45")[3:] == [(False, 0), (False, 1)]
