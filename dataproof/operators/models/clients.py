@@ -31,7 +31,8 @@ def stand_in(client: ModelClient) -> Model:
         lambda: client,
         seconds_between_attempts=0,
         seconds_between_requests=0,
-        requests_per_commit=100_000,
+        max_concurrent_calls=None,
+        requests_per_commit=None,
     )
 
 

@@ -7,6 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dataproof.functions.replies import FAILED, FAILURE_MARKER, RETRY_MARKER
@@ -36,22 +37,26 @@ class Model:
     """How to reach a model and how hard to press it.
 
     `connect` runs once per task. `requests_per_commit` is how much work a stopped job may lose.
+    For that and for `max_concurrent_calls`, None means no limit.
     """
 
     connect: Callable[[], ModelClient]
     max_attempts: int = 3
     seconds_between_attempts: float = 2
     seconds_between_requests: float = 1
-    max_concurrent_calls: int = 8
-    requests_per_commit: int = 500
+    max_concurrent_calls: int | None = 8
+    requests_per_commit: int | None = 500
 
 
-def generate(requests: DataFrame, model: Model) -> DataFrame:
+def generate(
+    requests: DataFrame, model: Model, expand: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Replace each row's `prompt` by `attempts`, `status`, `response` and the last `error`.
 
     A request is tried again after an exception, an empty reply or a passing fault. It ends as
     'generated' or 'failed' and never stops the others. A null prompt makes no call and has a null
-    status. Each task makes one call at a time, so the number of tasks limits concurrency.
+    status. Each task makes one call at a time, so the number of tasks limits concurrency. Where a
+    row stands for several prompts, `expand` makes them after the rows have been dealt to the tasks.
 
     Every action on the result calls the model again: store it, best with `complete_pending`.
     """
@@ -59,13 +64,38 @@ def generate(requests: DataFrame, model: Model) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         caller = _Caller(model)
         for batch in batches:
-            answers = [caller.ask(row.pop("prompt"), row) for row in batch.to_pylist()]
-            kept = batch.drop_columns("prompt")
+            kept, prompts = batch.drop_columns("prompt"), enumerate(batch["prompt"])
+            answers = [caller.ask(prompt.as_py(), _Row(kept, at)) for at, prompt in prompts]
             added = pa.RecordBatch.from_pylist(answers, _ANSWER)
             yield pa.record_batch(kept.columns + added.columns, kept.column_names + _ANSWER.names)
 
-    schema = StructType([*requests.drop("prompt").schema, *StructType.fromDDL(_ANSWER_DDL)])
-    return requests.repartition(model.max_concurrent_calls).mapInArrow(answer, schema)
+    def ask(rows: DataFrame) -> DataFrame:
+        limit = model.max_concurrent_calls
+        dealt = rows.repartition(limit) if limit else rows.hint("rebalance")
+        dealt = expand(dealt) if expand else dealt
+        schema = StructType([*dealt.drop("prompt").schema, *StructType.fromDDL(_ANSWER_DDL)])
+        return dealt.mapInArrow(answer, schema)
+
+    if expand:
+        return ask(requests)
+    unasked = requests.where("prompt is null").drop("prompt").withColumn("attempts", F.lit(0))
+    return ask(requests.dropna(subset="prompt")).unionByName(unasked, allowMissingColumns=True)
+
+
+class _Row(Mapping[str, Any]):
+    """One row of a batch. Only the values that a client asks for become Python objects."""
+
+    def __init__(self, batch: pa.RecordBatch, at: int) -> None:
+        self._batch, self._at = batch, at
+
+    def __getitem__(self, name: str) -> Any:
+        return self._batch[name][self._at].as_py()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._batch.column_names)
+
+    def __len__(self) -> int:
+        return self._batch.num_columns
 
 
 class _Caller:
@@ -75,9 +105,7 @@ class _Caller:
         self._model = model
         self._client: ModelClient | None = None
 
-    def ask(self, prompt: str | None, context: Mapping[str, Any]) -> dict[str, Any]:
-        if prompt is None:
-            return {"attempts": 0}
+    def ask(self, prompt: str, context: Mapping[str, Any]) -> dict[str, Any]:
         if self._client is None:
             self._client = self._model.connect()
         else:

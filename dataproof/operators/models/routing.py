@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from dataproof.sources.workspace import cached
 
 MAX_CANDIDATES = 1_000
 
-# Few enough for the regression to be solved exactly in one pass over the calls.
-_MAX_FEATURES = 1_024
+# Every feature is hashed to one of this many weights, so none is left out.
+_WEIGHTS = 1 << 16
 # A feature's effect is shrunk as if this many more calls had shown none.
 _PRIOR_CALLS = 3.0
 
@@ -80,10 +80,11 @@ def train_router(calls: DataFrame, folder: str) -> None:
     if not examples:
         return
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_FEATURES),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_WEIGHTS),
         LinearRegression(
             labelCol="quality",
-            solver="normal",
+            solver="l-bfgs",
+            tol=1e-4,
             regParam=_PRIOR_CALLS / examples,
             standardization=False,
         ),

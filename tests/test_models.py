@@ -13,13 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from dataproof.functions.replies import reply_verdict
+from dataproof.operators import incremental
 from dataproof.operators.incremental import complete_pending
 from dataproof.operators.models.clients import command_model, stand_in, unreliable_echo
 from dataproof.operators.models.generation import Model, generate
 from dataproof.operators.models.routing import Weights, route_requests
 from dataproof.plans.common import CUTOFF
 from dataproof.plans.models import jobs
-from tests.support import assert_matches_sql, data_files, rows_of, table, write_tables
+from dataproof.sources.tables import read_table
+from tests.support import assert_matches_sql, data_files, final_plan, rows_of, table, write_tables
 
 
 def prompts(spark, *texts):
@@ -154,3 +156,33 @@ def test_the_learned_router_predicts_held_out_quality_and_picks_the_best(
         assert error <= 0.7 * math.dist(rated.quality, [training.quality.mean()] * len(rated))
     new = table(spark, "id long, task string, prompt string", [(1, None, "")])
     assert route_requests(new, "id", f"{tmp_path}/router").where("chosen").count() == 1
+
+
+def test_a_long_shared_preamble_does_not_blind_the_router(spark, large_dir, tmp_path):
+    preamble = " ".join(f"filler{number}" for number in range(2_000))
+    calls = read_table(spark, large_dir, "model_calls").where("quality between 0 and 1")
+    calls = calls.withColumn("prompt", F.concat(F.lit(f"{preamble} "), "prompt"))
+    calls.repartition(8).write.parquet(f"{tmp_path}/model_calls.parquet")
+    routed = jobs.learned_model_router(spark, str(tmp_path)).join(calls.drop("prompt"), "call_id")
+    own = routed.where("candidate = model").toPandas()
+    spread = math.dist(own.quality, [own.quality.mean()] * len(own))
+    assert math.dist(own.quality, own.predicted_quality) <= 0.7 * spread
+
+
+def test_waves_keep_their_size_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "_FOLDERS_PER_SPLIT", 3)
+    sizes = []
+
+    def work(wave):
+        sizes.append(wave.count())
+        return wave
+
+    assert complete_pending(spark.range(700), ["id"], work, f"{tmp_path}/out", 100).count() == 700
+    assert len(sizes[1:]) == 7 and max(sizes[1:]) < 130
+
+
+def test_rows_without_a_prompt_skip_python_and_a_stand_in_has_no_fixed_tasks(spark):
+    requests = prompts(spark, "a", None).checkpoint()
+    answered = generate(requests, stand_in(lambda request: request.prompt.upper()))
+    assert rows_of(answered.select("id", "attempts", "response")) == [(0, 1, "A"), (1, 0, None)]
+    assert "isnull(prompt" in final_plan(answered) and "BY_NUM" not in final_plan(answered)
