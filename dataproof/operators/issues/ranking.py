@@ -9,11 +9,10 @@ from dataproof.functions.text import words
 from dataproof.operators.issues.ingest import issue_text
 from dataproof.operators.similarity.encoders import tf_idf
 from dataproof.operators.similarity.index import build_index
-from dataproof.operators.similarity.search import nearest_neighbours
+from dataproof.operators.similarity.search import unbeaten_predecessors
 from dataproof.operators.skew import top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
-_CANDIDATES_PER_PROPOSAL = 2
 # The index is built for the hardest pairs at the first cosine, and so finds ordinary rewordings
 # well below it. Candidates down to the second are kept: they teach what an original is not.
 _INDEXED_COSINE = 0.65
@@ -23,10 +22,11 @@ _LOWEST_COSINE = 0.05
 def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> DataFrame:
     """Per new issue: up to `count` older issues of its repo as `original_id`, `score` and `place`.
 
-    Candidates are the nearest older issues by TF-IDF, since a rewording keeps the rare words. A
-    logistic regression then scores them. It is trained on the candidates of the issues that are
-    not new and have a `marked_duplicate_of`; the marks of new issues are dropped unseen. Without
-    both right and wrong examples to learn from, the score is the plain similarity.
+    Issues are compared by TF-IDF, since a rewording keeps the rare words. An older issue is a
+    candidate unless `count` others are both older still and at least as similar, or it is an exact
+    copy of an older one. A logistic regression scores all candidates. It is trained on those of
+    the issues that are not new and have a `marked_duplicate_of`; the marks of new issues are
+    dropped unseen. Without both right and wrong examples, the score is the plain similarity.
     """
     known = stage(
         issues.select(
@@ -38,7 +38,7 @@ def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> Data
             F.when(~is_new, F.col("marked_duplicate_of")).alias("mark"),
         )
     )
-    pairs = checkpoint(_candidate_pairs(known, count * _CANDIDATES_PER_PROPOSAL))
+    pairs = checkpoint(_candidate_pairs(known, count))
     score = _learned_score(pairs.dropna(subset="mark")).alias("score")
     proposals = pairs.where("is_new").select("issue_id", "original_id", score)
     return top_per_group(proposals, ["issue_id"], [F.desc("score"), "original_id"], count)
@@ -59,10 +59,10 @@ def _learned_score(marked: DataFrame) -> Column:
 
 
 def _candidate_pairs(issues: DataFrame, count: int) -> DataFrame:
-    """The `count` nearest older issues of each new or marked issue, with their `features`."""
+    """The candidates of each new or marked issue, with their `features`."""
     embedded = tf_idf(issues, ["issue_id", "repo"], issue_text())
     index = build_index(embedded, "issue_id", _INDEXED_COSINE, miss_rate=0.02, scope="repo")
-    neighbours = nearest_neighbours(index, count, _LOWEST_COSINE, earlier_only=True).select(
+    neighbours = unbeaten_predecessors(index, count, _LOWEST_COSINE).select(
         F.col("id").alias("issue_id"), F.col("other").alias("original_id"), "similarity"
     )
     outline = F.struct(

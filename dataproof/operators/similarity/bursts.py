@@ -3,42 +3,69 @@
 Such a burst is mostly one text, in a few variants, plus words that few members have, like ids and
 times. Two members that share none of those rare words are only as similar as their variants make
 them. So a few delegates stand for each variant, and its other members need to meet only those
-with whom they share a rare word.
+with whom they share a rare word. That loses no neighbour.
+
+A burst of dense vectors, or of very many variants, still has too many delegates. It is split like
+a forest of search trees (Muja and Lowe, 2014) by how its members differ from its centre. As in the
+index itself, a near pair may then be missed if every tree parts it.
 """
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.operators.similarity.tiles import TILE_SIDE
-from dataproof.operators.skew import lookup, top_per_group
+from dataproof.operators.similarity.kernels import scramble
+from dataproof.operators.similarity.tiles import TILE_SIDE, Tile, compare_some
+from dataproof.operators.skew import lookup, running_leaders, top_per_group
 from dataproof.sources.workspace import checkpoint
 
+# A member meets about this many targets at most, in one bucket or in its leaves of all trees.
+TARGETS_PER_MEMBER = 8_192
+_TREES = 8
+_MOST_BRANCHES = 32
+_LANES = 256
+
 
 def burst_roles(
-    crowds: DataFrame, vectors: DataFrame, delegates_per_variant: int, prefer_oldest: bool
+    crowds: DataFrame, vectors: DataFrame, count: int, earlier_only: bool = False
 ) -> DataFrame:
-    """Rows `(bucket, id, target)` in which each member of `crowds` meets its nearest as targets.
+    """Rows `(bucket, id, target)` in which each member of `crowds` meets its `count` nearest.
 
-    A variant's delegates are the members with the least weight outside it, since no other member
-    can be closer to anything through the variant alone. For a search among earlier records,
-    `prefer_oldest` picks its oldest members instead. Dense vectors have no variants, so all their
-    members are targets.
+    With `earlier_only`, it meets the nearest among the members before any given id.
     """
     members = checkpoint(_merge_across_tables(crowds))
-    if "terms" not in vectors.schema["vector"].dataType.names:
-        return members.withColumn("target", F.lit(True))
+    if "terms" in vectors.schema["vector"].dataType.names:
+        roles = _by_variants(members, vectors, count, earlier_only)
+    else:
+        roles = members.withColumn("target", F.lit(True))
+    return _split_into_leaves(roles, vectors, count, earlier_only)
+
 
+def _delegates(members: DataFrame, keys: list[str], count: int, earlier_only: bool) -> DataFrame:
+    """The members with the most `merit`, of all or of those before any point, as `is_delegate`."""
+    if earlier_only:
+        best = running_leaders(members, keys, "id", "merit", count, _LANES)
+    else:
+        best = top_per_group(members, keys, [F.desc("merit"), "id"], count)
+    return best.select("bucket", "id", F.lit(True).alias("is_delegate"))
+
+
+def _by_variants(
+    members: DataFrame, vectors: DataFrame, count: int, earlier_only: bool
+) -> DataFrame:
+    """A variant's delegates are the members with the least weight outside it, since no other
+    member can be closer to anything through the variant alone."""
     entries = F.inline(F.arrays_zip("vector.terms", "vector.weights")).alias("term", "weight")
     cells = members.join(vectors, "id").select("bucket", "id", entries)
     holders = cells.groupBy("bucket", "term").agg(F.count("*").alias("holders"))
     cells = checkpoint(lookup(cells, holders, ["bucket", "term"]))
     is_common = F.col("holders") > TILE_SIDE
 
-    order = ["id"] if prefer_oldest else [F.desc("length"), "id"]
-    delegates = top_per_group(
-        _variants(cells, is_common), ["bucket", "variant"], order, delegates_per_variant
-    ).select("bucket", "id", "place")
-    is_delegate = F.col("place").isNotNull()
+    delegates = _delegates(_variants(cells, is_common), ["bucket", "variant"], count, earlier_only)
+    is_delegate = F.col("is_delegate").isNotNull()
     by_variant = lookup(members, delegates, ["bucket", "id"]).select(
         "bucket", "id", is_delegate.alias("target")
     )
@@ -49,6 +76,54 @@ def burst_roles(
     return by_variant.unionByName(by_rare_word)
 
 
+def _split_into_leaves(
+    roles: DataFrame, vectors: DataFrame, count: int, earlier_only: bool
+) -> DataFrame:
+    """Split the buckets with too many targets, level by level, around targets drawn as pivots.
+
+    The targets nearest to the centre of a bucket are close to all of it, and stay its delegates.
+    """
+    finished, limit, trees = [], TARGETS_PER_MEMBER, _TREES
+    leaf = 2 * TARGETS_PER_MEMBER // _TREES
+    while True:
+        sizes = roles.groupBy("bucket").agg(F.count_if("target").alias("targets"))
+        sized = checkpoint(lookup(roles, sizes, "bucket"))
+        finished.append(sized.where(F.col("targets") <= limit).select("bucket", "id", "target"))
+        if (large := sized.where(F.col("targets") > limit)).isEmpty():
+            return reduce(DataFrame.union, finished)
+        large = large.withColumn("tree", F.explode(F.lit([*range(trees)])))
+        large = large.withColumn("bucket", F.xxhash64("bucket", "tree"))
+        drawn = [F.xxhash64("bucket", "id")]
+        pivots = top_per_group(large.where("target"), ["bucket"], drawn, _MOST_BRANCHES)
+        pivots = pivots.where(F.col("place") <= F.ceil(2 * F.col("targets") / leaf))
+        marked = lookup(large, pivots.select("bucket", "id", "place"), ["bucket", "id"])
+        nearest = compare_some(
+            vectors, marked, F.lit(True), F.col("place").isNotNull(), -1, _pick_pivot
+        )
+        placed = checkpoint(
+            nearest.toDF("id", "pivot", "merit")
+            .join(pivots.select("bucket", F.col("id").alias("pivot")), "pivot")
+            .join(large, ["bucket", "id"])
+            .dropDuplicates(["bucket", "id"])
+        )
+        central = _delegates(placed.where("target"), ["bucket"], count, earlier_only)
+        attending = lookup(placed, central, ["bucket", "id"])
+        finished.append(attending.select("bucket", "id", F.col("is_delegate").isNotNull()))
+        roles = placed.select(F.xxhash64("bucket", "pivot").alias("bucket"), "id", "target")
+        limit, trees = leaf, 1
+
+
+def _pick_pivot(tile: Tile) -> pa.Table:
+    """The pivot to which each probe is most unusually close, and its mean cosine with them all.
+
+    A little noise spreads the probes evenly that have nothing special in common with any.
+    """
+    unusual = (tile.cosines - tile.cosines.mean(0)) / (tile.cosines.std(0) + 1e-9)
+    noise = scramble(scramble(tile.probes.view(np.uint64))[:, None] + tile.targets.view(np.uint64))
+    pivots = tile.targets[(unusual + noise / 2.0**66).argmax(1)]
+    return pa.table({"id": tile.probes, "other": pivots, "similarity": tile.cosines.mean(1)})
+
+
 def _merge_across_tables(crowds: DataFrame) -> DataFrame:
     """Merge the buckets that have the same lowest-hashed member, which can only add comparisons.
 
@@ -59,11 +134,11 @@ def _merge_across_tables(crowds: DataFrame) -> DataFrame:
 
 
 def _variants(cells: DataFrame, is_common: Column) -> DataFrame:
-    """Per member: the `length` of its vector's common part, and that part's direction hashed."""
+    """Per member: the length of its vector's common part as `merit`, and its direction hashed."""
     parts = cells.groupBy("bucket", "id").agg(
         F.sort_array(F.collect_list(F.when(is_common, F.struct("term", "weight")))).alias("part"),
         F.sqrt(F.sum(F.when(is_common, F.col("weight") ** 2))).alias("length"),
     )
     direction = F.transform("part.weight", lambda weight: (weight / F.col("length")).cast("float"))
     variant = F.xxhash64("part.term", direction).alias("variant")
-    return parts.select("bucket", "id", "length", variant)
+    return parts.select("bucket", "id", F.zeroifnull("length").alias("merit"), variant)

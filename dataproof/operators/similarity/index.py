@@ -28,8 +28,8 @@ class VectorIndex:
 
     `copies` maps each record's `id` to its `original`, the lowest id with the same scope and
     vector. Only originals are hashed, so any number of exact copies costs no more than one:
-    `vectors` has their `id`, `scope` and `vector`, and `members` their `bucket`, `id` and the
-    bucket's `size`, for buckets of two or more.
+    `vectors` has their `id`, that of their `last` copy, `scope` and `vector`, and `members` their
+    `bucket`, `id` and the bucket's `size`, for buckets of two or more.
     """
 
     copies: DataFrame
@@ -63,11 +63,11 @@ def build_index(
     digest = F.array(*(F.xxhash64(F.lit(seed), "scope", "vector") for seed in (1, 2)))
     digested = prepared.withColumn("digest", digest)
     alike = digested.dropna(subset="vector").groupBy("digest", "scope", "vector")
-    originals = stage(alike.agg(F.min("id").alias("id")))
+    originals = stage(alike.agg(F.min("id").alias("id"), F.max("id").alias("last")))
     copies = digested.join(
         originals.select("digest", F.col("id").alias("original")), "digest", "left"
     ).select("id", F.coalesce("original", "id").alias("original"))
-    vectors = originals.select("id", "scope", "vector")
+    vectors = originals.select("id", "last", "scope", "vector")
 
     keys = _bucket_keys(*_tune(vectors, cosine, miss_rate))
     # Spark's estimates ignore that an explode multiplies rows; staged, the true size is known.

@@ -15,7 +15,7 @@ from dataproof.operators.graphs.components import connected_components
 from dataproof.operators.similarity.bursts import burst_roles
 from dataproof.operators.similarity.index import VectorIndex, build_index
 from dataproof.operators.similarity.tiles import Tile, compare_all, compare_some
-from dataproof.operators.skew import lookup, top_per_group
+from dataproof.operators.skew import lookup, running_leaders, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
 # A bucket above this size is taken for a burst of near copies, and each search has its own way
@@ -75,25 +75,24 @@ def nearest_neighbours(
     """Per `id`: up to `count` most similar `other` records, with `similarity` and `place`.
 
     Copies share their neighbours, so one short list is made per original and handed to them all.
-    It is one entry longer than `count`, because a copy may find itself on it.
+    It is one entry longer than `count`, because a copy may find itself on it. With `earlier_only`
+    the others have a lower id, and the first of a group of exact copies stands for the group.
     """
-    found = _nearest_matches(index, count, threshold, earlier_only)
-    itself = index.vectors.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    if earlier_only:
+        earlier = unbeaten_predecessors(index, count, threshold)
+        return top_per_group(earlier, ["id"], [F.desc("similarity"), "other"], count)
+    found = _nearest_matches(index, count, threshold, earlier_only=False)
     first_copies = top_per_group(index.copies, ["original"], ["id"], count + 1).select(
         F.col("original").alias("other"), F.col("id").alias("copy")
     )
-    offers = lookup(found.unionByName(itself), first_copies, "other", "inner")
+    offers = lookup(found, first_copies, "other", "inner")
     entry = F.struct("place", F.col("copy").alias("other"), "similarity")
     short_lists = (
         top_per_group(offers, ["id"], [F.desc("similarity"), "copy"], count + 1)
         .groupBy(F.col("id").alias("original"))
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-
-    def is_eligible(offer: Column) -> Column:
-        return offer["other"] < F.col("id") if earlier_only else offer["other"] != F.col("id")
-
-    own_list = F.slice(F.filter("entries", is_eligible), 1, count)
+    own_list = F.slice(F.filter("entries", lambda offer: offer["other"] != F.col("id")), 1, count)
     return (
         lookup(index.copies, short_lists, "original")
         .select("id", F.posexplode(own_list).alias("position", "entry"))
@@ -101,6 +100,28 @@ def nearest_neighbours(
     )
 
 
+def unbeaten_predecessors(index: VectorIndex, count: int, threshold: float) -> DataFrame:
+    """Per `id`: each earlier `other`, with `similarity`, unless `count` older ones are as similar.
+
+    However age is weighed against similarity, the best `count` are among these. The first of a
+    group of exact copies stands for the group.
+    """
+    found = _nearest_matches(index, count, threshold, earlier_only=True)
+    lists = (
+        running_leaders(found, ["id"], "other", "similarity", count)
+        .groupBy(F.col("id").alias("original"))
+        .agg(F.sort_array(F.collect_list(F.struct("other", "similarity"))).alias("entries"))
+    )
+
+    def is_unbeaten(entry: Column, older: Column) -> Column:
+        rivals = F.slice("entries", 1, older)["similarity"]
+        return F.size(F.filter(rivals, lambda rival: rival >= entry["similarity"])) < count
+
+    unbeaten = lists.withColumn("entries", F.filter("entries", is_unbeaten))
+    offered = lookup(index.copies, unbeaten, "original").select("id", F.inline("entries"))
+    return offered.where("other < id")
+
+
 def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
     """Per original `id` with an earlier match: the lowest, `other`, and its `similarity`.
 
@@ -178,14 +199,19 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
 def _nearest_matches(
     index: VectorIndex, count: int, threshold: float, earlier_only: bool
 ) -> DataFrame:
-    """Distinct links between originals that include each one's `count` nearest."""
-    pick = partial(_pick_nearest, count=count, earlier_only=earlier_only)
+    """Distinct links from each original to itself and to its `count` nearest, or more.
+
+    With `earlier_only`, they include the nearest before each of its copies.
+    """
+    pick = partial(_pick_leaders if earlier_only else _pick_nearest, count=count)
     links = compare_all(index.vectors, index.members.where(~_crowded()), threshold, pick)
     if index.largest_bucket > CROWDED:
         roles = burst_roles(index.members.where(_crowded()), index.vectors, count + 1, earlier_only)
         more = compare_some(index.vectors, roles, F.lit(True), F.col("target"), threshold, pick)
         links = links.unionByName(more)
-    return links.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+    itself = index.vectors.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    distinct = links.unionByName(itself).groupBy("id", "other")
+    return distinct.agg(F.max("similarity").alias("similarity"))
 
 
 def _crowded() -> Column:
@@ -202,14 +228,22 @@ def _pick_earliest(tile: Tile) -> pa.Table:
     return tile.links(rows, earlier[rows].argmax(axis=1))
 
 
-def _pick_nearest(tile: Tile, count: int, earlier_only: bool) -> pa.Table:
-    matches = tile.matches & (tile.targets < tile.probes[:, None]) if earlier_only else tile.matches
-    count = min(count, len(tile.targets))
-    best = np.argpartition(np.where(matches, -tile.cosines, np.inf), count - 1, axis=1)[:, :count]
-    rows, ranks = np.nonzero(np.take_along_axis(matches, best, axis=1))
+def _pick_nearest(tile: Tile, count: int) -> pa.Table:
+    count, distances = min(count, len(tile.targets)), np.where(tile.matches, -tile.cosines, np.inf)
+    best = np.argpartition(distances, count - 1, axis=1)[:, :count]
+    rows, ranks = np.nonzero(np.take_along_axis(tile.matches, best, axis=1))
     return tile.links(rows, best[rows, ranks])
 
 
+def _pick_leaders(tile: Tile, count: int) -> pa.Table:
+    """Each probe's `running_leaders` among the targets that precede its last copy."""
+    eligible = tile.matches & (tile.targets < tile.lasts[:, None])
+    left = np.where(eligible, tile.cosines, -2.0)
+    for _ in range(count):
+        left[np.diff(np.maximum.accumulate(left, axis=1), axis=1, prepend=-2.0) > 0] = -2.0
+    return tile.links(*np.nonzero(eligible & (left == -2.0)))
+
+
 def _pick_spanning(tile: Tile) -> pa.Table:
     """One link per member, to the lowest id that the tile's matches connect it with."""
     ids = np.union1d(tile.probes, tile.targets)

@@ -24,9 +24,13 @@ _MEMBERS_PER_PACK = 256
 
 @dataclass(frozen=True)
 class Tile:
-    """The `cosines` of ascending probe ids against ascending target ids, and which ones match."""
+    """The `cosines` of ascending probe ids against ascending target ids, and which ones match.
+
+    `lasts` has the id of each probe's last copy.
+    """
 
     probes: np.ndarray
+    lasts: np.ndarray
     targets: np.ndarray
     cosines: np.ndarray
     matches: np.ndarray
@@ -81,12 +85,13 @@ def _compare(vectors: DataFrame, roles: DataFrame, threshold: float, pick: Pick)
         probes, targets = positions("probe"), positions("target")
         cosines = load_vectors(rows["vector"]).cosines(probes, targets)
         eligible = (scopes[probes, None] == scopes[targets]) & (ids[probes, None] != ids[targets])
-        return pick(Tile(ids[probes], ids[targets], cosines, eligible & (cosines >= threshold)))
+        lasts, matches = rows["last"].to_numpy()[probes], eligible & (cosines >= threshold)
+        return pick(Tile(ids[probes], lasts, ids[targets], cosines, matches))
 
     packs = roles.count() // _MEMBERS_PER_PACK + 1
     return (
         roles.join(vectors, "id")
-        .select("id", "scope", "vector", F.inline(_seats(packs)))
+        .select("id", "last", "scope", "vector", F.inline(_seats(packs)))
         .groupBy("tile")
         .applyInArrow(multiply, "id long, other long, similarity double")
     )

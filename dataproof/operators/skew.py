@@ -95,6 +95,24 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def running_leaders(
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, count: int, lanes: int = 1
+) -> DataFrame:
+    """The rows that set a new highest `value` along `order`, peeled off `count` times in turn.
+
+    They include the `count` highest before any point, yet are only about `count * log n` of n rows
+    in random order. For a hot key, ask for `lanes`, which are thinned out apart first.
+    """
+    if lanes > 1:
+        dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(order), F.lit(lanes)))
+        rows = running_leaders(dealt, [*keys, "_lane"], order, value, count).drop("_lane")
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows, left = rows.withColumn("_left", F.col(value)), F.col("_left")
+    for _ in range(count):
+        rows = rows.withColumn("_left", F.when(left <= F.max(left).over(earlier), left))
+    return rows.where(left.isNull()).drop("_left")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by `order`, found by an aggregate that combines before shuffling."""
     others = [column for column in rows.columns if column not in keys]

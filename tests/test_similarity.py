@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dataproof.operators.similarity import search
+from dataproof.operators.issues.ranking import propose_originals
+from dataproof.operators.similarity import bursts, search
 from dataproof.operators.similarity.bursts import burst_roles
 from dataproof.operators.similarity.encoders import hashed_words, model_encoder, word_counts
 from dataproof.operators.similarity.index import build_index
@@ -103,7 +104,7 @@ def test_reports_from_one_template_need_only_a_few_delegates(spark):
     text = F.format_string("disk full on host%d while writing the nightly backup", "id")
     reports = spark.range(3_000).withColumn("embedding", word_counts(text))
     index = build_index(reports, "id", 0.7, miss_rate=0.02)
-    roles = burst_roles(index.members, index.vectors, 6, prefer_oldest=False)
+    roles = burst_roles(index.members, index.vectors, 6)
     assert roles.where("target").groupBy("bucket").count().agg(F.max("count")).first()[0] == 6
 
 
@@ -114,6 +115,54 @@ def test_nearest_neighbours_in_a_dense_burst(spark, small_crowds):
     assert_nearest(rows_of(found), range(2_500), cosine_matrix(vectors), 0.9, 3, recall=1)
 
 
+@pytest.mark.parametrize("crowded", [1_200, 100_000])
+def test_nearest_earlier_reports_equal_brute_force_whatever_the_bucket_size(
+    spark, monkeypatch, crowded
+):
+    monkeypatch.setattr(search, "CROWDED", crowded)
+    random, template = Random(3), " ".join(f"w{number}" for number in range(60))
+    extras = (" ".join(f"x{n}y{at}" for at in range(random.randint(1, 9))) for n in range(2_600))
+    texts = [f"{template} {extra}" for extra in extras]
+    records = table(spark, "id long, text string", list(enumerate(texts)))
+    embedded = records.select("id", word_counts(F.col("text")).alias("embedding"))
+    index = build_index(embedded, "id", 0.7, miss_rate=0.02)
+    assert 1_200 < index.largest_bucket
+    found = rows_of(search.nearest_neighbours(index, 5, 0.7, earlier_only=True))
+    assert_nearest(found, range(2_600), np.tril(text_cosines(texts)), 0.7, 5, recall=1)
+
+
+def test_doubling_a_burst_of_distinct_vectors_doubles_the_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(search, "CROWDED", 1_024)
+    monkeypatch.setattr(bursts, "TARGETS_PER_MEMBER", 1_024)
+    comparisons = []
+
+    def counted(*arguments):
+        roles = burst_roles(*arguments)
+        buckets = roles.groupBy("bucket").agg(F.count("*") * F.count_if("target")).collect()
+        comparisons.append(sum(pairs for _, pairs in buckets))
+        return roles
+
+    monkeypatch.setattr(search, "burst_roles", counted)
+    for size in (1_500, 3_000):
+        vectors = 1 + 0.01 * np.random.default_rng(4).standard_normal((size, 12))
+        records = table(spark, "id long, embedding array<double>", [*enumerate(vectors.tolist())])
+        found = search.nearest_neighbours(build_index(records, "id", 0.9, miss_rate=0.02), 3, 0.9)
+    assert comparisons[1] < 2.4 * comparisons[0]
+    assert_nearest(rows_of(found), range(size), cosine_matrix(vectors), 0.9, 3)
+
+
+def test_every_one_of_many_exact_copies_is_offered_the_reworded_original(spark):
+    # Made-up reports.
+    words = [f"rare{number}" for number in range(30)]
+    texts = [f"unrelated{n} matter{n}" for n in range(200)] + [" ".join(words[:29])]
+    texts += [" ".join(words)] * 50
+    rows = [(number, "repo", text, None, None) for number, text in enumerate(texts)]
+    ddl = "issue_id long, repo string, title string, body string, marked_duplicate_of long"
+    proposals = propose_originals(table(spark, ddl, rows), F.col("issue_id") > 200)
+    offered = rows_of(proposals.where("original_id = 200").select("issue_id"))
+    assert offered == [(number,) for number in range(201, 251)]
+
+
 def test_dense_pairs_just_above_the_threshold_are_found(spark):
     generator = np.random.default_rng(3)
     first, other = generator.standard_normal((2, 1_500, 32))
