@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.operators.graphs.cycles import layers, nodes_on_cycles
-from dataproof.operators.graphs.paths import all_shortest_paths, paths_from
+from dataproof.operators.graphs.paths import paths_from, reach_by_level
 from dataproof.sources.workspace import stage
 
 
@@ -47,20 +47,13 @@ def faulty_parent_entries(assets: DataFrame) -> DataFrame:
 
 
 def impact(assets: DataFrame) -> DataFrame:
-    """Per asset: its `children`, all its `descendants`, and `max_hops` to the farthest.
-
-    Assets that feed nothing and have the same parents are equally far from everything, so one
-    stands for them all. The many consumers of a hot asset thus cost its ancestors one path each.
-    """
-    edges = lineage_edges(assets)
-    weights = stage(_twin_weights(edges))
-    paths = all_shortest_paths(stage(edges.join(weights, "child", "left_semi")))
+    """Per asset: its `children`, all its `descendants`, and `max_hops` to the farthest."""
     reach = (
-        paths.join(weights, F.col("node") == F.col("child"))
-        .groupBy(F.col("source").alias("asset_key"))
+        reach_by_level(lineage_edges(assets))
+        .groupBy(F.col("node").alias("asset_key"))
         .agg(
-            F.sum(F.when(F.col("hops") == 1, F.col("weight"))).alias("children"),
-            F.sum("weight").alias("descendants"),
+            F.sum(F.when(F.col("hops") == 1, F.col("reached"))).alias("children"),
+            F.sum("reached").alias("descendants"),
             F.max("hops").alias("max_hops"),
         )
     )
@@ -119,16 +112,3 @@ def build_stages(assets: DataFrame) -> DataFrame:
             F.when(endless.isNull(), F.coalesce("depth", F.lit(0))).alias("stage"),
         )
     )
-
-
-def _twin_weights(edges: DataFrame) -> DataFrame:
-    """Each `child` that feeds others, and one per set of parents of the rest, with its `weight`."""
-    feeding = edges.select(F.col("parent").alias("feeds")).distinct()
-    return (
-        edges.groupBy("child")
-        .agg(F.sort_array(F.collect_list("parent")).alias("parents"))
-        .join(feeding, F.col("child") == F.col("feeds"), "left")
-        .groupBy("parents", "feeds")
-        .agg(F.min("child").alias("child"), F.count("*").alias("weight"))
-        .select("child", "weight")
-    )

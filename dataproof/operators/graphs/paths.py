@@ -1,57 +1,77 @@
-"""Shortest paths in a directed graph given as edges `(parent, child)`.
+"""Breadth-first search in a directed graph given as edges `(parent, child)`.
 
-Results are rows `(source, node, hops)`. There is no limit on depth, and cycles are allowed.
-Every step ends in a checkpoint, so plans stay short and a lost executor repeats one step at most.
+There is no limit on depth, and cycles are allowed. Every level stores what it newly found, and no
+more, so plans stay short and a lost executor repeats one level at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.operators.skew import top_per_group
-from dataproof.sources.workspace import checkpoint
+from dataproof.operators.skew import lookup, top_per_group
+from dataproof.sources.workspace import GrowingTable, stage
 
+# A set of nodes is stored in blocks, each as a bit mask of this many 64-bit words.
+_WORDS = [f"word_{number}" for number in range(8)]
+_NODES_PER_BLOCK = 64 * len(_WORDS)
 
-def all_shortest_paths(edges: DataFrame) -> DataFrame:
-    """The distance from every node to each other node that it reaches.
 
-    Knowing all paths of up to n edges, those of up to 2n come from extending just the ones of
-    exactly n (Ioannidis, 1986), so a graph of depth d takes log d steps.
+def reach_by_level(edges: DataFrame) -> DataFrame:
+    """Rows `(node, hops, reached)` that add up to the other nodes at each distance from a node.
+
+    The searches from all nodes run together on bit masks (Then et al., 2014): what a node first
+    reaches in n hops is what its children first reach in n - 1, less what it has reached before.
+    Siblings get neighbouring numbers, so one row stands for up to 512 pairs.
     """
-    paths = edges.select(
-        F.col("parent").alias("source"), F.col("child").alias("node"), F.lit(1).alias("hops")
+    numbers = edges.groupBy("child").agg(F.min("parent").alias("parent")).orderBy("parent", "child")
+    numbers = stage(numbers.select("child", F.monotonically_increasing_id().alias("number")))
+    block = F.expr(f"number div {_NODES_PER_BLOCK}").alias("block")
+    found = GrowingTable(
+        numbers.select(F.col("child").alias("node"), block, *_own_bits(), F.lit(0).alias("hops"))
     )
-    known_up_to = 1
-    while not (longest := paths.where(F.col("hops") == known_up_to)).isEmpty():
-        first_halves = longest.select("source", F.col("node").alias("middle"))
-        second_halves = paths.select(
-            F.col("source").alias("middle"), "node", (F.col("hops") + known_up_to).alias("hops")
+    key, hops, count = ["node", "block"], 0, sum(F.bit_count(word) for word in _WORDS)
+    while not found.latest.isEmpty():
+        hops += 1
+        offered = edges.join(found.latest, F.col("child") == F.col("node")).select(
+            F.col("parent").alias("node"), "block", *_WORDS, F.lit(hops).alias("hops")
+        )
+        is_offer = F.col("hops") == hops
+        new_bits = (
+            _united(word, is_offer).bitwiseAND(F.bitwise_not(_united(word, ~is_offer))).alias(word)
+            for word in _WORDS
         )
-        joined = first_halves.join(second_halves, "middle").drop("middle")
-        paths = checkpoint(_shortest(paths.unionByName(joined.where("source != node"))))
-        known_up_to *= 2
-    return paths
+        known = found.read().join(offered.select(*key).distinct(), key, "left_semi")
+        level = offered.unionByName(known).groupBy(*key).agg(*new_bits, F.lit(hops).alias("hops"))
+        found.add(level.where(count > 0))
+    return found.read().where("hops > 0").select("node", "hops", count.alias("reached"))
 
 
 def paths_from(sources: DataFrame, edges: DataFrame, nearest: int | None = None) -> DataFrame:
-    """The distance from each of `sources`, a column `node`, to every node that it reaches.
+    """Rows `(source, node, hops)` from each of `sources`, a column `node`, to all that it reaches.
 
     A source reaches itself in 0 hops. With `nearest`, a node keeps and passes on only that many
     sources, the closest and then the lowest. That is exact: a source that is beaten at a node is
     beaten by the same rivals on every path through it.
     """
-    paths = checkpoint(sources.select("node", "node", F.lit(0)).toDF("source", "node", "hops"))
+    paths = GrowingTable(sources.select("node", "node", F.lit(0)).toDF("source", "node", "hops"))
     hops = 0
-    while not (frontier := paths.where(F.col("hops") == hops)).isEmpty():
+    while not paths.latest.isEmpty():
         hops += 1
-        onward = frontier.join(edges, F.col("node") == F.col("parent")).select(
+        onward = paths.latest.join(edges, F.col("node") == F.col("parent")).select(
             "source", F.col("child").alias("node"), F.lit(hops).alias("hops")
         )
-        paths = _shortest(paths.unionByName(onward))
+        known = lookup(paths.read(), onward.select("node").distinct(), "node", "left_semi")
+        level = onward.unionByName(known).groupBy("source", "node").agg(F.min("hops").alias("hops"))
         if nearest:
-            paths = top_per_group(paths, ["node"], ["hops", "source"], nearest).drop("place")
-        paths = checkpoint(paths)
-    return paths
+            level = top_per_group(level, ["node"], ["hops", "source"], nearest).drop("place")
+        paths.add(level.where(F.col("hops") == hops))
+    return paths.read()
+
+
+def _own_bits() -> list[Column]:
+    place = F.expr(f"number % {_NODES_PER_BLOCK} div 64")
+    bit = F.expr("shiftleft(1L, int(number % 64))")
+    return [F.when(place == at, bit).otherwise(0).alias(word) for at, word in enumerate(_WORDS)]
 
 
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "node").agg(F.min("hops").alias("hops"))
+def _united(word: str, among: Column) -> Column:
+    return F.bit_or(F.when(among, F.col(word)).otherwise(0))

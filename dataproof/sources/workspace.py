@@ -53,6 +53,25 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class GrowingTable:
+    """A staged table to which an iteration adds only the rows that each step finds."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._spark, self._schema, self._steps = first.sparkSession, first.schema, 0
+        self._folder = make_scratch_folder(self._spark, application_folder(self._spark))
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> None:
+        """Store more rows, which become the `latest`."""
+        path, self._steps = f"{self._folder}/{self._steps}", self._steps + 1
+        rows.write.parquet(path)
+        self.latest = self._spark.read.schema(self._schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        return self._spark.read.schema(self._schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions in the block. Lost partitions are computed again."""

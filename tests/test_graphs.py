@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from dataproof.operators.graphs.components import connected_components
+from dataproof.operators.graphs.paths import reach_by_level
 from dataproof.plans.lineage import jobs
 from tests.support import assert_matches_sql, at, rows_of, table, write_tables
 
@@ -47,3 +48,19 @@ def test_long_chains_become_one_component_each(spark):
     assert len(labels) == 603
     assert len({label for _, label in labels}) == 3
     assert all(node % 3 == label % 3 for node, label in labels)
+
+
+def test_descendants_are_counted_exactly_without_a_row_per_pair(spark):
+    random, width, depth = Random(6), 300, 8
+    edges = [
+        (child - child % width - width + offset, child)
+        for child in range(width, width * depth)
+        for offset in random.sample(range(width), 4)
+    ]
+    below = {}
+    for parent, child in reversed(edges):
+        below.setdefault(parent, set()).update(below.get(child, ()), [child])
+    levels = reach_by_level(table(spark, "parent long, child long", edges))
+    counts = dict(levels.groupBy("node").sum("reached").collect())
+    assert counts == {node: len(nodes) for node, nodes in below.items()}
+    assert levels.count() * 50 < sum(counts.values())
