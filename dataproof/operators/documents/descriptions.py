@@ -12,8 +12,9 @@ from dataproof.functions.text import (
     skip_lines,
     strip_final_line_feeds,
 )
+from dataproof.functions.values import is_true
 from dataproof.operators.documents.listing import MARKDOWN, PDF, UNSUPPORTED, document_kind
-from dataproof.operators.incremental import complete_pending
+from dataproof.operators.incremental import complete_pending, pending_inputs
 from dataproof.operators.models.generation import GENERATED, Model, generate
 from dataproof.sources.sinks import require_table_or_nothing
 
@@ -35,16 +36,21 @@ HOUSE_STYLE_TEMPLATE = (
 )
 
 EMPTY = "empty"
+TIMED_OUT = "timed_out"
 
 
 def opening_pages(pdfs: DataFrame, pages: int = EXCERPT_PAGES) -> DataFrame:
     """Per PDF: `page_count`, the `text` of its first pages, and a `status`.
 
-    The status is 'extracted', or, with a null text, 'unreadable' or 'blank'.
+    The status is 'extracted', or, with a null text, 'timed_out', 'unreadable' or 'blank'.
     """
     text = leading_pages(F.col("page_texts"), pages)
     has_text = text.rlike(r"\S")
-    unusable = F.when(F.col("page_texts").isNull(), "unreadable").otherwise("blank")
+    unusable = (
+        F.when(_timed_out(pdfs), TIMED_OUT)
+        .when(F.col("page_texts").isNull(), "unreadable")
+        .otherwise("blank")
+    )
     return pdfs.select(
         "path",
         F.when(has_text, "extracted").otherwise(unusable).alias("status"),
@@ -91,7 +97,8 @@ def describe(
     """Store a row for each of `files` that the table at `path` lacks, and return the rows of all.
 
     A row is a file's excerpt with `status` ('generated', 'failed', 'empty' or 'unsupported'),
-    `attempts` and `description`. The model is not called for empty and unsupported files.
+    `attempts` and `description`. The model is not called for empty and unsupported files. A file
+    whose conversion ran out of time is 'timed_out' and is not stored, so the next run tries again.
     """
     skipped_as = F.when(F.col("kind") == UNSUPPORTED, UNSUPPORTED).otherwise(EMPTY)
 
@@ -102,8 +109,13 @@ def describe(
             .withColumnRenamed("response", "description")
         )
 
-    stored = complete_pending(excerpts(files), ["path"], ask, path, model.requests_per_commit)
-    return stored.join(files.select("path"), "path", "left_semi")
+    converted = excerpts(files.where(~_timed_out(files)))
+    stored = complete_pending(converted, ["path"], ask, path, model.requests_per_commit)
+    postponed = pending_inputs(excerpts(files.where(_timed_out(files))), stored, ["path"])
+    return stored.join(files.select("path"), "path", "left_semi").unionByName(
+        postponed.withColumns({"status": F.lit(TIMED_OUT), "attempts": F.lit(0)}),
+        allowMissingColumns=True,
+    )
 
 
 def index_entry() -> Column:
@@ -124,3 +136,7 @@ def description_counts(described: DataFrame) -> DataFrame:
     return described.agg(
         F.count_if(generated).alias("generated"), F.count_if(~generated).alias("failed")
     )
+
+
+def _timed_out(files: DataFrame) -> Column:
+    return is_true(F.col("timed_out")) if "timed_out" in files.columns else F.lit(False)

@@ -6,21 +6,22 @@ Poppler's.
 
 import subprocess
 from collections.abc import Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataproof.functions.paths import file_name, relative_to
+from dataproof.functions.paths import file_name, folder_prefix, relative_to
+from dataproof.operators.documents.descriptions import EXCERPT_PAGES
 from dataproof.operators.documents.listing import MARKDOWN, PDF, UNSUPPORTED, document_kind
 from dataproof.operators.documents.thumbnails import Renderer
 from dataproof.sources.folders import is_storable, list_folder, read_files, write_files
 from dataproof.sources.workspace import stage
 
-PDF_TO_TEXT = ("pdftotext", "-", "-")
+PDF_TO_TEXT = ("pdftotext", "-l", "{pages}", "-", "-")
 PDF_TO_JPEG = ("pdftoppm", "-jpeg", "-singlefile")
-
-_CONVERSION_TIMEOUT_SECONDS = 300
+CONVERSION_TIMEOUT = timedelta(minutes=5)
 
 
 def scan_texts(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -35,7 +36,7 @@ def scan_texts(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 
 def store_texts(documents: DataFrame, folder: str, suffix: str) -> DataFrame:
-    """Write each `text` to its `path` under `folder` and return the folder as `scan_texts` does.
+    """Write each `text` to its `path` under `folder` and return them as read from there.
 
     A path that would leave the folder, is too long or runs through what may be another document
     is stored under its digest instead, and is given back unchanged.
@@ -47,42 +48,53 @@ def store_texts(documents: DataFrame, folder: str, suffix: str) -> DataFrame:
     data = F.col("text").cast("binary")
     write_files(documents.select(relative.alias("relative"), data.alias("data")), folder)
 
-    renamed = documents.where(~keeps_name).select(substitute.alias("path"), path.alias("original"))
-    original = F.coalesce("original", path)
-    return (
-        scan_texts(documents.sparkSession, folder, suffix)
-        .join(renamed, "path", "left")
-        .select(original.alias("path"), file_name(original).alias("name"), "text")
+    stored_as = F.concat(F.lit(folder_prefix(folder)), relative).alias("path")
+    return read_files(documents.select(path.alias("original"), stored_as), folder).select(
+        F.col("original").alias("path"),
+        file_name(F.col("original")).alias("name"),
+        _decoded(F.col("data")).alias("text"),
     )
 
 
 def with_contents(
-    listing: DataFrame, folder: str, pdf_to_text: Sequence[str] = PDF_TO_TEXT
+    listing: DataFrame,
+    folder: str,
+    pdf_to_text: Sequence[str] = PDF_TO_TEXT,
+    pages: int = EXCERPT_PAGES,
+    timeout: timedelta = CONVERSION_TIMEOUT,
 ) -> DataFrame:
     """Add Markdown `content` and the `page_texts` of readable PDFs to files of a real `folder`.
 
-    `pdf_to_text` must end each page with a form feed. The rows are staged, so that no later step
-    converts a file again.
+    `pdf_to_text` must end each page with a form feed, and its argument `{pages}` says how many to
+    decode. A PDF that takes longer than `timeout` is marked `timed_out`. The rows are staged, so
+    that no later step converts a file again.
     """
-    kind, data = document_kind(F.col("path")), F.col("data")
-    pdf_text = _decoded(_converted(data, pdf_to_text))
-    pages = F.split(F.regexp_replace(pdf_text, r"\f\z", ""), "\f")
-
-    def loaded(wanted: str, name: str, value: Column) -> DataFrame:
-        files = read_files(listing.where(kind == wanted), folder)
-        return files.withColumn(name, value).drop("data")
-
+    kind, data = document_kind(F.lower("path")), F.col("data")
+    command = [str(pages) if argument == "{pages}" else argument for argument in pdf_to_text]
+    page_texts = F.split(F.regexp_replace(_decoded(F.col("output")), r"\f\z", ""), "\f")
+    texts = read_files(listing.where(kind == MARKDOWN), folder)
+    pdfs = _converted(listing.where(kind == PDF), folder, command, timeout)
     return stage(
         listing.where(kind == UNSUPPORTED)
-        .unionByName(loaded(MARKDOWN, "content", _decoded(data)), allowMissingColumns=True)
-        .unionByName(loaded(PDF, "page_texts", pages), allowMissingColumns=True)
+        .unionByName(texts.withColumn("content", _decoded(data)), allowMissingColumns=True)
+        .unionByName(pdfs.withColumn("page_texts", page_texts), allowMissingColumns=True)
+        .drop("data", "output")
     )
 
 
-def picture_renderer(folder: str, pdf_to_picture: Sequence[str] = PDF_TO_JPEG) -> Renderer:
-    """The renderer for a real folder: the `preview` is a picture's bytes, null if unreadable."""
-    preview = _converted(F.col("data"), pdf_to_picture)
-    return lambda pdfs: read_files(pdfs, folder).withColumn("preview", preview)
+def picture_renderer(
+    folder: str,
+    pdf_to_picture: Sequence[str] = PDF_TO_JPEG,
+    timeout: timedelta = CONVERSION_TIMEOUT,
+) -> Renderer:
+    """The renderer for a real folder: the `preview` is a picture's bytes, unless it `failed`."""
+
+    def render(pdfs: DataFrame) -> DataFrame:
+        preview = F.nullif(F.col("output"), F.lit(b""))
+        pictures = _converted(pdfs, folder, pdf_to_picture, timeout)
+        return pictures.withColumns({"preview": preview, "failed": preview.isNull()})
+
+    return render
 
 
 def export_pictures(previews: DataFrame, listing: DataFrame, folder: str) -> None:
@@ -94,25 +106,28 @@ def export_pictures(previews: DataFrame, listing: DataFrame, folder: str) -> Non
     write_files(missing.select(relative, "data").dropna(), folder)
 
 
-def _converted(data: Column, command: Sequence[str]) -> Column:
-    """What `command` prints for `data`; null if it fails. A missing program is an error."""
+def _converted(
+    listing: DataFrame, folder: str, command: Sequence[str], timeout: timedelta
+) -> DataFrame:
+    """Add the `output` of `command` for each file, null if it fails or has `timed_out`.
+
+    A missing program is an error.
+    """
 
-    def convert(content: bytes) -> bytes | None:
+    def convert(content: bytes) -> tuple[bytes | None, bool]:
+        options = {"capture_output": True, "timeout": timeout.total_seconds(), "check": True}
         try:
-            return subprocess.run(
-                command,
-                input=content,
-                capture_output=True,
-                timeout=_CONVERSION_TIMEOUT_SECONDS,
-                check=True,
-            ).stdout
-        except subprocess.SubprocessError:
-            return None
+            return subprocess.run(command, input=content, **options).stdout, False
+        except subprocess.SubprocessError as error:
+            return None, isinstance(error, subprocess.TimeoutExpired)
 
     def convert_all(contents: pa.Array) -> pa.Array:
-        return pa.array(map(convert, contents.to_pylist()), pa.binary())
+        outcome = pa.struct([("output", pa.binary()), ("timed_out", pa.bool_())])
+        return pa.array(map(convert, contents.to_pylist()), outcome)
 
-    return F.arrow_udf(convert_all, "binary")(data)
+    outcome = F.arrow_udf(convert_all, "struct<output binary, timed_out boolean>")("data")
+    converted = read_files(listing, folder).withColumn("outcome", outcome)
+    return converted.select(*listing.columns, "outcome.*")
 
 
 def _decoded(data: Column) -> Column:

@@ -42,7 +42,14 @@ def matching_files(listing: DataFrame, folder: str, patterns: Sequence[str]) ->
 
 
 def folder_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
-    """The files with this suffix directly in `folder`, except hidden ones. None is no error.
+    """The files that `*<suffix>` names in a shell: not hidden ones, and only in that case."""
+    path = F.col("path")
+    hidden = file_name(path).startswith(".")
+    return top_level(listing, folder).where(path.endswith(suffix) & ~hidden)
+
+
+def top_level(listing: DataFrame, folder: str) -> DataFrame:
+    """All files directly in `folder`. None is no error.
 
     A listing shows a folder only through its files, so the folder counts as missing, which is an
     error, if the listing has files but none under it.
@@ -50,8 +57,7 @@ def folder_files(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
     path = F.col("path")
     if listing.where(path.startswith(folder_prefix(folder))).isEmpty() and not listing.isEmpty():
         raise FileNotFoundError(f"The listing has no folder {folder}.")
-    hidden = file_name(path).startswith(".")
-    return listing.where(is_directly_in(path, folder) & path.endswith(suffix) & ~hidden)
+    return listing.where(is_directly_in(path, folder))
 
 
 def named_files(listing: DataFrame, paths: str | Sequence[str]) -> DataFrame:

@@ -1,14 +1,11 @@
 """Enriching free text with topics, entities and a summary, each from its own model agent."""
 
-import re
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.text import fill_template
 from dataproof.operators.incremental import complete_pending
-from dataproof.operators.models.generation import GENERATED, Model, ModelRequest, generate
+from dataproof.operators.models.generation import GENERATED, Model, generate
 
 _NOTHING_FOUND = "NONE"
 _AS_LIST = f"one per line and nothing else, or {_NOTHING_FOUND}"
@@ -31,46 +28,35 @@ def enrich(
     """Add `topics`, `entities`, `summary` and `failed_calls` beside each narrative's `text`.
 
     A text of any length is cut into passages that fit a prompt, and every agent reads every
-    passage. Passages are spread over tasks and their replies are stored one by one, so a long
-    text holds up nothing and a restart asks only what is unanswered. A narrative gets the
-    `topic_count` topics named for most passages, all entities, and a sentence per passage.
+    passage. Replies are stored under a digest of the passage and the prompts. So a restart asks
+    only what is unanswered, a shared passage is read once and an edited one anew. A narrative gets
+    the `topic_count` topics named for most passages, all entities, and a sentence per passage.
     """
     # As much as fits up to a space, or else exactly as much as fits.
     passage = rf"(?s).{{1,{passage_length - 1}}}(?:\s|\z)|.{{1,{passage_length}}}"
-    passages = F.regexp_extract_all("text", F.lit(passage), 0)
-    tasks = (
-        narratives.select(id_column, F.posexplode(passages).alias("position", "passage"))
+    cut = F.regexp_extract_all("text", F.lit(passage), 0)
+    digest = F.sha2(F.concat(F.lit(repr(AGENT_PROMPTS)), "passage"), 256)
+    passages = (
+        narratives.select(id_column, F.posexplode(cut).alias("position", "passage"))
         .where(F.col("passage").rlike(r"\S"))
-        .withColumn("agent", F.explode(F.lit(list(AGENT_PROMPTS))))
-    )
-    prompts = (
-        F.when(F.col("agent") == agent, fill_template(template, passage=F.col("passage")))
-        for agent, template in AGENT_PROMPTS.items()
+        .withColumn("digest", digest)
     )
-    prompt = F.coalesce(*prompts)
     replies = complete_pending(
-        tasks,
-        [id_column, "position", "agent"],
-        lambda pending: generate(pending.withColumn("prompt", prompt), model).drop("passage"),
+        passages.select("digest", "passage").dropDuplicates(["digest"]),
+        ["digest"],
+        lambda pending: generate(pending, model, _with_agent_prompts).drop("passage"),
         replies_path,
         model.requests_per_commit,
     )
-    findings = _combine_replies(replies, id_column, topic_count)
+    placed = passages.drop("passage").join(replies, "digest")
+    findings = _combine_replies(placed, id_column, topic_count)
     return narratives.join(findings, id_column, "left").fillna(0, "failed_calls")
 
 
-def extractive_agent(request: ModelRequest) -> str:
-    """Stands in for a model offline, with words and a sentence picked from the passage itself."""
-    passage = request.context["passage"]
-    if request.context["agent"] == "entities":
-        inside_sentences = re.findall(r"(?<=[\w,;] )[^\W\d_a-z][^\W\d_]+", passage)
-        return "\n".join(word for word in inside_sentences if word.istitle()) or _NOTHING_FOUND
-    long_words = Counter(re.findall(r"[^\W\d_]{6,}", passage.lower()))
-    topics = [word for word, _ in long_words.most_common(5)]
-    if request.context["agent"] == "topics":
-        return "\n".join(topics) or _NOTHING_FOUND
-    sentences = re.findall(r"\S[^.!?\n]*[.!?]?", passage)
-    return max(sentences, key=lambda sentence: sum(map(sentence.lower().__contains__, topics)))
+def _with_agent_prompts(passages: DataFrame) -> DataFrame:
+    prompts = (fill_template(text, passage=F.col("passage")) for text in AGENT_PROMPTS.values())
+    by_agent = F.map_from_arrays(F.lit(list(AGENT_PROMPTS)), F.array(*prompts))
+    return passages.select("*", F.explode(by_agent).alias("agent", "prompt"))
 
 
 def _combine_replies(replies: DataFrame, id_column: str, topic_count: int) -> DataFrame:

@@ -18,17 +18,18 @@ Renderer = Callable[[DataFrame], DataFrame]
 class ThumbnailRun:
     """The `actions` of one run, and the `previews` that it and earlier runs stored.
 
-    An action is a PDF's `path`, `output_path`, `action` ('generate' or 'skip') and new `preview`.
+    An action is a PDF's `path`, `output_path`, `action` ('generate', 'fail' or 'skip') and new
+    `preview`.
     """
 
     actions: DataFrame
     previews: DataFrame
 
     def counts(self) -> DataFrame:
-        """One row with the numbers `generated` and `skipped`."""
-        skipped = F.col("action") == "skip"
+        """One row with the numbers `generated`, `failed` and `skipped`."""
+        names = {"generate": "generated", "fail": "failed", "skip": "skipped"}
         return self.actions.agg(
-            F.count_if(~skipped).alias("generated"), F.count_if(skipped).alias("skipped")
+            *(F.count_if(F.col("action") == action).alias(name) for action, name in names.items())
         )
 
 
@@ -44,21 +45,24 @@ def make_thumbnails(
 
     `render` adds a `preview` column to rows of the listing, and is given only those that need
     one. An output is taken if the listing has that file, whatever its size or age, or an earlier
-    run stored it. Nothing is ever replaced.
+    run stored it. Nothing is ever replaced. A row that `render` marks as `failed` stays pending.
     """
     this_run = F.lit(uuid.uuid4().hex)
 
     def previews(pending: DataFrame) -> DataFrame:
-        return render(pending).select("output_path", "path", "preview", this_run.alias("run_id"))
+        rendered = render(pending.withColumn("failed", F.lit(False)))
+        return rendered.select("output_path", "path", "preview", "failed", this_run.alias("run_id"))
 
-    pdfs = _pdfs_with_outputs(listing, folder)
+    pdfs, succeeded = _pdfs_with_outputs(listing, folder), ~F.col("failed")
     existing = listing.select(F.col("path").alias("output_path"))
     lacking = pending_inputs(pdfs, existing, ["output_path"])
-    stored = complete_pending(lacking, ["output_path"], previews, store_path)
-    made = stored.where(F.col("run_id") == this_run)
-    action = F.when(F.col("run_id").isNull(), "skip").otherwise("generate").alias("action")
-    actions = pdfs.join(made, ["path", "output_path"], "left")
-    return ThumbnailRun(actions.select("path", "output_path", action, "preview"), stored)
+    stored = complete_pending(lacking, ["output_path"], previews, store_path, is_done=succeeded)
+    tried = stored.where(F.col("run_id") == this_run)
+    action = F.when(succeeded, "generate").when(~succeeded, "fail").otherwise("skip")
+    actions = pdfs.join(tried, ["path", "output_path"], "left").select(
+        "path", "output_path", action.alias("action"), "preview"
+    )
+    return ThumbnailRun(actions, stored.where(succeeded))
 
 
 def doubtful_thumbnails(listing: DataFrame, folder: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Jobs on a folder of presentations and on free-text narratives.
 
 `folder` names a folder of the `deck_files` listing or, with `on_disk`, a real folder that all
-executors can reach.
+executors can reach. There, a PDF that takes longer than `timeout` is left for the next run.
 
 Jobs that need a language model take one as `model`. The default is an offline stand-in, which
 exercises the whole job but writes no real descriptions.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataproof.operators.documents import descriptions, files, listing, narratives, thumbnails
+from dataproof.operators.documents.keywords import extract_findings
 from dataproof.operators.models.clients import busy_describer, stand_in
 from dataproof.operators.models.generation import Model
 from dataproof.plans.common import output_folder, report
@@ -24,7 +26,6 @@ SLIDES = "slides"
 DECK_PATTERNS = ("*.pdf", "*.md", "*.jpg", "*.key")
 
 _OFFLINE_DESCRIBER = stand_in(busy_describer)
-_OFFLINE_AGENTS = stand_in(narratives.extractive_agent)
 
 
 def list_files(
@@ -60,9 +61,17 @@ def pdf_text_extraction(
     folder: str = SLIDES,
     on_disk: bool = False,
     pages: int = descriptions.EXCERPT_PAGES,
+    timeout: timedelta = files.CONVERSION_TIMEOUT,
 ) -> DataFrame:
-    """Store the text of each PDF's first pages, with unreadable and blank files set aside."""
-    texts = descriptions.opening_pages(_pdfs(spark, data_dir, folder, on_disk), pages)
+    """Store the text of each PDF's first pages, with unreadable and blank files set aside.
+
+    Hidden files count too, and so does the suffix in any case.
+    """
+    listed = listing.top_level(_listing(spark, data_dir, folder, on_disk), folder)
+    pdfs = listed.where(F.lower("path").endswith(".pdf"))
+    if on_disk:
+        pdfs = files.with_contents(pdfs, folder, pages=pages, timeout=timeout)
+    texts = descriptions.opening_pages(pdfs, pages)
     return replace_table(texts, f"{output_folder(spark, out_dir)}/pdf_texts", partition_by="status")
 
 
@@ -74,9 +83,11 @@ def describe_pdf_folder(
     on_disk: bool = False,
     model: Model = _OFFLINE_DESCRIBER,
     template: str = descriptions.HOUSE_STYLE_TEMPLATE,
+    timeout: timedelta = files.CONVERSION_TIMEOUT,
 ) -> DataFrame:
     """Describe every PDF of a folder, write the entries for its index and report the counts."""
-    pdfs = _pdfs(spark, data_dir, folder, on_disk)
+    pdfs = listing.folder_files(_listing(spark, data_dir, folder, on_disk), folder, ".pdf")
+    pdfs = files.with_contents(pdfs, folder, timeout=timeout) if on_disk else pdfs.drop("content")
     output = output_folder(spark, out_dir)
     described = descriptions.describe(pdfs, model, f"{output}/descriptions", template)
     descriptions.write_index(described, f"{output}/entries")
@@ -99,13 +110,14 @@ def describe_documents(
     on_disk: bool = False,
     model: Model = _OFFLINE_DESCRIBER,
     template: str = descriptions.HOUSE_STYLE_TEMPLATE,
+    timeout: timedelta = files.CONVERSION_TIMEOUT,
 ) -> DataFrame:
     """Describe the given files, by default all, each by its type; a restart skips those done."""
     chosen = _listing(spark, data_dir, folder, on_disk, recursive=True)
     if paths is not None:
         chosen = listing.named_files(chosen, paths)
     if on_disk:
-        chosen = files.with_contents(chosen, folder)
+        chosen = files.with_contents(chosen, folder, timeout=timeout)
     path = f"{output_folder(spark, out_dir)}/descriptions"
     described = descriptions.describe(chosen, model, path, template)
     return described.select("path", "kind", "excerpt", "status", "attempts", "description")
@@ -118,6 +130,7 @@ def generate_thumbnails(
     folder: str = SLIDES,
     on_disk: bool = False,
     render: thumbnails.Renderer | None = None,
+    timeout: timedelta = files.CONVERSION_TIMEOUT,
 ) -> DataFrame:
     """Make a first-page preview for each PDF of a folder that has none, and report the counts.
 
@@ -126,7 +139,8 @@ def generate_thumbnails(
     """
     output = output_folder(spark, out_dir)
     listed = _listing(spark, data_dir, folder, on_disk)
-    render = render or (files.picture_renderer(folder) if on_disk else thumbnails.first_page_text)
+    pictures = files.picture_renderer(folder, timeout=timeout)
+    render = render or (pictures if on_disk else thumbnails.first_page_text)
     run = thumbnails.make_thumbnails(listed, folder, f"{output}/previews", render)
     if on_disk:
         files.export_pictures(run.previews, listed, folder)
@@ -142,12 +156,18 @@ def thumbnail_audit(
 
 
 def enrich_narratives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model = _OFFLINE_AGENTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model | None = None
 ) -> DataFrame:
-    """Store each narrative with the topics, entities and summary that model agents find in it."""
+    """Store each narrative with the topics, entities and summary that model agents find in it.
+
+    Without a `model`, they are extracted by the word statistics of all narratives.
+    """
     output = output_folder(spark, out_dir)
     texts = read_table(spark, data_dir, "documents")
-    enriched = narratives.enrich(texts, "doc_id", model, f"{output}/replies")
+    if model:
+        enriched = narratives.enrich(texts, "doc_id", model, f"{output}/replies")
+    else:
+        enriched = extract_findings(texts, "doc_id").withColumn("failed_calls", F.expr("0L"))
     return replace_table(enriched, f"{output}/narratives").select(
         "doc_id",
         F.array_join("topics", ", ").alias("topics"),
@@ -165,11 +185,6 @@ def _listing(
     return read_table(spark, data_dir, "deck_files")
 
 
-def _pdfs(spark: SparkSession, data_dir: str, folder: str, on_disk: bool) -> DataFrame:
-    pdfs = listing.folder_files(_listing(spark, data_dir, folder, on_disk), folder, ".pdf")
-    return files.with_contents(pdfs, folder) if on_disk else pdfs.drop("content")
-
-
 def _markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "deck_files").select("path", "content")
     return texts.where(F.col("path").endswith(".md"))

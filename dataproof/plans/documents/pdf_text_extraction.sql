@@ -4,7 +4,7 @@ WITH openings AS (
         *,
         ifnull(array_to_string([ifnull(p, '') FOR p IN page_texts[:5]], chr(10)), '') AS opening
     FROM deck_files
-    WHERE regexp_full_match(path, 'slides/[^/.][^/]*') AND path LIKE '%.pdf'
+    WHERE regexp_full_match(path, 'slides/[^/]*') AND path ILIKE '%.pdf'
 )
 SELECT
     path,

@@ -5,12 +5,14 @@ A job that must account for every document cannot use them. The folder has to be
 executors can reach.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +45,19 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = connect(uri)
-        for batch in batches:
-            entries = [
-                {
-                    "relative": entry.path.removeprefix(root),
-                    "is_folder": entry.type == FileType.Directory,
-                    "size_bytes": entry.size,
-                    "modified_at": entry.mtime,
-                }
-                for relative in batch["relative"].to_pylist()
-                for entry in system.get_file_info(FileSelector(root + relative))
-            ]
-            yield from pa.Table.from_pylist(entries, _ENTRY).to_batches(_ENTRIES_PER_BATCH)
+        folders = (root + name for batch in batches for name in batch["relative"].to_pylist())
+        entries = (
+            {
+                "relative": entry.path.removeprefix(root),
+                "is_folder": entry.type == FileType.Directory,
+                "size_bytes": entry.size,
+                "modified_at": entry.mtime,
+            }
+            for path in folders
+            for entry in _entries(system, path)
+        )
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRY)
 
     def list_level(folders: DataFrame) -> DataFrame:
         schema = "relative string, is_folder boolean, size_bytes long, modified_at timestamp"
@@ -136,6 +139,15 @@ def connect(uri: str) -> tuple[FileSystem, str]:
     return system, folder_prefix(root)
 
 
+def _entries(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """A mounted folder is read entry by entry. Arrow lists a folder of other stores only whole."""
+    if isinstance(system, LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from (system.get_file_info(entry.path) for entry in found)
+    else:
+        yield from system.get_file_info(FileSelector(folder))
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """These rows are tiny, but each stands for I/O, so their size must not decide the tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 import sys
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -102,8 +103,8 @@ def test_stored_previews_are_skipped_and_never_replaced(spark, decks, tmp_path):
         jobs.generate_thumbnails(spark, decks, f"{tmp_path}/out", render=render)
         return spark.read.parquet(f"{tmp_path}/out/summary").first().asDict()
 
-    assert run("first") == {"generated": 3, "skipped": 1}
-    assert run("second") == {"generated": 0, "skipped": 4}
+    assert run("first") == {"generated": 3, "failed": 0, "skipped": 1}
+    assert run("second") == {"generated": 0, "failed": 0, "skipped": 4}
     stored = spark.read.parquet(f"{tmp_path}/out/previews")
     assert rows_of(stored.select("preview")) == [("first",)] * 3
 
@@ -192,3 +193,60 @@ def test_the_offline_agents_say_only_what_is_in_the_text(spark, sample_dir):
         assert row.failed_calls == 0 and set(row.summary) <= set(row.text + " ")
         assert all(topic in row.text.lower() for topic in row.topics.split(", "))
         assert all(entity in row.text for entity in row.entities.split(", "))
+
+
+def test_a_failed_picture_is_counted_and_tried_again(spark, decks, real_folder, tmp_path):
+    def run(command):
+        render = files.picture_renderer(real_folder, command)
+        jobs.generate_thumbnails(spark, decks, f"{tmp_path}/out", real_folder, True, render)
+        return tuple(spark.read.parquet(f"{tmp_path}/out/summary").first())
+
+    assert run((sys.executable, "-c", "1 / 0")) == (0, 2, 0)
+    assert run(SHOUT) == (1, 1, 0)
+    assert Path(real_folder, "a b+%20.jpg").exists()
+
+
+def test_a_conversion_that_timed_out_is_not_stored_as_finished(spark, real_folder, tmp_path):
+    def statuses(command, seconds):
+        listed = list_folder(spark, real_folder).where("size_bytes = 8")
+        loaded = files.with_contents(listed, real_folder, command, 3, timedelta(seconds=seconds))
+        described = descriptions.describe(loaded, stand_in(lambda _: "See."), f"{tmp_path}/out")
+        return rows_of(described.select("status", "excerpt"))
+
+    dawdle = (sys.executable, "-c", "import time; time.sleep(9)")
+    assert statuses(dawdle, 0.1) == [("timed_out", "")]
+    tell_pages = (sys.executable, "-c", "import sys; print(sys.argv[1])", "{pages}")
+    assert statuses(tell_pages, 60) == [("generated", "3")]
+
+
+def test_text_is_extracted_from_hidden_and_upper_case_pdfs_too(spark, tmp_path):
+    names = ["slides/.a.pdf", "slides/b.PDF", "slides/c.pdf"]
+    data_dir = write_tables(tmp_path, deck_files=[pdf(name, "text") for name in names])
+    assert [row[0] for row in rows_of(jobs.pdf_text_extraction(spark, data_dir))] == names
+
+
+def test_a_rerun_does_not_return_a_document_that_has_left_the_table(spark, tmp_path):
+    for name in ("old.md", "new.md"):
+        data_dir = write_tables(tmp_path / name, deck_files=[{"path": name, "content": "text"}])
+        assert rows_of(jobs.text_scan(spark, data_dir, f"{tmp_path}/out")) == [(name, name, "text")]
+    assert files.scan_texts(spark, f"{tmp_path}/out/documents", ".md").count() == 2
+
+
+def test_an_edited_narrative_is_read_anew_and_a_shared_one_once(spark, tmp_path):
+    model = recording_model(tmp_path / "calls")
+    for text, calls in (("First text.", 3), ("First text.", 3), ("Edited text.", 6)):
+        texts = table(spark, "id long, text string", [(1, text), (2, text)])
+        enriched = narratives.enrich(texts, "id", model, f"{tmp_path}/replies")
+        assert rows_of(enriched.select("summary")) == [("Explore it.",)] * 2
+        assert len(prompts_in(tmp_path / "calls")) == calls
+
+
+def test_topics_and_names_come_from_the_whole_corpus(spark, tmp_path):
+    texts = ["The day was long. The ferry left for Oslo.", "Oslo has the ferry.", "The day.", None]
+    data_dir = write_tables(tmp_path, documents=list(enumerate(texts)))
+    assert rows_of(jobs.enrich_narratives(spark, data_dir)) == [
+        (0, "day, ferry, oslo, the", "Oslo", "The ferry left for Oslo.", 0),
+        (1, "ferry, oslo, the", "Oslo", "Oslo has the ferry.", 0),
+        (2, "day, the", "", "The day.", 0),
+        (3, None, None, None, 0),
+    ]
