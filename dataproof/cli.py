@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import shlex
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from types import NoneType, UnionType
@@ -21,10 +21,11 @@ from dataproof.plans.registry import Job, all_jobs
 from dataproof.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and show its result or save it as a new Parquet table."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_as = all_jobs()[options.pop("job")], options.pop("save_as", None)
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_as = jobs[options.pop("job")], options.pop("save_as", None)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("dataproof").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -34,11 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="dataproof")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,

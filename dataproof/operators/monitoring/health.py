@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.operators.monitoring.history import check_status, incidents
+from dataproof.operators.monitoring.history import alerts, check_status, incidents
 from dataproof.operators.quality.checks import ERROR
+from dataproof.sources.workspace import stage
 
 _ANY = "*"
 
@@ -25,6 +26,35 @@ def asset_status(assets: DataFrame, history: DataFrame) -> DataFrame:
     return _with_current_checks(catalog, history).withColumn("status", status)
 
 
+def health_with_check(assets: DataFrame, history: DataFrame, check_name: str) -> DataFrame:
+    """Per asset: how one check stands, beside the health that all its checks give it.
+
+    Gives whether the check last `passed` and its `failing_alerts`, the `results` and
+    `passed_results` of all checks, the `status`, and how many other assets that it is made from
+    are `unhealthy_parents`.
+    """
+    own = history.where(F.col("check_name") == check_name)
+    raised = alerts(own).where("alert = 'failing'").groupBy("asset_key")
+    counts = history.groupBy("asset_key").agg(
+        F.count("*").alias("results"), F.count_if("passed").alias("passed_results")
+    )
+    status = stage(asset_status(assets, history).select("asset_key", "status"))
+    unhealthy = status.where("status = 'unhealthy'").select(F.col("asset_key").alias("parent"))
+    parents = (
+        assets.select("asset_key", F.explode(F.array_distinct("parents")).alias("parent"))
+        .where("parent != asset_key")
+        .join(unhealthy, "parent", "left_semi")
+        .groupBy("asset_key")
+    )
+    return (
+        status.join(check_status(own).select("asset_key", "passed"), "asset_key", "left")
+        .join(raised.agg(F.count("*").alias("failing_alerts")), "asset_key", "left")
+        .join(counts, "asset_key", "left")
+        .join(parents.agg(F.count("*").alias("unhealthy_parents")), "asset_key", "left")
+        .fillna(0)
+    )
+
+
 def team_standards(assets: DataFrame, history: DataFrame) -> DataFrame:
     """Per owning `team`: how many assets fall short of each standard, and the current pass rate."""
     has_no_rule = F.col("max_lag_minutes").isNull() & F.col("deadline_cron").isNull()

@@ -9,10 +9,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dataproof.functions.ranges import near_ranges
 from dataproof.functions.time import HOUR, instant, micros_between, slot, utc_date, whole_seconds
 from dataproof.operators.incremental import pending_inputs
 from dataproof.operators.quality.checks import ERROR
 from dataproof.operators.skew import with_preceding
+from dataproof.sources.filesystem import exists
 from dataproof.sources.sinks import read_stored
 
 CHECK = ["asset_key", "check_name"]
@@ -27,22 +29,31 @@ def record_results(results: DataFrame, evaluated_at: datetime, path: str) -> Dat
     The history is partitioned by day, and only that day is read.
     """
     time = instant(evaluated_at)
+    stored = append_results(results.withColumn("evaluated_at", time), path)
+    return stored.where((F.col("evaluated_on") == utc_date(time)) & (F.col("evaluated_at") == time))
+
+
+def append_results(results: DataFrame, path: str) -> DataFrame:
+    """Add to the history at `path` those results, of any times, that it lacks; return all of it.
+
+    A result without a `result_id` gets one from its check and time. Only the days of the results
+    are read.
+    """
+    given = F.col("result_id") if "result_id" in results.columns else F.lit(None)
     stamped = results.withColumns(
         {
-            "result_id": F.xxhash64(*CHECK, time),
-            "evaluated_at": time,
-            "evaluated_on": utc_date(time),
+            "result_id": F.coalesce(given, F.xxhash64(*CHECK, "evaluated_at")),
+            "evaluated_on": utc_date("evaluated_at"),
         }
     )
-
-    def stored() -> DataFrame:
-        history = read_stored(results.sparkSession, path, stamped.schema)
-        return history.where(
-            (F.col("evaluated_on") == utc_date(time)) & (F.col("evaluated_at") == time)
-        )
-
-    pending_inputs(stamped, stored(), CHECK).write.parquet(path, "append", "evaluated_on")
-    return stored()
+    spark, key = results.sparkSession, ["evaluated_on", "result_id"]
+    new = stamped.dropDuplicates(key)
+    if exists(spark, path):
+        days = stamped.select(F.unix_date("evaluated_on")).distinct().collect()
+        near = near_ranges(F.unix_date("evaluated_on"), ((day, day) for day, in days))
+        new = pending_inputs(new, read_stored(spark, path, stamped.schema).where(near), key)
+    new.hint("rebalance", "evaluated_on").write.parquet(path, "append", "evaluated_on")
+    return read_stored(spark, path, stamped.schema)
 
 
 def check_status(history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dataproof.functions.values import parse_strictly, quoted
+from dataproof.operators.quality.checks import TableCheck
 
 
 def compare_with_contract(table: DataFrame, contract: str) -> DataFrame:
@@ -35,6 +36,16 @@ def compare_with_contract(table: DataFrame, contract: str) -> DataFrame:
     return table.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def keeps_contract(contract: str) -> TableCheck:
+    """The table has exactly the columns and types of `contract`. Each other column is a failure."""
+    return TableCheck(
+        name="schema_matches_contract",
+        dimension="validity",
+        details={"test": "contract"},
+        find=lambda table: compare_with_contract(table, contract).where(F.col("status") != "ok"),
+    )
+
+
 def _status(expected: T.DataType | None, actual: T.DataType | None) -> str:
     if actual is None:
         return "absent"

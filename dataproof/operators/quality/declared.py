@@ -10,6 +10,8 @@
       - name: payer_id
         tests:
           - relationships: {to: ref('customers'), field: customer_id}
+
+A model in which every column has a `type` is also a data contract.
 """
 
 import re
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.operators.quality.checks import ERROR, Check
+from dataproof.operators.quality.contract import keeps_contract
 from dataproof.operators.quality.keys import relationship, unique
 from dataproof.operators.quality.rows import accepted_values, not_null
 from dataproof.operators.quality.suite import run_suite
@@ -53,6 +56,26 @@ def run_model(model_yaml: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def contract_checks(
+    model: Mapping[str, Any], offer: DataFrame, tables: Mapping[str, DataFrame]
+) -> list[Check]:
+    """The checks that `offer` must pass to become the table of a model with types.
+
+    A column that it lacks fails the comparison of schemas, and its own tests are left out.
+    """
+    checks = [keeps_contract(declared_schema(model))]
+    for entry in model["columns"]:
+        tests = [_declared_check(entry["name"], test, tables) for test in entry.get("tests") or []]
+        checks += tests if entry["name"] in offer.columns else []
+    return checks
+
+
+def declared_schema(model: Mapping[str, Any]) -> str:
+    """The columns and types of a model, as DDL."""
+    columns = _required(model, "columns")
+    return ", ".join(f"`{_required(each, 'name')}` {_required(each, 'type')}" for each in columns)
+
+
 def _declared_check(column: str, test: Any, tables: Mapping[str, DataFrame]) -> Check:
     if isinstance(test, Mapping) and len(test) == 1:
         [(kind, arguments)] = test.items()

@@ -106,7 +106,7 @@ def quarantine_failing_rows(
     rows: DataFrame, checks: Sequence[Check], clean_path: str, quarantine_path: str
 ) -> Sorted:
     """Replace one table with the rows that pass all ERROR checks and another with the rest."""
-    judged = with_broken_rules(rows, checks)
+    judged = stage(with_broken_rules(rows, checks))
     blocking = [check.name for check in checks if check.severity == ERROR]
     is_clean = ~F.arrays_overlap("reasons", F.lit(blocking).cast("array<string>"))
     clean = replace_table(judged.where(is_clean).drop("reasons"), clean_path)

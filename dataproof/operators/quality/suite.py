@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.operators.quality.checks import Check, RowCheck, TableCheck
+from dataproof.operators.quality.rows import rule
 from dataproof.sources.sinks import replace_table
 
 
@@ -35,10 +36,22 @@ def run_suite(table: DataFrame, asset_key: str, checks: Sequence[Check]) -> Data
 
 
 def run_suite_by(
-    table: DataFrame, asset_key: str, checks: Sequence[RowCheck], by: Sequence[str]
+    table: DataFrame,
+    asset_key: str,
+    checks: Sequence[RowCheck],
+    by: Sequence[str],
+    expected: DataFrame | None = None,
 ) -> DataFrame:
-    """One result per row check and group of `by`, such as a load or a file."""
+    """One result per row check and group of `by`, such as a load or a file.
+
+    Given the `expected` groups, a further check, 'has_data', fails for each that has no rows.
+    """
     counts = table.groupBy(*by).agg(*row_counters(table, checks))
+    if expected is not None:
+        counters = counts.columns[len(by) :]
+        counts = expected.select(*by).distinct().join(counts, [*by], "left").fillna(0, counters)
+        counts = counts.withColumn(_counter(len(checks)), (F.col("total_count") == 0).cast("long"))
+        checks = [*checks, rule("has_data", "completeness", F.lit(False))]
     return results_from_counts(counts, asset_key, checks, by)
 
 

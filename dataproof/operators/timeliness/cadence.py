@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dataproof.functions.time import HOUR, instant, micros_between, seconds, slot
+from dataproof.functions.time import DAY, HOUR, instant, micros_between, seconds, slot
 from dataproof.operators.skew import with_preceding
 from dataproof.operators.timeliness.events import is_update, updates_until
 
@@ -164,7 +164,7 @@ def _gap_counts(updates: DataFrame) -> DataFrame:
         updates.select("asset_key", "event_time").distinct(),
         keys=["asset_key"],
         order=["event_time"],
-        stretch=slot("event_time", HOUR),
+        stretch=slot("event_time", DAY),
         depth=1,
         columns=lambda window: {"previous": F.lag("event_time").over(window)},
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dataproof.functions.time import instant, micros_between, seconds
 from dataproof.operators.timeliness.events import (
+    CANCELED,
     FAILED,
     MATERIALIZED,
     QUEUED,
@@ -15,33 +16,38 @@ from dataproof.operators.timeliness.events import (
     has_type,
 )
 
+_RUN = ["asset_key", "run_id"]
+_OUTCOMES = ("succeeded", "failed", "canceled", "unfinished")
+
 
 def run_outcomes(events: DataFrame, as_of: datetime) -> DataFrame:
     """Per asset: its `runs` by outcome, their mean wait and duration, and the `top_failure`.
 
-    A run succeeded if it updated the asset, even after a failure, and is unfinished if it has
-    neither updated it nor failed. The top failure is the message of most failed runs.
+    A run succeeded if it updated the asset, even after a failure. Otherwise it has failed, or else
+    was canceled, or else is unfinished. The top failure is the message of most failed runs.
     """
-    logged = events.where(F.col("event_time") <= instant(as_of)).dropna(
-        subset=["asset_key", "run_id"]
+    logged = events.where(F.col("event_time") <= instant(as_of)).dropna(subset=_RUN)
+    kinds = (QUEUED, STARTED, MATERIALIZED, FAILED, CANCELED)
+    outcome = (
+        F.when(F.col(MATERIALIZED).isNotNull(), "succeeded")
+        .when(F.col(FAILED).isNotNull(), "failed")
+        .when(F.col(CANCELED).isNotNull(), "canceled")
+        .otherwise("unfinished")
     )
-    succeeded = F.col(MATERIALIZED).isNotNull()
-    failed = ~succeeded & F.col(FAILED).isNotNull()
     outcomes = (
-        logged.groupBy("asset_key", "run_id")
-        .agg(*(earliest(kind).alias(kind) for kind in (QUEUED, STARTED, MATERIALIZED, FAILED)))
+        logged.groupBy(*_RUN)
+        .agg(*(earliest(kind).alias(kind) for kind in kinds))
         .groupBy("asset_key")
         .agg(
             F.count("*").alias("runs"),
-            F.count_if(succeeded).alias("succeeded_runs"),
-            F.count_if(failed).alias("failed_runs"),
-            F.count_if(~succeeded & ~failed).alias("unfinished_runs"),
+            *(F.count_if(outcome == name).alias(f"{name}_runs") for name in _OUTCOMES),
             seconds(F.avg(micros_between(QUEUED, STARTED))).alias("mean_wait_seconds"),
             seconds(F.avg(micros_between(STARTED, MATERIALIZED))).alias("mean_run_seconds"),
         )
     )
     top_failures = (
         logged.where(has_type(FAILED) & F.col("message").isNotNull())
+        .join(logged.where(has_type(MATERIALIZED)).select(*_RUN).distinct(), _RUN, "left_anti")
         .groupBy("asset_key", "message")
         .agg((-F.count_distinct("run_id")).alias("rarity"))
         .groupBy("asset_key")

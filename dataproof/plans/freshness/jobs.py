@@ -55,9 +55,19 @@ def freshness_cron_rules(
     return deadlines.own_deadline_freshness(*_platform(spark, data_dir), window, since, as_of)
 
 
-def freshness_anomaly(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def freshness_anomaly(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    asset_keys: Sequence[str] | None = None,
+    sigmas: float = 3.0,
+    min_gaps: int = 5,
+) -> DataFrame:
     """Find the assets that have been silent for longer than their own history makes plausible."""
-    return cadence.anomalous_freshness(*_platform(spark, data_dir), as_of)
+    assets, events = _chosen_assets(spark, data_dir, asset_keys), _events(spark, data_dir)
+    if asset_keys is not None:
+        events = events.where(events["asset_key"].isin(*asset_keys))
+    return cadence.anomalous_freshness(assets, events, as_of, sigmas, min_gaps)
 
 
 def freshness_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

@@ -1,19 +1,22 @@
 """Jobs that give platform owners one view of quality across all assets."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataproof.operators.monitoring import catalog, health, history, sketches
+from dataproof.operators.monitoring.payload_shapes import discover_fields
 from dataproof.operators.quality import accuracy, keys, ledgers, rows
 from dataproof.operators.quality.suite import run_suite
-from dataproof.plans.common import ACCOUNT_TYPES, AS_OF, LATENCY_WINDOW, output_folder
+from dataproof.operators.timeliness.freshness import FRESHNESS_CHECK, freshness_results
+from dataproof.plans.common import ACCOUNT_TYPES, AS_OF, LATENCY_WINDOW, LOG_START, output_folder
 from dataproof.sources.sinks import replace_table
 from dataproof.sources.tables import read_as_stored, read_table
 
+DAILY_AT_NOON = tuple(AS_OF - timedelta(days) for days in range((AS_OF - LOG_START).days + 1))
 PROFILED_TABLES = ("app_users", "courses", "course_reviews", "ledger_entries")
 SAVED_SEARCHES = ("daily revenue", "Certified finance LEDGER", "weekly refund by customer")
 
@@ -49,6 +52,34 @@ def asset_health(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return replace_table(status, f"{output_folder(spark, out_dir)}/asset_health")
 
 
+def freshness_health(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    asset_keys: Sequence[str] | None = None,
+    times: Sequence[datetime] = DAILY_AT_NOON,
+) -> DataFrame:
+    """Record freshness verdicts among the other check results, and report the health they give.
+
+    A stale asset thus turns unhealthy, raises alerts and counts against the assets made from it.
+    `asset_keys` limits which assets are judged anew; all are reported.
+    """
+    assets = read_table(spark, data_dir, "assets")
+    judged = assets if asset_keys is None else assets.where(F.col("asset_key").isin(*asset_keys))
+    verdicts = freshness_results(judged, read_table(spark, data_dir, "asset_events"), times)
+    results = _history(spark, data_dir).unionByName(verdicts, allowMissingColumns=True)
+    stored = history.append_results(results, f"{output_folder(spark, out_dir)}/check_history")
+    return health.health_with_check(assets, stored, FRESHNESS_CHECK).select(
+        "asset_key",
+        F.col("passed").alias("fresh"),
+        F.col("failing_alerts").alias("stale_alerts"),
+        "results",
+        "passed_results",
+        "status",
+        "unhealthy_parents",
+    )
+
+
 def owner_governance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per team how many assets are undocumented, unchecked, without a rule or failing."""
     return health.team_standards(read_table(spark, data_dir, "assets"), _history(spark, data_dir))
@@ -85,6 +116,15 @@ def catalog_profile(
     return catalog.store_profiles(stored, f"{output_folder(spark, out_dir)}/column_profiles")
 
 
+def payload_schema_discovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Catalog every field and type found in the API responses, how common it is and since when."""
+    responses = read_table(spark, data_dir, "issue_responses")
+    fields = discover_fields(responses, "payload", "fetched_at")
+    return replace_table(fields, f"{output_folder(spark, out_dir)}/payload_fields")
+
+
 def catalog_search(
     spark: SparkSession,
     data_dir: str,

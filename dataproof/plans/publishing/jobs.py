@@ -2,22 +2,32 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dataproof.functions.time import instant, utc_date
-from dataproof.operators.incremental import recompute_partitions
+from dataproof.operators.incremental import recompute_dates
 from dataproof.operators.orders import ORDER_SCHEMA, textual_orders, typed_orders
 from dataproof.operators.quality import gates, keys, rows
+from dataproof.operators.quality.contracted import OUTCOME_SCHEMA, ContractedTables, Outcome
 from dataproof.operators.quality.suite import run_suite, run_suite_by
 from dataproof.plans.common import output_folder
 from dataproof.sources.csv_files import NULL_TOKENS, read_csv, write_csv
 from dataproof.sources.filesystem import exists
 from dataproof.sources.sinks import read_stored, replace_table
-from dataproof.sources.tables import read_table
+from dataproof.sources.tables import inline_table, read_as_stored, read_table
 
 LAST_SUMMARY_BUILD = datetime(2024, 1, 29, tzinfo=UTC)
+OFFERS = (
+    ("app_users", "users"),
+    ("user_replica", "users"),
+    ("courses", "courses"),
+    ("course_reviews", "course_reviews"),
+    ("customer", "customer"),
+    ("orders", "orders"),
+)
 
 _LABELS = (0, 1)
 
@@ -42,22 +52,24 @@ def csv_typed_scan(
 
 
 def order_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered order file that has data lines, to tell which ones to send back."""
+    """Check each delivered order file, an empty one too, to tell which ones to send back."""
+    malformed = F.col("status") == "malformed"
     checks = [
-        rows.rule("line_is_record", "validity", F.col("status") == "malformed"),
+        rows.rule("line_is_record", "validity", malformed),
         rows.rule("values_fit_types", "validity", F.col("status") == "bad_value"),
-        rows.not_null("order_id"),
+        rows.rule("order_id_not_null", "completeness", ~malformed & F.isnull("order_id")),
     ]
-    lines = typed_orders(read_table(spark, data_dir, "order_csv"))
-    results = run_suite_by(lines, "orders", checks, by=["file_name"])
+    delivered = read_table(spark, data_dir, "order_csv")
+    results = run_suite_by(typed_orders(delivered), "orders", checks, ["file_name"], delivered)
     return results.select("file_name", "check_name", "total_count", "failed_count", "passed")
 
 
 def orders_asset_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Materialize the orders asset as CSV, then check the stored files for missing order ids."""
     lines = textual_orders(read_table(spark, data_dir, "order_csv"))
-    malformed = F.col("status") == "malformed"
-    orders = lines.where(~malformed).select("order_id", "item_id")
+    malformed, counted = F.col("status") == "malformed", Observation()
+    observed = lines.observe(counted, F.count_if(malformed).alias("malformed"))
+    orders = observed.where(~malformed).select("order_id", "item_id")
     path = f"{output_folder(spark, out_dir)}/orders"
     write_csv(orders, path)
     check = rows.not_null("order_id").named("orders_id_has_no_nulls")
@@ -67,7 +79,7 @@ def orders_asset_check(spark: SparkSession, data_dir: str, out_dir: str | None =
         "total_count",
         "failed_count",
         "passed",
-        lines.agg(F.count_if(malformed)).scalar().alias("malformed_lines"),
+        F.lit(counted.get["malformed"]).cast("long").alias("malformed_lines"),
     )
 
 
@@ -100,6 +112,27 @@ def gated_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return verdicts.join(counts, "load_date", "left").fillna(0, "published_rows")
 
 
+def contract_gated_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    contracts_yaml: str | None = None,
+    offers: Sequence[tuple[str, str]] = OFFERS,
+) -> DataFrame:
+    """Replace each published table only by a version that keeps its contract, key and references.
+
+    `offers` pairs each table with the target that it is to replace, in order.
+    """
+    declared = contracts_yaml or (resources.files(__package__) / "contracts.yml").read_text("utf-8")
+    targets = ContractedTables(spark, declared, output_folder(spark, out_dir))
+    outcomes = [
+        targets.offer(read_as_stored(spark, data_dir, source), source, target)
+        for source, target in offers
+    ]
+    columns = {name: [getattr(row, name) for row in outcomes] for name in Outcome._fields}
+    return inline_table(spark, columns, OUTCOME_SCHEMA)
+
+
 def review_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the reviews into a clean table and a quarantine that says which rules each one broke."""
     folder = output_folder(spark, out_dir)
@@ -147,7 +180,8 @@ def refresh_partitions(
     first_build = _review_summary(reviews.where(~is_new), refreshed=False)
     if not exists(spark, f"{path}/_SUCCESS"):
         replace_table(first_build, path, partition_by="review_date")
-    recompute_partitions(reviews, reviews.where(is_new), "review_date", _review_summary, path)
+    arrived = reviews.where(is_new)
+    recompute_dates(reviews, arrived, "created_at", _review_summary, path, "review_date")
     return read_stored(spark, path, first_build.schema)
 
 

@@ -1,4 +1,4 @@
--- Three row checks on the data lines of each order file.
+-- Whether each order file has data lines, and three row checks on those.
 WITH fields AS (
     SELECT *, CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^",\r\n]*),){6}') THEN [
         if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
@@ -14,6 +14,7 @@ records AS (
 typed AS (
     SELECT
         file_name,
+        line,
         if(regexp_full_match(f[2], '[0-9]{1,18}'), try_cast(f[2] AS BIGINT), NULL) AS order_id,
         if(regexp_full_match(f[3], '[0-9]{1,18}'), try_cast(f[3] AS BIGINT), NULL) AS item_id,
         CASE WHEN regexp_full_match(f[4], '-?[0-9]{1,16}(\.[0-9]{1,2})?')
@@ -28,13 +29,14 @@ typed AS (
 counted AS (
     SELECT
         file_name,
-        count(*) AS total_count,
-        count(*) - count(f) AS line_is_record,
+        count(line) AS total_count,
+        (count(line) = 0)::BIGINT AS has_data,
+        count(line) - count(f) AS line_is_record,
         count(*) FILTER (list_count(f[2:5]) > list_count([
             order_id::TEXT, item_id::TEXT, amount::TEXT, ordered_on::TEXT
         ])) AS values_fit_types,
-        count(*) - count(order_id) AS order_id_not_null
-    FROM typed
+        count(f) - count(order_id) AS order_id_not_null
+    FROM (SELECT DISTINCT file_name FROM order_csv) LEFT JOIN typed USING (file_name)
     GROUP BY file_name
 )
 SELECT file_name, check_name, total_count, failed_count, failed_count = 0 AS passed

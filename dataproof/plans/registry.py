@@ -2,7 +2,9 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,7 +26,11 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, area by area."""
-    modules = (import_module(f"{__package__}.{area}.jobs") for area in AREAS)
+    return jobs_in(*(import_module(f"{__package__}.{area}.jobs") for area in AREAS))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that some modules define, by name."""
     return {
         name: value
         for module in modules
@@ -35,7 +41,7 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The SQL that states what `job` returns with its default arguments, if there is any."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text("utf-8") if statement.is_file() else None
 
 

@@ -5,19 +5,24 @@ A job that returns violations and takes `out_dir` also stores the check's result
 """
 
 import re
+from collections.abc import Mapping
+from datetime import datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataproof.functions.time import instant
 from dataproof.operators.quality import keys, rows
 from dataproof.operators.quality.contract import compare_with_contract
 from dataproof.operators.quality.declared import run_model
 from dataproof.operators.quality.payloads import json_payload
 from dataproof.operators.quality.range_rules import apply_range_rules
+from dataproof.operators.quality.suggestions import by_table, propose_rules, run_rules
 from dataproof.operators.quality.suite import run_suite
-from dataproof.plans.common import ACCOUNT_TYPES, check_table
-from dataproof.sources.tables import inline_table, read_as_stored, read_table
+from dataproof.plans.common import ACCOUNT_TYPES, CUTOFF, check_table, output_folder
+from dataproof.sources.sinks import replace_table
+from dataproof.sources.tables import StoredTables, inline_table, read_as_stored, read_table
 
 USER_CONTRACT = """
     user_id bigint, first_name string, last_name string, email string, phone string,
@@ -30,6 +35,11 @@ ISSUE_FIELDS = {
     "comments": "integer",
     "user.login": "string",
 }
+LOAD_TIMES = {
+    "course_reviews": "loaded_at",
+    "ledger_entries": "booked_at",
+    "asset_events": "received_at",
+}
 
 _COUNTS = ("total_count", "failed_count", "passed")
 
@@ -132,15 +142,37 @@ def inline_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_model_tests(
     spark: SparkSession, data_dir: str, model_yaml: str | None = None
 ) -> DataFrame:
-    """Run every test that a YAML model declares, by default those of the reviews."""
+    """Run every test that a YAML model declares on any table, by default on the reviews."""
     model = model_yaml or (resources.files(__package__) / "course_reviews.yml").read_text("utf-8")
-    names = ("course_reviews", "courses", "app_users")
-    results = run_model(model, {name: read_table(spark, data_dir, name) for name in names})
-    return results.select(
+    return run_model(model, StoredTables(spark, data_dir)).select(
         F.col("asset_key").alias("model_name"), "column_name", "test_name", *_COUNTS
     )
 
 
+def suggest_checks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime = CUTOFF,
+    load_times: Mapping[str, str] = LOAD_TIMES,
+) -> DataFrame:
+    """Store the rules that each column kept in past loads, and test them on the later ones."""
+    tables = {name: read_as_stored(spark, data_dir, name) for name in load_times}
+    is_past = {name: F.col(time) < instant(cutoff) for name, time in load_times.items()}
+    proposals = {name: propose_rules(table.where(is_past[name])) for name, table in tables.items()}
+    stored = replace_table(by_table(proposals), f"{output_folder(spark, out_dir)}/proposed_rules")
+    rules = stored.collect()
+    trials = {
+        name: run_rules(table.where(~is_past[name]), [r for r in rules if r.table_name == name])
+        for name, table in tables.items()
+    }
+    key = ["table_name", "column_name", "rule"]
+    later = by_table(trials).drop("accepted")
+    later = later.toDF(*key, "later_tested", "later_failed", "holds_later")
+    past = stored.withColumn("accepted", F.array_join("accepted", ","))
+    return past.toDF(*key, "accepted", "past_tested", "past_failed").join(later, key)
+
+
 def custom_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two checks written as plain functions, one on single values and one on tables."""
     courses = read_table(spark, data_dir, "courses")

@@ -1,11 +1,13 @@
 """The platform's tables, each stored as `<data_dir>/<name>.parquet`, a file or a folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dataproof.sources.filesystem import entries
+
 _USER = """
     user_id bigint, first_name string, last_name string, email string, account_type string,
     country string, birth_date string, balance decimal(18,2), lat double, lon double,
@@ -53,6 +55,13 @@ SCHEMAS = {
         call_id bigint, request_id bigint, attempt int, task string, model string, prompt string,
         reply string, quality double, cost_micros bigint, latency_ms int, called_at timestamp
     """,
+    "customer": """
+        c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string
+    """,
+    "orders": """
+        o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
+        o_orderdate timestamp_ntz, o_orderpriority string
+    """,
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
@@ -68,6 +77,27 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+class StoredTables(Mapping[str, DataFrame]):
+    """All tables of a folder by name. A table is opened when it is asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark, self._data_dir = spark, data_dir
+        files = (name for name in entries(spark, data_dir) if name.endswith(".parquet"))
+        self._names = sorted(name.removesuffix(".parquet") for name in files)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        read = read_table if name in SCHEMAS else read_as_stored
+        return read(self._spark, self._data_dir, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -43,6 +43,8 @@ def write_awkward_tables(folder, seed=7):
         issue_responses=[_response(random, number) for number in range(300)],
         deck_files=_deck_files(random),
         model_calls=[_call(random, number) for number in range(400)],
+        customer=[{"c_custkey": number} for number in range(5)],
+        orders=[{"o_orderkey": number, "o_custkey": number or None} for number in range(7)],
         documents=[{"doc_id": number, "text": text} for number, text in enumerate(TEXTS)],
     )
 

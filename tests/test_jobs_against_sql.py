@@ -27,7 +27,7 @@ def test_job_equals_its_statement(spark, data_dirs, side_by_side, request, name,
 @pytest.mark.parametrize("name", UNSTATED)
 def test_job_without_a_statement_takes_empty_tables(spark, empty_dir, side_by_side, request, name):
     def case(name):
-        rows_about_the_schema = {"label_check_suite": 2, "catalog_profile": 32}.get(name, 0)
-        assert len(all_jobs()[name](spark, empty_dir).collect()) == rows_about_the_schema
+        fixed_rows = {"label_check_suite": 2, "catalog_profile": 32, "contract_gated_publish": 6}
+        assert len(all_jobs()[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
     side_by_side(request, case)

@@ -1,15 +1,19 @@
 """The physical plans have the shape that large tables need."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dataproof.operators.skew import lookup, with_preceding
+from dataproof.operators.incremental import on_dates_of
+from dataproof.operators.skew import lookup, prefix_scan, with_preceding
 from dataproof.plans.registry import all_jobs
-from tests.support import final_plan, rows_of, table
+from dataproof.sources.tables import read_table
+from dataproof.streaming.deliveries import SeenIds
+from tests.support import at, final_plan, rows_of, table
 
 
 @contextmanager
@@ -91,3 +95,38 @@ def test_a_window_in_stretches_equals_the_plain_window(spark):
     in_stretches = with_preceding(rows, ["key"], ["time"], F.floor(F.col("time") / 20), 3, earlier)
     plain = rows.withColumns(earlier(Window.partitionBy("key").orderBy("time")))
     assert rows_of(in_stretches) == rows_of(plain)
+
+
+def test_a_scan_in_stretches_equals_the_plain_window(spark):
+    rows = spark.range(300).selectExpr("id % 3 as key", "id", "nullif(hash(id) % 9, 0) as value")
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    total, highest = F.sum("value").over(earlier), F.max("value").over(earlier)
+    plain = rows.select("*", F.zeroifnull(total), highest)
+    scanned = prefix_scan(rows, ["key"], "id", F.expr("id div 20"), {"a": "value"}, {"b": "value"})
+    assert rows_of(scanned) == rows_of(plain)
+
+
+def pushed_filters(spark, rows):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    return "".join(part.split("ReadSchema")[0] for part in plan.split("PushedFilters")[1:])
+
+
+@pytest.mark.parametrize("days", [2, 50])
+def test_a_refresh_pushes_the_touched_dates_into_the_scan(spark, sample_dir, days):
+    reviews = read_table(spark, sample_dir, "course_reviews").dropna(subset="created_at")
+    dates = [at("2024-01-29 12:00") - timedelta(2 * back) for back in range(days)]
+    new = table(spark, "created_at timestamp", [(date,) for date in dates])
+    touched = on_dates_of(reviews, new, "created_at").select("created_at")
+    assert pushed_filters(spark, touched).count("GreaterThanOrEqual(created_at") == min(days, 32)
+    times = rows_of(reviews.select("created_at"))
+    assert rows_of(touched) == [row for row in times if row[0].date() in {d.date() for d in dates}]
+
+
+def test_a_lookup_of_delivered_ids_reads_only_the_ranges_of_its_batch(spark, tmp_path):
+    events = spark.range(1_000).select("id", F.timestamp_seconds("id").alias("received_at"))
+    seen = SeenIds(spark, str(tmp_path), "id")
+    seen.record(events.where("id < 900"), 0)
+    new = seen.unseen(events.where("id between 890 and 901"))
+    assert "GreaterThanOrEqual(id,890), LessThanOrEqual(id,901)" in pushed_filters(spark, new)
+    assert rows_of(new.select("id")) == [(900,), (901,)]

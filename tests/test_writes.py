@@ -1,6 +1,7 @@
 """What the jobs leave in their tables, above all when they are run again or stopped."""
 
 import uuid
+from contextlib import suppress
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,9 +20,10 @@ from dataproof.plans.consistency.jobs import replica_repair
 from dataproof.plans.issues.jobs import issue_ingest
 from dataproof.plans.monitoring import jobs as monitoring
 from dataproof.plans.publishing import jobs as publishing
-from dataproof.sources import keyed_table
+from dataproof.sources import keyed_table, merging_table
 from dataproof.sources.csv_files import read_csv, read_delivered_csv, write_csv
 from dataproof.sources.keyed_table import KeyedTable, replacing
+from dataproof.sources.merging_table import MergingTable
 from dataproof.sources.sinks import replace_table
 from dataproof.sources.tables import read_table
 from dataproof.sources.workspace import checkpoint, shared_folder, stage
@@ -228,3 +230,105 @@ def test_a_profile_replaces_only_the_rows_of_its_tables(spark, awkward_dir, empt
     catalog = spark.read.parquet(f"{tmp_path}/column_profiles")
     profiled = rows_of(catalog.groupBy("table_name", "row_count").count())
     assert profiled == [("assets", 36, 10), ("courses", 0, 5)]
+
+
+def running_totals(spark, path):
+    def merge(parts):
+        return parts.groupBy("key").agg(F.sum("total").alias("total"))
+
+    return MergingTable(spark, str(path), counters(spark).schema, merge)
+
+
+def ones(spark, count):
+    return spark.range(count).selectExpr("xxhash64(id) as key", "1L as total")
+
+
+def test_a_small_load_writes_as_little_into_a_table_ten_times_larger(spark, tmp_path):
+    written = []
+    for size in (20_000, 200_000):
+        totals = running_totals(spark, tmp_path / str(size))
+        totals.upsert(ones(spark, size))
+        before = data_files(totals.path)
+        totals.upsert(ones(spark, 100))
+        after = data_files(totals.path)
+        assert before.items() <= after.items()
+        assert rows_of(totals.read().groupBy("total").count()) == [(1, size - 100), (2, 100)]
+        written.append(sum(path.stat().st_size for path in after.keys() - before.keys()))
+    assert written[0] == written[1]
+
+
+def test_compaction_spares_the_large_part_and_survives_stops(spark, tmp_path, monkeypatch):
+    totals, markers, touch = running_totals(spark, tmp_path), [], merging_table.touch
+    totals.upsert(ones(spark, 50_000), "first")
+    large = data_files(tmp_path)
+
+    def stop_now_and_then(session, path):
+        markers.append(path)
+        if len(markers) in (3, 10):
+            raise InterruptedError
+        touch(session, path)
+
+    monkeypatch.setattr(merging_table, "touch", stop_now_and_then)
+    for load in range(11):
+        with suppress(InterruptedError):
+            totals.upsert(ones(spark, 10), load)
+        totals.upsert(ones(spark, 10), load)
+    assert rows_of(totals.read().groupBy("total").count()) == [(1, 49_990), (12, 10)]
+    assert large.items() <= data_files(tmp_path).items()
+    assert totals.read_unmerged().count() == 50_000 + 3 * 10
+
+
+def test_a_blocked_offer_leaves_the_published_table_intact(spark, tmp_path):
+    contracts = """
+        - {name: courses, columns: [{name: id, type: bigint, tests: [unique, not_null]}]}
+        - name: links
+          columns:
+            - {name: a, type: bigint, tests: [relationships: {to: courses, field: id}]}
+            - {name: b, type: bigint, tests: [relationships: {to: courses, field: id}]}
+    """
+    offers = {
+        "early": ("links", "a long, b long", [(1, None)]),
+        "good": ("courses", "id long", [(1,), (2,)]),
+        "repeated": ("courses", "id long", [(7,), (7,), (7,), (None,)]),
+        "reshaped": ("courses", "code long", [(9,)]),
+        "dangling": ("links", "a long, b long", [(7, 9), (1, 7), (1, 2)]),
+        "linked": ("links", "b long, a long", [(1, 2), (None, 1)]),
+    }
+    for name, (_, ddl, values) in offers.items():
+        table(spark, ddl, values).write.parquet(f"{tmp_path}/{name}.parquet")
+    pairs = [(name, offer[0]) for name, offer in offers.items()]
+    job = publishing.contract_gated_publish
+    outcomes = job(spark, tmp_path, f"{tmp_path}/out", contracts, pairs)
+    assert [tuple(row) for row in outcomes.drop("target").collect()] == [
+        ("early", 1, 0, 0, 0, 1, False, 0),
+        ("good", 2, 0, 0, 0, 0, True, 2),
+        ("repeated", 4, 0, 1, 1, 0, False, 2),
+        ("reshaped", 1, 2, 0, 0, 0, False, 2),
+        ("dangling", 3, 0, 0, 0, 2, False, 0),
+        ("linked", 2, 0, 0, 0, 0, True, 2),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/published/courses")) == [(1,), (2,)]
+    assert spark.read.parquet(f"{tmp_path}/out/results").count() == 16
+
+
+def test_a_stale_asset_turns_unhealthy_and_a_repeated_evaluation_adds_nothing(spark, tmp_path):
+    born = at("2024-01-01")
+    data_dir = write_tables(
+        tmp_path / "in",
+        assets=[
+            {"asset_key": "raw", "created_at": born, "max_lag_minutes": 60},
+            {"asset_key": "report", "created_at": at("2024-02-01"), "parents": ["raw", "raw"]},
+        ],
+        asset_events=[(1, "raw", 1, "materialized", at("2024-01-10 11:00"), born)],
+        check_history=[],
+    )
+
+    def health(time):
+        job = monitoring.freshness_health
+        return rows_of(job(spark, data_dir, f"{tmp_path}/out", times=[at(time)]))
+
+    assert health("2024-01-10 12:00")[0] == ("raw", True, 0, 1, 1, "healthy", 0)
+    assert health("2024-01-10 12:01") == health("2024-01-10 12:01") == [
+        ("raw", False, 1, 2, 1, "unhealthy", 0),
+        ("report", None, 0, 0, 0, "unknown", 1),
+    ]
