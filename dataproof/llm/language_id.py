@@ -33,7 +33,7 @@ _FEATURES = 1 << _FEATURE_BITS
 # Knuth's multiplier for hashing 32-bit words.
 _MULTIPLIER = np.uint32(2654435761)
 _LENGTH_BANDS = 32
-_CLUSTERING_ROUNDS = 8
+_CLUSTERING_STEPS = 8
 _VERDICT = "struct<lang string, score double, rejected boolean, length_band int>"
 
 
@@ -208,7 +208,7 @@ class _Grams:
 def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
     """A cluster that ends up without texts has the zero vector, which attracts nothing."""
     members, vector = np.arange(len(vectors.sizes)) % clusters, owners_of(vectors.sizes)
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         cells = members[vector] * _FEATURES + vectors.features
         sums = np.bincount(cells, vectors.weights, clusters * _FEATURES).reshape(clusters, -1)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)

@@ -26,7 +26,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # There are at most three to this power different ballots, and only their counts are collected.
 MAX_LABELLERS = 12
 
-_EM_ROUNDS = 200
+_EM_STEPS = 200
 _ASSUMED_ACCURACY = 0.8
 _TRAINING_STEPS = 1_000
 _TEXTS_PER_STEP = 32
@@ -83,7 +83,7 @@ class LabelModel:
             return (right + _ASSUMED_ACCURACY) / (cast + 1)
 
         good = 1 - np.minimum((ballots == BAD).sum(1) / 2, 1)
-        for _ in range(_EM_ROUNDS):
+        for _ in range(_EM_STEPS):
             share = (counts @ good + 1) / (counts.sum() + 2)
             model = cls(share, accuracy(GOOD, counts * good), accuracy(BAD, counts * (1 - good)))
             before, good = good, model.posterior(ballots)
