@@ -143,17 +143,20 @@ def _compare(
         return from_lists(rows["cells"])[0].reshape(len(rows), lattice.tables, -1)
 
     nodes, copies = residents["node"].to_numpy(), residents["copies"].to_numpy()
-    units, homes = _units(residents), cells_of(residents)[:, :, :1]
+    units, earlier = _units(residents), cells_of(residents)[:, : residents["table"][0].as_py(), 0]
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes))
     for batch in visitors:
         for start in range(0, len(batch), _VECTORS_PER_STEP):
             guests = batch.slice(start, _VECTORS_PER_STEP)
-            guest_nodes, probed = guests["node"].to_numpy(), cells_of(guests)
-            close = _units(guests) @ units.T >= threshold
-            guest, host = np.nonzero(close & (guest_nodes[:, None] < nodes))
-            for earlier in range(residents["table"][0].as_py()):
-                new = (probed[guest, earlier] != homes[host, earlier]).all(1)
-                guest, host = guest[new], host[new]
+            guest_nodes = guests["node"].to_numpy()
+            new = (_units(guests) @ units.T >= threshold) & (guest_nodes[:, None] < nodes)
+            for table, homes in enumerate(earlier.T):
+                if new.any():
+                    cells, home = np.unique(homes, return_inverse=True)
+                    new &= (cells_of(guests)[:, table, :, None] != cells).all(1)[:, home]
+            if not new.any():
+                continue
+            guest, host = np.nonzero(new)
             linked, first, which = np.unique(guest, return_index=True, return_inverse=True)
             merge_roots(roots, host, host[first][which])
             links += np.bincount(host, guests["copies"].to_numpy()[guest], len(nodes))
