@@ -222,26 +222,29 @@ def _test_hubs(sets: DataFrame, hubs: DataFrame, threshold: Fraction) -> DataFra
     )
 
 
-def _seats(sets: DataFrame, members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Seat the sets so that each pair of candidates still open meets in exactly one pack.
+def _families(members: DataFrame, pack_tokens: int) -> DataFrame:
+    """Add each member's `family`, the number of `packs` that it fills, and its `home` pack.
 
-    The settled members of a hub are a family apart from the others, and need not meet one another.
-    Of two families the smaller visits the larger, and within one, a pack visits the later ones.
+    The settled members of a hub are a family apart from its others.
     """
     kin = members.withColumn("family", 2 * F.col("hub") + F.col("settled").cast("long"))
-    packs = F.ceil(F.sum("load") / similarity.pack_tokens).alias("packs")
+    packs = F.ceil(F.sum("load") / pack_tokens).alias("packs")
     sized = lookup(kin, kin.groupBy("family").agg(packs), "family")
-    placed = stage(sized.withColumn("home", home_pack("node", "packs")).drop("load"))
+    return sized.withColumn("home", home_pack("node", "packs")).drop("load")
+
 
+def _visits(sets: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The join on prefix tokens: each `node` with every `host` family that may hold a link for it.
+
+    Of two families the smaller visits the larger, and a settled one need not visit itself.
+    """
     standing = F.struct("packs", "family").alias("standing")
-    prefixes = _prefixes(sets, similarity.ratio).drop("typical")
-    postings = _postings(
-        prefixes.join(placed.select("node", "settled", standing), "node"), similarity.ratio
-    )
+    prefixes = _prefixes(sets, threshold).join(placed.select("node", "settled", standing), "node")
+    postings = _postings(prefixes, threshold)
     hosts = postings.groupBy("token", F.col("standing").alias("host")).agg(
         F.min("size").alias("least"), F.max("reach").alias("farthest"), F.count("*").alias("sets")
     )
-    visits = stage(
+    return (
         postings.join(hosts, "token")
         .where("least <= reach and size <= farthest")
         .where("standing < host or standing = host and not settled and sets > 1")
@@ -249,6 +252,15 @@ def _seats(sets: DataFrame, members: DataFrame, similarity: Similarity, stage: S
         .distinct()
     )
 
+
+def _seats(sets: DataFrame, members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """Seat the sets so that each pair of candidates still open meets in exactly one pack.
+
+    Within its own family a node visits its `own_pack` and the later ones. Its `known` partner is
+    the hub against which it was verified before.
+    """
+    placed = stage(_families(members, similarity.pack_tokens))
+    visits = stage(_visits(sets, placed, similarity.ratio))
     at_home = F.col("host.family") == F.col("family")
     visited = F.sequence(F.when(at_home, F.col("home")).otherwise(0), F.col("host.packs") - 1)
     visitors = visits.join(placed, "node").withColumn("pack", F.explode(visited))

@@ -6,8 +6,8 @@ of the automaton that it can reach, and walks through that from left to right.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -89,8 +89,7 @@ def score_texts(
         )
 
 
-@dataclass(frozen=True)
-class _Grams:
+class _Grams(NamedTuple):
     """The distinct n-grams of one length in a block, by ascending key."""
 
     keys: np.ndarray
@@ -125,6 +124,37 @@ class _Stream:
             shorter = keys
 
 
+class _Level(NamedTuple):
+    """The n-grams of one length that were seen in training.
+
+    Each has the chance of its last token after the others. As a history it has a weight that it
+    leaves to its suffix, out of its whole mass. `suffixes` are places in the level before.
+    """
+
+    keys: np.ndarray
+    chances: np.ndarray
+    weights: np.ndarray
+    masses: np.ndarray
+    suffixes: np.ndarray
+    ends_text: np.ndarray
+
+    @classmethod
+    def root(cls, events: int) -> "_Level":
+        """The empty history, which adds one to the count of every token."""
+        fields = (np.uint64(0), 1 / events, events, events, _ROOT, False)
+        return cls(*(np.array([value]) for value in fields))
+
+    def extended(self, grams: _Grams, counts: np.ndarray, prior: float) -> "_Level":
+        """The next level, from the n-grams that are one token longer and their counts."""
+        seen, places = counts > 0, pd.Index(self.keys)
+        history = places.get_indexer(grams.histories[seen])
+        suffixes = places.get_indexer(grams.suffixes[seen])
+        counts, ends_text = counts[seen], grams.last_tokens[seen] == _END
+        chances = (counts + self.weights[history] * self.chances[suffixes]) / self.masses[history]
+        weights = prior * counts**_PRIOR_GROWTH
+        return _Level(grams.keys[seen], chances, weights, counts + weights, suffixes, ends_text)
+
+
 class _Automaton:
     """A state per n-gram seen in training, and the root for the empty history.
 
@@ -132,31 +162,20 @@ class _Automaton:
     Where there is none, the failure arc leads to the state's suffix at the cost of its backoff.
     """
 
-    def __init__(
-        self, grams: Iterator[_Grams], totals: list[np.ndarray], events: int, prior: float
-    ) -> None:
-        self._order, self._unknown = len(totals), -np.log10(events)
-        keys, chance = np.zeros(1, np.uint64), np.array([1 / events])
-        weight, mass = np.array([float(events)]), np.array([float(events)])
-        levels, first = [(keys, chance, np.ones(1), np.array([_ROOT]), np.zeros(1, bool))], 0
-        for level, counts in zip(grams, totals):
-            seen, shorter = counts > 0, pd.Index(keys)
-            history = shorter.get_indexer(level.histories[seen])
-            suffix = shorter.get_indexer(level.suffixes[seen])
-            keys, counts = level.keys[seen], counts[seen]
-            chance = (counts + weight[history] * chance[suffix]) / mass[history]
-            weight = prior * counts**_PRIOR_GROWTH
-            mass = counts + weight
-            closes = level.last_tokens[seen] == _END
-            levels.append((keys, chance, weight / mass, first + suffix, closes))
-            first += len(shorter)
-        self._keys, chances, backoffs, self._failures, closes = map(np.concatenate, zip(*levels))
-        self._arcs = pd.Index(self._keys)
-        self._weights, self._backoffs = np.log10(chances), np.log10(backoffs)
-        self._targets = np.arange(len(self._keys))
+    def __init__(self, levels: list[_Level]) -> None:
+        states = _Level(*map(np.concatenate, zip(*levels)))
+        sizes = np.array([len(level.keys) for level in levels])
+        firsts = offsets_of(sizes)[:-1]
+        self._order = len(levels) - 1
+        self._keys, self._arcs = states.keys, pd.Index(states.keys)
+        self._weights = np.log10(states.chances)
+        self._unknown = self._weights[_ROOT]
+        self._failures = states.suffixes + np.repeat([_ROOT, *firsts[:-1]], sizes)
+        self._backoffs = np.log10(states.weights / states.masses)
         # An end leads to the end alone, and the longest n-grams, never extended, to their suffix.
-        self._targets[closes] = closes.argmax()
-        self._targets[first:] = self._targets[self._failures[first:]]
+        self._targets = np.arange(len(states.keys))
+        self._targets[states.ends_text] = states.ends_text.argmax()
+        self._targets[firsts[-1] :] = self._targets[self._failures[firsts[-1] :]]
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, given those before it.
@@ -215,7 +234,10 @@ def _score_block(
     block: pa.RecordBatch, totals: list[np.ndarray], events: int, prior: float
 ) -> pa.Table:
     stream = _Stream(block["text"])
-    automaton = _Automaton(stream.grams(len(totals)), totals, events, prior)
+    levels = [_Level.root(events)]
+    for grams, counts in zip(stream.grams(len(totals)), totals):
+        levels.append(levels[-1].extended(grams, counts, prior))
+    automaton = _Automaton(levels)
     known, base = automaton.from_root(stream.tokens)
     offsets = offsets_of(stream.lengths)
     return pa.table(
