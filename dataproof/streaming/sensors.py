@@ -4,7 +4,7 @@ A sensor ignores rows received more than `lateness` after they happened, and rep
 soon as no other row can change it. `set_aside` and `horizon` are those of `Sensor`.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +85,7 @@ def watch_deadlines(
 
     def step(rows: DataFrame, since: datetime, until: datetime) -> tuple[DataFrame, DataFrame]:
         updates = rows.where(is_update())
-        first, last = max(since, start), until - timedelta.resolution
+        first, last = max(since, start), min(until - timedelta.resolution, datetime.now(UTC))
         verdicts = deadline_verdicts(assets, updates, schedule, window, first, last)
         return verdicts, updates.where(F.col("event_time") >= instant(until - window))
 
