@@ -1,6 +1,5 @@
 """The physical plans have the shape that large tables need."""
 
-from contextlib import contextmanager
 from datetime import timedelta
 from random import Random
 
@@ -13,18 +12,7 @@ from dataproof.operators.skew import lookup, prefix_scan, with_preceding
 from dataproof.plans.registry import all_jobs
 from dataproof.sources.tables import read_table
 from dataproof.streaming.deliveries import SeenIds
-from tests.support import at, final_plan, rows_of, table
-
-
-@contextmanager
-def settings(spark, changed):
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changed:
-            spark.conf.unset(key)
+from tests.support import at, final_plan, rows_of, settings, table
 
 
 def plan_of(spark, data_dir, name):
