@@ -14,13 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.values import is_true, quoted
+from dataproof.llm.cliques import find_cliques
 from dataproof.llm.lattice import LatticeHash
 from dataproof.llm.support.arrays import from_lists, merge_roots, to_lists
-from dataproof.llm.support.packs import home_pack, visit_packs
+from dataproof.llm.support.packs import home_pack, seat, visit_packs
 from dataproof.llm.support.scratch import Stage, materialize, scratch_tables
 from dataproof.operators.graphs.components import connected_components
 from dataproof.operators.skew import lookup
 
+_CELL = ("space", "cell", "table")
+# The members of a cell form a group for each clique among them, and one of all the others.
+_GROUP = (*_CELL, "host")
+_PACK = (*_GROUP, "pack")
+_NO_CLIQUE = -1
 _VECTORS_PER_STEP = 512
 
 
@@ -42,8 +48,8 @@ def near_duplicate_vectors(
     non-null value in that column are compared. No link is false. A pair right at the threshold is
     found with probability `recall`, a closer one more surely, and equal vectors always.
 
-    A cell with many vectors is split into packs of about `pack_size`. Counting the links of a
-    crowd of distinct near copies takes its square in multiplications, spread over those packs.
+    A cell with many vectors is split into packs of about `pack_size`. Those close to its centre are
+    known to link and are not compared. Each of the others is compared with the whole crowd.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Repeated rows get a row each and link with one
@@ -66,11 +72,12 @@ def near_duplicate_vectors(
         largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
         lattice = LatticeHash.tuned(largest, threshold, recall, probes, seed)
         hashed = stage(_with_cells(nodes, lattice))
-        seats = _seats(hashed, lattice, pack_size, stage).join(hashed.drop("space"), "node")
+        first_table = hashed.withColumn("cells", F.slice("cells", 1, probes + 1))
+        cliques = find_cliques(first_table, pack_size, threshold, stage)
+        seats = _seats(hashed, cliques, lattice, pack_size, stage)
         compare = partial(_compare, lattice=lattice, threshold=threshold)
-        pack = ["space", "cell", "table", "pack"]
-        found = stage(visit_packs(seats, pack, compare, ["node", "other", "links"]))
-        verdicts = materialize(_verdicts(nodes, found))
+        found = visit_packs(seats, _PACK, compare, ["node", "other", "links"])
+        verdicts = materialize(_verdicts(nodes, stage(found.union(cliques))))
     judged = lookup(usable.select("id", "digest"), verdicts, "digest", "inner")
     alone = rows.where("digest is null").selectExpr("id", "0L as n_links", "id as component_id")
     return (
@@ -109,26 +116,34 @@ def _with_cells(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
     return needed.mapInArrow(add_cells, f"{needed.schema.toDDL()}, cells array<long>")
 
 
-def _seats(hashed: DataFrame, lattice: LatticeHash, pack_size: int, stage: Stage) -> DataFrame:
-    """A node resides in its own cells, and visits those of its cells that hold a later node."""
-    cell, width = ["space", "cell", "table"], lattice.probes + 1
-    entries = hashed.select("node", "space", F.posexplode("cells").alias("place", "cell"))
-    entries = entries.withColumn("table", F.expr(f"place div {width}"))
-    homes = entries.where(F.col("place") % width == 0)
-    occupied = homes.groupBy(*cell).agg(
+def _seats(
+    hashed: DataFrame, cliques: DataFrame, lattice: LatticeHash, pack_size: int, stage: Stage
+) -> DataFrame:
+    """A node resides in its own cells. In all of its cells it visits the groups that hold a later
+    node, except for its own clique."""
+    width = lattice.probes + 1
+    entries = (
+        hashed.join(cliques, "node", "left")
+        .fillna(_NO_CLIQUE, "clique")
+        .select("node", "space", "clique", F.posexplode("cells").alias("place", "cell"))
+        .withColumn("table", F.expr(f"place div {width}"))
+    )
+    homes = entries.where(F.col("place") % width == 0).withColumnRenamed("clique", "host")
+    groups = homes.groupBy(*_GROUP).agg(
         F.max("node").alias("last"), F.ceil(F.count("*") / pack_size).alias("packs")
     )
-    met = lookup(entries.drop("place"), occupied, cell, "inner").where("node < last")
-    visits = stage(met.select(*cell, "packs", "node"))
-    residents = lookup(homes, visits.select(*cell, "packs").distinct(), cell, "inner")
-
-    def seated(rows: DataFrame, pack: Column, visiting: bool) -> DataFrame:
-        return rows.select(*cell, "node", pack.alias("pack"), F.lit(visiting).alias("visiting"))
-
-    every_pack = F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
-    return seated(residents, home_pack("node", "packs"), False).union(
-        seated(visits, every_pack, True)
+    visits = stage(
+        lookup(entries, groups, _CELL, "inner")
+        .where(f"node < last and (clique != host or clique = {_NO_CLIQUE})")
+        .select(*_GROUP, "packs", "node")
     )
+    residents = lookup(homes, visits.drop("node").distinct(), _GROUP, "inner")
+    every_pack = F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
+    return seat(
+        residents.select(*_GROUP, "node", home_pack("node", "packs").alias("pack")),
+        visits.select(*_GROUP, "node", every_pack.alias("pack")),
+        _PACK,
+    ).join(hashed.drop("space"), "node")
 
 
 def _compare(

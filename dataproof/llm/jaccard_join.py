@@ -24,13 +24,15 @@ from dataproof.functions.values import quoted
 from dataproof.llm.prefix_index import PrefixIndex
 from dataproof.llm.shingles import rare_first_sets
 from dataproof.llm.support.arrays import from_lists, merge_roots
-from dataproof.llm.support.packs import home_pack, visit_packs
+from dataproof.llm.support.packs import home_pack, seat, visit_packs
 from dataproof.llm.support.scratch import Stage, materialize, scratch_tables
 from dataproof.llm.support.tally import BLOCK_BYTES
 from dataproof.llm.support.tasks import text_of
 from dataproof.operators.graphs.components import connected_components
 from dataproof.operators.skew import lookup
 
+_PACK = ("family", "pack")
+
 
 class Similarity(NamedTuple):
     """When two texts link, and the sizes of the parts in which a task handles them."""
@@ -105,7 +107,7 @@ def similar_pairs(
         )
         seats = _seats(sets, untested, similarity, stage)
         compare = partial(_all_links, threshold=similarity.ratio)
-        links = visit_packs(seats, ["family", "pack"], compare, ["node", "other", "overlap"])
+        links = visit_packs(seats, _PACK, compare, ["node", "other", "overlap"])
         named = sets.select("node", "first.key.id", "size")
         ends = links.join(named, "node").join(named.toDF("other", "other_id", "more"), "other")
         pairs = ends.selectExpr(
@@ -126,7 +128,7 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, similarity: Simil
         members = stage(_test_hubs(sets, _hubs(sets, similarity.ratio), similarity.ratio))
         seats = _seats(sets, members, similarity, stage)
         compare = partial(_spanning_links, threshold=similarity.ratio)
-        links = visit_packs(seats, ["family", "pack"], compare, ["id", "other"])
+        links = visit_packs(seats, _PACK, compare, ["id", "other"])
         spokes = members.where("settled and node != hub").select("node", "hub")
         labels = connected_components(links.union(spokes)).toDF("node", "component")
         labelled = sets.join(labels, "node", "left").select(
@@ -263,20 +265,15 @@ def _seats(sets: DataFrame, members: DataFrame, similarity: Similarity, stage: S
     visits = stage(_visits(sets, placed, similarity.ratio))
     at_home = F.col("host.family") == F.col("family")
     visited = F.sequence(F.when(at_home, F.col("home")).otherwise(0), F.col("host.packs") - 1)
-    visitors = visits.join(placed, "node").withColumn("pack", F.explode(visited))
-    visitors = visitors.withColumns(
-        {"own_pack": at_home & (F.col("pack") == F.col("home")), "visiting": F.lit(True)}
-    ).withColumn("family", F.col("host.family"))
-    residents = lookup(placed, visits.select("host.family").distinct(), "family", "left_semi")
-    residents = residents.withColumns(
-        {"pack": F.col("home"), "own_pack": F.lit(True), "visiting": F.lit(False)}
-    )
     known = F.when(F.col("tested"), F.col("hub")).otherwise(-1).alias("known")
-    return (
-        residents.unionByName(visitors.drop("host"))
-        .select("family", "pack", "visiting", "own_pack", "node", known)
-        .join(sets.select("node", "size", "tokens"), "node")
-    )
+    own_pack = (at_home & (F.col("pack") == F.col("home"))).alias("own_pack")
+    visitors = visits.join(placed, "node").withColumn("pack", F.explode(visited))
+    residents = placed.withColumns({"pack": F.col("home"), "own_pack": F.lit(True)})
+    return seat(
+        residents.select(*_PACK, "node", known, "own_pack"),
+        visitors.select("host.family", "pack", "node", known, own_pack),
+        _PACK,
+    ).join(sets.select("node", "size", "tokens"), "node")
 
 
 def _matches(

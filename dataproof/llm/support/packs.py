@@ -1,8 +1,9 @@
 """Comparing rows within groups of any size, without a row per pair.
 
 The members of a group are dealt into packs of bounded size, in which they are *residents*. A row
-that has to be compared with a group is sent to each of its packs as a *visitor*. A task holds the
-residents of one pack at a time and streams the visitors past them.
+that has to be compared with a group is sent to each of its packs as a *visitor*. A pack with many
+visitors receives them in *shifts*, which run side by side. A task holds the residents of one pack
+at a time and streams the visitors of one shift past them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.llm.support.arrays import run_offsets
+from dataproof.operators.skew import lookup
 
 # Takes the residents of a pack and its visitors, and yields whole-number columns.
 Visit = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[Sequence[np.ndarray]]]
 
+_VISITORS_PER_SHIFT = 4_096
 _ROWS_PER_BATCH = 10_000
 
 
@@ -27,13 +30,26 @@ def home_pack(node: str, packs: str) -> Column:
     return F.pmod(F.xxhash64(node), F.col(packs))
 
 
+def seat(residents: DataFrame, visitors: DataFrame, pack: Sequence[str]) -> DataFrame:
+    """Both kinds of rows, which need a `node`, with their `shift` and whether they are `visiting`.
+
+    The residents of a pack without visitors are left out.
+    """
+    needed = F.ceil(F.count("*") / _VISITORS_PER_SHIFT).alias("shifts")
+    own = F.array(F.pmod(F.xxhash64("node", *pack), F.col("shifts")))
+    attended = F.when(F.col("visiting"), own).otherwise(F.sequence(F.lit(0), F.col("shifts") - 1))
+    rows = residents.withColumn("visiting", F.lit(False)).unionByName(
+        visitors.withColumn("visiting", F.lit(True))
+    )
+    sized = lookup(rows, visitors.groupBy(*pack).agg(needed), pack, "inner")
+    return sized.withColumn("shift", F.explode(attended)).drop("shifts")
+
+
 def visit_packs(
     seats: DataFrame, pack: Sequence[str], visit: Visit, columns: Sequence[str]
 ) -> DataFrame:
-    """Run `visit` on every pack that has both residents and visitors.
-
-    `seats` have the whole-number columns named in `pack` and a boolean `visiting`.
-    """
+    """Run `visit` on every shift of the packs of `seats`, which whole-number columns name."""
+    pack = [*pack, "shift"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]:
         for batch in batches:

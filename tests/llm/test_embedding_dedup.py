@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
+from dataproof.llm import embedding_dedup
 from dataproof.llm.embedding_dedup import near_duplicate_vectors
 from dataproof.llm.lattice import nearest_points, shortest_vectors
+from dataproof.llm.support import packs
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, rows_of
 
@@ -53,6 +55,27 @@ def test_a_crowd_split_into_packs_is_counted_exactly_and_a_chain_is_one_group(sp
     assert found[:, 2].tolist() == [0] * 255 + [255] * 12 + list(range(267, 367))
 
 
+def test_the_rim_of_a_crowd_is_compared_with_all_of_it_in_shifts(spark, monkeypatch):
+    monkeypatch.setattr(packs, "_VISITORS_PER_SHIFT", 40)
+    random = np.random.default_rng(3)
+    centre = np.repeat(units(random.normal(size=(1, 32))), 300, axis=0)
+    matrix = turned(random, centre, random.uniform(0.985, 1, (300, 1)))
+    found = search(spark, matrix, pack_size=32, recall=1 - 1e-9)
+    assert (found[:, 1] == (matrix @ matrix.T >= 0.98).sum(1) - 1).all()
+
+
+def test_a_tight_crowd_needs_no_comparisons(spark, monkeypatch):
+    seated = []
+
+    def counting(seats, *arguments):
+        seated.append(seats.count())
+        return packs.visit_packs(seats, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "visit_packs", counting)
+    found = search(spark, 1 + np.random.default_rng(4).normal(0, 0.002, (5_000, 16)))
+    assert (found[:, 1:3] == [4_999, 0]).all() and seated == [0]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(2 * unusable)]

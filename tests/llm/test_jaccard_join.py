@@ -13,6 +13,7 @@ from dataproof.llm.jaccard_join import (
     similar_pairs,
 )
 from dataproof.llm.prefix_index import PrefixIndex
+from dataproof.llm.support import packs
 from dataproof.llm.support.arrays import offsets_of
 from tests.llm.corpora import documents, odd_rows, prose, spaced_words
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -42,7 +43,8 @@ def links_by_brute_force(sets, threshold):
 
 
 @pytest.mark.parametrize("words, threshold", [(5, 0.8), (2, 0.9)])
-def test_groups_and_pairs_equal_brute_force(spark, words, threshold):
+def test_groups_and_pairs_equal_brute_force(spark, monkeypatch, words, threshold):
+    monkeypatch.setattr(packs, "_VISITORS_PER_SHIFT", 7)
     rows = edited_copies(words)
     similarity = Similarity(words, threshold, block_bytes=9_000, pack_tokens=400)
     sets = {doc_id: shingle_set(text, words) for doc_id, text in rows}
