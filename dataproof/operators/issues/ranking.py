@@ -60,7 +60,7 @@ def _learned_score(marked: DataFrame) -> Column:
 
 def _candidate_pairs(issues: DataFrame, count: int) -> DataFrame:
     """The candidates of each new or marked issue, with their `features`."""
-    embedded = tf_idf(issues, ["issue_id", "repo"], issue_text())
+    embedded = checkpoint(tf_idf(issues, ["issue_id", "repo"], issue_text()))
     index = build_index(embedded, "issue_id", _INDEXED_COSINE, miss_rate=0.02, scope="repo")
     neighbours = unbeaten_predecessors(index, count, _LOWEST_COSINE).select(
         F.col("id").alias("issue_id"), F.col("other").alias("original_id"), "similarity"

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from dataproof.functions.binding import bind
+from dataproof.functions.binding import bind, computed_once
 from dataproof.operators.similarity.encoders import unit_length
 from dataproof.operators.similarity.kernels import load_vectors, scramble
 from dataproof.operators.skew import lookup
-from dataproof.sources.workspace import checkpoint, stage
+from dataproof.sources.workspace import stage
 
 _TUNING_VECTORS = 300
 _TUNING_HASHES = 64
@@ -35,6 +35,7 @@ class VectorIndex:
     copies: DataFrame
     vectors: DataFrame
     members: DataFrame
+    member_count: int
     largest_bucket: int
 
 
@@ -49,21 +50,27 @@ def build_index(
 
     Ids must be distinct integers. `miss_rate` is the chance for a pair exactly at `cosine`; it
     falls fast for closer ones. Only records with the same `scope` can meet. Zero vectors and those
-    with a null or infinite component resemble nothing, not even each other.
+    with a null or infinite component resemble nothing, not even each other. `records` are
+    read more than once, so store them if they are costly to compute.
     """
     if not (0 < cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("The cosine and the miss rate must lie between 0 and 1.")
-    prepared = checkpoint(
-        records.select(
-            F.col(id_column).cast("long").alias("id"),
-            F.xxhash64(scope or F.lit(0)).alias("scope"),
-            _unit_vector(records).alias("vector"),
-        )
+    embedding = F.col("embedding")
+    if isinstance(records.schema["embedding"].dataType, MapType):
+        embedding = F.sort_array(F.map_entries(embedding))
+    digest = F.array(*(F.xxhash64(F.lit(seed), "scope", "embedding") for seed in (1, 2)))
+    digested = records.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.xxhash64(scope or F.lit(0)).alias("scope"),
+        embedding.alias("embedding"),
+    ).withColumn("digest", F.array_append(digest, F.size("embedding").cast("long")))
+    originals = stage(
+        digested.groupBy("digest", "scope", "embedding")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
+        .withColumn("vector", computed_once(_unit_vector(records)))
+        .dropna(subset="vector")
+        .drop("embedding")
     )
-    digest = F.array(*(F.xxhash64(F.lit(seed), "scope", "vector") for seed in (1, 2)))
-    digested = prepared.withColumn("digest", digest)
-    alike = digested.dropna(subset="vector").groupBy("digest", "scope", "vector")
-    originals = stage(alike.agg(F.min("id").alias("id"), F.max("id").alias("last")))
     copies = digested.join(
         originals.select("digest", F.col("id").alias("original")), "digest", "left"
     ).select("id", F.coalesce("original", "id").alias("original"))
@@ -78,11 +85,12 @@ def build_index(
     )
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stage(lookup(postings, sizes, "bucket", "inner"))
-    return VectorIndex(copies, vectors, members, members.agg(F.max("size")).first()[0] or 0)
+    member_count, largest_bucket = members.agg(F.count("*"), F.max("size")).first()
+    return VectorIndex(copies, vectors, members, member_count, largest_bucket or 0)
 
 
 def _unit_vector(records: DataFrame) -> Column:
-    """`embedding` in the form that the kernels take, or null if it has no direction."""
+    """`embedding`, a map as its entries, in the kernels' form; null if it has no direction."""
 
     def build(weights: Column, *terms: Column) -> Column:
         def if_usable(unit: Column) -> Column:
@@ -96,8 +104,7 @@ def _unit_vector(records: DataFrame) -> Column:
         return build(entries["value"], terms.alias("terms"))
 
     if isinstance(records.schema["embedding"].dataType, MapType):
-        weighted = F.filter(F.map_entries("embedding"), lambda entry: entry["value"] != 0)
-        return bind(F.sort_array(weighted), build_sparse)
+        return bind(F.filter("embedding", lambda entry: entry["value"] != 0), build_sparse)
     return build(F.col("embedding"))
 
 

@@ -135,7 +135,7 @@ def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
             F.min("other").alias("other"), F.min_by("similarity", "other").alias("similarity")
         )
 
-    links = compare_all(index.vectors, index.members.where(~_crowded()), threshold, _pick_earliest)
+    links = compare_all(index, ~_crowded(), threshold, _pick_earliest)
     if index.largest_bucket <= CROWDED:
         return lowest(links)
 
@@ -174,7 +174,7 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
     only pairs never compared are already connected.
     """
     vectors, everyone = index.vectors, F.lit(True)
-    links = compare_all(vectors, index.members.where(~_crowded()), threshold, _pick_spanning)
+    links = compare_all(index, ~_crowded(), threshold, _pick_spanning)
     if index.largest_bucket <= CROWDED:
         return connected_components(links)
 
@@ -204,7 +204,7 @@ def _nearest_matches(
     With `earlier_only`, they include the nearest before each of its copies.
     """
     pick = partial(_pick_leaders if earlier_only else _pick_nearest, count=count)
-    links = compare_all(index.vectors, index.members.where(~_crowded()), threshold, pick)
+    links = compare_all(index, ~_crowded(), threshold, pick)
     if index.largest_bucket > CROWDED:
         roles = burst_roles(index.members.where(_crowded()), index.vectors, count + 1, earlier_only)
         more = compare_some(index.vectors, roles, F.lit(True), F.col("target"), threshold, pick)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dataproof.operators.similarity.index import VectorIndex
 from dataproof.operators.similarity.kernels import load_vectors
 from dataproof.operators.skew import lookup
 from dataproof.sources.workspace import checkpoint
@@ -46,11 +47,11 @@ class Tile:
 Pick = Callable[[Tile], pa.Table]
 
 
-def compare_all(vectors: DataFrame, members: DataFrame, threshold: float, pick: Pick) -> DataFrame:
-    """Compare all `members (bucket, id, size)` of each bucket, keeping the links `pick` chooses."""
-    both = {"probe": F.lit(True), "target": F.lit(True)}
-    roles = members.withColumns({**both, "probes": F.col("size"), "targets": F.col("size")})
-    return _compare(vectors, roles, threshold, pick)
+def compare_all(index: VectorIndex, buckets: Column, threshold: float, pick: Pick) -> DataFrame:
+    """Compare all members of each of the chosen `buckets`, keeping the links that `pick` does."""
+    sizes = {"probes": F.col("size"), "targets": F.col("size")}
+    roles = index.members.withColumns({"probe": F.lit(True), "target": F.lit(True), **sizes})
+    return _compare(index.vectors, roles.where(buckets), index.member_count, threshold, pick)
 
 
 def compare_some(
@@ -71,10 +72,13 @@ def compare_some(
         F.count_if("probe").alias("probes"), F.count_if("target").alias("targets")
     )
     active = counts.where("probes > 0 and targets > 0")
-    return _compare(vectors, checkpoint(lookup(roles, active, "bucket", "inner")), threshold, pick)
+    roles = checkpoint(lookup(roles, active, "bucket", "inner"))
+    return _compare(vectors, roles, roles.count(), threshold, pick)
 
 
-def _compare(vectors: DataFrame, roles: DataFrame, threshold: float, pick: Pick) -> DataFrame:
+def _compare(
+    vectors: DataFrame, roles: DataFrame, members: int, threshold: float, pick: Pick
+) -> DataFrame:
     def multiply(rows: pa.Table) -> pa.Table:
         ids, scopes = rows["id"].to_numpy(), rows["scope"].to_numpy()
 
@@ -88,7 +92,7 @@ def _compare(vectors: DataFrame, roles: DataFrame, threshold: float, pick: Pick)
         lasts, matches = rows["last"].to_numpy()[probes], eligible & (cosines >= threshold)
         return pick(Tile(ids[probes], lasts, ids[targets], cosines, matches))
 
-    packs = roles.count() // _MEMBERS_PER_PACK + 1
+    packs = members // _MEMBERS_PER_PACK + 1
     return (
         roles.join(vectors, "id")
         .select("id", "last", "scope", "vector", F.inline(_seats(packs)))

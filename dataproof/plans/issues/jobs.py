@@ -80,7 +80,7 @@ def similar_issues(
 ) -> DataFrame:
     """Suggest for each issue the most similar reports of any repo, as possible duplicates."""
     embedded = _embedded(ingest.current_issues(_responses(spark, data_dir)), encode)
-    index = build_index(embedded, "issue_id", threshold, miss_rate=0.02)
+    index = build_index(checkpoint(embedded), "issue_id", threshold, miss_rate=0.02)
     return search.nearest_neighbours(index, count, threshold).withColumnsRenamed(
         {"id": "issue_id", "other": "similar_id"}
     )
