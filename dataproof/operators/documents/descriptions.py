@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dataproof.functions.binding import computed_once
 from dataproof.functions.paths import file_name
 from dataproof.functions.replies import ACTION_OPENERS
 from dataproof.functions.text import (
@@ -76,11 +77,12 @@ def excerpts(
     opening = F.when(kind == PDF, leading_pages(page_texts, pages)).when(
         kind == MARKDOWN, skip_lines(content, front_matter_lines)
     )
-    return files.withColumn("opening", opening).select(
+    excerpt = strip_final_line_feeds(cut_to_bytes(F.col("opening"), max_bytes))
+    return files.withColumn("opening", computed_once(opening)).select(
         "path",
         file_name(F.col("path")).alias("name"),
         kind.alias("kind"),
-        strip_final_line_feeds(cut_to_bytes(F.col("opening"), max_bytes)).alias("excerpt"),
+        computed_once(excerpt).alias("excerpt"),
         (F.octet_length("opening") > max_bytes).alias("truncated"),
     )
 
@@ -111,11 +113,12 @@ def describe(
 
     converted = excerpts(files.where(~_timed_out(files)))
     stored = complete_pending(converted, ["path"], ask, path, model.requests_per_commit)
+    described = stored.join(files.select("path"), "path", "left_semi")
+    if "timed_out" not in files.columns:
+        return described
     postponed = pending_inputs(excerpts(files.where(_timed_out(files))), stored, ["path"])
-    return stored.join(files.select("path"), "path", "left_semi").unionByName(
-        postponed.withColumns({"status": F.lit(TIMED_OUT), "attempts": F.lit(0)}),
-        allowMissingColumns=True,
-    )
+    unanswered = {"status": F.lit(TIMED_OUT), "attempts": F.lit(0)}
+    return described.unionByName(postponed.withColumns(unanswered), allowMissingColumns=True)
 
 
 def index_entry() -> Column:

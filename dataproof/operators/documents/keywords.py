@@ -20,7 +20,9 @@ def extract_findings(narratives: DataFrame, id_column: str, topic_count: int = 5
     its capitalized words that the corpus mostly capitalizes even inside a sentence. The summary is
     the first sentence with the most topics.
     """
-    mentions = stage(_mentions(narratives, id_column))
+    # Texts are smaller than their words, which can then be counted without a shuffle.
+    by_id = narratives.repartition(id_column)
+    mentions = stage(_mentions(by_id, id_column))
     vocabulary = mentions.groupBy("word").agg(
         F.count("*").alias("texts"), (F.sum("votes_for_name") > 0).alias("is_name")
     )
@@ -34,7 +36,7 @@ def extract_findings(narratives: DataFrame, id_column: str, topic_count: int = 5
             F.sort_array(F.collect_list(F.when(F.col("is_name"), F.col("name")))).alias("entities"),
         )
     )
-    return narratives.join(findings, id_column, "left").withColumn("summary", _key_sentence())
+    return by_id.join(findings, id_column, "left").withColumn("summary", _key_sentence())
 
 
 def _mentions(narratives: DataFrame, id_column: str) -> DataFrame:
