@@ -1,6 +1,6 @@
 """Landing streams in tables, with invalid rows set aside."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataproof.functions.time import utc_date
@@ -31,6 +31,8 @@ def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
     """
     root, partitions = f"{folder}/events", ("destination", "event_date")
     seen = SeenIds(events.sparkSession, f"{folder}/seen", "event_id")
+    one_file = Window.partitionBy(*partitions, F.shiftright("event_id", _ID_BITS_PER_FILE))
+    is_copy = F.lag("event_id").over(one_file.orderBy("event_id")).eqNullSafe(F.col("event_id"))
     routed = events.withColumns(
         {
             "destination": F.when(is_valid, LANDED).otherwise(QUARANTINE),
@@ -42,12 +44,8 @@ def land_events(events: DataFrame, is_valid: Column, folder: str) -> StreamJob:
         if seen.covers(batch_id):
             return
         new = seen.unseen(batch)
-        arranged = (
-            new.withColumn("ids", F.shiftright("event_id", _ID_BITS_PER_FILE))
-            .repartition(*partitions, "ids")
-            .dropDuplicates([*partitions, "ids", "event_id"])
-            .select(*batch.columns, F.lit(batch_id).alias("batch"))
-        )
+        arranged = new.withColumn("is_copy", is_copy).where("not is_copy").drop("is_copy")
+        arranged = arranged.withColumn("batch", F.lit(batch_id))
         replace_partitions(arranged, root, *partitions, "batch", rebalance=False)
         seen.record(new, batch_id)
 
