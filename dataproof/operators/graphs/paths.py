@@ -29,19 +29,19 @@ def reach_by_level(edges: DataFrame) -> DataFrame:
         numbers.select(F.col("child").alias("node"), block, *_own_bits(), F.lit(0).alias("hops"))
     )
     key, hops, count = ["node", "block"], 0, sum(F.bit_count(word) for word in _WORDS)
+    is_offer = F.col("hops").isNull()
+    new_bits = [
+        _united(word, is_offer).bitwiseAND(F.bitwise_not(_united(word, ~is_offer))).alias(word)
+        for word in _WORDS
+    ]
     while not found.latest.isEmpty():
         hops += 1
         offered = edges.join(found.latest, F.col("child") == F.col("node")).select(
-            F.col("parent").alias("node"), "block", *_WORDS, F.lit(hops).alias("hops")
-        )
-        is_offer = F.col("hops") == hops
-        new_bits = (
-            _united(word, is_offer).bitwiseAND(F.bitwise_not(_united(word, ~is_offer))).alias(word)
-            for word in _WORDS
+            F.col("parent").alias("node"), "block", *_WORDS
         )
         known = found.read().join(offered.select(*key).distinct(), key, "left_semi")
-        level = offered.unionByName(known).groupBy(*key).agg(*new_bits, F.lit(hops).alias("hops"))
-        found.add(level.where(count > 0))
+        level = offered.unionByName(known, allowMissingColumns=True).groupBy(*key).agg(*new_bits)
+        found.add(level.where(count > 0).withColumn("hops", F.lit(hops)))
     return found.read().where("hops > 0").select("node", "hops", count.alias("reached"))
 
 
