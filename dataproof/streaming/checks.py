@@ -13,7 +13,7 @@ from dataproof.operators.quality.sequences import merge_seen, seen_numbers, sequ
 from dataproof.operators.quality.suite import results_from_counts, row_counters
 from dataproof.operators.skew import latest_per_key
 from dataproof.sources.merging_table import MergingTable
-from dataproof.sources.workspace import stage
+from dataproof.sources.workspace import checkpoint
 from dataproof.streaming.deliveries import SeenIds
 from dataproof.streaming.job import StreamJob
 
@@ -54,7 +54,7 @@ def check_windows(
         if seen.covers(batch_id):
             return
         new = seen.unseen(batch)
-        counts = stage(counted(new.dropDuplicates(["event_id"])))
+        counts = checkpoint(counted(new.dropDuplicates(["event_id"])))
         totals.upsert(counts, batch_id)
         changed = totals.read_unmerged().join(counts, "window_start", "left_semi")
         results.replace(as_results(added_up(changed)), batch_id)
