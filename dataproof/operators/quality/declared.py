@@ -22,6 +22,7 @@ from typing import Any
 import yaml
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dataproof.operators.quality.checks import ERROR, Check
 from dataproof.operators.quality.contract import keeps_contract
@@ -61,12 +62,14 @@ def contract_checks(
 ) -> list[Check]:
     """The checks that `offer` must pass to become the table of a model with types.
 
-    A column that it lacks fails the comparison of schemas, and its own tests are left out.
+    A column that is absent or mistyped fails the comparison of schemas, and is not tested further.
     """
-    checks = [keeps_contract(declared_schema(model))]
+    schema = declared_schema(model)
+    agreed = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)}
+    checks, sound = [keeps_contract(schema)], dict(agreed.intersection(offer.dtypes))
     for entry in model["columns"]:
         tests = [_declared_check(entry["name"], test, tables) for test in entry.get("tests") or []]
-        checks += tests if entry["name"] in offer.columns else []
+        checks += tests if entry["name"] in sound else []
     return checks
 
 

@@ -291,6 +291,7 @@ def test_a_blocked_offer_leaves_the_published_table_intact(spark, tmp_path):
         "good": ("courses", "id long", [(1,), (2,)]),
         "repeated": ("courses", "id long", [(7,), (7,), (7,), (None,)]),
         "reshaped": ("courses", "code long", [(9,)]),
+        "mistyped": ("links", "a string, b long", [("one", 1)]),
         "dangling": ("links", "a long, b long", [(7, 9), (1, 7), (1, 2)]),
         "linked": ("links", "b long, a long", [(1, 2), (None, 1)]),
     }
@@ -304,11 +305,12 @@ def test_a_blocked_offer_leaves_the_published_table_intact(spark, tmp_path):
         ("good", 2, 0, 0, 0, 0, True, 2),
         ("repeated", 4, 0, 1, 1, 0, False, 2),
         ("reshaped", 1, 2, 0, 0, 0, False, 2),
+        ("mistyped", 1, 1, 0, 0, 0, False, 0),
         ("dangling", 3, 0, 0, 0, 2, False, 0),
         ("linked", 2, 0, 0, 0, 0, True, 2),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/published/courses")) == [(1,), (2,)]
-    assert spark.read.parquet(f"{tmp_path}/out/results").count() == 16
+    assert spark.read.parquet(f"{tmp_path}/out/results").count() == 18
 
 
 def test_a_stale_asset_turns_unhealthy_and_a_repeated_evaluation_adds_nothing(spark, tmp_path):
