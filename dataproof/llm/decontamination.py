@@ -98,7 +98,9 @@ def _with_matches(rows: DataFrame, benchmark: DataFrame, window: int, part_bytes
         found = lookup(found, more.groupBy("digest").agg(*gathered), "digest").withColumns(
             {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in lists}
         )
-    return found.withColumns({name: F.sort_array(F.array_distinct(name)) for name in lists})
+    return found.withColumns(
+        {"spans": F.sort_array("spans"), "item_ids": F.sort_array(F.array_distinct("item_ids"))}
+    )
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:

@@ -17,13 +17,13 @@ def encode_ascending(numbers: np.ndarray) -> bytes:
     Low bits are stored as they are. Number `i` sets bit `i + (number >> low)` of the high bits,
     and the directory holds, in 32 bits, how many are set before each block of them.
     """
-    numbers = numbers.astype(np.uint64)
+    numbers = numbers.astype("<u8")
     count, largest = len(numbers), int(numbers.max(initial=0))
     low = max((largest // max(count, 1)).bit_length() - 1, 0)
     blocks = (count + (largest >> low)) // _BLOCK_BITS + 1
     high_bits = np.zeros((blocks, _BLOCK_BITS), bool)
     high_bits.flat[(numbers >> low).view(np.int64) + np.arange(count)] = True
-    low_bits = (numbers[:, None] >> np.arange(low, dtype=np.uint64) & 1).astype(bool)
+    low_bits = np.unpackbits(numbers.view(np.uint8), bitorder="little").reshape(-1, 64)[:, :low]
     return b"".join(
         [
             struct.pack(_HEADER, count, low, blocks),

@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,15 +88,15 @@ def _stitch(searched: DataFrame) -> DataFrame:
         sums={"ended_before": "found"},
         maxima={"open_since": "last"},
     )
-    start = F.coalesce(F.get("ends", F.col("place") - 1), "open_since", F.lit(0))
-    return (
-        searched.join(carried.drop("found", "last"), ["file", "block"])
-        .select("*", F.posexplode("ends").alias("place", "end"))
-        .select(
-            "file",
-            (F.col("ended_before") + F.col("place")).alias("document"),
+
+    def span(end: Column, place: Column) -> Column:
+        start = F.coalesce(F.get("ends", place - 1), "open_since", F.lit(0))
+        return F.struct(
+            (F.col("ended_before") + place).alias("document"),
             start.alias("start"),
-            (F.col("end") - start).alias("n_tokens"),
-            (~F.col("cut_off") | (F.col("end") < F.col("last"))).alias("terminated"),
+            (end - start).alias("n_tokens"),
+            (~F.col("cut_off") | (end < F.col("last"))).alias("terminated"),
         )
-    )
+
+    blocks = searched.join(carried.drop("found", "last"), ["file", "block"])
+    return blocks.select("file", F.inline(F.transform("ends", span)))

@@ -60,6 +60,12 @@ def test_spans_locate_the_passage_and_never_join_two_documents(spark):
     ]
 
 
+def test_a_long_text_may_hold_very_many_separate_hits(spark):
+    docs = documents(spark, [(1, "needle hay " * 300_000)])
+    found = find_contamination(docs, table(spark, ITEMS, [(1, "Needle!")]))
+    assert rows_of(found.selectExpr("n_hit", "size(spans)")) == [(300_000, 300_000)]
+
+
 def test_clean_rows_pass_unchanged_and_unshuffled(spark):
     docs = documents(spark, [(1, PASSAGE), *odd_rows()]).checkpoint()
     clean = drop_contaminated(docs, table(spark, ITEMS, [(1, PASSAGE)]))
