@@ -86,7 +86,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that `similar_groups` keeps; one for each id and text."""
     kept = _groups(docs, id_column, text_column, similarity).where("kept").select("key")
-    keyed = docs.select(F.struct("*").alias("row"), _row_key(id_column, text_column))
+    # With exactly the stored type, the key is not cast and one shuffle serves both steps.
+    key = _row_key(id_column, text_column).cast(kept.schema["key"].dataType)
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 

@@ -16,7 +16,7 @@ from dataproof.llm.prefix_index import PrefixIndex
 from dataproof.llm.support import packs
 from dataproof.llm.support.arrays import offsets_of
 from tests.llm.corpora import documents, odd_rows, prose, spaced_words
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows_of, settings
 
 
 def shingle_set(text, size):
@@ -110,6 +110,12 @@ def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     assert rows_of(kept) == rows_of(docs.where(f"({gone}) is not true").distinct())
 
 
+def test_dropping_copies_shuffles_the_rows_once(spark):
+    docs = documents(spark, [(1, "a"), (2, "a")]).checkpoint()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert final_plan(drop_near_duplicates(docs)).count("Exchange") == 2
+
+
 def test_empty_table(spark):
     assert similar_groups(documents(spark, [])).collect() == []
 
