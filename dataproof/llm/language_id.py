@@ -39,7 +39,7 @@ _VERDICT = "struct<lang string, score double, rejected boolean, length_band int>
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Centroids by language, cluster and feature, and the usual score by language and length."""
+    """Centroids by feature, language and cluster, and the usual score by language and length."""
 
     languages: tuple[str, ...]
     rarity: np.ndarray
@@ -65,9 +65,9 @@ class LanguageIdentifier:
         rejected = grams.letters == 0
         nearest, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            vectors = grams.unit_vectors(self.rarity)
-            cosines = np.array([vectors.cosines(clusters).max(0) for clusters in self.centroids])
-            best, score = cosines.argmax(0), np.minimum(cosines.max(0), 1.0)
+            cosines = grams.unit_vectors(self.rarity).cosines(self.centroids.reshape(_FEATURES, -1))
+            best = cosines.argmax(1) // self.centroids.shape[2]
+            score = np.minimum(cosines.max(1), 1.0, dtype=np.float64)
             nearest = np.where(rejected, nearest, best)
             rejected |= score < tolerance * self.usual_scores[best, band]
         lang = pa.array([*self.languages, UNDETERMINED]).take(nearest)
@@ -111,7 +111,7 @@ def fit_languages(
     model = LanguageIdentifier(
         tuple(fitted["lang"].to_pylist()),
         rarity,
-        centroids.reshape(len(fitted), clusters, _FEATURES),
+        centroids.reshape(len(fitted), _FEATURES, clusters).swapaxes(0, 1).copy(),
         np.zeros((len(fitted), _LENGTH_BANDS)),
     )
     return replace(model, usual_scores=_usual_scores(labelled, model))
@@ -159,10 +159,10 @@ class _Vectors:
         return cls(*map(np.concatenate, zip(*((p.features, p.weights, p.sizes) for p in parts))))
 
     def cosines(self, centroids: np.ndarray) -> np.ndarray:
-        """By centroid and vector."""
-        offsets = offsets_of(self.sizes)
-        products = (centroid.take(self.features) * self.weights for centroid in centroids)
-        return np.array([list_sums(terms, offsets) for terms in products])
+        """A row per vector, from centroids with a row per feature."""
+        cuts = offsets_of(self.sizes)[1:-1]
+        vectors = zip(np.split(self.features, cuts), np.split(self.weights, cuts))
+        return np.array([weights @ centroids.take(features, 0) for features, weights in vectors])
 
 
 @dataclass(frozen=True)
@@ -209,11 +209,11 @@ def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
     """A cluster that ends up without texts has the zero vector, which attracts nothing."""
     members, vector = np.arange(len(vectors.sizes)) % clusters, owners_of(vectors.sizes)
     for _ in range(_CLUSTERING_STEPS):
-        cells = members[vector] * _FEATURES + vectors.features
-        sums = np.bincount(cells, vectors.weights, clusters * _FEATURES).reshape(clusters, -1)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        cells = vectors.features * clusters + members[vector]
+        sums = np.bincount(cells, vectors.weights, _FEATURES * clusters).reshape(-1, clusters)
+        norms = np.linalg.norm(sums, axis=0)
         centroids = (sums / np.where(norms > 0, norms, 1)).astype(np.float32)
-        before, members = members, vectors.cosines(centroids).argmax(0)
+        before, members = members, vectors.cosines(centroids).argmax(1)
         if np.array_equal(before, members):
             break
     return centroids
