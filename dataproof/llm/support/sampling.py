@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dataproof.operators.skew import top_per_group
 
-# Spark cuts a group down before the shuffle only when at most this many of its rows are wanted.
-_ROWS_PER_LANE = 1_000
+# A stratum is drawn in lanes, each of which gets at most this many rows from a partition.
+_ROWS_PER_LANE = 5
 
 
 def draw_columns() -> list[Column]:
