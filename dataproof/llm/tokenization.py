@@ -19,6 +19,8 @@ from dataproof.llm.support.words import split_words
 _CACHE_SLOTS = 1 << 22
 _CACHE_IDS = 10 << 20
 _TEXTS_PER_CALL = 2_000
+_WORDS_PER_TEXT = 200
+_MARK = b" \x01 "
 
 # Has every kind of ASCII white space between words, numbers and signs.
 _SPACING_PROBE = " It's  one\tof the\n\n12 3,\vfew\f- -\r\ncafés . "
@@ -56,6 +58,7 @@ class Encoder:
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         probe = _SPACING_PROBE.encode()
         self._by_word = np.array_equal(self._encode([probe])[0], self._encode(probe.split())[0])
+        self._mark = self._encode([_MARK])[0]
         self._pool = np.empty(_CACHE_IDS, np.uint32)
         self._forget()
 
@@ -79,6 +82,16 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(lists), np.uint32)
         return ids, offsets_of(np.fromiter(map(len, lists), np.int64))
 
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words make one text, each followed by a mark, unless a word has the mark's id."""
+        if len(self._mark) == 1:
+            starts = range(0, len(words), _WORDS_PER_TEXT)
+            runs = (words[start : start + _WORDS_PER_TEXT] for start in starts)
+            ids = self._encode([_MARK.join(run) + _MARK for run in runs])[0]
+            if len(marks := np.flatnonzero(ids == self._mark)) == len(words):
+                return np.delete(ids, marks), offsets_of(np.diff(marks, prepend=-1) - 1)
+        return self._encode(words)
+
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _CACHE_IDS:
             self._forget()
@@ -95,7 +108,7 @@ class Encoder:
         return ids, offsets_of(entries["count"])[words.offsets]
 
     def _learn(self, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
-        ids, offsets = self._encode(words)
+        ids, offsets = self._encode_words(words)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.concatenate([self._pool[:start], ids])

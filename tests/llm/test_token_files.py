@@ -26,7 +26,7 @@ def test_encoder_equals_the_library_even_when_its_cache_overflows(monkeypatch, n
     encoding = Encoding(os.path.join(os.environ["TOKENIZER_DIR"], name), 1)
     encoder = Encoder(Path(encoding.tokenizer_file).read_text("utf-8"), 1)
     encode = plain_encoder(encoding)
-    parts = st.sampled_from([" ", "\n", " ", "́", "'s", "Σ", "a", "<|endoftext|>"])
+    parts = st.sampled_from([" ", "\n", " ", "́", "'s", "Σ", "a", "\1", "<|endoftext|>"])
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.none() | st.lists(parts | st.text()).map("".join), min_size=1))
