@@ -240,7 +240,8 @@ def _families(members: DataFrame, pack_tokens: int) -> DataFrame:
 def _visits(sets: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
     """The join on prefix tokens: each `node` with every `host` family that may hold a link for it.
 
-    Of two families the smaller visits the larger, and a settled one need not visit itself.
+    Of two families the smaller visits the larger, and a settled one need not visit itself. The
+    `token` is named if the host has fewer sets with it than packs, and null for any commoner one.
     """
     standing = F.struct("packs", "family").alias("standing")
     prefixes = _prefixes(sets, threshold).join(placed.select("node", "settled", standing), "node")
@@ -248,15 +249,28 @@ def _visits(sets: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFram
     hosts = postings.groupBy("token", F.col("standing").alias("host")).agg(
         F.min("size").alias("least"), F.max("reach").alias("farthest"), F.count("*").alias("sets")
     )
+    if_rare = F.when(F.col("sets") < F.col("host.packs"), F.col("token"))
     return (
         postings.join(hosts, "token")
         .where("least <= reach and size <= farthest")
         .where("standing < host or standing = host and not settled and sets > 1")
-        .select("node", "host")
+        .select("node", F.col("host.family").alias("host"), "host.packs", if_rare.alias("token"))
         .distinct()
     )
 
 
+def _packs_to_visit(
+    sets: DataFrame, placed: DataFrame, visits: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """A rare token leads to just the packs that hold it, and a common one to all of its host."""
+    split = placed.where("packs > 1").selectExpr("node", "family as host", "home as pack")
+    holders = _postings(_prefixes(sets, threshold).join(split, "node"), threshold)
+    held = holders.select("token", "host", "pack").distinct()
+    some = visits.join(held, ["token", "host"]).select("node", "host", "pack")
+    every_pack = F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
+    return some.union(visits.where("token is null").select("node", "host", every_pack)).distinct()
+
+
 def _seats(sets: DataFrame, members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Seat the sets so that each pair of candidates still open meets in exactly one pack.
 
@@ -265,15 +279,15 @@ def _seats(sets: DataFrame, members: DataFrame, similarity: Similarity, stage: S
     """
     placed = stage(_families(members, similarity.pack_tokens))
     visits = stage(_visits(sets, placed, similarity.ratio))
-    at_home = F.col("host.family") == F.col("family")
-    visited = F.sequence(F.when(at_home, F.col("home")).otherwise(0), F.col("host.packs") - 1)
+    visited = _packs_to_visit(sets, placed, visits, similarity.ratio)
+    at_home = F.col("host") == F.col("family")
     known = F.when(F.col("tested"), F.col("hub")).otherwise(-1).alias("known")
     own_pack = (at_home & (F.col("pack") == F.col("home"))).alias("own_pack")
-    visitors = visits.join(placed, "node").withColumn("pack", F.explode(visited))
+    visitors = visited.join(placed, "node").where(~at_home | (F.col("pack") >= F.col("home")))
     residents = placed.withColumns({"pack": F.col("home"), "own_pack": F.lit(True)})
     return seat(
         residents.select(*_PACK, "node", known, "own_pack"),
-        visitors.select("host.family", "pack", "node", known, own_pack),
+        visitors.select(F.col("host").alias("family"), "pack", "node", known, own_pack),
         _PACK,
     ).join(sets.select("node", "size", "tokens"), "node")
 

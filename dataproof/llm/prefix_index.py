@@ -34,6 +34,7 @@ class PrefixIndex:
         self, sizes: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, threshold: Fraction
     ) -> None:
         self._sizes, self._offsets, self._threshold = sizes, offsets, threshold
+        self._smallest = int(sizes.min())
         self._vocabulary, self._ranks = np.unique(tokens, return_inverse=True)
         self._owners = owners_of(np.diff(offsets))
         self._sorted = self._owners << 32 | self._ranks
@@ -60,8 +61,12 @@ class PrefixIndex:
         return sets[left][similar], overlaps[similar]
 
     def _first_matches(self, size: int, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each set that shares a prefix token, once, with the first one's place on either side."""
-        prefix = tokens[: prefix_length(size, len(tokens), self._threshold)]
+        """Each set that shares a prefix token, once, with the first one's place on either side.
+
+        Tokens that come too late to link even with the smallest set are not looked up.
+        """
+        in_time = len(tokens) + 1 - needed_overlap(size + self._smallest, self._threshold)
+        prefix = tokens[: max(min(prefix_length(size, len(tokens), self._threshold), in_time), 0)]
         starts = np.searchsorted(self._posted, prefix)
         counts = np.searchsorted(self._posted, prefix, "right") - starts
         places = self._postings[ranges(starts, counts)]

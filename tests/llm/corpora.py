@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dataproof.llm.support.packs import visit_packs
 from tests.support import table
 
 # Names that the operators use for their own columns.
@@ -62,6 +63,18 @@ def documents(spark, rows, ddl="doc_id long, text string", partitions=3):
     return with_clashing_columns(table(spark, ddl, rows).repartition(partitions))
 
 
+def count_seats(monkeypatch, operator):
+    """A list to which each search of the module `operator` adds the rows that it sends to packs."""
+    seated = []
+
+    def counting(seats, *arguments):
+        seated.append(seats.count())
+        return visit_packs(seats, *arguments)
+
+    monkeypatch.setattr(operator, "visit_packs", counting)
+    return seated
+
+
 def plain_encoder(encoding):
     """Encodes one whole text with the tokenizer library alone."""
     tokenizer = Tokenizer.from_file(encoding.tokenizer_file)

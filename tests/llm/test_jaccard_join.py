@@ -15,7 +15,7 @@ from dataproof.llm.jaccard_join import (
 from dataproof.llm.prefix_index import PrefixIndex
 from dataproof.llm.support import packs
 from dataproof.llm.support.arrays import offsets_of
-from tests.llm.corpora import documents, odd_rows, prose, spaced_words
+from tests.llm.corpora import count_seats, documents, odd_rows, prose, spaced_words
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows_of, settings
 
 
@@ -87,13 +87,7 @@ def test_filters_lose_no_pair(threshold):
 
 
 def test_a_crowd_of_near_copies_needs_no_comparisons_among_its_members(spark, monkeypatch):
-    seated, visit_packs = [], jaccard_join.visit_packs
-
-    def counting(seats, *arguments):
-        seated.append(seats.count())
-        return visit_packs(seats, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "visit_packs", counting)
+    seated = count_seats(monkeypatch, jaccard_join)
     words = prose(0, 150).split()
     rows = [(n, " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 :]])) for n in range(3_000)]
     groups = similar_groups(documents(spark, rows))
@@ -101,6 +95,20 @@ def test_a_crowd_of_near_copies_needs_no_comparisons_among_its_members(spark, mo
     assert seated == [0]
 
 
+def test_a_rare_shingle_leads_only_to_the_packs_that_hold_it(spark, monkeypatch):
+    seated = count_seats(monkeypatch, jaccard_join)
+
+    def edited(words, places, mark):
+        return [f"{mark}at{place}" if place in places else word for place, word in enumerate(words)]
+
+    crowd = [edited(prose(0, 150).split(), [10 + n % 60], f"first{n}") for n in range(600)]
+    rim = [edited(words, [90, 110, 130], f"second{n}") for n, words in enumerate(crowd[:200])]
+    docs = documents(spark, enumerate(map(" ".join, crowd + rim)))
+    groups = similar_groups(docs, similarity=Similarity(pack_tokens=3_000))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 800)]
+    assert seated[0] <= len(crowd) + len(rim)
+
+
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     rows = odd_rows() + [(1, "a b c d e f g h"), (2, "A b\tc d e f g h i"), (3, "a b c d e f g")]
     rows += [(4, f"{prose(1004, 200_000)} more"), (5, prose(3, 40)), (6, "x y"), (7, "X  y")]
