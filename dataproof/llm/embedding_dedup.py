@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dataproof.functions.values import is_true, quoted
 from dataproof.llm.cliques import find_cliques
-from dataproof.llm.lattice import LatticeHash
+from dataproof.llm.lattice import Crowding, LatticeHash, collision_chances
 from dataproof.llm.support.arrays import from_lists, merge_roots, to_lists
 from dataproof.llm.support.packs import home_pack, seat, visit_packs
 from dataproof.llm.support.scratch import Stage, materialize, scratch_tables
@@ -40,6 +40,7 @@ def near_duplicate_vectors(
     probes: int = 6,
     pack_size: int = 1_024,
     seed: int = 0,
+    sample_rows: int = 1_024,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least `threshold`.
 
@@ -48,6 +49,9 @@ def near_duplicate_vectors(
     non-null value in that column are compared. No link is false. A pair right at the threshold is
     found with probability `recall`, a closer one more surely, and equal vectors always.
 
+    The more alike unrelated vectors are, the finer the cells. That is judged from at most
+    `sample_rows` of them and affects only the speed; every row is hashed and searched.
+
     A cell with many vectors is split into packs of about `pack_size`. Those close to its centre are
     known to link and are not compared. Each of the others is compared with the whole crowd.
 
@@ -69,8 +73,8 @@ def near_duplicate_vectors(
     usable = rows.where("digest is not null")
     with scratch_tables(vectors) as stage:
         nodes = stage(_distinct_vectors(usable))
-        largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-        lattice = LatticeHash.tuned(largest, threshold, recall, probes, seed)
+        crowding = _crowding(nodes, threshold, pack_size, sample_rows)
+        lattice = LatticeHash.tuned(crowding, threshold, recall, probes, seed)
         hashed = stage(_with_cells(nodes, lattice))
         first_table = hashed.withColumn("cells", F.slice("cells", 1, probes + 1))
         cliques = find_cliques(first_table, pack_size, threshold, stage)
@@ -100,6 +104,22 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return alike.withColumn("node", F.monotonically_increasing_id())
 
 
+def _crowding(nodes: DataFrame, threshold: float, pack_size: int, sample_rows: int) -> Crowding:
+    sizes = nodes.groupBy("space").count()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    draw = F.col("digest.a") / 2.0**64 + 0.5
+    drawn = nodes.where(draw * total <= 2 * sample_rows).orderBy(draw).limit(sample_rows)
+    sample = drawn.select("space", "vector").toArrow()
+    spaces, chances = sample["space"].to_numpy(), np.zeros((len(sample), len(sample)))
+    cosines = np.full_like(chances, np.inf)
+    for space in np.unique(spaces):
+        alike = np.flatnonzero(spaces == space)
+        units = _units(sample.take(alike))
+        cosines[np.ix_(alike, alike)] = units @ units.T
+    chances[cosines < threshold] = collision_chances(cosines[cosines < threshold])
+    return Crowding(total, largest, chances, pack_size)
+
+
 def _with_cells(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +200,7 @@ def _compare(
     yield nodes[linked], nodes[roots[linked]], links[linked]
 
 
-def _units(rows: pa.RecordBatch) -> np.ndarray:
+def _units(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     matrix = from_lists(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
     matrix /= np.abs(matrix).max(1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

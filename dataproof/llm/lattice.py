@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 
@@ -15,8 +15,12 @@ _CHANCE_COLLISION = 0.004
 
 _STRANGERS_PER_CELL = 0.02
 _SIMULATED_PAIRS = 2_000
+_SIMULATED_DISTANCES = 33
 _MOST_TABLES = 256
 
+# Sending a vector to the packs of its cells costs about this many times as much as hashing it.
+_VISIT_COST = 50
+
 
 def shortest_vectors() -> np.ndarray:
     """The 240 steps from a lattice point to the points of the cells that touch its own."""
@@ -41,6 +45,41 @@ def _nearest_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded
 
 
+def collision_chances(cosines: np.ndarray) -> np.ndarray:
+    """How often two unit vectors with each of these cosines share the cell of one block."""
+    random, distances = np.random.default_rng(0), np.linspace(0, 2, _SIMULATED_DISTANCES)
+    here = random.uniform(0, 2, (_SIMULATED_PAIRS, 8))
+    own, away = nearest_points(here), random.standard_normal(here.shape) / _CELL_WIDTH
+    shares = [(nearest_points(here + far * away) == own).all(1).mean() for far in distances]
+    return np.interp(np.sqrt(np.maximum(2 - 2 * cosines, 0)), distances, shares)
+
+
+@dataclass(frozen=True)
+class Crowding:
+    """How closely the vectors of a table lie that must be kept apart.
+
+    `chances` has the collision chance of each pair of sampled vectors, and 0 for a pair that links
+    or is never compared. `largest` of all `vectors` are compared with one another.
+    """
+
+    vectors: int
+    largest: int
+    chances: np.ndarray
+    pack_size: int
+
+    @property
+    def fewest_blocks(self) -> int:
+        """What orthogonal vectors would need."""
+        return math.ceil(math.log(_STRANGERS_PER_CELL / max(self.largest, 1), _CHANCE_COLLISION))
+
+    def work(self, blocks: int) -> float:
+        """What one table costs a vector: 1 for its keys, and more for the strangers it meets."""
+        sampled = max(len(self.chances), 1)
+        strangers = (self.chances**blocks).sum(1) * self.vectors / sampled
+        visits = np.minimum(strangers, 1) + strangers / self.pack_size
+        return 1 + _VISIT_COST * visits.sum() / sampled
+
+
 @dataclass(frozen=True)
 class LatticeHash:
     """Each table projects a vector to `blocks` times eight random directions and decodes those."""
@@ -53,19 +92,22 @@ class LatticeHash:
 
     @classmethod
     def tuned(
-        cls, vectors: int, threshold: float, recall: float, probes: int, seed: int
+        cls, crowding: Crowding, threshold: float, recall: float, probes: int, seed: int
     ) -> "LatticeHash":
-        """Enough blocks to keep unrelated `vectors` apart, and enough tables to find a pair right
-        at the cosine `threshold` with probability `recall`, as measured on simulated pairs."""
-        blocks = math.ceil(math.log(_STRANGERS_PER_CELL / max(vectors, 1), _CHANCE_COLLISION))
-        single, random = cls(1, blocks, probes, seed, shortest_vectors()), np.random.default_rng(0)
-        here = random.uniform(0, 2, (_SIMULATED_PAIRS, 8 * blocks))
-        there = random.normal(here, math.sqrt(2 - 2 * threshold) / _CELL_WIDTH)
-        found = (single._keys(here, 0) == single._keys(there, 0)[:, :1]).any(1).mean()
-        for tables in range(1, _MOST_TABLES + 1):
-            if 1 - (1 - found) ** tables >= recall:
-                return cls(tables, blocks, probes, seed, single.steps)
-        raise ValueError(f"Lattice hashing cannot reach recall {recall} at cosine {threshold}.")
+        """The cheapest hash that finds a pair at the cosine `threshold` with probability `recall`.
+
+        More blocks keep more strangers apart but need more tables.
+        """
+        best, least_work, steps = None, math.inf, shortest_vectors()
+        for blocks in count(crowding.fewest_blocks):
+            tables = cls(1, blocks, probes, seed, steps)._tables_needed(threshold, recall)
+            if tables is None or tables >= least_work:
+                break
+            if (work := tables * crowding.work(blocks)) < least_work:
+                best, least_work = cls(tables, blocks, probes, seed, steps), work
+        if best is None:
+            raise ValueError(f"Lattice hashing cannot reach recall {recall} at cosine {threshold}.")
+        return best
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Keys by vector, table and probe: the vector's own cell, then the nearest neighbours."""
@@ -77,6 +119,14 @@ class LatticeHash:
             keys.append(self._keys(units @ directions + shift, table))
         return np.stack(keys, axis=1)
 
+    def _tables_needed(self, threshold: float, recall: float) -> int | None:
+        """Measured on simulated pairs. None if it would take too many."""
+        random = np.random.default_rng(0)
+        here = random.uniform(0, 2, (_SIMULATED_PAIRS, 8 * self.blocks))
+        there = random.normal(here, math.sqrt(2 - 2 * threshold) / _CELL_WIDTH)
+        found = (self._keys(here, 0) == self._keys(there, 0)[:, :1]).any(1).mean()
+        return next((n for n in range(1, _MOST_TABLES + 1) if 1 - (1 - found) ** n >= recall), None)
+
     def _keys(self, projected: np.ndarray, table: int) -> np.ndarray:
         """A key is linear in the lattice point until it is mixed, so a step adds a constant."""
         random = np.random.default_rng([self.seed, table, 1])

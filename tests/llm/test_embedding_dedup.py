@@ -5,7 +5,7 @@ from dataproof.llm import embedding_dedup
 from dataproof.llm.embedding_dedup import near_duplicate_vectors
 from dataproof.llm.lattice import nearest_points, shortest_vectors
 from dataproof.llm.support import packs
-from tests.llm.corpora import documents
+from tests.llm.corpora import count_seats, documents
 from tests.support import assert_same_rows, rows_of
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -65,17 +65,21 @@ def test_the_rim_of_a_crowd_is_compared_with_all_of_it_in_shifts(spark, monkeypa
 
 
 def test_a_tight_crowd_needs_no_comparisons(spark, monkeypatch):
-    seated = []
-
-    def counting(seats, *arguments):
-        seated.append(seats.count())
-        return packs.visit_packs(seats, *arguments)
-
-    monkeypatch.setattr(embedding_dedup, "visit_packs", counting)
+    seated = count_seats(monkeypatch, embedding_dedup)
     found = search(spark, 1 + np.random.default_rng(4).normal(0, 0.002, (5_000, 16)))
     assert (found[:, 1:3] == [4_999, 0]).all() and seated == [0]
 
 
+def test_vectors_that_all_lean_one_way_are_kept_apart_at_full_recall(spark, monkeypatch):
+    seated = count_seats(monkeypatch, embedding_dedup)
+    random = np.random.default_rng(5)
+    leaning = units(random.normal(1.7, 1, (4_000, 64)))
+    matrix = np.vstack([turned(random, leaning[:200], 0.98001), leaning])
+    links = search(spark, matrix)[:, 1]
+    assert links[:400].mean() >= 0.98 and not links[400:].any()
+    assert seated[0] < 2 * len(matrix)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(2 * unusable)]
