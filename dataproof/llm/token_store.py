@@ -52,8 +52,8 @@ def write_token_store(
     """Encode all texts, each closed by the end id, into a new store in order of their integer ids.
 
     A shard is closed once it holds `shard_tokens`, and no document is split, however long. A null
-    text counts as empty. Null ids come first, and rows with one id are all stored, in order of
-    their texts. An empty table gives a store without shards.
+    text counts as empty. Null ids come first. Rows with one id are all stored, in order of their
+    texts' hashes, and by many tasks if they are many. An empty table gives a store without shards.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):
@@ -67,10 +67,12 @@ def write_token_store(
         for first in slices:
             yield _write_shard(system, root, chain([first], slices), encoder(), shard_tokens)
 
+    # Equal rows may come in any order, so the partition that they are read from can part them.
     ordered = (
         docs.select(quoted(id_column).cast("long").alias("id"), text_of(text_column))
-        .repartitionByRange("id")
-        .sortWithinPartitions("id", "text")
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange("id", "text_hash", "origin")
+        .sortWithinPartitions("id", "text_hash")
     )
     with scratch_tables(docs) as stage:
         written = ordered.mapInArrow(write, _SHARD).withColumns(

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from dataproof.llm import jobs, token_scan, tokenization
 from dataproof.llm.elias_fano import EliasFano, encode_ascending
@@ -16,7 +17,8 @@ from dataproof.llm.token_scan import scan_token_files
 from dataproof.llm.token_store import read_token_store, write_token_store
 from dataproof.llm.tokenization import Encoder, Encoding
 from tests.llm.corpora import documents, ids_in, odd_rows, plain_encoder, prose
-from tests.support import rows_of
+from tests.support import evaluate, rows_of
+from tests.support import settings as session_settings
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -56,7 +58,8 @@ def test_store_round_trip(spark, tmp_path, end_id, width):
     rows = [(7 * number, prose(number, number)) for number in range(140)] + odd_rows()
     encoding, folder = replace(jobs.default_encoding(), end_id=end_id), f"{tmp_path}/a store"
     write_token_store(documents(spark, rows), folder, encoding, shard_tokens=100)
-    rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    hashes = dict(zip(rows, evaluate(spark, "doc_id long, text string", rows, F.xxhash64("text"))))
+    rows.sort(key=lambda row: (row[0] is not None, row[0], hashes[row]))
     encoded = list(map(plain_encoder(encoding), (text for _, text in rows)))
     starts = [0, *accumulate(map(len, encoded))]
     expected = [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, encoded)]
@@ -74,6 +77,17 @@ def test_store_round_trip(spark, tmp_path, end_id, width):
         write_token_store(documents(spark, rows), folder, encoding)
 
 
+@pytest.mark.parametrize("texts", [1, 4_000], ids=["repeated row", "repeated id"])
+def test_rows_with_one_id_are_written_by_many_tasks(spark, tmp_path, texts):
+    docs = spark.range(4_000, numPartitions=8).selectExpr("7 as doc_id", f"id % {texts} as text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_token_store(docs, str(tmp_path), jobs.default_encoding())
+    assert spark.read.parquet(f"{tmp_path}/manifest").agg(F.max("n_docs")).first()[0] <= 1_000
+    stored = read_token_store(spark, str(tmp_path))
+    starts, lengths = zip(*rows_of(stored.select("start", "n_tokens")))
+    assert len(starts) == 4_000 and starts == (0, *accumulate(lengths[:-1]))
+
+
 def test_empty_store(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), jobs.default_encoding())
     assert read_token_store(spark, str(tmp_path)).collect() == []
