@@ -47,13 +47,10 @@ def latest_tick(cron: Column, since: datetime, until: datetime) -> Column:
     return slot_start(bind(schedule(cron), latest), MINUTE)
 
 
-def ticks(cron: Column, since: datetime, until: datetime) -> Column:
-    """The array of all scheduled times from `since` to `until`, both included, in order."""
+def ticks(plan: Column, since: datetime, until: datetime) -> Column:
+    """The times of a parsed `schedule` from `since` to `until`, both included, in order."""
     first, last = _minute_range(since, until)
-    minutes = bind(
-        schedule(cron),
-        lambda plan: _tick_minutes(plan, _firing_days(plan, first, last), first, last),
-    )
+    minutes = _tick_minutes(plan, _firing_days(plan, first, last), first, last)
     return F.transform(minutes, lambda minute: slot_start(minute, MINUTE))
 
 
@@ -90,7 +87,7 @@ def _firing_days(plan: Column, first_minute: int, last_minute: int) -> Column:
         return F.array_contains(plan["months"], F.month(date)) & on_day
 
     first_day, last_day = first_minute // _MINUTES_PER_DAY, last_minute // _MINUTES_PER_DAY
-    return F.filter(F.sequence(F.lit(first_day), F.lit(last_day)), fires)
+    return F.filter(F.sequence(F.lit(first_day), F.lit(max(first_day, last_day))), fires)
 
 
 def _tick_minutes(plan: Column, days: Column, first_minute: int, last_minute: int) -> Column:

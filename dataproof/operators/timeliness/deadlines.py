@@ -79,12 +79,12 @@ def deadline_verdicts(
     An asset is judged from its `created_at` on, and `passed` if its `last_update` before a
     deadline lies within `window` of it. Deadlines are whole minutes, so each takes its place among
     the asset's per-minute latest updates and reads a running maximum; there is no range join.
+    Tasks list the deadlines from the parsed schedule, so the plan does not grow with the period.
     """
-    ticks = F.transform(cron.ticks(F.lit(schedule), since, until), F.unix_micros)
-    deadlines = F.lit(_evaluate_once(assets.sparkSession, ticks, schedule)).cast("array<long>")
+    fields = _evaluate_once(assets.sparkSession, cron.schedule(F.lit(schedule)), schedule).asDict()
+    plan = F.struct(*(F.lit(allowed).alias(name) for name, allowed in fields.items()))
     due = (
-        assets.select("asset_key", "created_at", F.explode(deadlines).alias("tick"))
-        .withColumn("deadline", F.timestamp_micros("tick"))
+        assets.withColumn("deadline", F.explode(cron.ticks(plan, since, until)))
         .where(F.col("deadline") >= F.col("created_at"))
         .select("asset_key", "deadline", F.lit(True).alias("is_due"))
     )

@@ -122,8 +122,12 @@ def test_the_latest_tick_of_a_cron_rule(spark):
 def test_ticks_include_both_ends_and_a_reversed_period_has_none(spark):
     first, last = at("2024-01-05 09:00"), at("2024-01-08 09:00")
     weekdays = ["0 9 * * 1-5"]
-    assert of_texts(spark, weekdays, lambda rule: cron.ticks(rule, first, last)) == [[first, last]]
-    assert of_texts(spark, weekdays, lambda rule: cron.ticks(rule, last, first)) == [[]]
+
+    def ticks(since, until):
+        return of_texts(spark, weekdays, lambda rule: cron.ticks(cron.schedule(rule), since, until))
+
+    assert ticks(first, last) == [[first, last]]
+    assert ticks(last, first) == [[]]
 
 
 def test_dates_are_utc_also_before_the_epoch(spark):

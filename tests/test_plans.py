@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dataproof.operators.incremental import on_dates_of
 from dataproof.operators.skew import lookup, prefix_scan, with_preceding
+from dataproof.operators.timeliness.deadlines import deadline_verdicts
 from dataproof.plans.registry import all_jobs
 from dataproof.sources.tables import read_table
 from dataproof.streaming.deliveries import SeenIds
@@ -94,6 +95,15 @@ def test_a_scan_in_stretches_equals_the_plain_window(spark):
     assert rows_of(scanned) == rows_of(plain)
 
 
+def test_a_year_of_deadlines_is_listed_by_tasks_and_not_in_the_plan(spark):
+    since, until = at("2023-01-01 00:00"), at("2023-12-31 23:59")
+    assets = table(spark, "asset_key string, created_at timestamp", [("a", since)])
+    updates = table(spark, "asset_key string, event_time timestamp", [("a", since)])
+    verdicts = deadline_verdicts(assets, updates, "*/10 * * * *", timedelta(hours=1), since, until)
+    assert len(verdicts._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    assert rows_of(verdicts.groupBy("passed").count()) == [(False, 365 * 144 - 7), (True, 7)]
+
+
 def pushed_filters(spark, rows):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         plan = rows._jdf.queryExecution().executedPlan().toString()
