@@ -6,8 +6,10 @@ them. So a few delegates stand for each variant, and its other members need to m
 with whom they share a rare word. That loses no neighbour.
 
 A burst of dense vectors, or of very many variants, still has too many delegates. It is split like
-a forest of search trees (Muja and Lowe, 2014) by how its members differ from its centre. As in the
-index itself, a near pair may then be missed if every tree parts it.
+a forest of search trees (Muja and Lowe, 2014) by how its members differ from its centre. Every tree
+may part a near pair, so a member's own leaves only show how close its neighbours are at least. It
+then visits every other leaf that the triangle inequality cannot rule out. That loses no neighbour
+either, but a burst without any structure is compared in full.
 """
 
 from functools import reduce
@@ -22,19 +24,23 @@ from dataproof.operators.similarity.tiles import TILE_SIDE, Tile, compare_some
 from dataproof.operators.skew import lookup, running_leaders, top_per_group
 from dataproof.sources.workspace import checkpoint
 
-# A member meets about this many targets at most, in one bucket or in its leaves of all trees.
+# A member first meets about this many targets, in one bucket or in its leaves of all trees.
 TARGETS_PER_MEMBER = 8_192
 _TREES = 8
 _MOST_BRANCHES = 32
 _LANES = 256
+# In radians. The arc cosine magnifies the rounding errors of cosines near 1.
+_ANGLE_SLACK = 1e-5
 
 
 def burst_roles(
     crowds: DataFrame, vectors: DataFrame, count: int, earlier_only: bool = False
 ) -> DataFrame:
-    """Rows `(bucket, id, target)` in which each member of `crowds` meets its `count` nearest.
+    """Rows `(bucket, id, target)` in which each member of `crowds` looks for its `count` nearest.
 
-    With `earlier_only`, it meets the nearest among the members before any given id.
+    With `earlier_only`, those are the nearest among the members before any given id. Where a bucket
+    was split, `leaf_visits` must complete the search; for that, the leaves of the first tree name
+    their `root` bucket and their `pivot`.
     """
     members = checkpoint(_merge_across_tables(crowds))
     if "terms" in vectors.schema["vector"].dataType.names:
@@ -44,6 +50,37 @@ def burst_roles(
     return _split_into_leaves(roles, vectors, count, earlier_only)
 
 
+def leaf_visits(leaves: DataFrame, vectors: DataFrame, floors: DataFrame) -> DataFrame:
+    """Rows `(bucket, id, target)` that send members to the other `leaves` of their `root`.
+
+    A member skips a leaf only if none of its targets can reach the member's cosine `floor`: the
+    angle to each is at least that to the pivot less the leaf's radius.
+    """
+    pivots = leaves.select("root", F.col("pivot").alias("id"), F.lit(True).alias("is_pivot"))
+    members = lookup(leaves.select("root", "id"), pivots.distinct(), ["root", "id"])
+    members, is_pivot = members.withColumnRenamed("root", "bucket"), F.col("is_pivot").isNotNull()
+    angles = checkpoint(
+        compare_some(vectors, members, F.lit(True), is_pivot, -1, _pick_all)
+        .groupBy("id", F.col("other").alias("pivot"))
+        .agg(F.acos(F.greatest(F.max("similarity"), F.lit(-1.0))).alias("angle"))
+    )
+    targets = leaves.where("target")
+    radii = (
+        targets.join(angles, ["id", "pivot"])
+        .groupBy("root", "bucket", "pivot")
+        .agg(F.max("angle").alias("radius"))
+    )
+    homes = leaves.select("root", "id", F.col("bucket").alias("home")).join(floors, "id")
+    in_reach = F.col("angle") - F.col("radius") <= F.acos("floor") + _ANGLE_SLACK
+    return (
+        lookup(angles, radii, "pivot", "inner")
+        .join(homes, ["root", "id"])
+        .where(in_reach & (F.col("bucket") != F.col("home")))
+        .select("bucket", "id", F.lit(False).alias("target"))
+        .union(targets.select("bucket", "id", "target"))
+    )
+
+
 def _delegates(members: DataFrame, keys: list[str], count: int, earlier_only: bool) -> DataFrame:
     """The members with the most `merit`, of all or of those before any point, as `is_delegate`."""
     if earlier_only:
@@ -85,14 +122,16 @@ def _split_into_leaves(
     """
     finished, limit, trees = [], TARGETS_PER_MEMBER, _TREES
     leaf = 2 * TARGETS_PER_MEMBER // _TREES
+    unsplit = {name: F.lit(None).cast("long") for name in ("root", "pivot")}
+    roles, root = roles.withColumns(unsplit), F.when(F.col("tree") == 0, F.col("bucket"))
     while True:
         sizes = roles.groupBy("bucket").agg(F.count_if("target").alias("targets"))
         sized = checkpoint(lookup(roles, sizes, "bucket"))
-        finished.append(sized.where(F.col("targets") <= limit).select("bucket", "id", "target"))
+        finished.append(sized.where(F.col("targets") <= limit).drop("targets"))
         if (large := sized.where(F.col("targets") > limit)).isEmpty():
-            return reduce(DataFrame.union, finished)
+            return reduce(DataFrame.unionByName, finished)
         large = large.withColumn("tree", F.explode(F.lit([*range(trees)])))
-        large = large.withColumn("bucket", F.xxhash64("bucket", "tree"))
+        large = large.withColumn("root", root).withColumn("bucket", F.xxhash64("bucket", "tree"))
         drawn = [F.xxhash64("bucket", "id")]
         pivots = top_per_group(large.where("target"), ["bucket"], drawn, _MOST_BRANCHES)
         pivots = pivots.where(F.col("place") <= F.ceil(2 * F.col("targets") / leaf))
@@ -103,14 +142,20 @@ def _split_into_leaves(
         placed = checkpoint(
             nearest.toDF("id", "pivot", "merit")
             .join(pivots.select("bucket", F.col("id").alias("pivot")), "pivot")
-            .join(large, ["bucket", "id"])
+            .join(large.drop("pivot"), ["bucket", "id"])
             .dropDuplicates(["bucket", "id"])
         )
         central = _delegates(placed.where("target"), ["bucket"], count, earlier_only)
         attending = lookup(placed, central, ["bucket", "id"])
-        finished.append(attending.select("bucket", "id", F.col("is_delegate").isNotNull()))
-        roles = placed.select(F.xxhash64("bucket", "pivot").alias("bucket"), "id", "target")
-        limit, trees = leaf, 1
+        is_central = F.col("is_delegate").isNotNull().alias("target")
+        finished.append(attending.select("bucket", "id", is_central).withColumns(unsplit))
+        branch = F.xxhash64("bucket", "pivot").alias("bucket")
+        roles = placed.select(branch, "id", "target", "root", "pivot")
+        limit, trees, root = leaf, 1, F.col("root")
+
+
+def _pick_all(tile: Tile) -> pa.Table:
+    return tile.links(*np.indices(tile.cosines.shape).reshape(2, -1))
 
 
 def _pick_pivot(tile: Tile) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.operators.graphs.components import connected_components
-from dataproof.operators.similarity.bursts import burst_roles
+from dataproof.operators.similarity.bursts import burst_roles, leaf_visits
 from dataproof.operators.similarity.index import VectorIndex, build_index
 from dataproof.operators.similarity.tiles import Tile, compare_all, compare_some
 from dataproof.operators.skew import lookup, running_leaders, top_per_group
@@ -205,13 +205,31 @@ def _nearest_matches(
     """
     pick = partial(_pick_leaders if earlier_only else _pick_nearest, count=count)
     links = compare_all(index, ~_crowded(), threshold, pick)
+    vectors, target = index.vectors, F.col("target")
     if index.largest_bucket > CROWDED:
-        roles = burst_roles(index.members.where(_crowded()), index.vectors, count + 1, earlier_only)
-        more = compare_some(index.vectors, roles, F.lit(True), F.col("target"), threshold, pick)
+        roles = burst_roles(index.members.where(_crowded()), vectors, count + 1, earlier_only)
+        more = compare_some(vectors, roles, F.lit(True), target, threshold, pick)
         links = links.unionByName(more)
-    itself = index.vectors.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
-    distinct = links.unionByName(itself).groupBy("id", "other")
-    return distinct.agg(F.max("similarity").alias("similarity"))
+        if not (leaves := roles.dropna(subset="root")).isEmpty():
+            links = checkpoint(_distinct(links))
+            # An old report may lead however dissimilar it is, so no link raises the floor for it.
+            floors = _floors(vectors, links.limit(0) if earlier_only else links, count, threshold)
+            visits = leaf_visits(leaves, vectors, floors)
+            more = compare_some(vectors, visits, ~target, target, threshold, pick)
+            links = links.unionByName(more)
+    itself = vectors.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    return _distinct(links.unionByName(itself))
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+
+
+def _floors(vectors: DataFrame, links: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Per `id`: the cosine `floor` that a match must reach to be among its `count` best `links`."""
+    best = top_per_group(links, ["id"], [F.desc("similarity")], count)
+    floor = F.coalesce("similarity", F.lit(max(threshold, -1.0))).alias("floor")
+    return vectors.join(best.where(F.col("place") == count), "id", "left").select("id", floor)
 
 
 def _crowded() -> Column:

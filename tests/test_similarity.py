@@ -151,6 +151,24 @@ def test_doubling_a_burst_of_distinct_vectors_doubles_the_comparisons(spark, mon
     assert_nearest(rows_of(found), range(size), cosine_matrix(vectors), 0.9, 3)
 
 
+@pytest.mark.parametrize("earlier_only", [False, True])
+def test_a_split_burst_loses_no_neighbour(spark, monkeypatch, earlier_only):
+    monkeypatch.setattr(search, "CROWDED", 256)
+    monkeypatch.setattr(bursts, "TARGETS_PER_MEMBER", 512)
+    # Half of the burst is flat, so that leaves can be ruled out, and half has no structure.
+    offsets = np.random.default_rng(5).standard_normal((1_200, 48))
+    offsets[::2, 2:] = 3
+    offsets[::2, :2] *= 5
+    vectors = 1 + 0.002 * offsets
+    records = table(spark, "id long, embedding array<double>", list(enumerate(vectors.tolist())))
+    index = build_index(records, "id", 0.9, miss_rate=0.02)
+    found = search.nearest_neighbours(index, 5, 0.9, earlier_only).select("id", "other")
+    cosines = np.tril(cosine_matrix(vectors), -1)
+    cosines = cosines if earlier_only else cosines + cosines.T
+    nearest = enumerate(np.argsort(-cosines)[:, :5].tolist())
+    assert set(rows_of(found)) == {(a, b) for a, best in nearest for b in best if cosines[a, b]}
+
+
 def test_every_one_of_many_exact_copies_is_offered_the_reworded_original(spark):
     # Made-up reports.
     words = [f"rare{number}" for number in range(30)]
