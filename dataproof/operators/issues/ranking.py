@@ -1,30 +1,41 @@
 """Proposing the originals of new issues, with a model learned from maintainers' marks."""
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.functions.text import words
 from dataproof.operators.issues.ingest import issue_text
+from dataproof.operators.similarity.bursts import merge_across_tables
 from dataproof.operators.similarity.encoders import tf_idf
-from dataproof.operators.similarity.index import build_index
-from dataproof.operators.similarity.search import unbeaten_predecessors
-from dataproof.operators.skew import top_per_group
+from dataproof.operators.similarity.index import VectorIndex, build_index
+from dataproof.operators.similarity.kernels import load_vectors
+from dataproof.operators.similarity.tiles import Pick, Tile, plan_comparison
+from dataproof.operators.skew import lookup, running_leaders, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
 # The index is built for the hardest pairs at the first cosine, and so finds ordinary rewordings
 # well below it. Candidates down to the second are kept: they teach what an original is not.
 _INDEXED_COSINE = 0.65
 _LOWEST_COSINE = 0.05
+_FEATURES = ("similarity", "lead", "lead_over_older", "title_overlap", "size_gap")
+_EXAMPLE = "id long, other long, label double, " + ", ".join(f"{name} double" for name in _FEATURES)
+
+Score = Callable[[list[np.ndarray]], np.ndarray]
 
 
 def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> DataFrame:
     """Per new issue: up to `count` older issues of its repo as `original_id`, `score` and `place`.
 
-    Issues are compared by TF-IDF, since a rewording keeps the rare words. An older issue is a
-    candidate unless `count` others are both older still and at least as similar, or it is an exact
-    copy of an older one. A logistic regression scores all candidates. It is trained on those of
+    Issues are compared by TF-IDF, since a rewording keeps the rare words. Every older issue that
+    the index finds is a candidate, and the first of a group of exact copies stands for the group.
+    A logistic regression scores all candidates inside the tiles. It is trained on all candidates of
     the issues that are not new and have a `marked_duplicate_of`; the marks of new issues are
     dropped unseen. Without both right and wrong examples, the score is the plain similarity.
     """
@@ -38,52 +49,124 @@ def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> Data
             F.when(~is_new, F.col("marked_duplicate_of")).alias("mark"),
         )
     )
-    pairs = checkpoint(_candidate_pairs(known, count))
-    score = _learned_score(pairs.dropna(subset="mark")).alias("score")
-    proposals = pairs.where("is_new").select("issue_id", "original_id", score)
+    candidates = _candidate_search(known)
+    examples = candidates(_pick_examples, _EXAMPLE).groupBy("id", "other", "label")
+    score = _learned_score(checkpoint(examples.agg(*(F.max(f).alias(f) for f in _FEATURES))))
+    pick = partial(_pick_best, score=score, count=count)
+    proposals = (
+        candidates(pick, "issue_id long, original_id long, score double")
+        .groupBy("issue_id", "original_id")
+        .agg(F.max("score").alias("score"))
+    )
     return top_per_group(proposals, ["issue_id"], [F.desc("score"), "original_id"], count)
 
 
-def _learned_score(marked: DataFrame) -> Column:
-    """The fitted chance that a candidate is the original, as an expression on `features`."""
-    examples = marked.select(
-        array_to_vector("features").alias("features"),
-        (F.col("original_id") == F.col("mark")).cast("double").alias("label"),
-    )
+def _learned_score(examples: DataFrame) -> Score:
+    """The fitted chance that a candidate is the original, as a function of its features."""
     if examples.select("label").distinct().count() < 2:
-        return F.col("similarity")
+        return lambda features: features[0]
+    examples = examples.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "label")
     model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3).fit(examples)
-    weights = enumerate(model.coefficients.toArray().tolist())
-    log_odds = model.intercept + sum(weight * F.col("features")[at] for at, weight in weights)
-    return 1 / (1 + F.exp(-log_odds))
+    intercept, weights = model.intercept, model.coefficients.toArray()
+    return lambda features: 1 / (1 + np.exp(-intercept - sum(map(np.multiply, weights, features))))
+
 
+def _candidate_search(issues: DataFrame) -> Callable[[Pick, str], DataFrame]:
+    """A function that picks rows of a schema from the candidates of all new or marked issues.
 
-def _candidate_pairs(issues: DataFrame, count: int) -> DataFrame:
-    """The candidates of each new or marked issue, with their `features`."""
+    Two features depend on rivals in other tiles. So a first pass finds each issue's `leaders`, the
+    candidates that are more similar than all older ones, and they travel with its vector.
+    """
     embedded = checkpoint(tf_idf(issues, ["issue_id", "repo"], issue_text()))
     index = build_index(embedded, "issue_id", _INDEXED_COSINE, miss_rate=0.02, scope="repo")
-    neighbours = unbeaten_predecessors(index, count, _LOWEST_COSINE).select(
-        F.col("id").alias("issue_id"), F.col("other").alias("original_id"), "similarity"
+    vectors = stage(_outlined_vectors(issues, index))
+    # An original may share no bucket with another, and must still meet its own copies.
+    own_buckets = index.vectors.where("id < last").select(F.xxhash64("id").alias("bucket"), "id")
+    buckets = merge_across_tables(index.members.select("bucket", "id").union(own_buckets))
+    members = lookup(vectors, buckets.withColumnRenamed("id", "original"), "original", "inner")
+    compare = plan_comparison(members, _is_asking(), F.col("id") == F.col("original"))
+
+    found = compare(vectors.select("id", "last", "scope", "vector"), _LOWEST_COSINE, _pick_leaders)
+    leaders = (
+        running_leaders(found, ["id"], "other", "similarity", 1)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "similarity"))).alias("leaders"))
     )
-    outline = F.struct(
-        F.array_distinct(words(F.col("title"))).alias("title"),
-        F.log1p(F.length(issue_text())).alias("size"),
+    return partial(compare, stage(vectors.join(leaders, "id", "left")), _LOWEST_COSINE)
+
+
+def _outlined_vectors(issues: DataFrame, index: VectorIndex) -> DataFrame:
+    """The vector of each original and each new or marked copy, with what the features need."""
+    title = F.array_distinct(words(F.col("title")))
+    # With weights of one, the product of two titles counts the words that they share.
+    ones = F.array_repeat(F.lit(1.0), F.size(title)).alias("weights")
+    terms = F.transform(title, lambda word: F.xxhash64(word)).alias("terms")
+    outlines = issues.withColumn("size", F.log1p(F.length(issue_text()))).fillna({"title": ""})
+    outlines = outlines.select(
+        F.col("issue_id").cast("long").alias("id"),
+        F.col("is_new").eqNullSafe(True).alias("is_new"),
+        F.col("mark").cast("long"),
+        F.struct(ones, terms).alias("title"),
+        "size",
     )
-    asking = issues.where(F.col("is_new") | F.col("mark").isNotNull())
-    own = asking.select("issue_id", "is_new", "mark", outline.alias("own"))
-    theirs = issues.select(F.col("issue_id").alias("original_id"), outline.alias("theirs"))
-    pairs = neighbours.join(own, "issue_id").join(theirs, "original_id")
-
-    rivals = Window.partitionBy("issue_id")
-    older_rivals = rivals.orderBy("original_id").rowsBetween(Window.unboundedPreceding, -1)
-    similarity = F.col("similarity")
-    titles = F.col("own.title"), F.col("theirs.title")
-    features = F.array(
+    needed = index.copies.join(outlines, "id").where(_is_asking() | F.expr("id = original"))
+    return lookup(needed, index.vectors.withColumnRenamed("id", "original"), "original", "inner")
+
+
+def _is_asking() -> Column:
+    return F.col("is_new") | F.col("mark").isNotNull()
+
+
+def _candidates(tile: Tile) -> np.ndarray:
+    return tile.matches & (tile.targets < tile.probes[:, None])
+
+
+def _pick_leaders(tile: Tile) -> pa.Table:
+    highest = np.maximum.accumulate(np.where(_candidates(tile), tile.cosines, 0), axis=1)
+    return tile.links(*np.nonzero(np.diff(highest, axis=1, prepend=0)))
+
+
+def _pick_examples(tile: Tile) -> pa.Table:
+    """Every candidate of the marked issues, with its features and whether it is the marked one."""
+    marks = tile.members["mark"].take(tile.probe_rows)
+    rows, columns = np.nonzero(_candidates(tile) & marks.is_valid().to_numpy()[:, None])
+    others = tile.targets[columns]
+    labels = (marks.fill_null(0).to_numpy()[rows] == others).astype(float)
+    values = [tile.probes[rows], others, labels, *_features(tile, rows, columns)]
+    return pa.table(values, ["id", "other", "label", *_FEATURES])
+
+
+def _pick_best(tile: Tile, score: Score, count: int) -> pa.Table:
+    """The `count` candidates of each new issue that score highest, the older first among equals."""
+    is_new = tile.members["is_new"].to_numpy()[tile.probe_rows]
+    rows, columns = np.nonzero(_candidates(tile) & is_new[:, None])
+    scores = score(_features(tile, rows, columns))
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    best = np.lexsort((-scores, rows))[places < count]
+    values = [tile.probes[rows[best]], tile.targets[columns[best]], scores[best]]
+    return pa.table(values, ["issue_id", "original_id", "score"])
+
+
+def _features(tile: Tile, rows: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
+    """The `_FEATURES` of the given cells, whose `rows` ascend."""
+    own, theirs = tile.probe_rows[rows], tile.target_rows[columns]
+    best, best_older = np.zeros((2, len(rows)))
+    for member, start, length in zip(*np.unique(own, return_index=True, return_counts=True)):
+        leaders, cells = tile.members["leaders"][member].as_py() or [], slice(start, start + length)
+        highest = np.array([0, *(leader["similarity"] for leader in leaders)])
+        ids = [leader["other"] for leader in leaders]
+        best[cells] = highest[-1]
+        best_older[cells] = highest[np.searchsorted(ids, tile.targets[columns[cells]])]
+
+    titles, sizes = tile.members["title"].combine_chunks(), tile.members["size"].to_numpy()
+    shared = load_vectors(titles).cosines(tile.probe_rows, tile.target_rows)[rows, columns]
+    lengths = titles.field("terms").value_lengths().to_numpy()
+    similarity = np.minimum(tile.cosines[rows, columns], 1)
+    return [
         similarity,
-        similarity - F.max(similarity).over(rivals),
+        similarity - best,
         # Among copies of one report, maintainers name the oldest.
-        similarity - F.coalesce(F.max(similarity).over(older_rivals), F.lit(0.0)),
-        F.size(F.array_intersect(*titles)) / F.greatest(F.size(F.array_union(*titles)), F.lit(1)),
-        F.abs(F.col("own.size") - F.col("theirs.size")),
-    )
-    return pairs.withColumn("features", features).drop("own", "theirs")
+        similarity - best_older,
+        shared / np.maximum(lengths[own] + lengths[theirs] - shared, 1),
+        np.abs(sizes[own] - sizes[theirs]),
+    ]

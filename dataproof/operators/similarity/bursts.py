@@ -42,7 +42,7 @@ def burst_roles(
     was split, `leaf_visits` must complete the search; for that, the leaves of the first tree name
     their `root` bucket and their `pivot`.
     """
-    members = checkpoint(_merge_across_tables(crowds))
+    members = checkpoint(merge_across_tables(crowds))
     if "terms" in vectors.schema["vector"].dataType.names:
         roles = _by_variants(members, vectors, count, earlier_only)
     else:
@@ -169,7 +169,7 @@ def _pick_pivot(tile: Tile) -> pa.Table:
     return pa.table({"id": tile.probes, "other": pivots, "similarity": tile.cosines.mean(1)})
 
 
-def _merge_across_tables(crowds: DataFrame) -> DataFrame:
+def merge_across_tables(crowds: DataFrame) -> DataFrame:
     """Merge the buckets that have the same lowest-hashed member, which can only add comparisons.
 
     A burst fills a bucket in every table of the index, each with nearly the same members.

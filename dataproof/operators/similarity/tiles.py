@@ -1,12 +1,13 @@
 """Comparing the members of buckets, in tiles of bounded size.
 
-A tile is one matrix product inside a task, of which only a few results per row leave the task.
-Pairs are never emitted or shuffled. Small buckets are packed into one tile and a large one is
-spread over many, so no bucket is cut short and none lands in a single task.
+A tile is one matrix product inside a task, of which only the picked results leave the task. Small
+buckets are packed into one tile and a large one is spread over many, so no bucket is cut short and
+none lands in a single task.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,15 @@ from dataproof.sources.workspace import checkpoint
 TILE_SIDE = 1_024
 _SMALL_BUCKET = 64
 _MEMBERS_PER_PACK = 256
+_LINKS = "id long, other long, similarity double"
 
 
 @dataclass(frozen=True)
 class Tile:
     """The `cosines` of ascending probe ids against ascending target ids, and which ones match.
 
-    `lasts` has the id of each probe's last copy.
+    `lasts` has the id of each probe's last copy. `members` has all columns that came with the
+    vectors, for the probes at `probe_rows` and for the targets at `target_rows`.
     """
 
     probes: np.ndarray
@@ -35,6 +38,9 @@ class Tile:
     targets: np.ndarray
     cosines: np.ndarray
     matches: np.ndarray
+    members: pa.Table
+    probe_rows: np.ndarray
+    target_rows: np.ndarray
 
     def links(self, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
         """The given cells as rows `(id, other, similarity)`."""
@@ -51,7 +57,7 @@ def compare_all(index: VectorIndex, buckets: Column, threshold: float, pick: Pic
     """Compare all members of each of the chosen `buckets`, keeping the links that `pick` does."""
     sizes = {"probes": F.col("size"), "targets": F.col("size")}
     roles = index.members.withColumns({"probe": F.lit(True), "target": F.lit(True), **sizes})
-    return _compare(index.vectors, roles.where(buckets), index.member_count, threshold, pick)
+    return _compare(roles.where(buckets), index.member_count, index.vectors, threshold, pick)
 
 
 def compare_some(
@@ -63,6 +69,14 @@ def compare_some(
     pick: Pick,
 ) -> DataFrame:
     """Like `compare_all`, but only each member that is a `probe` with each that is a `target`."""
+    return plan_comparison(members, probe, target)(vectors, threshold, pick)
+
+
+def plan_comparison(members: DataFrame, probe: Column, target: Column) -> Callable[..., DataFrame]:
+    """`compare_some` as a function of `vectors`, `threshold`, `pick` and the picked rows' `schema`.
+
+    Every call of it compares the same pairs.
+    """
     roles = checkpoint(
         members.select("bucket", "id", probe.alias("probe"), target.alias("target")).where(
             "probe or target"
@@ -73,11 +87,16 @@ def compare_some(
     )
     active = counts.where("probes > 0 and targets > 0")
     roles = checkpoint(lookup(roles, active, "bucket", "inner"))
-    return _compare(vectors, roles, roles.count(), threshold, pick)
+    return partial(_compare, roles, roles.count())
 
 
 def _compare(
-    vectors: DataFrame, roles: DataFrame, members: int, threshold: float, pick: Pick
+    roles: DataFrame,
+    members: int,
+    vectors: DataFrame,
+    threshold: float,
+    pick: Pick,
+    schema: str = _LINKS,
 ) -> DataFrame:
     def multiply(rows: pa.Table) -> pa.Table:
         ids, scopes = rows["id"].to_numpy(), rows["scope"].to_numpy()
@@ -90,14 +109,14 @@ def _compare(
         cosines = load_vectors(rows["vector"]).cosines(probes, targets)
         eligible = (scopes[probes, None] == scopes[targets]) & (ids[probes, None] != ids[targets])
         lasts, matches = rows["last"].to_numpy()[probes], eligible & (cosines >= threshold)
-        return pick(Tile(ids[probes], lasts, ids[targets], cosines, matches))
+        return pick(Tile(ids[probes], lasts, ids[targets], cosines, matches, rows, probes, targets))
 
     packs = members // _MEMBERS_PER_PACK + 1
     return (
         roles.join(vectors, "id")
-        .select("id", "last", "scope", "vector", F.inline(_seats(packs)))
+        .select(*vectors.columns, F.inline(_seats(packs)))
         .groupBy("tile")
-        .applyInArrow(multiply, "id long, other long, similarity double")
+        .applyInArrow(multiply, schema)
     )
 
 

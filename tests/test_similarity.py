@@ -181,6 +181,22 @@ def test_every_one_of_many_exact_copies_is_offered_the_reworded_original(spark):
     assert offered == [(number,) for number in range(201, 251)]
 
 
+def test_an_original_is_proposed_although_many_older_reports_are_more_similar(spark):
+    # Made-up reports. Per topic: six with the duplicate's words under another title, the original
+    # with the duplicate's title and length, and the duplicate.
+    rows = []
+    for topic in range(20):
+        first, words = 8 * topic, [f"t{topic}w{number}" for number in range(10, 40)]
+        title, body = " ".join(words[:4]), " ".join(words[4:])
+        rows += [(first + n, "repo", f"t{topic}n{n}", f"{title} {body}", None) for n in range(6)]
+        rows.append((first + 6, "repo", title, body.replace("w", "x", 1), None))
+        rows.append((first + 7, "repo", title, body, first + 6))
+    ddl = "issue_id long, repo string, title string, body string, marked_duplicate_of long"
+    proposals = propose_originals(table(spark, ddl, rows), F.col("issue_id") >= 120)
+    best = proposals.where("place = 1 and issue_id % 8 = 7").select("issue_id", "original_id")
+    assert rows_of(best) == [(number, number - 1) for number in range(127, 160, 8)]
+
+
 def test_dense_pairs_just_above_the_threshold_are_found(spark):
     generator = np.random.default_rng(3)
     first, other = generator.standard_normal((2, 1_500, 32))
