@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from dataproof.functions.text import words
 from dataproof.operators.issues.ingest import issue_text
 from dataproof.operators.similarity.bursts import merge_across_tables
-from dataproof.operators.similarity.encoders import tf_idf
+from dataproof.operators.similarity.encoders import tf_idf, unit_length
 from dataproof.operators.similarity.index import VectorIndex, build_index
 from dataproof.operators.similarity.kernels import load_vectors
 from dataproof.operators.similarity.tiles import Pick, Tile, plan_comparison
 from dataproof.operators.skew import lookup, running_leaders, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
-# The index is built for the hardest pairs at the first cosine, and so finds ordinary rewordings
-# well below it. Candidates down to the second are kept: they teach what an original is not.
+# The index is built for the hardest pairs at the first cosine, or at a lower one if the marks call
+# for it. Candidates that it finds down to the second are kept: they teach what an original is not.
 _INDEXED_COSINE = 0.65
 _LOWEST_COSINE = 0.05
+_MISS_RATE = 0.02
 _FEATURES = ("similarity", "lead", "lead_over_older", "title_overlap", "size_gap")
 _EXAMPLE = "id long, other long, label double, " + ", ".join(f"{name} double" for name in _FEATURES)
 
@@ -78,7 +79,8 @@ def _candidate_search(issues: DataFrame) -> Callable[[Pick, str], DataFrame]:
     candidates that are more similar than all older ones, and they travel with its vector.
     """
     embedded = checkpoint(tf_idf(issues, ["issue_id", "repo"], issue_text()))
-    index = build_index(embedded, "issue_id", _INDEXED_COSINE, miss_rate=0.02, scope="repo")
+    cosine = _indexed_cosine(issues, embedded)
+    index = build_index(embedded, "issue_id", cosine, _MISS_RATE, scope="repo")
     vectors = stage(_outlined_vectors(issues, index))
     # An original may share no bucket with another, and must still meet its own copies.
     own_buckets = index.vectors.where("id < last").select(F.xxhash64("id").alias("bucket"), "id")
@@ -95,6 +97,22 @@ def _candidate_search(issues: DataFrame) -> Callable[[Pick, str], DataFrame]:
     return partial(compare, stage(vectors.join(leaders, "id", "left")), _LOWEST_COSINE)
 
 
+def _indexed_cosine(issues: DataFrame, embedded: DataFrame) -> float:
+    """A cosine that all but `_MISS_RATE` of the marked pairs reach, of those that can be proposed.
+
+    The index keeps its miss rate only down to there; weaker pairs thin out as the table grows.
+    """
+    unit = F.map_from_arrays(F.map_keys("embedding"), unit_length(F.map_values("embedding")))
+    marked = issues.where("mark < issue_id").select("issue_id", "mark").join(embedded, "issue_id")
+    own = marked.select(F.col("mark").alias("issue_id"), "repo", unit.alias("own"))
+    products = F.map_zip_with("own", unit, lambda _, a, b: F.zeroifnull(a * b))
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, term: total + term)
+    pairs = own.join(embedded, ["issue_id", "repo"]).select(cosine.alias("cosine"))
+    reachable = F.when(F.col("cosine") >= _LOWEST_COSINE, F.col("cosine"))
+    low_end = F.percentile_approx(reachable, _MISS_RATE)
+    return pairs.agg(F.least(low_end, F.lit(_INDEXED_COSINE))).first()[0]
+
+
 def _outlined_vectors(issues: DataFrame, index: VectorIndex) -> DataFrame:
     """The vector of each original and each new or marked copy, with what the features need."""
     title = F.array_distinct(words(F.col("title")))

@@ -113,7 +113,8 @@ def _tune(vectors: DataFrame, cosine: float, miss_rate: float) -> tuple[int, int
 
     Longer keys make chance meetings rarer but need more tables, so the best length grows with the
     logarithm of the number of vectors. How often hashes agree by chance depends on the data, and
-    is measured on a fixed number of vectors. That affects only the speed, not the miss rate.
+    is measured on a fixed number of vectors. The miss rate at `cosine` holds for every length, but
+    longer keys find fewer of the pairs below it.
     """
     total = vectors.count()
     if not total:

@@ -197,6 +197,19 @@ def test_an_original_is_proposed_although_many_older_reports_are_more_similar(sp
     assert rows_of(best) == [(number, number - 1) for number in range(127, 160, 8)]
 
 
+def test_loose_rewordings_are_found_when_the_marked_ones_are_as_loose(spark):
+    # Made-up reports, in pairs that share five of twenty words.
+    rows = []
+    for number in range(160):
+        title = " ".join(f"pair{number // 2}w{at}" for at in range(5))
+        body = " ".join(f"own{number}w{at}" for at in range(15))
+        rows.append((number, "repo", title, body, number - 1 if number % 2 else None))
+    ddl = "issue_id long, repo string, title string, body string, marked_duplicate_of long"
+    proposals = propose_originals(table(spark, ddl, rows), F.col("issue_id") >= 20)
+    offered = rows_of(proposals.select("issue_id", "original_id"))
+    assert offered == [(number, number - 1) for number in range(21, 160, 2)]
+
+
 def test_dense_pairs_just_above_the_threshold_are_found(spark):
     generator = np.random.default_rng(3)
     first, other = generator.standard_normal((2, 1_500, 32))
