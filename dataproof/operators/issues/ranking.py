@@ -15,10 +15,10 @@ from dataproof.operators.issues.ingest import issue_text
 from dataproof.operators.similarity.bursts import merge_across_tables
 from dataproof.operators.similarity.encoders import tf_idf, unit_length
 from dataproof.operators.similarity.index import VectorIndex, build_index
-from dataproof.operators.similarity.kernels import load_vectors
-from dataproof.operators.similarity.tiles import Pick, Tile, plan_comparison
+from dataproof.operators.similarity.kernels import shared_counts
+from dataproof.operators.similarity.tiles import Tile, plan_comparison
 from dataproof.operators.skew import lookup, running_leaders, top_per_group
-from dataproof.sources.workspace import checkpoint, stage
+from dataproof.sources.workspace import stage
 
 # The index is built for the hardest pairs at the first cosine, or at a lower one if the marks call
 # for it. Candidates that it finds down to the second are kept: they teach what an original is not.
@@ -26,7 +26,10 @@ _INDEXED_COSINE = 0.65
 _LOWEST_COSINE = 0.05
 _MISS_RATE = 0.02
 _FEATURES = ("similarity", "lead", "lead_over_older", "title_overlap", "size_gap")
-_EXAMPLE = "id long, other long, label double, " + ", ".join(f"{name} double" for name in _FEATURES)
+_POOL = "cell long, " + ", ".join(f"{name} double" for name in ("examples", "label", *_FEATURES))
+# Examples are pooled if they have the same label and agree to within this step in every feature.
+_FEATURE_STEP = 1 / 64
+_BITS_PER_FEATURE = 12
 
 Score = Callable[[list[np.ndarray]], np.ndarray]
 
@@ -39,6 +42,9 @@ def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> Data
     A logistic regression scores all candidates inside the tiles. It is trained on all candidates of
     the issues that are not new and have a `marked_duplicate_of`; the marks of new issues are
     dropped unseen. Without both right and wrong examples, the score is the plain similarity.
+
+    Examples grow with the square of a repo's size, so those that are all but equal enter the fit as
+    their mean, weighted by their number. None is left out.
     """
     known = stage(
         issues.select(
@@ -51,13 +57,14 @@ def propose_originals(issues: DataFrame, is_new: Column, count: int = 5) -> Data
         )
     )
     candidates = _candidate_search(known)
-    examples = candidates(_pick_examples, _EXAMPLE).groupBy("id", "other", "label")
-    score = _learned_score(checkpoint(examples.agg(*(F.max(f).alias(f) for f in _FEATURES))))
-    pick = partial(_pick_best, score=score, count=count)
-    proposals = (
-        candidates(pick, "issue_id long, original_id long, score double")
-        .groupBy("issue_id", "original_id")
-        .agg(F.max("score").alias("score"))
+    pools = candidates(_pick_examples, _POOL, _pooled, F.col("mark").isNotNull())
+    means = ((F.sum(name) / F.sum("examples")).alias(name) for name in ("label", *_FEATURES))
+    examples = stage(pools.groupBy("cell").agg(F.sum("examples").alias("weight"), *means))
+    proposals = candidates(
+        partial(_pick_scored, score=_learned_score(examples)),
+        "issue_id long, original_id long, score double",
+        partial(_best, count=count),
+        F.col("is_new"),
     )
     return top_per_group(proposals, ["issue_id"], [F.desc("score"), "original_id"], count)
 
@@ -66,29 +73,32 @@ def _learned_score(examples: DataFrame) -> Score:
     """The fitted chance that a candidate is the original, as a function of its features."""
     if examples.select("label").distinct().count() < 2:
         return lambda features: features[0]
-    examples = examples.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "label")
-    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3).fit(examples)
+    examples = examples.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+    learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-3, weightCol="weight")
+    model = learner.fit(examples)
     intercept, weights = model.intercept, model.coefficients.toArray()
     return lambda features: 1 / (1 + np.exp(-intercept - sum(map(np.multiply, weights, features))))
 
 
-def _candidate_search(issues: DataFrame) -> Callable[[Pick, str], DataFrame]:
+def _candidate_search(issues: DataFrame) -> Callable[..., DataFrame]:
     """A function that picks rows of a schema from the candidates of all new or marked issues.
 
     Two features depend on rivals in other tiles. So a first pass finds each issue's `leaders`, the
     candidates that are more similar than all older ones, and they travel with its vector.
     """
-    embedded = checkpoint(tf_idf(issues, ["issue_id", "repo"], issue_text()))
+    embedded = stage(tf_idf(issues, ["issue_id", "repo"], issue_text()))
     cosine = _indexed_cosine(issues, embedded)
-    index = build_index(embedded, "issue_id", cosine, _MISS_RATE, scope="repo")
+    index = build_index(embedded, "issue_id", cosine, _MISS_RATE, scope="repo", shortest_key=0)
     vectors = stage(_outlined_vectors(issues, index))
     # An original may share no bucket with another, and must still meet its own copies.
     own_buckets = index.vectors.where("id < last").select(F.xxhash64("id").alias("bucket"), "id")
     buckets = merge_across_tables(index.members.select("bucket", "id").union(own_buckets))
     members = lookup(vectors, buckets.withColumnRenamed("id", "original"), "original", "inner")
-    compare = plan_comparison(members, _is_asking(), F.col("id") == F.col("original"))
+    plan = plan_comparison(members, _is_asking(), F.expr("id = original"), index.block_side)
+    compare = partial(plan, older_only=True)
 
-    found = compare(vectors.select("id", "last", "scope", "vector"), _LOWEST_COSINE, _pick_leaders)
+    bare = vectors.select("id", "last", "scope", "vector")
+    found = compare(bare, _LOWEST_COSINE, _pick_candidates, condense=_leaders)
     leaders = (
         running_leaders(found, ["id"], "other", "similarity", 1)
         .groupBy("id")
@@ -116,15 +126,12 @@ def _indexed_cosine(issues: DataFrame, embedded: DataFrame) -> float:
 def _outlined_vectors(issues: DataFrame, index: VectorIndex) -> DataFrame:
     """The vector of each original and each new or marked copy, with what the features need."""
     title = F.array_distinct(words(F.col("title")))
-    # With weights of one, the product of two titles counts the words that they share.
-    ones = F.array_repeat(F.lit(1.0), F.size(title)).alias("weights")
-    terms = F.transform(title, lambda word: F.xxhash64(word)).alias("terms")
     outlines = issues.withColumn("size", F.log1p(F.length(issue_text()))).fillna({"title": ""})
     outlines = outlines.select(
         F.col("issue_id").cast("long").alias("id"),
         F.col("is_new").eqNullSafe(True).alias("is_new"),
         F.col("mark").cast("long"),
-        F.struct(ones, terms).alias("title"),
+        F.transform(title, lambda word: F.xxhash64(word)).alias("title"),
         "size",
     )
     needed = index.copies.join(outlines, "id").where(_is_asking() | F.expr("id = original"))
@@ -135,50 +142,71 @@ def _is_asking() -> Column:
     return F.col("is_new") | F.col("mark").isNotNull()
 
 
-def _candidates(tile: Tile) -> np.ndarray:
-    return tile.matches & (tile.targets < tile.probes[:, None])
+def _candidates(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    return tile.first_meetings(tile.matches & (tile.targets < tile.probes[:, None]))
+
 
+def _pick_candidates(tile: Tile) -> pa.Table:
+    return tile.links(*_candidates(tile))
 
-def _pick_leaders(tile: Tile) -> pa.Table:
-    highest = np.maximum.accumulate(np.where(_candidates(tile), tile.cosines, 0), axis=1)
-    return tile.links(*np.nonzero(np.diff(highest, axis=1, prepend=0)))
+
+def _leaders(links: pa.Table) -> pa.Table:
+    """The links that are more similar than all links of their issue to older ones."""
+    links = links.take(np.lexsort((links["other"].to_numpy(), links["id"].to_numpy())))
+    issue, rank = (np.unique(links[name], return_inverse=True)[1] for name in ("id", "similarity"))
+    highest = np.maximum.accumulate(issue * len(links) + rank)
+    return links.filter(np.diff(highest, prepend=-1) > 0)
 
 
 def _pick_examples(tile: Tile) -> pa.Table:
-    """Every candidate of the marked issues, with its features and whether it is the marked one."""
-    marks = tile.members["mark"].take(tile.probe_rows)
-    rows, columns = np.nonzero(_candidates(tile) & marks.is_valid().to_numpy()[:, None])
-    others = tile.targets[columns]
-    labels = (marks.fill_null(0).to_numpy()[rows] == others).astype(float)
-    values = [tile.probes[rows], others, labels, *_features(tile, rows, columns)]
-    return pa.table(values, ["id", "other", "label", *_FEATURES])
-
-
-def _pick_best(tile: Tile, score: Score, count: int) -> pa.Table:
-    """The `count` candidates of each new issue that score highest, the older first among equals."""
-    is_new = tile.members["is_new"].to_numpy()[tile.probe_rows]
-    rows, columns = np.nonzero(_candidates(tile) & is_new[:, None])
-    scores = score(_features(tile, rows, columns))
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    best = np.lexsort((-scores, rows))[places < count]
-    values = [tile.probes[rows[best]], tile.targets[columns[best]], scores[best]]
+    """Every candidate as a pool of one, with its features and whether it is the marked one."""
+    rows, columns = _candidates(tile)
+    marks = tile.members["mark"].take(tile.probe_rows).to_numpy()
+    labels, features = marks[rows] == tile.targets[columns], _features(tile, rows, columns)
+    cells = labels.astype(np.int64)
+    for feature in features:
+        cells = (cells << _BITS_PER_FEATURE) + np.rint(feature / _FEATURE_STEP).astype(np.int64)
+    values = [cells, np.ones(len(rows)), labels.astype(float), *features]
+    return pa.table(values, ["cell", "examples", "label", *_FEATURES])
+
+
+def _pooled(pools: pa.Table) -> pa.Table:
+    """The sums of all columns per `cell`."""
+    cells, cell = np.unique(pools["cell"], return_inverse=True)
+    sums = (np.bincount(cell, column.to_numpy()).astype(float) for column in pools.columns[1:])
+    return pa.table([cells, *sums], pools.column_names)
+
+
+def _pick_scored(tile: Tile, score: Score) -> pa.Table:
+    rows, columns = _candidates(tile)
+    values = [tile.probes[rows], tile.targets[columns], score(_features(tile, rows, columns))]
     return pa.table(values, ["issue_id", "original_id", "score"])
 
 
+def _best(scored: pa.Table, count: int) -> pa.Table:
+    """The `count` candidates of each issue that score highest, the older first among equals."""
+    issues, originals, scores = (column.to_numpy() for column in scored.columns)
+    order = np.lexsort((originals, -scores, issues))
+    places = np.arange(len(order)) - np.searchsorted(issues[order], issues[order])
+    return scored.take(order[places < count])
+
+
+def _rivals(leaders: pa.ListArray, own: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+    """The highest similarity among the `leaders` at `own`: of all, and of those before `others`."""
+    lengths, entries = leaders.value_lengths().fill_null(0).to_numpy(), leaders.flatten()
+    ids, rank = np.unique(entries.field("other"), return_inverse=True)
+    ascending = np.arange(len(leaders)).repeat(lengths) * len(ids) + rank
+    older = np.searchsorted(ascending, own * len(ids) + np.searchsorted(ids, others))
+    highest, ends = np.append(0, entries.field("similarity")), np.cumsum(lengths)[own]
+    return [np.where(end > ends - lengths[own], highest[end], 0) for end in (ends, older)]
+
+
 def _features(tile: Tile, rows: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
-    """The `_FEATURES` of the given cells, whose `rows` ascend."""
+    """The `_FEATURES` of the given cells."""
     own, theirs = tile.probe_rows[rows], tile.target_rows[columns]
-    best, best_older = np.zeros((2, len(rows)))
-    for member, start, length in zip(*np.unique(own, return_index=True, return_counts=True)):
-        leaders, cells = tile.members["leaders"][member].as_py() or [], slice(start, start + length)
-        highest = np.array([0, *(leader["similarity"] for leader in leaders)])
-        ids = [leader["other"] for leader in leaders]
-        best[cells] = highest[-1]
-        best_older[cells] = highest[np.searchsorted(ids, tile.targets[columns[cells]])]
-
+    best, best_older = _rivals(tile.members["leaders"].combine_chunks(), own, tile.targets[columns])
     titles, sizes = tile.members["title"].combine_chunks(), tile.members["size"].to_numpy()
-    shared = load_vectors(titles).cosines(tile.probe_rows, tile.target_rows)[rows, columns]
-    lengths = titles.field("terms").value_lengths().to_numpy()
+    shared, lengths = shared_counts(titles, own, theirs), titles.value_lengths().to_numpy()
     similarity = np.minimum(tile.cosines[rows, columns], 1)
     return [
         similarity,

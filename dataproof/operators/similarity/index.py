@@ -20,6 +20,10 @@ _TUNING_HASHES = 64
 _LONGEST_KEY = 32
 # Shuffling a vector into one more bucket costs about as much as this many comparisons.
 _COMPARISONS_PER_POSTING = 600
+# The same inside a block, where comparisons are cheap. It is set high, since disk runs out first.
+_BLOCK_COMPARISONS_PER_POSTING = 50_000
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 1_024, 65_536
+_WEIGHTS_PER_BLOCK = 2**21
 
 
 @dataclass(frozen=True)
@@ -29,7 +33,8 @@ class VectorIndex:
     `copies` maps each record's `id` to its `original`, the lowest id with the same scope and
     vector. Only originals are hashed, so any number of exact copies costs no more than one:
     `vectors` has their `id`, that of their `last` copy, `scope` and `vector`, and `members` their
-    `bucket`, `id` and the bucket's `size`, for buckets of two or more.
+    `bucket`, `id` and the bucket's `size`, for buckets of two or more. A task has room for about
+    `block_side` vectors on either side of a comparison.
     """
 
     copies: DataFrame
@@ -37,6 +42,7 @@ class VectorIndex:
     members: DataFrame
     member_count: int
     largest_bucket: int
+    block_side: int
 
 
 def build_index(
@@ -45,6 +51,7 @@ def build_index(
     cosine: float,
     miss_rate: float,
     scope: str | None = None,
+    shortest_key: int = 1,
 ) -> VectorIndex:
     """Index the `embedding` of `records` so that pairs with this `cosine` rarely miss each other.
 
@@ -52,6 +59,9 @@ def build_index(
     falls fast for closer ones. Only records with the same `scope` can meet. Zero vectors and those
     with a null or infinite component resemble nothing, not even each other. `records` are
     read more than once, so store them if they are costly to compute.
+
+    A low `cosine` takes very many tables. With a `shortest_key` of 0, each scope is a single bucket
+    for as long as that is cheaper.
     """
     if not (0 < cosine <= 1 and 0 < miss_rate < 1):
         raise ValueError("The cosine and the miss rate must lie between 0 and 1.")
@@ -76,7 +86,9 @@ def build_index(
     ).select("id", F.coalesce("original", "id").alias("original"))
     vectors = originals.select("id", "last", "scope", "vector")
 
-    keys = _bucket_keys(*_tune(vectors, cosine, miss_rate))
+    total, weights = vectors.agg(F.count("*"), F.avg(F.size("vector.weights"))).first()
+    side = int(np.clip(_WEIGHTS_PER_BLOCK / (weights or 1), _SMALLEST_BLOCK, _LARGEST_BLOCK))
+    keys = _bucket_keys(*_tune(vectors, total, cosine, miss_rate, shortest_key, side))
     # Spark's estimates ignore that an explode multiplies rows; staged, the true size is known.
     postings = stage(
         vectors.select("id", "scope", F.posexplode(keys).alias("table", "key")).select(
@@ -86,7 +98,7 @@ def build_index(
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stage(lookup(postings, sizes, "bucket", "inner"))
     member_count, largest_bucket = members.agg(F.count("*"), F.max("size")).first()
-    return VectorIndex(copies, vectors, members, member_count, largest_bucket or 0)
+    return VectorIndex(copies, vectors, members, member_count, largest_bucket or 0, side)
 
 
 def _unit_vector(records: DataFrame) -> Column:
@@ -108,7 +120,9 @@ def _unit_vector(records: DataFrame) -> Column:
     return build(F.col("embedding"))
 
 
-def _tune(vectors: DataFrame, cosine: float, miss_rate: float) -> tuple[int, int]:
+def _tune(
+    vectors: DataFrame, total: int, cosine: float, miss_rate: float, shortest_key: int, side: int
+) -> tuple[int, int]:
     """The hashes per key and the number of tables that reach `miss_rate` with the least work.
 
     Longer keys make chance meetings rarer but need more tables, so the best length grows with the
@@ -116,7 +130,6 @@ def _tune(vectors: DataFrame, cosine: float, miss_rate: float) -> tuple[int, int
     is measured on a fixed number of vectors. The miss rate at `cosine` holds for every length, but
     longer keys find fewer of the pairs below it.
     """
-    total = vectors.count()
     if not total:
         return 1, 1
     draw = F.xxhash64("id") / 2.0**64 + 0.5
@@ -136,11 +149,16 @@ def _tune(vectors: DataFrame, cosine: float, miss_rate: float) -> tuple[int, int
         found = min(block.agreement(cosine) ** length, 1 - miss_rate)
         tables = math.ceil(math.log(miss_rate) / math.log1p(-found))
         options.append((tables * (_COMPARISONS_PER_POSTING + strangers), length, tables))
-    return min(options)[1:]
+    strangers = total * len(agreeing) / sample.num_rows**2
+    postings = 1 + strangers / side + strangers / _BLOCK_COMPARISONS_PER_POSTING
+    options.append((postings * _COMPARISONS_PER_POSTING, 0, 1))
+    return min(option for option in options if option[1] >= shortest_key)[1:]
 
 
 def _bucket_keys(length: int, tables: int) -> Column:
     """Per `vector`: the array of its keys, one for each table, each made of `length` hashes."""
+    if not length:
+        return F.array(F.lit(0))
 
     def keys(vectors: pa.Array) -> pa.Array:
         block = load_vectors(vectors)

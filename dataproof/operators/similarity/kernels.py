@@ -4,6 +4,7 @@ A vector is a struct with `weights` and, if it is sparse, the 64-bit `terms` tha
 """
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow as pa
 
 _RARE_HOLDERS = 12
 _TERMS_PER_PRODUCT = 4_096
+_TERMS_PER_JOIN = 512
+# Joining two holders of a term costs about as much as this many cells of a dense product.
+_CELLS_PER_JOINED_PAIR = 300
 
 
 class _Entries(NamedTuple):
@@ -28,6 +32,44 @@ class _Entries(NamedTuple):
         return matrix
 
 
+class _DenseSlab(NamedTuple):
+    rows: np.ndarray
+
+    def cosines(self, other: "_DenseSlab") -> np.ndarray:
+        return self.rows @ other.rows.T
+
+
+class _SparseSlab:
+    """The holders of each term among some vectors."""
+
+    def __init__(self, entries: _Entries, vocabulary: np.ndarray, height: int) -> None:
+        self.row, self.weight, self.height = entries.row, entries.weight, height
+        self.terms, self.holders = vocabulary, np.bincount(entries.term)
+        self.starts = np.cumsum(self.holders) - self.holders
+
+    def cosines(self, other: "_SparseSlab") -> np.ndarray:
+        _, own, theirs = np.intersect1d(self.terms, other.terms, True, return_indices=True)
+        pairs = self.holders[own] * other.holders[theirs]
+        is_common = pairs * _CELLS_PER_JOINED_PAIR > self.height * other.height
+        common = _slices(np.flatnonzero(is_common), _TERMS_PER_PRODUCT)
+        products = reduce(np.add, (self.dense(own[t]) @ other.dense(theirs[t]).T for t in common))
+        for terms in _slices(np.flatnonzero(~is_common), _TERMS_PER_JOIN):
+            holders = self.holders[own[terms]]
+            left, term = runs(self.starts[own[terms]], holders), theirs[terms].repeat(holders)
+            partners = other.holders[term]
+            right = runs(other.starts[term], partners)
+            cells = (self.row[left] * other.height).repeat(partners) + other.row[right]
+            weights = self.weight[left].repeat(partners) * other.weight[right]
+            np.add.at(products.ravel(), cells, weights)
+        return products
+
+    def dense(self, terms: np.ndarray) -> np.ndarray:
+        holders, matrix = self.holders[terms], np.zeros((self.height, len(terms)))
+        entries = runs(self.starts[terms], holders)
+        matrix[self.row[entries], np.arange(len(terms)).repeat(holders)] = self.weight[entries]
+        return matrix
+
+
 class DenseVectors:
     """Hashed by the side of a random hyperplane that they lie on (Charikar, 2002)."""
 
@@ -51,6 +93,10 @@ class DenseVectors:
         """The cosines between the vectors at two lists of positions."""
         return self._rows[left] @ self._rows[right].T
 
+    def slab(self) -> _DenseSlab:
+        """All vectors, arranged once for their `cosines` with many other slabs."""
+        return _DenseSlab(self._rows)
+
 
 class SparseVectors:
     """Hashed by drawing one term in proportion to its squared weight (Moulton and Jiang, 2018).
@@ -106,6 +152,11 @@ class SparseVectors:
             np.add.at(products.ravel(), cells, a.weight[rare] * b.weight[partner])
         return products
 
+    def slab(self) -> _SparseSlab:
+        """All vectors, arranged once for their `cosines` with many other slabs."""
+        height = len(self._starts)
+        return _SparseSlab(self._entries(np.arange(height)), self._vocabulary, height)
+
     def _entries(self, positions: np.ndarray) -> _Entries:
         row = np.full(len(self._starts), -1)
         row[positions] = np.arange(len(positions))
@@ -120,6 +171,29 @@ def load_vectors(column: pa.Array | pa.ChunkedArray) -> DenseVectors | SparseVec
     return SparseVectors(vectors) if "terms" in vectors.type.names else DenseVectors(vectors)
 
 
+def shared_counts(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values the set at each `left` position shares with that at the `right` one."""
+    lengths = sets.value_lengths().to_numpy()
+    values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    held = np.sort(np.arange(len(sets)).repeat(lengths) * len(values) + codes)
+    starts, counts = np.cumsum(lengths) - lengths, np.zeros(len(left), int)
+    pairs = np.arange(len(left))
+    for nth in range(lengths[left].max(initial=0)):
+        pairs = pairs[lengths[left[pairs]] > nth]
+        sought = right[pairs] * len(values) + codes[starts[left[pairs]] + nth]
+        counts[pairs] += held.take(np.searchsorted(held, sought), mode="clip") == sought
+    return counts
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after the other."""
+    return (starts - np.cumsum(lengths) + lengths).repeat(lengths) + np.arange(lengths.sum())
+
+
+def _slices(values: np.ndarray, length: int) -> list[np.ndarray]:
+    return np.array_split(values, len(values) // length + 1)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit integers, with the finalizer of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -2,26 +2,30 @@
 
 A tile is one matrix product inside a task, of which only the picked results leave the task. Small
 buckets are packed into one tile and a large one is spread over many, so no bucket is cut short and
-none lands in a single task.
+none lands in a single task. Neighbouring tiles can travel as one block of bounded size, to which
+each of their vectors is shuffled only once.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataproof.operators.similarity.index import VectorIndex
-from dataproof.operators.similarity.kernels import load_vectors
+from dataproof.operators.similarity.kernels import load_vectors, shared_counts
 from dataproof.operators.skew import lookup
 from dataproof.sources.workspace import checkpoint
 
 TILE_SIDE = 1_024
 _SMALL_BUCKET = 64
 _MEMBERS_PER_PACK = 256
+_BLOCKS_PER_CORE = 2
+_ROWS_BEFORE_CONDENSING = 2**19
 _LINKS = "id long, other long, similarity double"
 
 
@@ -49,15 +53,24 @@ class Tile:
             {"id": self.probes[rows], "other": self.targets[columns], "similarity": similarity}
         )
 
+    def first_meetings(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the chosen `cells` whose pair no other tile answers for."""
+        rows, columns = np.divmod(np.flatnonzero(cells), len(self.targets))
+        earlier = self.members["earlier_venues"].combine_chunks()
+        first = shared_counts(earlier, self.probe_rows[rows], self.target_rows[columns]) == 0
+        return rows[first], columns[first]
+
 
 Pick = Callable[[Tile], pa.Table]
+Condense = Callable[[pa.Table], pa.Table]
 
 
 def compare_all(index: VectorIndex, buckets: Column, threshold: float, pick: Pick) -> DataFrame:
     """Compare all members of each of the chosen `buckets`, keeping the links that `pick` does."""
     sizes = {"probes": F.col("size"), "targets": F.col("size")}
     roles = index.members.withColumns({"probe": F.lit(True), "target": F.lit(True), **sizes})
-    return _compare(roles.where(buckets), index.member_count, index.vectors, threshold, pick)
+    roles = roles.where(buckets).drop("size")
+    return _compare(roles, index.member_count, index.vectors, threshold, pick)
 
 
 def compare_some(
@@ -69,14 +82,27 @@ def compare_some(
     pick: Pick,
 ) -> DataFrame:
     """Like `compare_all`, but only each member that is a `probe` with each that is a `target`."""
-    return plan_comparison(members, probe, target)(vectors, threshold, pick)
+    roles = _roles(members, probe, target)
+    return _compare(roles, roles.count(), vectors, threshold, pick)
 
 
-def plan_comparison(members: DataFrame, probe: Column, target: Column) -> Callable[..., DataFrame]:
-    """`compare_some` as a function of `vectors`, `threshold`, `pick` and the picked rows' `schema`.
+def plan_comparison(
+    members: DataFrame, probe: Column, target: Column, block_side: int
+) -> Callable[..., DataFrame]:
+    """`compare_some` in blocks, as a function of the arguments of `_compare` from `vectors` on.
 
-    Every call of it compares the same pairs.
+    In every call of it, a probe meets the same targets. If a member has the same roles in all its
+    buckets, `Tile.first_meetings` gives each of those pairs exactly once.
     """
+    roles = _roles(members, probe, target)
+    count = roles.count()
+    venues = F.collect_set(_venue(count)).over(Window.partitionBy("id"))
+    earlier = F.filter("earlier_venues", lambda venue: venue < _venue(count))
+    roles = roles.withColumn("earlier_venues", venues).withColumn("earlier_venues", earlier)
+    return partial(_compare, roles, count, block_side=block_side)
+
+
+def _roles(members: DataFrame, probe: Column, target: Column) -> DataFrame:
     roles = checkpoint(
         members.select("bucket", "id", probe.alias("probe"), target.alias("target")).where(
             "probe or target"
@@ -86,8 +112,7 @@ def plan_comparison(members: DataFrame, probe: Column, target: Column) -> Callab
         F.count_if("probe").alias("probes"), F.count_if("target").alias("targets")
     )
     active = counts.where("probes > 0 and targets > 0")
-    roles = checkpoint(lookup(roles, active, "bucket", "inner"))
-    return partial(_compare, roles, roles.count())
+    return checkpoint(lookup(roles, active, "bucket", "inner"))
 
 
 def _compare(
@@ -97,37 +122,93 @@ def _compare(
     threshold: float,
     pick: Pick,
     schema: str = _LINKS,
+    condense: Condense = lambda picked: picked,
+    only_probes: Column | bool = True,
+    older_only: bool = False,
+    block_side: int = TILE_SIDE,
 ) -> DataFrame:
-    def multiply(rows: pa.Table) -> pa.Table:
-        ids, scopes = rows["id"].to_numpy(), rows["scope"].to_numpy()
-
-        def positions(role: str) -> np.ndarray:
-            holders = np.flatnonzero(rows[role].to_numpy())
-            return holders[np.unique(ids[holders], return_index=True)[1]]
+    """The rows of `schema` that `pick` takes from the tiles, condensed within each block."""
 
-        probes, targets = positions("probe"), positions("target")
-        cosines = load_vectors(rows["vector"]).cosines(probes, targets)
-        eligible = (scopes[probes, None] == scopes[targets]) & (ids[probes, None] != ids[targets])
-        lasts, matches = rows["last"].to_numpy()[probes], eligible & (cosines >= threshold)
-        return pick(Tile(ids[probes], lasts, ids[targets], cosines, matches, rows, probes, targets))
-
-    packs = members // _MEMBERS_PER_PACK + 1
+    def multiply(rows: pa.Table) -> pa.Table:
+        picked, waiting = [], 0
+        for tile in _tiles(rows, threshold, older_only):
+            picked.append(pick(tile))
+            waiting += len(picked[-1])
+            if waiting > max(_ROWS_BEFORE_CONDENSING, len(picked[0])):
+                picked, waiting = [condense(pa.concat_tables(picked))], 0
+        return condense(pa.concat_tables(picked)).combine_chunks()
+
+    cores = roles.sparkSession.sparkContext.defaultParallelism
+    side = min(block_side, max(members // (_BLOCKS_PER_CORE * cores), TILE_SIDE))
     return (
         roles.join(vectors, "id")
-        .select(*vectors.columns, F.inline(_seats(packs)))
-        .groupBy("tile")
+        .withColumn("probe", F.col("probe") & only_probes)
+        .where("probe or target")
+        .withColumn("seats", _seats(members, side))
+        .drop("bucket", "probe", "target", "probes", "targets")
+        .select("*", F.inline("seats"))
+        .drop("seats")
+        .groupBy("block")
         .applyInArrow(multiply, schema)
     )
 
 
-def _seats(packs: int) -> Column:
-    """The tiles that a member takes part in, each with its roles there.
+def _tiles(rows: pa.Table, threshold: float, older_only: bool) -> Iterator[Tile]:
+    """The tiles of one block. With `older_only`, it may leave out targets after their probes."""
+    ids = rows["id"].to_numpy()
+
+    def positions(role: str) -> np.ndarray:
+        holders = np.flatnonzero(rows[role].to_numpy())
+        return holders[np.unique(ids[holders], return_index=True)[1]]
+
+    def slabs(chosen: np.ndarray) -> Iterator[tuple]:
+        for part in np.array_split(chosen, math.ceil(len(chosen) / TILE_SIDE)):
+            members = rows.take(part)
+            yield members.drop_columns("vector"), load_vectors(members["vector"]).slab()
+
+    probes, targets = positions("probe"), positions("target")
+    if len(probes) * len(targets) <= 2 * TILE_SIDE**2:
+        cosines = load_vectors(rows["vector"]).cosines(probes, targets)
+        yield _tile(rows, probes, targets, cosines, threshold)
+        return
+    rows = rows.combine_chunks()
+    target_slabs = list(slabs(targets))
+    for left, probe_slab in slabs(probes):
+        for number, (right, target_slab) in enumerate(target_slabs):
+            if older_only and number and right["id"][0].as_py() >= left["id"][-1].as_py():
+                break
+            own, theirs = np.arange(len(left)), len(left) + np.arange(len(right))
+            both, cosines = pa.concat_tables([left, right]), probe_slab.cosines(target_slab)
+            yield _tile(both, own, theirs, cosines, threshold)
+
+
+def _tile(
+    rows: pa.Table, probes: np.ndarray, targets: np.ndarray, cosines: np.ndarray, threshold: float
+) -> Tile:
+    ids, scopes = rows["id"].to_numpy(), rows["scope"].to_numpy()
+    eligible = (scopes[probes, None] == scopes[targets]) & (ids[probes, None] != ids[targets])
+    lasts, matches = rows["last"].to_numpy()[probes], eligible & (cosines >= threshold)
+    return Tile(ids[probes], lasts, ids[targets], cosines, matches, rows, probes, targets)
+
+
+def _is_small() -> Column:
+    return F.greatest("probes", "targets") <= _SMALL_BUCKET
+
+
+def _venue(members: int) -> Column:
+    """Where a bucket's members meet: in a pack of small buckets, or among themselves."""
+    pack = F.pmod("bucket", F.lit(members // _MEMBERS_PER_PACK + 1))
+    return F.when(_is_small(), pack).otherwise(F.col("bucket"))
+
+
+def _seats(members: int, side: int) -> Column:
+    """The blocks that a member takes part in, each with its roles there.
 
-    A large bucket is a grid of tiles. A probe sits in every tile of one row and a target in every
-    tile of one column, so each probe meets each target exactly once.
+    A large bucket is a grid of blocks. A probe sits in every block of one row and a target in every
+    block of one column, so each probe meets each target exactly once.
     """
     probe, target = F.col("probe"), F.col("target")
-    height, width = F.ceil(F.col("probes") / TILE_SIDE), F.ceil(F.col("targets") / TILE_SIDE)
+    height, width = F.ceil(F.col("probes") / side), F.ceil(F.col("targets") / side)
     row, column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
     along_row = F.sequence(row * width, row * width + width - 1)
     down_column = F.sequence(column, height * width - 1, width)
@@ -139,11 +220,10 @@ def _seats(packs: int) -> Column:
 
     def grid_seat(cell: Column) -> Column:
         return F.struct(
-            F.xxhash64("bucket", cell).alias("tile"),
+            F.xxhash64("bucket", cell).alias("block"),
             (probe & (cell - cell % width == row * width)).alias("probe"),
             (target & (cell % width == column)).alias("target"),
         )
 
-    pack_seat = F.struct(F.pmod("bucket", F.lit(packs)).alias("tile"), probe, target)
-    is_small = F.greatest("probes", "targets") <= _SMALL_BUCKET
-    return F.when(is_small, F.array(pack_seat)).otherwise(F.transform(cells, grid_seat))
+    pack_seat = F.struct(_venue(members).alias("block"), probe, target)
+    return F.when(_is_small(), F.array(pack_seat)).otherwise(F.transform(cells, grid_seat))

@@ -89,6 +89,20 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result, column):
+    """How many rows that carry `column` are shuffled to compute `result`."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 def data_files(folder):
     """The Parquet files that readers of a table see, with their modification times."""
     return {

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dataproof.operators.issues import ranking
 from dataproof.operators.issues.ranking import propose_originals
 from dataproof.operators.similarity import bursts, search
 from dataproof.operators.similarity.bursts import burst_roles
 from dataproof.operators.similarity.encoders import hashed_words, model_encoder, word_counts
 from dataproof.operators.similarity.index import build_index
+from dataproof.operators.similarity.tiles import plan_comparison
 from dataproof.plans.common import CUTOFF
 from dataproof.plans.issues import jobs
 from dataproof.sources.tables import read_table
@@ -23,7 +25,7 @@ from tests.brute_force import (
     read_issues,
     text_cosines,
 )
-from tests.support import evaluate, rows_of, table, write_tables
+from tests.support import evaluate, rows_of, shuffled_rows, table, write_tables
 
 
 @pytest.fixture(scope="module", params=["large_dir", "awkward_dir"])
@@ -210,6 +212,46 @@ def test_loose_rewordings_are_found_when_the_marked_ones_are_as_loose(spark):
     assert offered == [(number, number - 1) for number in range(21, 160, 2)]
 
 
+def test_loose_marks_multiply_neither_shuffled_vectors_nor_stored_examples(spark, monkeypatch):
+    # Made-up reports, in pairs that share five of twenty words. Half of them share eight more.
+    rows, stored, learn = [], [], ranking._learned_score
+    for number in range(400):
+        title = " ".join(f"pair{number // 2}w{at}" for at in range(5))
+        words = [f"own{number}w{at}" for at in range(15)]
+        words += [f"half{number // 200}w{at}" for at in range(8)] * 20
+        rows.append((number, "repo", title, " ".join(words), number - 1 if number % 2 else None))
+
+    def recorded(examples):
+        stored.append(examples)
+        return learn(examples)
+
+    monkeypatch.setattr(ranking, "_learned_score", recorded)
+    ddl = "issue_id long, repo string, title string, body string, marked_duplicate_of long"
+    proposals = propose_originals(table(spark, ddl, rows), F.col("issue_id") >= 200)
+    assert 0 < shuffled_rows(proposals, "vector") <= 2 * len(rows)
+    assert stored[0].count() < 20
+    assert rows_of(stored[0].groupBy("label").sum("weight")) == [(0.0, 9_900.0), (1.0, 100.0)]
+    best = proposals.where("place = 1 and issue_id % 2 = 1").select("issue_id", "original_id")
+    assert rows_of(best) == [(number, number - 1) for number in range(201, 400, 2)]
+
+
+def test_blocks_give_each_pair_of_overlapping_buckets_once(burst):
+    embedded, _, cosines = burst
+    vectors, everyone = build_index(embedded, "id", 0.9, 0.5).vectors, F.lit(True)
+    members = vectors.select("id", F.explode(F.lit([*range(-20, 0)])).alias("bucket"))
+    compare = plan_comparison(members, everyone, everyone, 8_192)
+
+    def pick(tile):
+        older = tile.targets < tile.probes[:, None]
+        return tile.links(*tile.first_meetings(tile.matches & older))
+
+    found = rows_of(compare(vectors, 0.98, pick, older_only=True))
+    indexed = np.isin(range(len(cosines)), rows_of(vectors.select("id")))
+    pairs = np.nonzero(np.tril(cosines >= 0.98, -1) & indexed & indexed[:, None])
+    assert [row[:2] for row in found] == list(zip(*pairs))
+    assert np.allclose([row[2] for row in found], cosines[pairs])
+
+
 def test_dense_pairs_just_above_the_threshold_are_found(spark):
     generator = np.random.default_rng(3)
     first, other = generator.standard_normal((2, 1_500, 32))
