@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dataproof.operators.skew import lookup
 from dataproof.sources.workspace import stage
 
 _WORD = r"\p{L}{2,}"
@@ -11,6 +10,8 @@ _WORD = r"\p{L}{2,}"
 _PLACED_WORD = rf"(?:(?<=[\p{{L}},;]) )?{_WORD}"
 _CAPITALIZED = r"\p{Lu}\p{Ll}"
 _SENTENCE = r"\S[^.!?\n]*[.!?]?"
+_TEXT_BYTES_PER_TASK = 16 << 20
+_BROADCAST_WORDS = 500_000
 
 
 def extract_findings(narratives: DataFrame, id_column: str, topic_count: int = 5) -> DataFrame:
@@ -19,17 +20,19 @@ def extract_findings(narratives: DataFrame, id_column: str, topic_count: int = 5
     Topics are the words with the highest TF-IDF that at least one other text has too. Entities are
     its capitalized words that the corpus mostly capitalizes even inside a sentence. The summary is
     the first sentence with the most topics.
+
+    The number of tasks follows the size of the texts, so a task's memory does not grow with them.
     """
+    total, size = narratives.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    cores = narratives.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (size // (cores * _TEXT_BYTES_PER_TASK) + 1)
     # Texts are smaller than their words, which can then be counted without a shuffle.
-    by_id = narratives.repartition(id_column)
-    mentions = stage(_mentions(by_id, id_column))
-    vocabulary = mentions.groupBy("word").agg(
-        F.count("*").alias("texts"), (F.sum("votes_for_name") > 0).alias("is_name")
-    )
-    weight = (1 + F.log("count")) * F.log((narratives.count() + 1) / F.col("texts"))
+    by_id = narratives.repartition(tasks, id_column)
+    weight = (1 + F.log("count")) * F.log((total + 1) / F.col("texts"))
     topic = F.when(F.col("texts") > 1, F.struct(-weight, "word"))
     findings = (
-        lookup(mentions, vocabulary, "word")
+        _with_word_statistics(stage(_mentions(by_id, id_column)), tasks)
+        .repartition(tasks, id_column)
         .groupBy(id_column)
         .agg(
             F.slice(F.sort_array(F.collect_list(topic)), 1, topic_count)["word"].alias("topics"),
@@ -39,6 +42,24 @@ def extract_findings(narratives: DataFrame, id_column: str, topic_count: int = 5
     return by_id.join(findings, id_column, "left").withColumn("summary", _key_sentence())
 
 
+def _with_word_statistics(mentions: DataFrame, tasks: int) -> DataFrame:
+    """Add the number of `texts` that have each mention's word, and whether it `is_name`.
+
+    At most n words have more than an nth of all mentions. Those are broadcast, which leaves no hot
+    key among the mentions that must be shuffled to their word.
+    """
+    vocabulary = stage(
+        mentions.groupBy("word").agg(
+            F.count("*").alias("texts"), (F.sum("votes_for_name") > 0).alias("is_name")
+        )
+    )
+    is_frequent = F.col("texts") > mentions.count() / _BROADCAST_WORDS
+    frequent = F.broadcast(vocabulary.where(is_frequent))
+    rare = vocabulary.where(~is_frequent).repartition(tasks, "word")
+    others = mentions.join(frequent, "word", "anti").repartition(tasks, "word")
+    return mentions.join(frequent, "word").unionByName(others.join(rare, "word"))
+
+
 def _mentions(narratives: DataFrame, id_column: str) -> DataFrame:
     """Per text and lower-cased `word`: its `count`, its spelling as a `name`, and the margin by
     which it is capitalized inside sentences."""

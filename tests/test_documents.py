@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dataproof.operators.documents import descriptions, files, narratives
+from dataproof.operators.documents import descriptions, files, keywords, narratives
 from dataproof.operators.models.clients import stand_in
 from dataproof.plans.documents import jobs
 from dataproof.sources.folders import list_folder, write_files
@@ -250,3 +250,17 @@ def test_topics_and_names_come_from_the_whole_corpus(spark, tmp_path):
         (2, "day, the", "", "The day.", 0),
         (3, None, None, None, 0),
     ]
+
+
+def test_more_text_takes_more_tasks_and_gives_the_same_findings(spark, monkeypatch):
+    # Made-up narratives with frequent and rare words.
+    places = [f"Port{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
+    rows = [(n, f"The day was long. The ferry left for {places[n // 2]}.") for n in range(200)]
+    texts = table(spark, "id long, text string", rows)
+    expected = rows_of(keywords.extract_findings(texts, "id"))
+    monkeypatch.setattr(keywords, "_TEXT_BYTES_PER_TASK", 250, raising=False)
+    monkeypatch.setattr(keywords, "_BROADCAST_WORDS", 20, raising=False)
+    findings = keywords.extract_findings(texts, "id").withColumn("task", F.spark_partition_id())
+    found = rows_of(findings)
+    assert [row[:-1] for row in found] == expected
+    assert len({row[-1] for row in found}) >= 32
