@@ -12,6 +12,7 @@ then visits every other leaf that the triangle inequality cannot rule out. That
 either, but a burst without any structure is compared in full.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -19,20 +20,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dataproof.operators.similarity.index import VectorIndex, hash_postings
 from dataproof.operators.similarity.kernels import scramble
 from dataproof.operators.similarity.tiles import TILE_SIDE, Tile, compare_some
 from dataproof.operators.skew import lookup, running_leaders, top_per_group
-from dataproof.sources.workspace import checkpoint
+from dataproof.sources.workspace import checkpoint, stage
 
 # A member first meets about this many targets, in one bucket or in its leaves of all trees.
 TARGETS_PER_MEMBER = 8_192
 _TREES = 8
 _MOST_BRANCHES = 32
 _LANES = 256
+_BUNCH_TABLES = 8
+_BUNCH_EXTRA_HASHES = 5
+_DRAWN_PER_BUNCH = 16
 # In radians. The arc cosine magnifies the rounding errors of cosines near 1.
 _ANGLE_SLACK = 1e-5
 
 
+def mark_crowds(index: VectorIndex, size: int, threshold: float) -> VectorIndex:
+    """Tell the near copies in buckets above `size` from members that only share a common term.
+
+    Where a bucket has many near copies, they are marked as `crowded`, and `crowd` is their number.
+    `largest_bucket` is then the largest with a crowd. The marks decide only how a pair is searched.
+    """
+    members, largest = index.members.withColumns({"crowded": F.lit(False), "crowd": F.lit(0)}), None
+    if index.largest_bucket > size:
+        copies = stage(_near_copies(index, size // _BUNCH_TABLES, threshold))
+        crowds = stage(
+            index.members.where(F.col("size") > size)
+            .join(copies, "id")
+            .groupBy("bucket", "size")
+            .agg(F.count("*").alias("crowd"))
+            .where(F.col("crowd") > size // 2)
+        )
+        if largest := crowds.agg(F.max("size")).first()[0]:
+            marked = index.members.join(copies.withColumn("crowded", F.lit(True)), "id", "left")
+            counted = lookup(marked, crowds.drop("size"), "bucket").fillna(0, "crowd")
+            members = stage(counted.withColumn("crowded", F.expr("crowded is true and crowd > 0")))
+    return replace(index, members=members, largest_bucket=largest or 0)
+
+
+def _near_copies(index: VectorIndex, size: int, threshold: float) -> DataFrame:
+    """Each `id` that shares a much longer key with over `size` others and matches a drawn one."""
+    postings = hash_postings(index.vectors, index.key_length + _BUNCH_EXTRA_HASHES, _BUNCH_TABLES)
+    bunches = postings.groupBy("bucket").count().where(F.col("count") > size)
+    drawn = F.pmod(F.xxhash64("bucket", "id"), F.col("count")) < _DRAWN_PER_BUNCH
+    members = lookup(postings, bunches, "bucket", "inner")
+    links = compare_some(index.vectors, members, F.lit(True), drawn, threshold, _pick_any)
+    return links.select("id").distinct()
+
+
 def burst_roles(
     crowds: DataFrame, vectors: DataFrame, count: int, earlier_only: bool = False
 ) -> DataFrame:
@@ -158,6 +196,11 @@ def _pick_all(tile: Tile) -> pa.Table:
     return tile.links(*np.indices(tile.cosines.shape).reshape(2, -1))
 
 
+def _pick_any(tile: Tile) -> pa.Table:
+    rows = np.flatnonzero(tile.matches.any(axis=1))
+    return tile.links(rows, tile.matches[rows].argmax(axis=1))
+
+
 def _pick_pivot(tile: Tile) -> pa.Table:
     """The pivot to which each probe is most unusually close, and its mean cosine with them all.
 

@@ -18,10 +18,6 @@ from dataproof.sources.workspace import stage
 _TUNING_VECTORS = 300
 _TUNING_HASHES = 64
 _LONGEST_KEY = 32
-# Shuffling a vector into one more bucket costs about as much as this many comparisons.
-_COMPARISONS_PER_POSTING = 600
-# The same inside a block, where comparisons are cheap. It is set high, since disk runs out first.
-_BLOCK_COMPARISONS_PER_POSTING = 50_000
 _SMALLEST_BLOCK, _LARGEST_BLOCK = 1_024, 65_536
 _WEIGHTS_PER_BLOCK = 2**21
 
@@ -34,7 +30,7 @@ class VectorIndex:
     vector. Only originals are hashed, so any number of exact copies costs no more than one:
     `vectors` has their `id`, that of their `last` copy, `scope` and `vector`, and `members` their
     `bucket`, `id` and the bucket's `size`, for buckets of two or more. A task has room for about
-    `block_side` vectors on either side of a comparison.
+    `block_side` vectors on either side of a comparison. A key has `key_length` hashes.
     """
 
     copies: DataFrame
@@ -43,6 +39,7 @@ class VectorIndex:
     member_count: int
     largest_bucket: int
     block_side: int
+    key_length: int
 
 
 def build_index(
@@ -88,17 +85,20 @@ def build_index(
 
     total, weights = vectors.agg(F.count("*"), F.avg(F.size("vector.weights"))).first()
     side = int(np.clip(_WEIGHTS_PER_BLOCK / (weights or 1), _SMALLEST_BLOCK, _LARGEST_BLOCK))
-    keys = _bucket_keys(*_tune(vectors, total, cosine, miss_rate, shortest_key, side))
-    # Spark's estimates ignore that an explode multiplies rows; staged, the true size is known.
-    postings = stage(
-        vectors.select("id", "scope", F.posexplode(keys).alias("table", "key")).select(
-            F.xxhash64("scope", "table", "key").alias("bucket"), "id"
-        )
-    )
+    length, tables = _tune(vectors, total, cosine, miss_rate, shortest_key, side)
+    postings = hash_postings(vectors, length, tables)
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stage(lookup(postings, sizes, "bucket", "inner"))
     member_count, largest_bucket = members.agg(F.count("*"), F.max("size")).first()
-    return VectorIndex(copies, vectors, members, member_count, largest_bucket or 0, side)
+    return VectorIndex(copies, vectors, members, member_count, largest_bucket or 0, side, length)
+
+
+def hash_postings(vectors: DataFrame, length: int, tables: int) -> DataFrame:
+    """Per `id`: its `bucket` in each of the `tables`, by keys of `length` hashes."""
+    keys = F.posexplode(_bucket_keys(length, tables)).alias("table", "key")
+    bucket = F.xxhash64("scope", "table", "key").alias("bucket")
+    # Spark's estimates ignore that an explode multiplies rows; staged, the true size is known.
+    return stage(vectors.select("id", "scope", keys).select(bucket, "id"))
 
 
 def _unit_vector(records: DataFrame) -> Column:
@@ -142,16 +142,17 @@ def _tune(
     hashes = block.hashes(_TUNING_HASHES, seed=0)
     agreeing = (hashes[:, None] == hashes).sum(axis=2)[unrelated]
 
-    options, meets = [], np.ones(len(agreeing))
+    def cost_per_table(meets: np.ndarray) -> float:
+        strangers = total * meets.sum() / sample.num_rows**2
+        return block.comparisons_per_posting * (1 + strangers / side) + strangers
+
+    meets = np.ones(len(agreeing))
+    options = [(cost_per_table(meets), 0, 1)]
     for length in range(1, _LONGEST_KEY + 1):
         meets *= np.maximum(agreeing - length + 1, 0) / (_TUNING_HASHES - length + 1)
-        strangers = total * meets.sum() / sample.num_rows**2
         found = min(block.agreement(cosine) ** length, 1 - miss_rate)
         tables = math.ceil(math.log(miss_rate) / math.log1p(-found))
-        options.append((tables * (_COMPARISONS_PER_POSTING + strangers), length, tables))
-    strangers = total * len(agreeing) / sample.num_rows**2
-    postings = 1 + strangers / side + strangers / _BLOCK_COMPARISONS_PER_POSTING
-    options.append((postings * _COMPARISONS_PER_POSTING, 0, 1))
+        options.append((tables * cost_per_table(meets), length, tables))
     return min(option for option in options if option[1] >= shortest_key)[1:]
 
 

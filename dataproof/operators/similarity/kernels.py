@@ -73,6 +73,9 @@ class _SparseSlab:
 class DenseVectors:
     """Hashed by the side of a random hyperplane that they lie on (Charikar, 2002)."""
 
+    # Shuffling a vector into one more bucket costs about as much as this many comparisons.
+    comparisons_per_posting = 600
+
     def __init__(self, vectors: pa.StructArray) -> None:
         weights = vectors.field("weights")
         if len(weights.value_lengths().unique()) > 1:
@@ -105,6 +108,9 @@ class SparseVectors:
     unrelated texts.
     """
 
+    # Slabs multiply only shared terms. This is set high as well because disk runs out before time.
+    comparisons_per_posting = 50_000
+
     def __init__(self, vectors: pa.StructArray) -> None:
         lengths = vectors.field("terms").value_lengths().to_numpy()
         terms = vectors.field("terms").flatten().to_numpy().view(np.uint64)

@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataproof.operators.graphs.components import connected_components
-from dataproof.operators.similarity.bursts import burst_roles, leaf_visits
+from dataproof.operators.similarity.bursts import burst_roles, leaf_visits, mark_crowds
 from dataproof.operators.similarity.index import VectorIndex, build_index
 from dataproof.operators.similarity.tiles import Tile, compare_all, compare_some
 from dataproof.operators.skew import lookup, running_leaders, top_per_group
 from dataproof.sources.workspace import checkpoint, stage
 
-# A bucket above this size is taken for a burst of near copies, and each search has its own way
-# to skip the comparisons in it that cannot change the answer.
+# A bucket above this size is examined for a burst of near copies, and each search has its own way
+# to skip the comparisons in one that cannot change the answer.
 CROWDED = 8_192
 _FIRST_TARGETS = 64
 _GROWTH = 16
@@ -135,7 +135,8 @@ def _earliest_matches(index: VectorIndex, threshold: float) -> DataFrame:
             F.min("other").alias("other"), F.min_by("similarity", "other").alias("similarity")
         )
 
-    links = compare_all(index, ~_crowded(), threshold, _pick_earliest)
+    index = mark_crowds(index, CROWDED, threshold)
+    links = compare_all(index, threshold, _pick_earliest)
     if index.largest_bucket <= CROWDED:
         return lowest(links)
 
@@ -174,7 +175,8 @@ def _match_components(index: VectorIndex, threshold: float) -> DataFrame:
     only pairs never compared are already connected.
     """
     vectors, everyone = index.vectors, F.lit(True)
-    links = compare_all(index, ~_crowded(), threshold, _pick_spanning)
+    index = mark_crowds(index, CROWDED, threshold)
+    links = compare_all(index, threshold, _pick_spanning)
     if index.largest_bucket <= CROWDED:
         return connected_components(links)
 
@@ -204,7 +206,8 @@ def _nearest_matches(
     With `earlier_only`, they include the nearest before each of its copies.
     """
     pick = partial(_pick_leaders if earlier_only else _pick_nearest, count=count)
-    links = compare_all(index, ~_crowded(), threshold, pick)
+    index = mark_crowds(index, CROWDED, threshold)
+    links = compare_all(index, threshold, pick)
     vectors, target = index.vectors, F.col("target")
     if index.largest_bucket > CROWDED:
         roles = burst_roles(index.members.where(_crowded()), vectors, count + 1, earlier_only)
@@ -233,7 +236,7 @@ def _floors(vectors: DataFrame, links: DataFrame, count: int, threshold: float)
 
 
 def _crowded() -> Column:
-    return F.col("size") > CROWDED
+    return F.col("crowded")
 
 
 def _one_in(count: Column) -> Column:

@@ -53,6 +53,16 @@ class Tile:
             {"id": self.probes[rows], "other": self.targets[columns], "similarity": similarity}
         )
 
+    def trimmed(self, mirror: bool = False) -> "Tile":
+        """The first row and column and all with a match; with `mirror`, seen from the targets."""
+        rows, columns = (np.union1d(0, np.flatnonzero(self.matches.any(axis))) for axis in (1, 0))
+        cosines, matches = (cells[np.ix_(rows, columns)] for cells in (self.cosines, self.matches))
+        own, theirs = self.probe_rows[rows], self.target_rows[columns]
+        if mirror:
+            own, theirs, cosines, matches = theirs, own, cosines.T, matches.T
+        ids, lasts = self.members["id"].to_numpy(), self.members["last"].to_numpy()
+        return Tile(ids[own], lasts[own], ids[theirs], cosines, matches, self.members, own, theirs)
+
     def first_meetings(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of the chosen `cells` whose pair no other tile answers for."""
         rows, columns = np.divmod(np.flatnonzero(cells), len(self.targets))
@@ -65,12 +75,16 @@ Pick = Callable[[Tile], pa.Table]
 Condense = Callable[[pa.Table], pa.Table]
 
 
-def compare_all(index: VectorIndex, buckets: Column, threshold: float, pick: Pick) -> DataFrame:
-    """Compare all members of each of the chosen `buckets`, keeping the links that `pick` does."""
-    sizes = {"probes": F.col("size"), "targets": F.col("size")}
-    roles = index.members.withColumns({"probe": F.lit(True), "target": F.lit(True), **sizes})
-    roles = roles.where(buckets).drop("size")
-    return _compare(roles, index.member_count, index.vectors, threshold, pick)
+def compare_all(index: VectorIndex, threshold: float, pick: Pick) -> DataFrame:
+    """Compare all members of each bucket, keeping the links that `pick` does.
+
+    The index comes from `mark_crowds`, and pairs of two `crowded` members are left to the caller.
+    """
+    roles = index.members.selectExpr(
+        "bucket", "id", "not crowded probe", "true target", "size - crowd probes", "size targets"
+    )
+    compare = partial(_compare, mirrored=True, block_side=index.block_side)
+    return compare(roles.where("probes > 0"), index.member_count, index.vectors, threshold, pick)
 
 
 def compare_some(
@@ -125,13 +139,17 @@ def _compare(
     condense: Condense = lambda picked: picked,
     only_probes: Column | bool = True,
     older_only: bool = False,
+    mirrored: bool = False,
     block_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """The rows of `schema` that `pick` takes from the tiles, condensed within each block."""
+    """The rows of `schema` that `pick` takes from the tiles, condensed within each block.
+
+    If all members are targets, `mirrored` computes a cosine once and shows it from both sides.
+    """
 
     def multiply(rows: pa.Table) -> pa.Table:
         picked, waiting = [], 0
-        for tile in _tiles(rows, threshold, older_only):
+        for tile in _tiles(rows, threshold, older_only, mirrored):
             picked.append(pick(tile))
             waiting += len(picked[-1])
             if waiting > max(_ROWS_BEFORE_CONDENSING, len(picked[0])):
@@ -144,7 +162,7 @@ def _compare(
         roles.join(vectors, "id")
         .withColumn("probe", F.col("probe") & only_probes)
         .where("probe or target")
-        .withColumn("seats", _seats(members, side))
+        .withColumn("seats", _seats(members, side, mirrored))
         .drop("bucket", "probe", "target", "probes", "targets")
         .select("*", F.inline("seats"))
         .drop("seats")
@@ -153,7 +171,7 @@ def _compare(
     )
 
 
-def _tiles(rows: pa.Table, threshold: float, older_only: bool) -> Iterator[Tile]:
+def _tiles(rows: pa.Table, threshold: float, older_only: bool, mirrored: bool) -> Iterator[Tile]:
     """The tiles of one block. With `older_only`, it may leave out targets after their probes."""
     ids = rows["id"].to_numpy()
 
@@ -167,27 +185,36 @@ def _tiles(rows: pa.Table, threshold: float, older_only: bool) -> Iterator[Tile]
             yield members.drop_columns("vector"), load_vectors(members["vector"]).slab()
 
     probes, targets = positions("probe"), positions("target")
+    symmetric = mirrored and np.array_equal(probes, targets)
     if len(probes) * len(targets) <= 2 * TILE_SIDE**2:
         cosines = load_vectors(rows["vector"]).cosines(probes, targets)
-        yield _tile(rows, probes, targets, cosines, threshold)
+        yield (tile := _tile(rows, probes, targets, cosines, threshold))
+        if mirrored and not symmetric and tile.matches.any():
+            yield tile.trimmed(mirror=True)
         return
     rows = rows.combine_chunks()
     target_slabs = list(slabs(targets))
-    for left, probe_slab in slabs(probes):
-        for number, (right, target_slab) in enumerate(target_slabs):
-            if older_only and number and right["id"][0].as_py() >= left["id"][-1].as_py():
+    for row, (left, probe_slab) in enumerate(target_slabs if symmetric else slabs(probes)):
+        for column, (right, target_slab) in enumerate(target_slabs):
+            is_later = right["id"][0].as_py() >= left["id"][-1].as_py()
+            if (older_only or symmetric) and column and is_later:
                 break
             own, theirs = np.arange(len(left)), len(left) + np.arange(len(right))
             both, cosines = pa.concat_tables([left, right]), probe_slab.cosines(target_slab)
-            yield _tile(both, own, theirs, cosines, threshold)
+            tile = _tile(both, own, theirs, cosines, threshold)
+            yield (tile := tile.trimmed() if mirrored else tile)
+            if mirrored and not (symmetric and row == column):
+                yield tile.trimmed(mirror=True)
 
 
 def _tile(
     rows: pa.Table, probes: np.ndarray, targets: np.ndarray, cosines: np.ndarray, threshold: float
 ) -> Tile:
     ids, scopes = rows["id"].to_numpy(), rows["scope"].to_numpy()
-    eligible = (scopes[probes, None] == scopes[targets]) & (ids[probes, None] != ids[targets])
-    lasts, matches = rows["last"].to_numpy()[probes], eligible & (cosines >= threshold)
+    lasts, matches = rows["last"].to_numpy()[probes], cosines >= threshold
+    matches[np.intersect1d(ids[probes], ids[targets], True, return_indices=True)[1:]] = False
+    if (scopes != scopes[0]).any():
+        matches &= scopes[probes, None] == scopes[targets]
     return Tile(ids[probes], lasts, ids[targets], cosines, matches, rows, probes, targets)
 
 
@@ -201,11 +228,12 @@ def _venue(members: int) -> Column:
     return F.when(_is_small(), pack).otherwise(F.col("bucket"))
 
 
-def _seats(members: int, side: int) -> Column:
+def _seats(members: int, side: int, mirrored: bool) -> Column:
     """The blocks that a member takes part in, each with its roles there.
 
     A large bucket is a grid of blocks. A probe sits in every block of one row and a target in every
-    block of one column, so each probe meets each target exactly once.
+    block of one column, so each probe meets each target exactly once. A `mirrored` grid whose
+    members all have both roles needs only its lower half.
     """
     probe, target = F.col("probe"), F.col("target")
     height, width = F.ceil(F.col("probes") / side), F.ceil(F.col("targets") / side)
@@ -217,6 +245,9 @@ def _seats(members: int, side: int) -> Column:
         .when(probe, along_row)
         .otherwise(down_column)
     )
+    if mirrored:
+        uneven = F.col("probes") < F.col("targets")
+        cells = F.filter(cells, lambda cell: uneven | (cell % width * width <= cell))
 
     def grid_seat(cell: Column) -> Column:
         return F.struct(

@@ -102,6 +102,20 @@ def test_a_bucket_of_many_tiles_is_compared_in_full(burst):
     assert_earliest_matches(links, ids, cosines, 0.91, recall=0.999)
 
 
+@pytest.mark.parametrize("crowded", [8_192, 2_048])
+def test_a_common_word_does_not_multiply_the_shuffled_vectors(spark, monkeypatch, crowded):
+    monkeypatch.setattr(search, "CROWDED", crowded)
+    monkeypatch.setattr(search, "burst_roles", lambda *_: pytest.fail("There is no burst."))
+    # Made-up reports, in pairs, of which all have more than half of their weight in one word.
+    texts = [f"{'crash ' * 3} {f'pair{n % 2_000} ' * 2} own{n}" for n in range(4_000)]
+    records = table(spark, "id long, text string", list(enumerate(texts)))
+    embedded = records.select("id", word_counts(F.col("text")).alias("embedding"))
+    index = build_index(embedded, "id", 0.7, miss_rate=0.02)
+    found = search.nearest_neighbours(index, 5, 0.7)
+    assert 0 < shuffled_rows(found, "vector") <= 4 * index.member_count
+    assert rows_of(found.select("id", "other")) == [(n, (n + 2_000) % 4_000) for n in range(4_000)]
+
+
 def test_reports_from_one_template_need_only_a_few_delegates(spark):
     text = F.format_string("disk full on host%d while writing the nightly backup", "id")
     reports = spark.range(3_000).withColumn("embedding", word_counts(text))
