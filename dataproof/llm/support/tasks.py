document_languages: count n-grams with less work per character

Symptom: Language identification (op5) took 308 CPU seconds per GB of documents, 258 of them in Python.
Evidence: A profile put most of that in counting n-grams: a Unicode letter test per character, a mask and a copy per n-gram length, and page faults from 58 MB of temporary arrays per 1 MB slice.
Fix: Look letters up in a table, hash in place, let n-grams that cross the end of a text sort last instead of masking them out, and work in 128 KB slices. Features and scores are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 471 -> 336 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.43 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3033 -> 1329 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 24.28 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 259 -> 209 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.73 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -35,11 +35,13 @@ def text_slices(
             yield batch[rows]
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function from a function that gives one value for each text of a slice."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in _slices(texts, SLICE_BYTES)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in _slices(texts, limit)])
 
     return F.arrow_udf(apply, returns)
 
