@@ -13,7 +13,7 @@ from dataproof.functions.values import is_true
 from dataproof.llm.decontamination import find_contamination
 from dataproof.llm.embedding_dedup import near_duplicate_vectors
 from dataproof.llm.jaccard_join import Similarity, similar_groups
-from dataproof.llm.language_id import fit_languages
+from dataproof.llm.language_id import identify_languages
 from dataproof.llm.language_model import score_texts
 from dataproof.llm.packing import pack_documents
 from dataproof.llm.quality import fit_quality
@@ -78,13 +78,12 @@ def packed_sequences(
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from the labels of three quarters."""
     docs = _documents(spark, data_dir)
-    verdict = fit_languages(docs.where(~_held_out(4))).identify(F.col("text"))
-    return docs.select("doc_id", verdict.alias("verdict")).select(
+    return identify_languages(docs, ~_held_out(4)).select(
         "doc_id",
         _held_out(4).alias("held_out"),
-        F.col("verdict.lang").alias("lang_pred"),
-        "verdict.score",
-        "verdict.rejected",
+        F.col("lang").alias("lang_pred"),
+        "score",
+        "rejected",
     )
 
 
