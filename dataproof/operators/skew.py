freshness_anomaly: send day borders and gap counts in one shuffle

Symptom: On 46 MB of input, freshness_anomaly wrote 96 MB of shuffle and read 121 MB.
Evidence: The first and last update of each day, two thirds of all updates, were shuffled by asset to find their gaps, by asset and gap to be counted, and by asset again for the median.
Fix: with_preceding can merge the rows that are at no border and send them along with the border rows. Only gaps inside a day are counted first, which still shrinks a busy asset, and one shuffle by asset serves the border window, the medians and the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 324 -> 331 s, shuffle 1.09 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 153 MB; at 6 GB of input CPU 1380 -> 1061 s, shuffle 6.63 -> 2.49 GB, spill 0.00 -> 0.03 GB, read 1.57 -> 1.57 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 772 -> 478 MB; with hot keys, at 1 GB of input CPU 389 -> 343 s, shuffle 0.96 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 153 MB.

@@ -25,6 +25,7 @@ def with_preceding(
     stretch: Column,
     depth: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add window `columns` that look up to `depth` rows back within each key.
 
@@ -32,6 +33,10 @@ def with_preceding(
     hours, that are sorted apart; `stretch` must never decrease along `order`. Only the first
     `depth` rows of a stretch look across its border, and they can only see the last `depth` rows
     of earlier stretches, so a second window over just those rows completes them.
+
+    `merge` sums up the rows that are at no border into a few per key, without the columns that the
+    windows read. These travel with the border rows, so the result needs no further shuffle by key.
+    For this, `columns` must be null exactly where a window has fewer than `depth` earlier rows.
     """
     within_stretch = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     within_key = Window.partitionBy(*keys).orderBy(*order)
@@ -41,10 +46,20 @@ def with_preceding(
             "_closes": F.lead(F.lit(False), depth, True).over(within_stretch),
         }
     )
-    inner = placed.withColumns(columns(within_stretch)).where(~F.col("_opens"))
-    borders = placed.where(F.col("_opens") | F.col("_closes"))
-    opening = borders.withColumns(columns(within_key)).where("_opens")
-    return inner.unionByName(opening).drop("_stretch", "_opens", "_closes")
+    near = placed.withColumns(columns(within_stretch))
+    at_border = F.col("_opens") | F.col("_closes")
+
+    def completed(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.coalesce(name, far) for name, far in columns(window).items()}
+
+    if merge is not None:
+        merged = merge(near.where(~at_border))
+        gathered = near.where(at_border).unionByName(merged, allowMissingColumns=True)
+        result = gathered.withColumns(completed(within_key))
+    else:
+        opening = placed.where(at_border).withColumns(columns(within_key)).where("_opens")
+        result = near.where(~F.col("_opens")).unionByName(opening)
+    return result.drop("_stretch", "_opens", "_closes")
 
 
 def prefix_scan(

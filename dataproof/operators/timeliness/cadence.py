@@ -159,18 +159,24 @@ def _gap_counts(updates: DataFrame) -> DataFrame:
     An asset's gaps add up to at most the span T of the log, so it has fewer than sqrt(2T)
     different ones: a few million for a year, however many updates there are. That is what makes
     exact medians safe for a hot asset. The first update has a null gap.
+
+    The first and last update of each day keep rows of their own, the only ones with an
+    `event_time`. So a gap may come in several rows, whose `times` add up.
     """
-    times = with_preceding(
+
+    def gap(window: WindowSpec) -> dict[str, Column]:
+        return {"gap": micros_between(F.lag("event_time").over(window), "event_time")}
+
+    counts = with_preceding(
         updates.select("asset_key", "event_time").distinct(),
         keys=["asset_key"],
         order=["event_time"],
         stretch=slot("event_time", DAY),
         depth=1,
-        columns=lambda window: {"previous": F.lag("event_time").over(window)},
-    )
-    return times.groupBy("asset_key", micros_between("previous", "event_time").alias("gap")).agg(
-        F.count("*").alias("times"), F.max("event_time").alias("event_time")
+        columns=gap,
+        merge=lambda inner: inner.groupBy("asset_key", "gap").agg(F.count("*").alias("times")),
     )
+    return counts.fillna({"times": 1})
 
 
 def _history_extent() -> list[Column]:
