freshness_anomaly: drop repeated updates in the window's own shuffle

Symptom: On 46 MB of input, freshness_anomaly still wrote 66 MB of shuffle and read 91 MB.
Evidence: Every update was shuffled once to remove about 1% of repeats (24 MB), and straight away again for the window, with its stretch number as an extra column (25 MB).
Fix: with_preceding shuffles the bare rows once and can drop repeats in the sort that it does anyway. As repeats now reach that sort, gaps are found per hour instead of per day, which keeps a busy asset's groups small.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 324 -> 331 s, shuffle 1.09 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 153 MB; at 6 GB of input CPU 1380 -> 1061 s, shuffle 6.63 -> 2.49 GB, spill 0.00 -> 0.03 GB, read 1.57 -> 1.57 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 772 -> 478 MB; with hot keys, at 1 GB of input CPU 389 -> 343 s, shuffle 0.96 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 153 MB.

@@ -25,6 +25,7 @@ def with_preceding(
     stretch: Column,
     depth: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    distinct: bool = False,
     merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add window `columns` that look up to `depth` rows back within each key.
@@ -34,13 +35,23 @@ def with_preceding(
     `depth` rows of a stretch look across its border, and they can only see the last `depth` rows
     of earlier stretches, so a second window over just those rows completes them.
 
+    With `distinct`, equal rows count once. They meet in the sort of their stretch, so dropping
+    them there needs no shuffle of its own.
+
     `merge` sums up the rows that are at no border into a few per key, without the columns that the
     windows read. These travel with the border rows, so the result needs no further shuffle by key.
     For this, `columns` must be null exactly where a window has fewer than `depth` earlier rows.
     """
+    if distinct:
+        order = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
     within_stretch = Window.partitionBy(*keys, "_stretch").orderBy(*order)
     within_key = Window.partitionBy(*keys).orderBy(*order)
-    placed = rows.withColumn("_stretch", stretch).withColumns(
+    # The stretch becomes a column only after the shuffle, so that it need not travel.
+    rows = rows.repartition(*keys, stretch).withColumn("_stretch", stretch)
+    if distinct:
+        first_copy = F.row_number().over(within_stretch) == F.rank().over(within_stretch)
+        rows = rows.withColumn("_first_copy", first_copy).where("_first_copy").drop("_first_copy")
+    placed = rows.withColumns(
         {
             "_opens": F.lag(F.lit(False), depth, True).over(within_stretch),
             "_closes": F.lead(F.lit(False), depth, True).over(within_stretch),

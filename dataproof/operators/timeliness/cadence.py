@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dataproof.functions.time import DAY, HOUR, instant, micros_between, seconds, slot
+from dataproof.functions.time import HOUR, instant, micros_between, seconds, slot
 from dataproof.operators.skew import with_preceding
 from dataproof.operators.timeliness.events import is_update, updates_until
 
@@ -160,7 +160,7 @@ def _gap_counts(updates: DataFrame) -> DataFrame:
     different ones: a few million for a year, however many updates there are. That is what makes
     exact medians safe for a hot asset. The first update has a null gap.
 
-    The first and last update of each day keep rows of their own, the only ones with an
+    The first and last update of each hour keep rows of their own, the only ones with an
     `event_time`. So a gap may come in several rows, whose `times` add up.
     """
 
@@ -168,12 +168,13 @@ def _gap_counts(updates: DataFrame) -> DataFrame:
         return {"gap": micros_between(F.lag("event_time").over(window), "event_time")}
 
     counts = with_preceding(
-        updates.select("asset_key", "event_time").distinct(),
+        updates.select("asset_key", "event_time"),
         keys=["asset_key"],
         order=["event_time"],
-        stretch=slot("event_time", DAY),
+        stretch=slot("event_time", HOUR),
         depth=1,
         columns=gap,
+        distinct=True,
         merge=lambda inner: inner.groupBy("asset_key", "gap").agg(F.count("*").alias("times")),
     )
     return counts.fillna({"times": 1})

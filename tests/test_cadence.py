@@ -58,9 +58,10 @@ def test_gaps_are_exact_on_an_untidy_log(spark, untidy_log):
     assert_matches_sql(freshness_anomaly(spark, untidy_log), freshness_anomaly, untidy_log)
 
 
-def test_an_update_is_shuffled_three_times(spark, daily_log):
-    assert shuffled_rows(freshness_anomaly(spark, daily_log), "event_time") == 3 * 25
+def test_an_update_is_shuffled_twice(spark, daily_log):
+    assert shuffled_rows(freshness_anomaly(spark, daily_log), "event_time") == 2 * 25
 
 
 def test_a_busy_assets_gaps_are_counted_before_they_meet(spark, busy_log):
-    assert 0 < shuffled_rows(freshness_anomaly(spark, busy_log), "gap") < 10
+    """Two border rows travel for each hour, and the one count of all other gaps travels twice."""
+    assert shuffled_rows(freshness_anomaly(spark, busy_log), "gap") == 2 * 48 + 2

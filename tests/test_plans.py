@@ -86,6 +86,20 @@ def test_a_window_in_stretches_equals_the_plain_window(spark):
     assert rows_of(in_stretches) == rows_of(plain)
 
 
+def test_a_distinct_window_drops_only_rows_that_are_equal_in_every_column(spark):
+    keys, times, values = (1, None), (None, 1, 2, 30), (None, 7, 8)
+    once = [(key, time, value) for key in keys for time in times for value in values]
+    rows = table(spark, "key int, time int, value int", once + once[::2] + once[::5])
+
+    def earlier(window):
+        return {"back": F.lag("value", 2).over(window)}
+
+    stretch = F.floor(F.col("time") / 20)
+    in_stretches = with_preceding(rows, ["key"], ["time"], stretch, 2, earlier, distinct=True)
+    plain = rows.distinct().withColumns(earlier(Window.partitionBy("key").orderBy("time", "value")))
+    assert rows_of(in_stretches) == rows_of(plain)
+
+
 def test_a_scan_in_stretches_equals_the_plain_window(spark):
     rows = spark.range(300).selectExpr("id % 3 as key", "id", "nullif(hash(id) % 9, 0) as value")
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
