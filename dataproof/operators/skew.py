row_count_anomaly: read and sort the shuffled loads once

Symptom: On 44 MB of input, row_count_anomaly wrote 94 MB of shuffle and read 131 MB.
Evidence: The 36 MB of loads shuffled by asset and hour were fetched and sorted twice, for the rows inside an hour and for those at its borders, although only 1% of loads end up flagged.
Fix: with_preceding takes the filter on its result. Unflagged inner loads are dropped after the first window, and flagged ones travel with the border rows, still spread by hour, so the plan has one branch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 304 -> 268 s, shuffle 1.06 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1092 -> 804 s, shuffle 6.69 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 310 -> 244 s, shuffle 0.97 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -27,6 +27,7 @@ def with_preceding(
     columns: Callable[[WindowSpec], dict[str, Column]],
     distinct: bool = False,
     merge: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add window `columns` that look up to `depth` rows back within each key.
 
@@ -40,7 +41,10 @@ def with_preceding(
 
     `merge` sums up the rows that are at no border into a few per key, without the columns that the
     windows read. These travel with the border rows, so the result needs no further shuffle by key.
-    For this, `columns` must be null exactly where a window has fewer than `depth` earlier rows.
+    `keep` filters the result. The rows that it picks at no border travel along likewise, so the
+    stretches are read and sorted only once; this pays where it picks few.
+
+    For both, `columns` must be null exactly where a window has fewer than `depth` earlier rows.
     """
     if distinct:
         order = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
@@ -67,9 +71,16 @@ def with_preceding(
         merged = merge(near.where(~at_border))
         gathered = near.where(at_border).unionByName(merged, allowMissingColumns=True)
         result = gathered.withColumns(completed(within_key))
+    elif keep is not None:
+        # Border rows give up their stretch and so meet per key, while the others stay spread out.
+        picked = near.where(at_border | keep)
+        gathered = picked.withColumn("_stretch", F.when(~at_border, F.col("_stretch")))
+        result = gathered.withColumns(completed(within_stretch))
     else:
         opening = placed.where(at_border).withColumns(columns(within_key)).where("_opens")
         result = near.where(~F.col("_opens")).unionByName(opening)
+    if keep is not None:
+        result = result.where(keep)
     return result.drop("_stretch", "_opens", "_closes")
 
 

@@ -139,18 +139,19 @@ def anomalous_loads(events: DataFrame, history: int = 7, factor: int = 2) -> Dat
         .select("event_id", "asset_key", "event_time", "row_count")
         .distinct()
     )
-    judged = with_preceding(
+    direction = F.when(F.try_multiply("row_count", F.lit(factor)) < F.col("baseline"), "low").when(
+        F.col("row_count") > F.try_multiply("baseline", F.lit(factor)), "high"
+    )
+    flagged = with_preceding(
         loads,
         keys=["asset_key"],
         order=["event_time", "event_id"],
         stretch=slot("event_time", HOUR),
         depth=history,
         columns=baseline,
+        keep=direction.isNotNull(),
     )
-    direction = F.when(F.try_multiply("row_count", F.lit(factor)) < F.col("baseline"), "low").when(
-        F.col("row_count") > F.try_multiply("baseline", F.lit(factor)), "high"
-    )
-    return judged.withColumn("direction", direction).dropna(subset="direction")
+    return flagged.withColumn("direction", direction)
 
 
 def _gap_counts(updates: DataFrame) -> DataFrame:

@@ -4,9 +4,18 @@ from datetime import timedelta
 from random import Random
 
 import pytest
-
-from dataproof.plans.freshness.jobs import freshness_anomaly
-from tests.support import assert_matches_sql, at, shuffled_rows, write_tables
+from pyspark.sql import functions as F
+
+from dataproof.plans.freshness.jobs import freshness_anomaly, row_count_anomaly
+from tests.support import (
+    assert_matches_sql,
+    at,
+    final_plan,
+    rows_of,
+    settings,
+    shuffled_rows,
+    write_tables,
+)
 
 START = at("2024-01-01 00:00")
 
@@ -65,3 +74,27 @@ def test_an_update_is_shuffled_twice(spark, daily_log):
 def test_a_busy_assets_gaps_are_counted_before_they_meet(spark, busy_log):
     """Two border rows travel for each hour, and the one count of all other gaps travels twice."""
     assert shuffled_rows(freshness_anomaly(spark, busy_log), "gap") == 2 * 48 + 2
+
+
+def test_baselines_are_exact_on_an_untidy_log(spark, untidy_log):
+    assert_matches_sql(row_count_anomaly(spark, untidy_log), row_count_anomaly, untidy_log)
+
+
+def test_loads_without_a_time_come_before_all_others(spark, tmp_path):
+    loads = [("busy", None, 900 if number == 9 else 100) for number in range(20)]
+    flagged = row_count_anomaly(spark, write_log(tmp_path, [*loads, ("busy", 0, 10)], [9, 20]))
+    expected = [(9, 100, "high"), (20, 100, "low")]
+    assert rows_of(flagged.select("event_id", "baseline", "direction")) == expected
+
+
+def test_shuffled_loads_are_read_and_sorted_once(spark, daily_log):
+    plan = final_plan(row_count_anomaly(spark, daily_log))
+    assert "ReusedExchange" not in plan and plan.count("Sort [") == 2
+
+
+def test_a_busy_assets_flagged_loads_stay_spread_over_tasks(spark, tmp_path):
+    loads = [("busy", 10 * number, 100 ** (number % 3)) for number in range(17_280)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        flagged = row_count_anomaly(spark, write_log(tmp_path, loads))
+        sizes = [size for _, size in rows_of(flagged.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 3
