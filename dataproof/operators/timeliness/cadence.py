row_count_anomaly: drop repeated loads in the window's own shuffle

Symptom: On 44 MB of input, row_count_anomaly still wrote and read 95 MB of shuffle.
Evidence: Every load was shuffled once only to remove about 1% of repeats (35 MB), and straight away again by asset and hour for the window (36 MB).
Fix: Repeats of a load share its asset and hour, so the window now drops them in its own sort. That removes one shuffle and two hash aggregates.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 304 -> 268 s, shuffle 1.06 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1092 -> 804 s, shuffle 6.69 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 310 -> 244 s, shuffle 0.97 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -134,10 +134,8 @@ def anomalous_loads(events: DataFrame, history: int = 7, factor: int = 2) -> Dat
         median = F.sort_array(F.array(*earlier))[history // 2]
         return {"baseline": F.when(earlier[-1].isNotNull(), median)}
 
-    loads = (
-        events.where(is_update() & (F.col("row_count") >= 0))
-        .select("event_id", "asset_key", "event_time", "row_count")
-        .distinct()
+    loads = events.where(is_update() & (F.col("row_count") >= 0)).select(
+        "event_id", "asset_key", "event_time", "row_count"
     )
     direction = F.when(F.try_multiply("row_count", F.lit(factor)) < F.col("baseline"), "low").when(
         F.col("row_count") > F.try_multiply("baseline", F.lit(factor)), "high"
@@ -149,6 +147,7 @@ def anomalous_loads(events: DataFrame, history: int = 7, factor: int = 2) -> Dat
         stretch=slot("event_time", HOUR),
         depth=history,
         columns=baseline,
+        distinct=True,
         keep=direction.isNotNull(),
     )
     return flagged.withColumn("direction", direction)

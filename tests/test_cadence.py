@@ -87,6 +87,10 @@ def test_loads_without_a_time_come_before_all_others(spark, tmp_path):
     assert rows_of(flagged.select("event_id", "baseline", "direction")) == expected
 
 
+def test_a_load_is_shuffled_twice(spark, daily_log):
+    assert shuffled_rows(row_count_anomaly(spark, daily_log), "row_count") == 2 * 25
+
+
 def test_shuffled_loads_are_read_and_sorted_once(spark, daily_log):
     plan = final_plan(row_count_anomaly(spark, daily_log))
     assert "ReusedExchange" not in plan and plan.count("Sort [") == 2
